@@ -1,0 +1,56 @@
+"""Small files on any file system that Spark can reach. PySpark offers this only through its JVM gateway."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def draft_name(path: str) -> str:
+    """An unused path beside the given one."""
+    return f"{path}.{uuid.uuid4().hex}.draft"
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that appears whole or not at all. An existing file is never replaced."""
+    draft = draft_name(path)
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name, which must be free."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location.getParent()):
+        file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job.")

@@ -1,0 +1,39 @@
+"""The folder that all machines share, named by ``spark.checkpoint.dir``."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartlens.sources.files import qualified
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder for checkpoints. Only a local session may leave the setting out."""
+    context = spark.sparkContext
+    configured, current = spark.conf.get(SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (current and current.startswith(qualified(spark, configured) + "/")):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
+        own_folder = tempfile.mkdtemp(prefix="cartlens-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where losing an executor loses nothing."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
