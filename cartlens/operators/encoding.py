@@ -77,7 +77,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, events: DataFrame) -> "Encoder":
-        return cls.of(fit_scalers(events, ["price"])["price"], learn_vocabulary(events))
+        return cls.of(fit_scalers(events, ["price"])["price"], learn_vocabulary(events).where(F.col("n_events") > 0))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``price_scaled`` and the feature numbers of the ``FLAGS``."""

@@ -33,7 +33,10 @@ def approx_quartiles(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFr
 
 
 def approx_distinct(rows: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
-    """Distinct values of each column per period and in ``all``, which merges the periods' sketches."""
+    """Distinct values of each column per period and in ``all``, which merges the periods' sketches.
+
+    A theta sketch keeps the smallest hashes, so neither repeats nor the order of the rows move its estimate.
+    """
     sketches = (
         rows.groupBy(period.alias("period"))
         .agg(
@@ -41,7 +44,7 @@ def approx_distinct(rows: DataFrame, columns: Sequence[str], period: Column) ->
                 F.struct(
                     F.count(name).alias("n_values"),
                     # The sketch skips empty text, so it is given hashes.
-                    F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_BITS).alias("sketch"),
+                    F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_BITS).alias("sketch"),
                 ).alias(name)
                 for name in columns
             ]
@@ -54,7 +57,7 @@ def approx_distinct(rows: DataFrame, columns: Sequence[str], period: Column) ->
         .groupBy("period", "column_name")
         .agg(
             F.sum("seen.n_values").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_union_agg("seen.sketch")).alias("approx_distinct"),
+            F.theta_sketch_estimate(F.theta_union_agg("seen.sketch", DISTINCT_BITS)).alias("approx_distinct"),
         )
     )
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.values import ColumnLike
-from cartlens.models.lstm.forecasting import weights_from_table
-from cartlens.plans.serving import stored_classifier
 from cartlens.sources.deliveries import cut_deliveries, land
+from cartlens.sources.inputs import read_classifier, read_network
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 from cartlens.sources.text_files import stream_lines
@@ -53,7 +52,7 @@ def stream_csv_mean_price(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the requests in the order they were received, and answer each exactly once."""
-    store, classifier = Store(spark, output_dir), stored_classifier(spark, data_dir)
+    store, classifier = Store(spark, output_dir), read_classifier(spark, data_dir)
     received = read_table(spark, data_dir, "predict_requests")
     _backfill(received, F.unix_micros("received_at"), store, lambda requests: keep_answering(requests, classifier, store))
     return store.read("responses")
@@ -61,7 +60,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_next_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the partial counts chunk by chunk into each shop's prediction for its next 5 minutes."""
-    store, weights = Store(spark, output_dir), weights_from_table(read_table(spark, data_dir, "lstm_weights"))
+    store, weights = Store(spark, output_dir), read_network(spark, data_dir)
     chunks = read_table(spark, data_dir, "chunk_counts")
     _backfill(chunks, "chunk_no", store, lambda counts: keep_next_purchases(counts, weights, store))
     return store.read("predictions")

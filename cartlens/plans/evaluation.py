@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import classifier_metrics, forecast_metrics
-from cartlens.plans.series import SHOP, TIME, read_forecasts, read_purchases
+from cartlens.schema import SHOP, TIME
+from cartlens.sources.inputs import read_forecasts, read_purchases
 from cartlens.sources.tables import read_table
 
 RUN = ("run_id",)

@@ -29,16 +29,17 @@ def _boxes(events: str, key: str) -> str:
     FROM ({_fenced(events, key)}) GROUP BY ALL"""
 
 
-DESCRIBE_NUMERIC = f"""
-SELECT column_name, count(x) AS n_values, avg(x) AS mean,
-    CASE WHEN column_name <> 'event_time' THEN stddev_samp(x) END AS deviation, min(x) AS minimum,
-    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS maximum
-FROM (
-    SELECT unnest(['product_id', 'category_id', 'price', 'user_id', 'hour', 'event_time']) AS column_name,
-        unnest([product_id, category_id, CASE WHEN isfinite(price) THEN price END, user_id, hour, epoch(event_time)]) AS x
-    FROM ({FILLED_EVENTS})
+def _summary(column: str) -> str:
+    number, deviation = ("epoch(event_time)", "NULL") if column == "event_time" else (column, "stddev_samp(x)")
+    return f"""
+    SELECT '{column}' AS column_name, count(x) AS n_values, avg(x) AS mean, {deviation} AS deviation, min(x) AS minimum,
+        quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS maximum
+    FROM (SELECT CAST({number} AS DOUBLE) AS x FROM ({FILLED_EVENTS})) WHERE isfinite(x)"""
+
+
+DESCRIBE_NUMERIC = " UNION ALL ".join(
+    map(_summary, ("product_id", "category_id", "price", "user_id", "hour", "event_time"))
 )
-GROUP BY column_name"""
 
 DESCRIBE_CATEGORICAL = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, CAST(coalesce(sum(n_events), 0) AS BIGINT) AS n_values,

@@ -14,7 +14,7 @@ from cartlens.operators.joins import attach
 from cartlens.operators.ordering import by_position, number_rows
 from cartlens.operators.rollups import hourly_category_prices, mean_prices
 from cartlens.operators.series import interpolate, number_points, timeline
-from cartlens.plans.series import FORECAST_COLUMNS
+from cartlens.schema import FORECAST_COLUMNS
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table, small_table
 from cartlens.sources.workspace import materialize

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import utc_wall_clock
-from cartlens.functions.values import finite
 from cartlens.models.lstm.network import HISTORY
 from cartlens.operators import series
 from cartlens.operators.cleaning import fill_unknown
@@ -13,27 +12,14 @@ from cartlens.operators.ordering import by_time, number_rows, position
 from cartlens.operators.rollups import TYPE_COUNTS, mean_prices, merge_counts, shop_purchases
 from cartlens.operators.sampling import split_in_order
 from cartlens.operators.scaling import minmax_scale
+from cartlens.schema import FORECAST_COLUMNS, SHOP, TIME
+from cartlens.sources.inputs import read_forecasts, read_purchases
 from cartlens.sources.tables import read_table
 
-SHOP = ("shop_id",)
-TIME = "interval_start"
-FORECAST_COLUMNS = ("forecast", "lower_bound", "upper_bound")
-
 # Two days of 5-minute points: the history that is shown beside a forecast.
 TAIL_POINTS = 576
 
 
-def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's series of ``n_purchase``."""
-    return shop_purchases(read_table(spark, data_dir, "chunk_counts"))
-
-
-def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasts that the shops sent in: each row once, and null where a value is not finite."""
-    forecasts = read_table(spark, data_dir, "past_forecasts").dropDuplicates([*SHOP, TIME])
-    return forecasts.withColumns({name: finite(name) for name in FORECAST_COLUMNS})
-
-
 def mean_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean price at each distinct time, numbered in time order."""
     points = number_rows(mean_prices(read_table(spark, data_dir, "shop_events")), [], "event_time")

@@ -12,17 +12,12 @@ from cartlens.operators.joins import lookup
 from cartlens.plans.training import fit_classifier
 from cartlens.schema import LEVEL_COLUMNS
 from cartlens.sources.feature_list import describe_features, export_names, to_vocabulary, verify_export
+from cartlens.sources.inputs import read_classifier
 from cartlens.sources.requests import first_deliveries, parse_bodies
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 
 
-def stored_classifier(spark: SparkSession, data_dir: str) -> PurchaseClassifier:
-    """The classifier in use among the input tables: its latest version, with the feature list."""
-    vocabulary = to_vocabulary(read_table(spark, data_dir, "feature_names"))
-    return PurchaseClassifier.from_tables(read_table(spark, data_dir, "svm_models"), vocabulary)
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_deliveries(read_table(spark, data_dir, "predict_requests"))
 
@@ -48,7 +43,7 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the requested objects with the stored feature list and price scaler."""
-    encoded = stored_classifier(spark, data_dir).encoder.encode(_offers(spark, data_dir))
+    encoded = read_classifier(spark, data_dir).encoder.encode(_offers(spark, data_dir))
     return encoded.select("request_id", "item_no", "price_scaled", *FLAGS)
 
 
@@ -66,13 +61,13 @@ def unseen_request_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_prediction_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every request with the stored classifier, and store the responses. A bad body fails only itself."""
-    responses = stored_classifier(spark, data_dir).answer(_requests(spark, data_dir))
+    responses = read_classifier(spark, data_dir).answer(_requests(spark, data_dir))
     return Store(spark, output_dir).replace("responses", responses)
 
 
 def _scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = fill_unknown(read_table(spark, data_dir, "shop_events")).withColumn("logged_category", F.col("category_code"))
-    return stored_classifier(spark, data_dir).score_events(lower_levels(events))
+    return read_classifier(spark, data_dir).score_events(lower_levels(events))
 
 
 def stored_svm_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,21 +88,25 @@ def stored_svm_quality_by_category(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def save_classifier(spark: SparkSession, data_dir: str, model_dir: str) -> None:
-    """Train the classifier and save it. It is published only if, read back, it scores every offer as before."""
-    store, events = Store(spark, model_dir), read_table(spark, data_dir, "shop_events")
+def save_classifier(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Train and save the classifier, and return a summary of it.
+
+    It is published only if, read back, it scores every logged offer as before.
+    """
+    store, events = Store(spark, output_dir), read_table(spark, data_dir, "shop_events")
     trained, _ = fit_classifier(events)
     before = trained.score(events.select(*INPUT_COLUMNS).distinct()).select(*INPUT_COLUMNS, F.col("margin").alias("before"))
     with store.transaction():
         trained.save(store)
         if not PurchaseClassifier.load(store).score(before).where(~F.equal_null("margin", "before")).isEmpty():
             raise ValueError("The saved classifier does not score as the trained one.")
+    return store.read("svm_models").withColumn("n_vectors", F.array_size("vectors")).drop("vectors")
 
 
-def serve_classifier(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+def serve_classifier(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Score every requested object that has a price, from the files of ``save_classifier`` alone."""
     offers = _offers(spark, data_dir).where(F.col("status") == "ok")
-    return PurchaseClassifier.load(Store(spark, model_dir)).score(offers).select(
+    return PurchaseClassifier.load(Store(spark, output_dir)).score(offers).select(
         "request_id",
         "item_no",
         F.isnotnull("brand_feature").alias("brand_known"),

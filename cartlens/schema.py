@@ -26,6 +26,11 @@ LOG_HEADER = ",".join(LOG_COLUMNS)
 LEVEL_COLUMNS = ("brand", "category_code")
 STUDY_COLUMNS = ("product_id", "category_id", "price")
 
+# The key and time of a shop's 5-minute series, and the columns of a bounded forecast.
+SHOP = ("shop_id",)
+TIME = "interval_start"
+FORECAST_COLUMNS = ("forecast", "lower_bound", "upper_bound")
+
 TABLE_SCHEMAS = {
     "shop_events": "event_no bigint, " + ", ".join(f"{name} {kind}" for name, kind in LOG_TYPES.items()),
     "log_lines": "line_no bigint, file_name string, line string",

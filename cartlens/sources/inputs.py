@@ -1,0 +1,34 @@
+"""The input tables in the form that several jobs need them."""
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from cartlens.functions.values import finite
+from cartlens.models.classifier import PurchaseClassifier
+from cartlens.models.lstm.forecasting import weights_from_table
+from cartlens.operators.rollups import shop_purchases
+from cartlens.schema import FORECAST_COLUMNS, SHOP, TIME
+from cartlens.sources.feature_list import to_vocabulary
+from cartlens.sources.tables import read_table
+
+
+def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's series of ``n_purchase``."""
+    return shop_purchases(read_table(spark, data_dir, "chunk_counts"))
+
+
+def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts that the shops sent in: each row once, and null where a value is not finite."""
+    forecasts = read_table(spark, data_dir, "past_forecasts").dropDuplicates([*SHOP, TIME])
+    return forecasts.withColumns({name: finite(name) for name in FORECAST_COLUMNS})
+
+
+def read_classifier(spark: SparkSession, data_dir: str) -> PurchaseClassifier:
+    """The classifier in use: its latest version, with the feature list."""
+    vocabulary = to_vocabulary(read_table(spark, data_dir, "feature_names"))
+    return PurchaseClassifier.from_tables(read_table(spark, data_dir, "svm_models"), vocabulary)
+
+
+def read_network(spark: SparkSession, data_dir: str) -> np.ndarray:
+    """The weights of the stored network."""
+    return weights_from_table(read_table(spark, data_dir, "lstm_weights"))

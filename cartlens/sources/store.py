@@ -11,30 +11,39 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlens.functions.times import utc_wall_clock
 from cartlens.session import side_by_side
 from cartlens.sources import files
 from cartlens.sources.workspace import new_folder
 
-# CSV that reads back unchanged: blanks are kept, inner quotes doubled, and times written in UTC.
+# CSV that reads back unchanged: blanks are kept and inner quotes doubled.
 _CSV = {
     "header": True,
     "escape": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ssxxx",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 _OPTIONS = {"parquet": {}, "csv": _CSV, "text": {"lineSep": "\n"}}
 
 MAX_UPSERT_PARTS = 16
 
 
+def _times_as_text(rows: DataFrame) -> DataFrame:
+    """Times as the raw log writes them, in UTC, with a fraction of a second only where there is one."""
+
+    def written(name: str, kind: str) -> Column:
+        if kind == "timestamp":
+            return F.concat(utc_wall_clock(name).cast("string"), F.lit("+00:00"))
+        return F.col(name).cast("string" if kind == "timestamp_ntz" else kind)
+
+    return rows.select([written(name, kind).alias(name) for name, kind in rows.dtypes])
+
+
 class Store:
     """The tables of one output folder, and ``notes``: small JSON facts such as a job's progress."""
 
@@ -152,8 +161,8 @@ class Store:
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> dict:
         part = f"{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.partitionBy(*partition_by).options(**_OPTIONS[file_format])
-        writer.save(self._path(name, part), file_format)
+        writer = (_times_as_text(rows) if file_format == "csv" else rows).write.options(**_OPTIONS[file_format])
+        writer.partitionBy(*partition_by).save(self._path(name, part), file_format)
         return {"format": file_format, "fields": rows.schema.toNullable().jsonValue()["fields"], "parts": [part]}
 
     def _version_file(self, version: int) -> str:

@@ -2,15 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,36 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_at_call(module, name: str, call_no: int, afterwards: bool = False):
+    """A patch that raises ``Stopped`` instead of, or right after, the given call of a function."""
+    function, calls = getattr(module, name), count(1)
+
+    def interrupted(*arguments):
+        if next(calls) != call_no:
+            return function(*arguments)
+        if afterwards:
+            function(*arguments)
+        raise Stopped
+
+    return mock.patch.object(module, name, interrupted)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a folder of input tables. Columns that a row leaves out are null, and tables left out are empty."""
     folder.mkdir(exist_ok=True)
@@ -81,8 +114,8 @@ def assert_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table | It
     assert not wrong, f"{len(wrong)} rows differ, such as {wrong[0][0]} instead of {wrong[0][1]}"
 
 
-def assert_matches_sql(found: DataFrame, data_dir: str, sql: str) -> None:
-    found, expected = found.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(found: pa.Table, data_dir: str, sql: str) -> None:
+    expected = run_sql(data_dir, sql)
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert_rows(found, expected)
