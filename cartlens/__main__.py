@@ -14,7 +14,7 @@ from cartlens.sources.store import Store
 
 def find_jobs() -> dict[str, Callable]:
     """The public functions of ``cartlens.plans`` that take a session and the folder of the input tables."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "cartlens.plans.")]
     return {
         name: function
         for module in modules

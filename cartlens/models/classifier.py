@@ -16,6 +16,7 @@ from cartlens.sources.feature_list import export_names
 from cartlens.sources.requests import format_responses, parse_bodies
 from cartlens.sources.store import Store
 from cartlens.sources.tables import small_table
+from cartlens.sources.workspace import materialize
 
 INPUT_COLUMNS = ("price", *LEVEL_COLUMNS)
 
@@ -63,7 +64,7 @@ class PurchaseClassifier:
         machine = None
         if model.vectors is not None:
             machine = KernelMachine.from_records(model.gamma, model.intercept, model.vectors)
-        return cls(Encoder.of(Scaler(model.price_mean, model.price_scale), vocabulary), machine)
+        return cls(Encoder(Scaler(model.price_mean, model.price_scale), materialize(vocabulary)), machine)
 
     @classmethod
     def load(cls, store: Store) -> "PurchaseClassifier":

@@ -45,6 +45,7 @@ class EncodedComponents:
         moment = F.col("moment")
         on_diagonal = F.when(F.col("j") == F.col("i"), moment).when(F.col("j") == _ONE, -moment * moment)
         total_variance = moments.agg(F.sum(on_diagonal)).first()[0] or 0.0
+        n_features = max(n_features, 1)
         solve = _solve_locally if n_features <= MAX_LOCAL_FEATURES else _solve_by_joins
         variances, loadings = solve(moments, n_features, min(count, n_features))
         return cls(variances, total_variance, loadings)

@@ -75,7 +75,8 @@ def fit_spectrum(order: Order, frequencies: np.ndarray, counts: np.ndarray, powe
     nodes, widths = (edges[1:] + edges[:-1]) / 2 * np.pi * shares[0], np.diff(edges)
     angles = np.append(nodes, frequencies[1:])
     strides = (1, 1, order.season, order.season)
-    waves = [np.exp(-1j * stride * np.outer(np.arange(1, size + 1), angles)) for size, stride in zip(order.sizes, strides)]
+    lags = [stride * np.arange(1, size + 1) for size, stride in zip(order.sizes, strides)]
+    waves = [np.exp(-1j * np.outer(factor_lags, angles)) for factor_lags in lags]
 
     def by_band(at_angles: np.ndarray) -> np.ndarray:
         level = at_angles[..., : len(nodes)] @ widths

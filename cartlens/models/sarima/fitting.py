@@ -11,11 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import values_in_order
 from cartlens.models.sarima.estimation import fit_least_squares, fit_spectrum
 from cartlens.models.sarima.process import Order, differences, multiply
 from cartlens.models.sarima.segments import Segments
 from cartlens.models.tasks import per_row, spread
-from cartlens.operators.ordering import values_in_order
 from cartlens.sources.workspace import materialize
 
 _FIT_COLUMNS = "coefficients array<double>, sigma2 double, log_likelihood double"
@@ -63,7 +63,10 @@ def _fit_whole(rows: DataFrame, segments: Segments, orders: Sequence[Order]) ->
     burn_in = segments.lookback
     work = spread(_with_candidates(rows.select(*segments.keys, "values"), orders), *segments.keys, "candidate_no")
     fits = per_row(
-        work, lambda order, values: fit_least_squares(Order(*order.tolist()), values, burn_in), ["order", "values"], _FIT_COLUMNS
+        work,
+        lambda order, values: fit_least_squares(Order(*order.tolist()), values, burn_in),
+        ["order", "values"],
+        _FIT_COLUMNS,
     )
     n_used = F.greatest(F.size("values") - burn_in, F.lit(0)).cast("bigint")
     return fits.withColumns({"n_used": n_used, "start_level": F.lit(None).cast("double")}).drop("values")

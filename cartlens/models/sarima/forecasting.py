@@ -10,12 +10,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import values_in_order
 from cartlens.functions.values import ColumnLike, as_column
 from cartlens.models.sarima.process import degree, echo, latest, multiply, resume, sides
 from cartlens.models.sarima.segments import Segments
 from cartlens.models.tasks import per_row, spread
 from cartlens.operators.joins import attach
-from cartlens.operators.ordering import values_in_order
 
 # The normal quantile that bounds the central 95%.
 Z_95 = 1.959964

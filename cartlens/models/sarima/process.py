@@ -76,7 +76,8 @@ def divide(series: np.ndarray, factors: Sequence[Factor]) -> np.ndarray:
 
 def echo(past: np.ndarray, factors: Sequence[Factor], length: int) -> np.ndarray:
     """What past values add to the next ``length`` points under ``multiply``."""
-    return multiply(np.concatenate([past, np.zeros((*past.shape[:-1], length))], axis=-1), factors)[..., past.shape[-1] :]
+    padded = np.concatenate([past, np.zeros((*past.shape[:-1], length))], axis=-1)
+    return multiply(padded, factors)[..., past.shape[-1] :]
 
 
 def resume(past: np.ndarray, factors: Sequence[Factor], inputs: np.ndarray) -> np.ndarray:

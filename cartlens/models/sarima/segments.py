@@ -6,8 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import values_in_order
 from cartlens.operators.joins import attach
-from cartlens.operators.ordering import values_in_order
 from cartlens.sources.workspace import materialize
 
 SEGMENT_POINTS = 6144

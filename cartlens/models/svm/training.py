@@ -2,7 +2,7 @@
 
 The solution is sought among weighted sums of kernels around a fixed number of landmarks (Williams and
 Seeger, 2001), while every row counts in the loss. That loss is the hinge with its corner rounded, which
-Newton's method minimises in a dozen passes (Chapelle, 2007). Its minimum is unique, so a seed gives the
+Newton's method minimises in about eight passes (Chapelle, 2007). Its minimum is unique, so a seed gives the
 same model under any partitioning. Kernel values are recomputed in each pass and never stored.
 """
 
@@ -10,26 +10,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.draws import draw_fraction
 from cartlens.models.svm.machine import VECTOR_COLUMNS, Kernel, KernelMachine, Points
-from cartlens.models.tasks import distributed_sum, spread
+from cartlens.models.tasks import distributed_sum
 from cartlens.sources.workspace import materialize
 
 LANDMARKS = 256
 
-# The hinge is replaced by a parabola for margins within this distance of 1.
-_ROUNDING = 0.5
-_STEP_SIZES = 0.5 ** np.arange(8)
+# The hinge max(s, 0) becomes (s + hypot(s, _ROUNDING)) / 2.
+_ROUNDING = 0.25
+_CAUTION_DECAY = 0.3
 _MAX_PASSES = 50
 _SETTLED = 1e-7
 _TILE_ROWS = 256
 
 
 def fit_machine(
-    examples: DataFrame, n_features: int, seed: int, penalty: float = 1.0, gamma: float | None = None, landmarks: int = LANDMARKS
+    examples: DataFrame,
+    n_features: int,
+    seed: int,
+    penalty: float = 1.0,
+    gamma: float | None = None,
+    landmarks: int = LANDMARKS,
 ) -> KernelMachine:
     """Fit to rows with the ``VECTOR_COLUMNS``, a ``label``, a ``weight`` and an ``example_id``.
 
@@ -42,7 +47,7 @@ def fit_machine(
         # The least of these exponential draws picks points in proportion to their weight.
         F.min(-F.log1p(-draw_fraction(seed, "landmark", "example_id")) / weight).alias("wait"),
     )
-    points = materialize(spread(merged, *VECTOR_COLUMNS))
+    points = materialize(merged)
     gamma = gamma or _scale_gamma(points, n_features)
     vectors = Points.from_rows(points.orderBy("wait").limit(landmarks).select(*VECTOR_COLUMNS).collect())
     solution = _minimise(points, vectors, gamma, penalty)
@@ -52,7 +57,7 @@ def fit_machine(
 def _scale_gamma(points: DataFrame, n_features: int) -> float:
     weight = F.col("positive") + F.col("negative")
 
-    def cell_mean(power: int):
+    def cell_mean(power: int) -> Column:
         cells = F.aggregate("amounts", F.col("price_scaled") ** power, lambda total, amount: total + amount**power)
         return F.sum(weight * cells) / F.sum(weight) / n_features
 
@@ -69,49 +74,47 @@ def _minimise(points: DataFrame, vectors: Points, gamma: float, penalty: float)
     basis[-1, -1] = 1
     ridge = np.append(np.ones(independent.sum()), 1e-9)
 
-    weights, direction, cost = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
-    for pass_no in range(_MAX_PASSES):
-        trials = weights[:, None] + direction[:, None] * _STEP_SIZES
-        losses, slope, curvature = _measure(points, vectors, gamma, basis @ trials, is_first=pass_no == 0)
-        costs = penalty * losses + ridge @ trials**2 / 2
-        if costs[0] > cost:
-            direction = direction * _STEP_SIZES[max(costs.argmin(), 1)]
+    weights, step, best_cost, caution = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf, 1.0
+    for _ in range(_MAX_PASSES):
+        trial = weights + step
+        loss, slope, curvature = _measure(points, vectors, gamma, basis @ trial, caution)
+        cost = penalty * loss + ridge @ trial**2 / 2
+        if cost > best_cost:
+            step, caution = step / 4, min(caution / _CAUTION_DECAY**2, 1.0)
             continue
-        weights, cost = trials[:, 0], costs[0]
-        gradient = penalty * basis.T @ slope + ridge * weights
-        direction = -np.linalg.solve(penalty * basis.T @ curvature @ basis + np.diag(ridge), gradient)
-        if -gradient @ direction <= _SETTLED * cost:
-            return basis @ (weights + direction)
+        gradient = penalty * basis.T @ slope + ridge * trial
+        step = -np.linalg.solve(penalty * basis.T @ curvature @ basis + np.diag(ridge), gradient)
+        weights, best_cost, caution = trial, cost, caution * _CAUTION_DECAY
+        if -gradient @ step <= _SETTLED * cost:
+            break
     return basis @ weights
 
 
 def _measure(
-    points: DataFrame, vectors: Points, gamma: float, trials: np.ndarray, is_first: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One pass: the loss of every trial solution, and its gradient and Hessian at the first of them.
+    points: DataFrame, vectors: Points, gamma: float, solution: np.ndarray, caution: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass over the points: the loss of a solution, its gradient and its curvature.
 
-    At the all-zero start the loss has no curvature, so the first step borrows that of least squares.
+    With ``caution`` 0 the curvature is the Hessian, which overshoots when far from the minimum. With 1 it is that
+    of a parabola above the loss, whose step can only improve.
     """
-    size, n_trials = trials.shape
+    size = len(solution)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        kernel = Kernel(vectors, gamma)
-        losses, slope, curvature = np.zeros(n_trials), np.zeros(size), np.zeros((size, size))
-        signs = np.array([[1.0], [-1.0]])
+        kernel, signs = Kernel(vectors, gamma), np.array([[1.0], [-1.0]])
+        loss, slope, curvature = 0.0, np.zeros(size), np.zeros((size, size))
         for batch in batches:
-            all_weights = np.stack([batch["positive"].to_numpy(), batch["negative"].to_numpy()])
+            class_weights = np.stack([batch["positive"].to_numpy(), batch["negative"].to_numpy()])
             for span, tile in Points.from_arrow(*[batch[name] for name in VECTOR_COLUMNS]).tiles(_TILE_ROWS):
-                weights = all_weights[:, span]
                 features = np.column_stack([kernel(tile), np.ones(len(tile.prices))])
-                shortfall = 1 + _ROUNDING - signs[:, :, None] * (features @ trials)
-                pull = np.clip(shortfall / (2 * _ROUNDING), 0, 1)
-                losses += np.einsum("ci,cit->t", weights, pull * (shortfall - pull * _ROUNDING))
-                pull = pull[:, :, 0]
-                slope -= (weights * signs * pull).sum(axis=0) @ features
-                bend = (weights * (is_first | ((pull > 0) & (pull < 1)))).sum(axis=0) / (2 * _ROUNDING)
-                bent = features[bend > 0] * np.sqrt(bend[bend > 0, None])
-                curvature += bent.T @ bent
-        return np.concatenate([losses, slope, curvature.ravel()])
-
-    losses, slope, curvature = np.split(distributed_sum(points, partial), [n_trials, n_trials + size])
-    return losses, slope, curvature.reshape(size, size)
+                weights, shortfall = class_weights[:, span] / 2, 1 - signs * (features @ solution)
+                radius = np.hypot(shortfall, _ROUNDING)
+                loss += (weights * (shortfall + radius)).sum()
+                slope -= (weights * signs * (1 + shortfall / radius)).sum(axis=0) @ features
+                bend = (weights * (_ROUNDING**2 + caution * shortfall**2) / radius**3).sum(axis=0)
+                features *= np.sqrt(bend)[:, None]
+                curvature += features.T @ features
+        return np.concatenate([loss, slope, curvature], axis=None)
+
+    (loss,), slope, curvature = np.split(distributed_sum(points, partial), [1, 1 + size])
+    return loss, slope, curvature.reshape(size, size)

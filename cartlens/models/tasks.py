@@ -14,13 +14,14 @@ from pyspark.sql.types import StructType
 from cartlens.functions.values import ColumnLike
 
 FAN_IN = 64
+_MAX_TASKS_PER_CORE = 4
 
 
 def spread(rows: DataFrame, *columns: ColumnLike) -> DataFrame:
     """Deal rows that are small but slow to process over all cores. Adaptive execution would merge them."""
     spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *columns)
+    n_cores, n_partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_cores, min(n_partitions, _MAX_TASKS_PER_CORE * n_cores)), *columns)
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -76,6 +77,7 @@ def distributed_sum(rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]
     schema = "part bigint, vector binary"
     sums, n_sums = rows.mapInArrow(of_partition, schema), rows.rdd.getNumPartitions()
     while n_sums > FAN_IN:
-        sums = sums.withColumn("parent", F.floor(F.col("part") / FAN_IN)).groupBy("parent").applyInArrow(of_group, schema)
+        siblings = sums.withColumn("parent", F.floor(F.col("part") / FAN_IN)).groupBy("parent")
+        sums = siblings.applyInArrow(of_group, schema)
         n_sums = math.ceil(n_sums / FAN_IN)
     return add(sums.collect())

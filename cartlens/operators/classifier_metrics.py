@@ -122,13 +122,13 @@ def approx_roc_area(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``approx_auc`` in a single aggregate: the area between evenly spaced quantiles of the two classes."""
     size = AREA_QUANTILES
     shares = F.expr(f"array({', '.join(f'{(place + 0.5) / size}D' for place in range(size))})")
-    sketched = _usable(scores).groupBy(*keys).agg(
-        *_class_sizes(),
-        *[
-            F.percentile_approx(F.when(F.col("label") == label, F.col("score") + 0.0), shares, AREA_ACCURACY).alias(name)
-            for label, name in enumerate(["negative", "positive"])
-        ],
-    )
+
+    def quantiles(label: int) -> Column:
+        # Adding zero turns -0.0 into 0.0, so that the two tie.
+        return F.percentile_approx(F.when(F.col("label") == label, F.col("score") + 0.0), shares, AREA_ACCURACY)
+
+    classes = [quantiles(0).alias("negative"), quantiles(1).alias("positive")]
+    sketched = _usable(scores).groupBy(*keys).agg(*_class_sizes(), *classes)
 
     def rank_sum(tie_break: int) -> Column:
         """The positives' ranks among all quantiles, when ties put them first (-1) or last (1)."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.values import is_finite
 from cartlens.operators.frequencies import value_counts
-from cartlens.operators.joins import attach
+from cartlens.operators.joins import lookup
 from cartlens.sources.tables import small_table
 from cartlens.sources.workspace import materialize
 
@@ -33,7 +33,7 @@ def histogram(rows: DataFrame, value: str, bins: int, keys: Sequence[str] = (),
     low, width, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     own_bin = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)), F.lit(bins - 1)).cast("int")
     return (
-        attach(counts, spans, keys)
+        lookup(counts, spans, keys)
         .groupBy(*keys, "low", "high", own_bin.alias("bin_no"))
         .agg(F.sum("n_events").alias("n_values"))
         .groupBy(*keys, "low", "high")

@@ -5,10 +5,12 @@ Null stands for "no flag": the dropped first level, or a level that the vocabula
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import sorted_without_nulls
 from cartlens.functions.values import is_finite, purchase_label
 from cartlens.operators.cleaning import fill_unknown
 from cartlens.operators.joins import attach, broadcast_if_small
@@ -60,7 +62,7 @@ def name_flags(events: DataFrame) -> tuple[DataFrame, Scaler]:
 
 def with_sparse_flags(encoded: DataFrame) -> DataFrame:
     """Add the set flags as the lists ``feature_nos`` and ``amounts``, which can also hold fractions."""
-    feature_nos = F.array_compact(F.array(*FLAGS))
+    feature_nos = sorted_without_nulls(*FLAGS)
     return encoded.withColumns({"feature_nos": feature_nos, "amounts": F.array_repeat(F.lit(1.0), F.size(feature_nos))})
 
 
@@ -71,18 +73,19 @@ class Encoder:
     scaler: Scaler
     vocabulary: DataFrame
 
-    @classmethod
-    def of(cls, scaler: Scaler, vocabulary: DataFrame) -> "Encoder":
-        return cls(scaler, broadcast_if_small(materialize(vocabulary.select("feature_no", "name"))))
-
     @classmethod
     def fit(cls, events: DataFrame) -> "Encoder":
-        return cls.of(fit_scalers(events, ["price"])["price"], learn_vocabulary(events).where(F.col("n_events") > 0))
+        vocabulary = learn_vocabulary(events).where(F.col("n_events") > 0).select("feature_no", "name")
+        return cls(fit_scalers(events, ["price"])["price"], materialize(vocabulary))
+
+    @cached_property
+    def _measured_vocabulary(self) -> DataFrame:
+        return broadcast_if_small(self.vocabulary.select("name", "feature_no"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``price_scaled`` and the feature numbers of the ``FLAGS``."""
         encoded = fill_unknown(rows).withColumn("price_scaled", self.scaler.apply("price"))
         for flag, column in zip(FLAGS, LEVEL_COLUMNS):
-            numbers = self.vocabulary.select(F.col("name").alias("_name"), F.col("feature_no").alias(flag))
+            numbers = self._measured_vocabulary.toDF("_name", flag)
             encoded = attach(encoded.withColumn("_name", feature_name(column)), numbers, ["_name"], "left")
         return encoded.drop("_name")

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cartlens.sources.workspace import materialize
 
@@ -12,13 +12,19 @@ MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_CELL = 16
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """A generous estimate of a value's size in memory."""
+    cell = F.lit(_BYTES_PER_CELL).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return F.ifnull(F.aggregate(value, cell, lambda total, item: total + _bytes(item, kind.elementType)), cell)
+    return F.ifnull(cell + F.octet_length(value), cell) if isinstance(kind, StringType | BinaryType) else cell
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a table and mark it for broadcast only if it fits. It should be cheap to read twice."""
-    size = F.lit(_BYTES_PER_CELL * len(table.columns))
-    for field in table.schema:
-        if not isinstance(field.dataType, NumericType):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    measured = table.agg(F.sum(size)).first()[0] or 0
+    measured = table.agg(F.sum(_bytes(F.struct(*table.columns), table.schema))).first()[0] or 0
     return F.broadcast(table) if measured <= MAX_BROADCAST_BYTES else table
 
 
@@ -37,8 +43,8 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
 
 
 def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``attach`` for event-sized rows: the details are computed first, so small ones spare the rows a shuffle."""
-    return attach(rows, broadcast_if_small(materialize(details)), keys, how)
+    """``attach`` with the details computed and measured first, so that small ones spare the rows a shuffle."""
+    return attach(rows, broadcast_if_small(materialize(details)) if keys else details, keys, how)
 
 
 def once_per_value(rows: DataFrame, columns: Sequence[str], extend: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -22,7 +22,7 @@ _OWN, _ANY, _UNSET = "own", "any", "unset"
 def nearest_neighbours(
     rows: DataFrame, row_id: str, value: str, flags: Sequence[str], k: int, scale: float, tolerance: float = 0.0
 ) -> DataFrame:
-    """Add ``neighbours``: the ``k`` nearest other rows, nearest first, as ``distance``, ``id`` and ``point``.
+    """Each row once for every ``place`` from 1 to ``k``, with that ``neighbour``: its distance, id and point.
 
     ``value`` counts in units of ``scale``; a flag column holds the flag that is set, or null. With a
     ``tolerance``, the wide views are thinned and each distance is within that share of the true one.
@@ -37,19 +37,21 @@ def nearest_neighbours(
     point, other = F.col("point"), F.col("other")
     gap = F.abs(point["value"] - other["value"])
     squared = (gap / scale) * (gap / scale) + sum(_flag_distance(point[flag], other[flag]) for flag in flags)
-    candidate = F.struct(F.sqrt(squared).alias("distance"), gap.alias("gap"), "ids", other.alias("point"))
-    nearest_points = (
+    # The gap settles near-ties the same way whatever the last digits of the scale.
+    candidate = F.struct(F.sqrt(squared).alias("distance"), gap.alias("gap"), "id", other.alias("point"))
+    nearest = (
         _adjacent_members(probes.select("view", "point"), members, k)
+        .withColumn("id", F.explode("ids"))
         .groupBy("point")
-        .agg(F.slice(F.sort_array(F.collect_set(candidate)), 1, k + 1).alias("neighbours"))
+        .agg(F.slice(F.sort_array(F.collect_set(candidate)), 1, k + 1).alias("nearest"))
     )
 
-    def other_rows(near: Column) -> Column:
-        ids = F.array_remove(near["ids"], F.col(row_id))
-        return F.transform(ids, lambda one: near.dropFields("gap", "ids").withField("id", one))
-
-    nearest_rows = F.slice(F.flatten(F.transform("neighbours", other_rows)), 1, k)
-    return attach(located, nearest_points, ["point"]).withColumn("neighbours", nearest_rows).drop("point")
+    # A point's k + 1 nearest rows may include the row that asks, which is then skipped.
+    own_rank = F.nullif(F.array_position("nearest.id", F.col(row_id)), F.lit(0)) - 1
+    listed = attach(located, nearest, ["point"]).withColumn("_own_rank", F.ifnull(own_rank, F.lit(k)))
+    ranked = listed.select("*", F.posexplode("nearest").alias("_rank", "neighbour"))
+    place = F.col("_rank") + (F.col("_rank") < F.col("_own_rank")).cast("int")
+    return ranked.where(F.col("_rank") != F.col("_own_rank")).select(*rows.columns, place.alias("place"), "neighbour")
 
 
 def _flag_distance(one: Column, other: Column) -> Column:
@@ -108,4 +110,5 @@ def _adjacent_members(probes: DataFrame, members: DataFrame, k: int) -> DataFram
     )
     reach = F.sequence(F.greatest(F.col("rank") - k, F.lit(1)), F.least(F.col("rank") + k, "n_members"))
     wanted = ranked.where(~is_member & (F.col("n_members") > 0)).select("view", "point", F.explode(reach).alias("rank"))
-    return attach(wanted, ranked.where(is_member).select("view", "rank", F.col("point").alias("other"), "ids"), ["view", "rank"])
+    offered = ranked.where(is_member).select("view", "rank", F.col("point").alias("other"), "ids")
+    return attach(wanted, offered, ["view", "rank"])

@@ -16,9 +16,12 @@ from cartlens.functions.values import ColumnLike, as_column
 from cartlens.operators.joins import lookup
 from cartlens.sources.workspace import materialize
 
-BLOCK_BITS = 20
+BLOCK_BITS = 15
 BLOCK_SECONDS = WEEK
 
+# ``monotonically_increasing_id`` puts the partition's number above this many bits.
+_PARTITION_BITS = 33
+
 
 @dataclass(frozen=True)
 class Frames:
@@ -104,8 +107,8 @@ def by_sorting(rows: DataFrame, keys: Sequence[str], *order: ColumnLike) -> Orde
 
 def number_rows(rows: DataFrame, keys: Sequence[str], *order: ColumnLike) -> DataFrame:
     """Add ``pos``, from 0 in the given order, and the group's size ``n_points``, shuffling the rows once."""
-    ordered = by_sorting(rows, keys, *order)
-    ranked = ordered.rows.withColumn("_block", ordered.block)
+    # No window runs inside these blocks, so each can be a whole partition of the sort.
+    ranked = by_sorting(rows, keys, *order).rows.withColumn("_block", F.shiftright("_row", _PARTITION_BITS))
     blocks = Frames(keys, "_block")
     offsets = (
         ranked.groupBy(*keys, "_block")
@@ -161,15 +164,6 @@ def next_value(value: ColumnLike) -> Scan:
     )
 
 
-def previous_values(value: ColumnLike, length: int) -> Scan:
-    """The values of up to ``length`` rows before, oldest first. Values must not be null."""
-    return Scan(
-        lambda order: last_elements(values_in_order(value, order), length),
-        lambda tails, blocks: last_elements(F.flatten(F.collect_list(tails).over(blocks.forwards(-length, -1))), length),
-        lambda carried, rows: last_elements(F.concat(carried, F.collect_list(value).over(rows.forwards(-length, -1))), length),
-    )
-
-
 def last_known(value: ColumnLike) -> Scan:
     """The nearest non-null value at or before this row."""
     return Scan(
@@ -186,12 +180,3 @@ def next_known(value: ColumnLike) -> Scan:
         lambda firsts, blocks: F.last(firsts, True).over(blocks.backwards(end=-1)),
         lambda carried, rows: F.coalesce(F.last(value, True).over(rows.backwards()), carried),
     )
-
-
-def values_in_order(value: ColumnLike, order: ColumnLike) -> Column:
-    """Aggregate a group of bounded size into an ordered array."""
-    return F.sort_array(F.collect_list(F.struct(order, as_column(value).alias("_value"))))["_value"]
-
-
-def last_elements(array: Column, length: int) -> Column:
-    return F.reverse(F.slice(F.reverse(array), 1, length))

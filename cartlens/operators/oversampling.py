@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import sorted_without_nulls
 from cartlens.functions.draws import draw_below, draw_fraction
 from cartlens.operators.neighbours import nearest_neighbours
 from cartlens.operators.ordering import number_rows
@@ -44,13 +45,12 @@ def smote(
     draws = spark.range(0, n_added, 1, n_tasks).select(
         F.col("id").alias("new_no"),
         draw_below(max(smaller, 1), seed, "base", "id").alias("pos"),
-        draw_below(k, seed, "neighbour", "id").cast("int").alias("place"),
+        (draw_below(k, seed, "neighbour", "id") + 1).cast("int").alias("place"),
         draw_fraction(seed, "weight", "id").alias("weight"),
     )
-    pairs = draws.join(bases, "pos").withColumn("neighbour", F.get("neighbours", "place"))
-    blended = F.concat(*[_blend_flag(F.col(flag), F.col(f"neighbour.point.{flag}")) for flag in flags])
-    mixed = F.sort_array(F.filter(blended, lambda part: part["flag"].isNotNull() & (part["amount"] > 0)))
-    return pairs.withColumn("mixed", mixed).select(
+    parts = [part for flag in flags for part in _blend_flag(F.col(flag), F.col(f"neighbour.point.{flag}"))]
+    blended = draws.join(bases, ["pos", "place"]).withColumn("mixed", sorted_without_nulls(*parts))
+    return blended.select(
         "new_no",
         "label",
         F.col(row_id).alias("base_no"),
@@ -62,9 +62,10 @@ def smote(
     )
 
 
-def _blend_flag(base: Column, neighbour: Column) -> Column:
+def _blend_flag(base: Column, neighbour: Column) -> list[Column]:
+    """What is left of the base's flag and what is gained of the neighbour's; null where that is nothing."""
     moved = F.when(base.eqNullSafe(neighbour), 0.0).otherwise(F.col("weight"))
-    return F.array(
-        F.struct(base.alias("flag"), (1 - moved).alias("amount")),
-        F.struct(neighbour.alias("flag"), moved.alias("amount")),
-    )
+    return [
+        F.when(flag.isNotNull() & (amount > 0), F.struct(flag.alias("flag"), amount.alias("amount")))
+        for flag, amount in [(base, 1 - moved), (neighbour, moved)]
+    ]

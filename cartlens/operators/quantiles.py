@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.values import ColumnLike, as_column, is_finite
 from cartlens.operators.frequencies import value_counts
-from cartlens.operators.joins import attach, lookup
+from cartlens.operators.joins import lookup
 from cartlens.operators.ordering import Ordered, by_sorting, group_total, running_sum
 from cartlens.sources.tables import small_table
 
@@ -54,7 +54,7 @@ def boxes(rows: DataFrame, value: str, keys: Sequence[str], weight: str | None =
     counts = _sorted_counts(rows, value, keys, weight)
     inside = F.col("value").between(*_fences())
     return (
-        attach(counts.rows, _quartiles(counts), keys)
+        lookup(counts.rows, _quartiles(counts), keys)
         .groupBy(*keys)
         .agg(
             F.sum("n_events").alias("n_values"),
@@ -87,7 +87,7 @@ def describe_numbers(rows: DataFrame, columns: Mapping[str, ColumnLike]) -> Data
     offset = F.col("value") - F.col("median")
     size, first, second = (F.sum(F.col("n_events") * power) for power in (1, offset, offset * offset))
     return (
-        attach(counts.rows, _quartiles(counts), ["column_name"])
+        lookup(counts.rows, _quartiles(counts), ["column_name"])
         .unionByName(names, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(

@@ -7,12 +7,12 @@ partitioning. Spark's own ``sample`` and ``randomSplit`` meet a size only roughl
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.draws import draw
 from cartlens.functions.values import ColumnLike, as_column, exact_share
-from cartlens.operators.ordering import Frames, number_rows
+from cartlens.operators.ordering import number_rows
 from cartlens.operators.selection import first_rows, take_lowest, within_quota
 from cartlens.sources.workspace import materialize
 
@@ -47,31 +47,25 @@ def block_sample(
 ) -> DataFrame:
     """Sample consecutive blocks of rows by stratum, until their quotas reach ``size``. Adds ``block_no``.
 
-    Only the leading blocks are numbered. If their quotas fall short, twice as many are tried.
+    Only the leading blocks are numbered; if their quotas fall short, twice as many are tried. A block bounds
+    each stratum, and under one block's quota too many is drawn, so plain windows and a limit do the rest.
     """
-    n_blocks = math.ceil(size / (block_rows * fraction)) + 1
+    n_blocks = math.ceil(size / (block_rows * fraction))
+    stratum = Window.partitionBy("block_no", *strata)
+    rank = F.row_number().over(stratum.orderBy(draw(seed, "stratum", row_id)))
     while True:
-        leading = number_rows(first_rows(rows, row_id, n_blocks * block_rows), [], row_id)
-        leading = leading.withColumn("block_no", F.floor(F.col("pos") / block_rows)).drop("pos", "n_points")
-        is_drawn = F.lit(True)
-        for stratum in strata:
-            is_drawn &= F.col(stratum).isNotNull()
-        blocks = (
-            leading.groupBy("block_no", *strata)
-            .count()
-            .groupBy("block_no")
-            .agg(
-                F.sum("count").alias("n_rows"),
-                F.sum(F.when(is_drawn, _quota("count", fraction)).otherwise(0)).alias("quota"),
-            )
-            .withColumn("drawn", F.sum("quota").over(Frames([], "block_no").forwards()))
+        numbered = number_rows(first_rows(rows, row_id, n_blocks * block_rows), [], row_id)
+        drawn = materialize(
+            numbered.select(*rows.columns, F.floor(F.col("pos") / block_rows).alias("block_no"))
+            .dropna(subset=list(strata))
+            .withColumn("_is_drawn", rank <= _quota(F.count("*").over(stratum), fraction))
+            .where("_is_drawn")
+            .drop("_is_drawn")
         )
-        n_rows, enough_at = blocks.agg(F.sum("n_rows"), F.min(F.when(F.col("drawn") >= size, F.col("block_no")))).first()
-        if enough_at is not None or n_rows != n_blocks * block_rows:
-            break
+        n_drawn, last_block = drawn.orderBy("block_no").limit(size).agg(F.count("*"), F.max("block_no")).first()
+        if n_drawn == size or rows.count() <= n_blocks * block_rows:
+            return drawn.where(F.col("block_no") <= last_block).orderBy(draw(seed, "size", row_id)).limit(size)
         n_blocks *= 2
-    used = leading if enough_at is None else leading.where(F.col("block_no") <= enough_at)
-    return capped_stratified_sample(used, row_id, ["block_no", *strata], fraction, size, seed)
 
 
 def random_split(rows: DataFrame, row_id: str, test_share: float, seed: int) -> DataFrame:

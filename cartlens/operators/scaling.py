@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.values import ColumnLike, as_column, finite
-from cartlens.operators.joins import attach
+from cartlens.operators.joins import lookup
 from cartlens.sources.tables import small_table
 
 
@@ -74,4 +74,4 @@ def fit_minmax(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def minmax_scale(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``scaled``, from 0 to 1 within each series, and the two columns that undo it."""
-    return attach(series, fit_minmax(series, keys, value), keys).withColumn("scaled", to_unit_range(value))
+    return lookup(series, fit_minmax(series, keys, value), keys).withColumn("scaled", to_unit_range(value))

@@ -9,28 +9,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import last_elements, values_in_order
 from cartlens.functions.times import FIVE_MINUTES
 from cartlens.functions.values import finite, is_finite
-from cartlens.operators.ordering import (
-    Ordered,
-    Scan,
-    by_time,
-    group_size,
-    group_total,
-    last_known,
-    next_known,
-    position,
-    previous_values,
-)
+from cartlens.operators.ordering import Frames, Ordered, by_time, group_size, last_known, next_known, position
 from cartlens.operators.scaling import minmax_range, to_unit_range
 from cartlens.sources.workspace import materialize
 
 _MARKS_PER_STRETCH = 2048
 
 
-def number_points(series: DataFrame, keys: Sequence[str], time: str, **more: Scan) -> DataFrame:
+def number_points(series: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add ``pos``, from 0 in time order, and the series' length ``n_points``."""
-    return by_time(series, keys, time).scan(pos=position(), n_points=group_size(), **more)
+    return by_time(series, keys, time).scan(pos=position(), n_points=group_size())
 
 
 def fill_gaps(
@@ -62,18 +53,41 @@ def tail(series: DataFrame, keys: Sequence[str], time: str, length: int) -> Data
 def with_history(series: DataFrame, keys: Sequence[str], time: str, value: str, length: int) -> DataFrame:
     """Every point with its min-max scaled ``target`` and the ``history`` of up to ``length`` scaled values before.
 
-    Also adds ``pos``, ``n_points``, and ``series_min`` and ``series_range``, which undo the scaling.
+    Also adds ``pos``, ``n_points``, and ``series_min`` and ``series_range``, which undo the scaling. Each block
+    of time becomes one array, led by the values that precede it, and histories are slices of that.
     """
-    points = number_points(
-        series,
-        keys,
-        time,
-        history=previous_values(value, length),
-        series_min=group_total(F.min, value),
-        series_max=group_total(F.max, value),
+    block = F.struct(*keys, by_time(series, keys, time).block.alias("_no")).alias("_block")
+    blocks = series.groupBy(block).agg(values_in_order(F.struct(time, value), time).alias("_points"))
+    values, frames = F.col("_points")[value], Frames([f"_block.{key}" for key in keys], "_block._no")
+    least, greatest = F.min("_least").over(frames.whole()), F.max("_greatest").over(frames.whole())
+    inherited = blocks.select(
+        "_block",
+        F.size(values).alias("_size"),
+        F.array_min(values).alias("_least"),
+        F.array_max(values).alias("_greatest"),
+        last_elements(values, length).alias("_tail"),
+    ).select(
+        "_block",
+        (F.sum("_size").over(frames.forwards()) - F.col("_size")).alias("_offset"),
+        last_elements(F.flatten(F.collect_list("_tail").over(frames.forwards(-length, -1))), length).alias("_lead"),
+        F.sum("_size").over(frames.whole()).alias("n_points"),
+        least.alias("series_min"),
+        minmax_range(least, greatest).alias("series_range"),
+    )
+    led_values = F.concat("_lead", values)
+    scaled = blocks.join(inherited, "_block").withColumn("_scaled", F.transform(led_values, to_unit_range))
+    n_before = F.size("_lead") + F.col("_place")
+    n_kept = F.least(n_before, F.lit(length))
+    return scaled.select("*", F.posexplode("_points").alias("_place", "_point")).select(
+        *[f"_block.{key}" for key in keys],
+        "_point.*",
+        (F.col("_offset") + F.col("_place")).alias("pos"),
+        "n_points",
+        "series_min",
+        "series_range",
+        F.slice("_scaled", n_before - n_kept + 1, n_kept).alias("history"),
+        F.get("_scaled", n_before).alias("target"),
     )
-    ranged = points.withColumn("series_range", minmax_range("series_min", "series_max")).drop("series_max")
-    return ranged.withColumns({"history": F.transform("history", to_unit_range), "target": to_unit_range(value)})
 
 
 def sliding_sequences(series: DataFrame, keys: Sequence[str], time: str, value: str, length: int) -> DataFrame:

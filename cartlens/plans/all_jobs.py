@@ -12,6 +12,7 @@ from cartlens.plans.prices import store_price_forecast
 from cartlens.plans.reduction import store_counts, store_sample
 from cartlens.plans.training import fit_classifier
 from cartlens.session import side_by_side
+from cartlens.sources.inputs import read_log_lines
 from cartlens.sources.requests import first_deliveries
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
@@ -23,7 +24,8 @@ def run_stages(lines: DataFrame, requests: DataFrame, output: Store) -> DataFram
     A stage reads only what earlier ones stored, and publishes its tables together when it ends. So a stage has
     finished exactly if its table exists. The four branches after ingestion run side by side.
     """
-    ingested, sampled, served, demand, prices = map(output.child, ("ingest", "sample", "classifier", "demand", "prices"))
+    folders = ("ingest", "sample", "classifier", "demand", "prices")
+    ingested, sampled, served, demand, prices = map(output.child, folders)
     if "log" not in ingested:
         ingest_lines(lines, ingested)
     events = ingested_events(ingested)
@@ -66,5 +68,5 @@ def run_stages(lines: DataFrame, requests: DataFrame, output: Store) -> DataFram
 
 def run_all_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every job on the raw log and the requests. After a stop, run it again with the same output folder."""
-    lines, requests = (read_table(spark, data_dir, name) for name in ("log_lines", "predict_requests"))
+    lines, requests = read_log_lines(spark, data_dir), read_table(spark, data_dir, "predict_requests")
     return run_stages(lines, requests, Store(spark, output_dir))

@@ -9,7 +9,8 @@ WITH logged AS ({CSV_EVENTS}), counts AS ({REDUCE_LOG_TO_COUNTS}), quotas AS (
     WHERE event_time IS NOT NULL GROUP BY hour(event_time AT TIME ZONE 'UTC')
 ), priced AS (
     SELECT count(DISTINCT event_time) AS n_times,
-        count(DISTINCT coalesce(brand, 'desconocido')) + count(DISTINCT coalesce(category_code, 'desconocido')) AS n_levels
+        count(DISTINCT coalesce(brand, 'desconocido'))
+            + count(DISTINCT coalesce(category_code, 'desconocido')) AS n_levels
     FROM logged WHERE price IS NOT NULL
 )
 SELECT 'events' AS output_name, count(*) AS n_rows FROM logged

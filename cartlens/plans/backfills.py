@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.values import ColumnLike
 from cartlens.sources.deliveries import cut_deliveries, land
-from cartlens.sources.inputs import read_classifier, read_network
+from cartlens.sources.inputs import read_classifier, read_log_lines, read_network
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 from cartlens.sources.text_files import stream_lines
@@ -30,7 +30,8 @@ def _backfill(rows: DataFrame, arrival: ColumnLike, store: Store, start: Callabl
 def stream_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the log in arrival order into a table of 5-minute counts, where late events still count."""
     store = Store(spark, output_dir)
-    _backfill(read_table(spark, data_dir, "shop_events"), "event_no", store, lambda events: keep_event_counts(events, store))
+    log = read_table(spark, data_dir, "shop_events").select("event_no", "event_time", "event_type")
+    _backfill(log, "event_no", store, lambda events: keep_event_counts(events, store))
     return store.read("counts")
 
 
@@ -44,7 +45,7 @@ def stream_closed_intervals(spark: SparkSession, data_dir: str, output_dir: str
 def stream_csv_mean_price(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw lines as CSV files into each category's hourly mean price."""
     store = Store(spark, output_dir)
-    deliveries = cut_deliveries(read_table(spark, data_dir, "log_lines"), "line_no", DELIVERIES)
+    deliveries = cut_deliveries(read_log_lines(spark, data_dir), "line_no", DELIVERIES)
     for landed in land([lines.select("line") for lines in deliveries], f"{store.folder}/landing", "text"):
         keep_mean_prices(stream_lines(spark, landed), store).awaitTermination()
     return store.read("mean_prices")
@@ -54,7 +55,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream the requests in the order they were received, and answer each exactly once."""
     store, classifier = Store(spark, output_dir), read_classifier(spark, data_dir)
     received = read_table(spark, data_dir, "predict_requests")
-    _backfill(received, F.unix_micros("received_at"), store, lambda requests: keep_answering(requests, classifier, store))
+    arrival = F.unix_micros("received_at")
+    _backfill(received, arrival, store, lambda requests: keep_answering(requests, classifier, store))
     return store.read("responses")
 
 

@@ -37,13 +37,14 @@ def clean_event_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     store, events = Store(spark, output_dir), read_table(spark, data_dir, "shop_events")
     marked = fill_unknown(mark_repeats(events, LOG_COLUMNS, "event_no"))
     with store.transaction():
-        cleaned = store.replace("events", marked.select(*events.columns, hour_of_day("event_time").alias("hour"), "is_repeat"))
+        hour = hour_of_day("event_time").alias("hour")
+        cleaned = store.replace("events", marked.select(*events.columns, hour, "is_repeat"))
         store.replace_all(
             missing_before=count_missing(events, LOG_COLUMNS),
             missing_after=count_missing(cleaned, LOG_COLUMNS),
             repeats=cleaned.agg(F.count("*").alias("n_rows"), F.count_if("is_repeat").alias("n_repeats")),
         )
-        unfilled = store.read("missing_after").where(F.col("column_name").isin(*LEVEL_COLUMNS) & (F.col("n_missing") > 0))
+        unfilled = store.read("missing_after").where(F.col("column_name").isin(*LEVEL_COLUMNS)).where("n_missing > 0")
         if not unfilled.isEmpty():
             raise ValueError("Brands or categories are still missing after filling.")
     return cleaned

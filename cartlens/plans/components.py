@@ -28,7 +28,8 @@ def analyse_components(spark: SparkSession, data_dir: str) -> DataFrame:
         for place, component in enumerate(loadings)
         for variable, loading in zip(STUDY_COLUMNS, component)
     ]
-    schema = "component string, variable string, loading double, variance_ratio double, cumulative_ratio double, kmo double"
+    measures = ("loading", "variance_ratio", "cumulative_ratio", "kmo")
+    schema = "component string, variable string, " + ", ".join(f"{name} double" for name in measures)
     return small_table(spark, rows, schema)
 
 

@@ -75,14 +75,16 @@ FROM (
 
 FORECAST_ERRORS = f"""
 SELECT shop_id, count(*) AS n_pairs, avg(abs(residual)) AS mae, avg(residual * residual) AS mse, sqrt(mse) AS rmse,
-    100 * avg(abs(residual) / greatest(abs(actual), pow(2, -52))) AS mape, count(*) FILTER (actual = 0) AS n_zero_actuals
+    100 * avg(abs(residual) / greatest(abs(actual), pow(2, -52))) AS mape,
+    count(*) FILTER (actual = 0) AS n_zero_actuals
 FROM ({_PAIRS}) GROUP BY shop_id"""
 
 RELATIVE_ERRORS = f"""
 SELECT shop_id, mean_actual, 100 * mae / nullif(mean_actual, 0) AS mae_pct,
     100 * mse / nullif(mean_actual * mean_actual, 0) AS mse_pct, 100 * rmse / nullif(mean_actual, 0) AS rmse_pct,
     printf('%.2f%%', rmse_pct) AS rmse_label
-FROM ({FORECAST_ERRORS}) JOIN (SELECT shop_id, avg(actual) AS mean_actual FROM ({_PAIRS}) GROUP BY shop_id) USING (shop_id)"""
+FROM ({FORECAST_ERRORS})
+JOIN (SELECT shop_id, avg(actual) AS mean_actual FROM ({_PAIRS}) GROUP BY shop_id) USING (shop_id)"""
 
 RESIDUAL_HISTOGRAM = f"""
 WITH spans AS (
@@ -98,6 +100,7 @@ SELECT shop_id, CAST(bin_no AS INT) AS bin_no, lo + bin_no * (hi - lo) / 30 AS b
 FROM (SELECT *, unnest(range(30)) AS bin_no FROM spans) LEFT JOIN counts USING (shop_id, bin_no)"""
 
 DURBIN_WATSON = f"""
-SELECT shop_id, count(*) AS n_pairs, coalesce(sum(change * change), 0) / nullif(sum(residual * residual), 0) AS statistic
+SELECT shop_id, count(*) AS n_pairs,
+    coalesce(sum(change * change), 0) / nullif(sum(residual * residual), 0) AS statistic
 FROM (SELECT *, residual - lag(residual) OVER (PARTITION BY shop_id ORDER BY interval_start) AS change FROM ({_PAIRS}))
 GROUP BY shop_id"""

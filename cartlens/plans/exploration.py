@@ -60,7 +60,7 @@ def _types_by_category(events: DataFrame) -> DataFrame:
     pairs = _counted(events, "event_type", "category_code")
     types = ranked_values(pairs, "event_type", "n_events").select("event_type", F.col("place").alias("type_place"))
     in_top = attach(keep_top_values(pairs, "category_code", TOP, "n_events"), types, ["event_type"])
-    return in_top.select("event_type", "category_code", "n_events", "type_place", F.col("place").alias("category_place"))
+    return in_top.select(*pairs.columns, "type_place", F.col("place").alias("category_place"))
 
 
 def _frequency_charts(offers: DataFrame, events: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the event types with their counts, and the class balance that they give the purchase label."""
     types = _counted(_events(spark, data_dir), "event_type").withColumn("label", purchase_label())
-    totals = types.agg(F.sum("n_events").alias("n_rows"), F.sum(F.col("n_events") * F.col("label")).alias("n_purchases"))
+    totals = types.agg(F.sum("n_events"), F.sum(F.col("n_events") * F.col("label"))).toDF("n_rows", "n_purchases")
     n_in_class = F.when(F.col("label") == 1, F.col("n_purchases")).otherwise(F.col("n_rows") - F.col("n_purchases"))
     return attach(types.dropna(), totals, []).select(
         *types.columns, n_in_class.alias("n_in_class"), (n_in_class / F.col("n_rows")).alias("class_share")

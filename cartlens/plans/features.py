@@ -12,6 +12,7 @@ from cartlens.operators.scaling import fit_scalers, scalers_from_table, scalers_
 from cartlens.schema import STUDY_COLUMNS
 from cartlens.sources.event_log import parse_events
 from cartlens.sources.feature_list import export_names
+from cartlens.sources.inputs import read_log_lines
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 
@@ -49,7 +50,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
     fitted = fit_scalers(read_table(spark, data_dir, "shop_events"), STUDY_COLUMNS)
     scalers = scalers_from_table(Store(spark, output_dir).replace("scalers", scalers_to_table(spark, fitted)))
     scaled = [scalers[name].apply(name).alias(f"{name.removesuffix('_id')}_scaled") for name in STUDY_COLUMNS]
-    return parse_events(read_table(spark, data_dir, "log_lines")).select("line_no", *scaled)
+    return parse_events(read_log_lines(spark, data_dir)).select("line_no", *scaled)
 
 
 def purchase_neighbours(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
@@ -57,9 +58,7 @@ def purchase_neighbours(spark: SparkSession, data_dir: str, tolerance: float = 0
     events, scaler = name_flags(labelled_events(read_table(spark, data_dir, "shop_events")))
     purchases = events.where(F.col("label") == 1).select("event_no", "price", *FLAGS)
     found = nearest_neighbours(purchases, "event_no", "price", FLAGS, NEIGHBOURS, scaler.deviation, tolerance)
-    return found.select("event_no", F.posexplode("neighbours")).select(
-        "event_no", (F.col("pos") + 1).alias("place"), F.col("col.id").alias("neighbour_no"), "col.distance"
-    )
+    return found.select("event_no", "place", F.col("neighbour.id").alias("neighbour_no"), "neighbour.distance")
 
 
 def approx_purchase_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

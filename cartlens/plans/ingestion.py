@@ -10,6 +10,7 @@ from cartlens.operators.selection import first_rows
 from cartlens.schema import LOG_COLUMNS
 from cartlens.sources.deliveries import cut_deliveries
 from cartlens.sources.event_log import check_lines, field_texts, infer_column_types, parse_events
+from cartlens.sources.inputs import read_log_lines
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 
@@ -45,29 +46,31 @@ def append_files(lines: DataFrame, store: Store) -> None:
 
 def ingest_event_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw log into a typed table, set malformed lines aside, and return every line's outcome."""
-    log = ingest_lines(read_table(spark, data_dir, "log_lines"), Store(spark, output_dir))
+    log = ingest_lines(read_log_lines(spark, data_dir), Store(spark, output_dir))
     return log.select("line_no", "status", *LOG_COLUMNS)
 
 
-def append_new_events(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def append_new_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Start an event table from the typed log, and append the CSV files to it, each file only once."""
     store = Store(spark, output_dir)
     if "events" not in store:
         stored = read_table(spark, data_dir, "shop_events").withColumnRenamed("event_no", "origin_no")
         store.replace("events", stored.withColumn("origin", F.lit("stored")))
-    for lines in cut_deliveries(read_table(spark, data_dir, "log_lines"), F.xxhash64("file_name"), deliveries):
+    for lines in cut_deliveries(read_log_lines(spark, data_dir), F.xxhash64("file_name"), deliveries):
         append_files(lines, store)
     return store.read("events").select("origin", "origin_no", "file_name", *LOG_COLUMNS)
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from all its values, to spot files that drift from the schema."""
-    return infer_column_types(read_table(spark, data_dir, "log_lines"))
+    return infer_column_types(read_log_lines(spark, data_dir))
 
 
 def scan_first_prices(spark: SparkSession, data_dir: str, count: int = FIRST_PRICE_LINES) -> DataFrame:
     """Read only the clock time and price of the first data lines of the raw log."""
-    fields = field_texts(read_table(spark, data_dir, "log_lines"))
+    fields = field_texts(read_log_lines(spark, data_dir))
     return first_rows(fields, "line_no", count).select(
         "line_no", parse_wall_clock("event_time").alias("event_time"), parse_decimal_number("price").alias("price")
     )
@@ -75,6 +78,10 @@ def scan_first_prices(spark: SparkSession, data_dir: str, count: int = FIRST_PRI
 
 def parse_event_times(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Turn the raw times into instants, wall clocks, hours and intervals. ``strict`` fails on unreadable ones."""
-    texts = field_texts(read_table(spark, data_dir, "log_lines")).select("line_no", F.col("event_time").alias("time_text"))
-    parsed = texts.withColumns({"event_time": parse_instant("time_text", strict), "wall_clock": parse_wall_clock("time_text")})
+    texts = field_texts(read_log_lines(spark, data_dir)).selectExpr("line_no", "event_time AS time_text")
+    instant, wall_clock = parse_instant("time_text", strict), parse_wall_clock("time_text")
+    parsed = texts.withColumns({"event_time": instant, "wall_clock": wall_clock})
+    if strict:
+        # Every time is parsed now, as the caller may go on to look at only some rows or columns.
+        parsed.agg(F.count("event_time")).first()
     return parsed.withColumns({"hour": hour_of_day("event_time"), "interval_start": floor_time("event_time")})

@@ -30,7 +30,7 @@ MIN_SPREAD = 1e-6
 
 
 def _price_points(events: DataFrame) -> DataFrame:
-    means = mean_prices(events).select(utc_wall_clock("event_time").alias("event_time"), F.col("mean_price").alias("actual"))
+    means = mean_prices(events).select(utc_wall_clock("event_time"), "mean_price").toDF("event_time", "actual")
     return number_rows(means, [], "event_time")
 
 
@@ -39,7 +39,8 @@ def store_price_forecast(events: DataFrame, store: Store, order: Order = STANDAR
     points = _price_points(events).where(F.col("n_points") >= MIN_FORECAST_POINTS)
     segments = training_segments(points, [], "actual", [order])
     model = fit_orders(segments, [order], spectral=True)
-    tested = materialize(forecast_held_out(points, segments, model).select("event_time", "step", "actual", *FORECAST_COLUMNS))
+    columns = ("event_time", "step", "actual", *FORECAST_COLUMNS)
+    tested = materialize(forecast_held_out(points, segments, model).select(*columns))
 
     def curve(rows: DataFrame, price: str, *bounds: str) -> DataFrame:
         return rows.select("event_time", F.col(price).alias("price"), *bounds)
@@ -63,10 +64,13 @@ def forecast_mean_price(spark: SparkSession, data_dir: str, output_dir: str | No
     return store_price_forecast(read_table(spark, data_dir, "shop_events"), Store(spark, output_dir))
 
 
-def search_price_model_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None, highest: int = 2) -> DataFrame:
+def search_price_model_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, highest: int = 2
+) -> DataFrame:
     """Fit all 729 orders to the mean price series, store the ``candidates``, and note the ``winner`` by AIC."""
     store, orders = Store(spark, output_dir), order_grid(highest)
-    segments = cut_segments(_price_points(read_table(spark, data_dir, "shop_events")), [], "actual", orders[-1].lookback)
+    points = _price_points(read_table(spark, data_dir, "shop_events"))
+    segments = cut_segments(points, [], "actual", max(order.lookback for order in orders))
     fits = fit_orders(segments, orders, spectral=True)
     winner = best_fits(fits, []).select("candidate_no", order_label().alias("order"), "aic").first()
 
@@ -122,5 +126,8 @@ def stored_sarima_forecast(spark: SparkSession, data_dir: str, hours: int = 24)
     forecasts = forecast_ahead(_hourly_segments(hourly), models, F.lit(hours))
     last_hours = hourly.groupBy(*CATEGORY).agg(F.max("hour_start").alias("last_hour"))
     return attach(forecasts, last_hours, CATEGORY).select(
-        *CATEGORY, F.col("step").cast("int"), steps_after("last_hour", "step", HOUR).alias("hour_start"), *FORECAST_COLUMNS
+        *CATEGORY,
+        F.col("step").cast("int"),
+        steps_after("last_hour", "step", HOUR).alias("hour_start"),
+        *FORECAST_COLUMNS,
     )

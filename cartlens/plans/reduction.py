@@ -9,6 +9,7 @@ from cartlens.operators.rollups import ALL_COUNTS, count_events, merge_counts
 from cartlens.operators.sampling import block_sample, capped_stratified_sample, exact_sample, stratified_sample
 from cartlens.sources.deliveries import cut_deliveries
 from cartlens.sources.event_log import parse_events
+from cartlens.sources.inputs import read_log_lines
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 from cartlens.sources.text_files import read_lines
@@ -36,8 +37,8 @@ def store_sample(events: DataFrame, row_id: str, store: Store) -> DataFrame:
 
 
 def store_counts(events: DataFrame, store: Store) -> DataFrame:
-    """Write the 5-minute ``counts`` as CSV."""
-    return store.replace("counts", count_events(events), "csv")
+    """Write the 5-minute ``counts`` as CSV, in time order."""
+    return store.replace("counts", count_events(events).orderBy("interval_start"), "csv")
 
 
 def merge_chunks(events: DataFrame, store: Store) -> None:
@@ -64,11 +65,13 @@ def event_counts_5min(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_log_to_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the raw lines out as a folder of CSV files, and reduce that folder to the stored 5-minute counts."""
     store = Store(spark, output_dir)
-    store.replace("raw_log", read_table(spark, data_dir, "log_lines").select("line"), "text")
+    store.replace("raw_log", read_log_lines(spark, data_dir).select("line"), "text")
     return store_counts(parse_events(read_lines(spark, store.paths("raw_log"))), store)
 
 
-def reduce_log_in_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = 3) -> DataFrame:
+def reduce_log_in_chunks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = 3
+) -> DataFrame:
     """Merge the log's chunks into stored 5-minute counts in a few waves, going on where an earlier run stopped."""
     store, events = Store(spark, output_dir), read_table(spark, data_dir, "shop_events")
     if "chunk_bits" not in store.notes:
@@ -83,7 +86,7 @@ def reduce_log_in_chunks(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def reduce_log_to_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the raw log to a stored sample that keeps the hours of the day in proportion."""
-    events = parse_events(read_table(spark, data_dir, "log_lines").drop("file_name"))
+    events = parse_events(read_log_lines(spark, data_dir).drop("file_name"))
     return store_sample(events, "line_no", Store(spark, output_dir))
 
 

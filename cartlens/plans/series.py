@@ -7,14 +7,15 @@ from cartlens.functions.times import utc_wall_clock
 from cartlens.models.lstm.network import HISTORY
 from cartlens.operators import series
 from cartlens.operators.cleaning import fill_unknown
-from cartlens.operators.joins import attach
+from cartlens.operators.joins import lookup
 from cartlens.operators.ordering import by_time, number_rows, position
-from cartlens.operators.rollups import TYPE_COUNTS, mean_prices, merge_counts, shop_purchases
+from cartlens.operators.rollups import TYPE_COUNTS, mean_prices, merge_counts
 from cartlens.operators.sampling import split_in_order
 from cartlens.operators.scaling import minmax_scale
 from cartlens.schema import FORECAST_COLUMNS, SHOP, TIME
 from cartlens.sources.inputs import read_forecasts, read_purchases
 from cartlens.sources.tables import read_table
+from cartlens.sources.workspace import materialize
 
 # Two days of 5-minute points: the history that is shown beside a forecast.
 TAIL_POINTS = 576
@@ -29,7 +30,8 @@ def mean_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each category's mean price series in time: the first 80% for training, the rest for testing."""
     keys = ["category_code"]
-    points = number_rows(mean_prices(fill_unknown(read_table(spark, data_dir, "shop_events")), keys), keys, "event_time")
+    events = fill_unknown(read_table(spark, data_dir, "shop_events"))
+    points = number_rows(mean_prices(events, keys), keys, "event_time")
     return points.select(*keys, "event_time", "pos", "mean_price", split_in_order("pos", "n_points").alias("split"))
 
 
@@ -45,13 +47,14 @@ def fill_count_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each shop's purchases to the range 0 to 1, keeping what is needed to undo it."""
-    return minmax_scale(read_purchases(spark, data_dir), SHOP, "n_purchase")
+    return minmax_scale(materialize(read_purchases(spark, data_dir)), SHOP, "n_purchase")
 
 
 def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each shop's scaled purchases into twelve past values and the next one, split in time."""
     sequences = series.sliding_sequences(read_purchases(spark, data_dir), SHOP, TIME, "n_purchase", HISTORY)
-    return sequences.select(*SHOP, TIME, "history", "target", split_in_order("sequence_no", "n_sequences").alias("split"))
+    split = split_in_order("sequence_no", "n_sequences")
+    return sequences.select(*SHOP, TIME, "history", "target", split.alias("split"))
 
 
 def series_tail(spark: SparkSession, data_dir: str, length: int = TAIL_POINTS) -> DataFrame:
@@ -83,7 +86,7 @@ def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each shop's history, test period and forecast on one axis. The test starts with its first forecast."""
     forecasts = read_forecasts(spark, data_dir)
     origins = forecasts.groupBy(*SHOP).agg(F.min(TIME).alias("origin"))
-    observed = attach(read_purchases(spark, data_dir), origins, SHOP, "left").select(
+    observed = lookup(read_purchases(spark, data_dir), origins, SHOP, "left").select(
         *SHOP,
         F.when(F.col(TIME) >= F.col("origin"), "test").otherwise("history").alias("segment"),
         TIME,

@@ -80,6 +80,6 @@ FORECAST_TIMELINE = f"""
 SELECT shop_id, 'forecast' AS segment, interval_start, forecast AS purchases, lower_bound, upper_bound
 FROM ({FORECASTS})
 UNION ALL
-SELECT shop_id, CASE WHEN interval_start >= origin THEN 'test' ELSE 'history' END, interval_start, n_purchase, NULL, NULL
+SELECT shop_id, if(interval_start >= origin, 'test', 'history'), interval_start, n_purchase, NULL, NULL
 FROM ({PURCHASES})
 LEFT JOIN (SELECT shop_id, min(interval_start) AS origin FROM past_forecasts GROUP BY shop_id) USING (shop_id)"""

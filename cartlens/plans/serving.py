@@ -49,7 +49,8 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_request_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the requested brands and categories that the feature list lacks, a sign that retraining is due."""
-    levels = _offers(spark, data_dir).unpivot(["request_id", "received_at"], list(LEVEL_COLUMNS), "source_column", "level")
+    offers = _offers(spark, data_dir)
+    levels = offers.unpivot(["request_id", "received_at"], list(LEVEL_COLUMNS), "source_column", "level")
     named = levels.withColumn("name", F.concat_ws("_", "source_column", "level"))
     unseen = lookup(named, to_vocabulary(read_table(spark, data_dir, "feature_names")), ["name"], "left_anti")
     return unseen.groupBy("source_column", "level").agg(
@@ -66,7 +67,8 @@ def answer_prediction_requests(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def _scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = fill_unknown(read_table(spark, data_dir, "shop_events")).withColumn("logged_category", F.col("category_code"))
+    filled = fill_unknown(read_table(spark, data_dir, "shop_events"))
+    events = filled.withColumn("logged_category", F.col("category_code"))
     return read_classifier(spark, data_dir).score_events(lower_levels(events))
 
 
@@ -95,7 +97,8 @@ def save_classifier(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     """
     store, events = Store(spark, output_dir), read_table(spark, data_dir, "shop_events")
     trained, _ = fit_classifier(events)
-    before = trained.score(events.select(*INPUT_COLUMNS).distinct()).select(*INPUT_COLUMNS, F.col("margin").alias("before"))
+    offers = events.select(*INPUT_COLUMNS).distinct()
+    before = trained.score(offers).select(*INPUT_COLUMNS, F.col("margin").alias("before"))
     with store.transaction():
         trained.save(store)
         if not PurchaseClassifier.load(store).score(before).where(~F.equal_null("margin", "before")).isEmpty():

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cartlens.models.classifier import INPUT_COLUMNS, PurchaseClassifier, balanced_examples, with_predictions
 from cartlens.models.encoded_components import EncodedComponents
-from cartlens.models.svm.machine import VECTOR_COLUMNS
 from cartlens.models.svm.training import fit_machine
 from cartlens.operators import classifier_metrics as metrics
 from cartlens.operators.encoding import Encoder, labelled_events
@@ -43,10 +42,9 @@ def train_purchase_classifier(spark: SparkSession, data_dir: str, output_dir: st
     """
     store = Store(spark, output_dir)
     classifier, examples = fit_classifier(read_table(spark, data_dir, "shop_events"))
-    scored = once_per_value(examples, VECTOR_COLUMNS, lambda vectors: with_predictions(vectors, classifier.machine))
     with store.transaction():
         classifier.save(store)
-        scores = store.replace("scores", scored.select(*_RESULT))
+        scores = store.replace("scores", with_predictions(examples, classifier.machine).select(*_RESULT))
         tested = scores.where(F.col("split") == "test").withColumnRenamed("margin", "score")
         store.replace_all(
             roc_curve=lambda: metrics.roc_curve(tested),
@@ -54,7 +52,9 @@ def train_purchase_classifier(spark: SparkSession, data_dir: str, output_dir: st
             precision_recall_curve=lambda: metrics.precision_recall_curve(tested),
             classification_report=metrics.classification_report(tested),
             confusion_matrix=metrics.confusion_matrix(tested),
-            class_sizes=scores.groupBy("label").agg(F.count("event_no").alias("n_before"), F.count("*").alias("n_after")),
+            class_sizes=scores.groupBy("label").agg(
+                F.count("event_no").alias("n_before"), F.count("*").alias("n_after")
+            ),
         )
     return scores.where(F.isnotnull("event_no"))
 

@@ -8,8 +8,18 @@ from cartlens.models.classifier import PurchaseClassifier
 from cartlens.models.lstm.forecasting import weights_from_table
 from cartlens.operators.rollups import shop_purchases
 from cartlens.schema import FORECAST_COLUMNS, SHOP, TIME
+from cartlens.sources import files
 from cartlens.sources.feature_list import to_vocabulary
 from cartlens.sources.tables import read_table
+from cartlens.sources.text_files import read_numbered_lines
+
+
+def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log: the CSV files in the subfolder ``log_lines`` if there is one, else the table of that name."""
+    folder = f"{data_dir}/log_lines"
+    if files.exists(spark, folder):
+        return read_numbered_lines(spark, folder)
+    return read_table(spark, data_dir, "log_lines")
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

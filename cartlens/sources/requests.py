@@ -6,6 +6,7 @@ A body is one object or a non-empty list of objects with the keys ``price``, ``b
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import values_in_order
 from cartlens.functions.text import parse_decimal_number
 
 # The price is read as a variant, which tells a JSON number from a number in quotes.
@@ -57,7 +58,7 @@ def format_responses(items: DataFrame) -> DataFrame:
     """
     answers = items.groupBy("request_id").agg(
         F.coalesce(F.min(F.nullif("status", F.lit("ok"))), F.lit("ok")).alias("status"),
-        F.sort_array(F.collect_list(F.struct("item_no", "prediction")))["prediction"].alias("predictions"),
+        values_in_order("prediction", "item_no").alias("predictions"),
     )
     response = F.when(F.col("status") == "ok", F.to_json(F.struct("predictions")))
     return answers.select("request_id", "status", response.alias("response"))

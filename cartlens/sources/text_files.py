@@ -9,7 +9,7 @@ from cartlens.sources.workspace import materialize
 
 
 def _lines(text: DataFrame, *more) -> DataFrame:
-    line = F.rtrim("value", F.lit("\r"))
+    line = F.expr(r"trim(TRAILING '\r' FROM value)")
     return text.select(F.col("_metadata.file_name").alias("file_name"), line.alias("line"), *more)
 
 
@@ -36,4 +36,5 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
         .agg(F.count("*").alias("size"), F.max("row").alias("last"))
         .select("piece", (F.sum("size").over(Frames([], "piece").forwards()) - 1 - F.col("last")).alias("offset"))
     )
-    return lookup(lines, offsets, ["piece"]).select((F.col("row") + F.col("offset")).alias("line_no"), "file_name", "line")
+    line_no = F.col("row") + F.col("offset")
+    return lookup(lines, offsets, ["piece"]).select(line_no.alias("line_no"), "file_name", "line")

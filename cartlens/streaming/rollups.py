@@ -14,9 +14,8 @@ from cartlens.streaming.sink import write_stream
 
 def keep_event_counts(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table ``counts`` current. No event is too late, so the state holds one row per interval."""
-    return write_stream(
-        count_events(events), "update", store, lambda changed: store.upsert("counts", changed, ["interval_start"]), every
-    )
+    counts, keys = count_events(events), ["interval_start"]
+    return write_stream(counts, "update", store, lambda changed: store.upsert("counts", changed, keys), every)
 
 
 def keep_mean_prices(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlens.functions.arrays import last_elements, values_in_order
 from cartlens.functions.times import DAY, floor_time, steps_after
 from cartlens.models.classifier import PurchaseClassifier
 from cartlens.models.lstm.forecasting import predict_next
 from cartlens.models.lstm.network import HISTORY
 from cartlens.operators.joins import attach, broadcast_if_small
-from cartlens.operators.ordering import last_elements, values_in_order
 from cartlens.operators.rollups import shop_purchases
 from cartlens.operators.scaling import minmax_range, to_unit_range
 from cartlens.sources.requests import first_deliveries
@@ -23,9 +23,8 @@ def keep_answering(
     requests: DataFrame, classifier: PurchaseClassifier, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Append one row per request to ``responses``. A redelivery may come at any time, so all ids stay in state."""
-    return write_stream(
-        first_deliveries(requests), "append", store, lambda new: store.append("responses", classifier.answer(new)), every
-    )
+    unseen = first_deliveries(requests)
+    return write_stream(unseen, "append", store, lambda new: store.append("responses", classifier.answer(new)), every)
 
 
 def keep_next_purchases(
@@ -70,6 +69,7 @@ def _predict_from_days(days: DataFrame, weights: np.ndarray) -> DataFrame:
         F.flatten(values_in_order("tail", "day")).alias("tails"),
     )
     padded = F.concat(F.array_repeat(F.lit(0), HISTORY), "tails")
-    predicted = predict_next(shops.withColumn("history", F.transform(last_elements(padded, HISTORY), to_unit_range)), weights)
+    history = F.transform(last_elements(padded, HISTORY), to_unit_range)
+    predicted = predict_next(shops.withColumn("history", history), weights)
     prediction = F.when(F.col("n_points") >= HISTORY, F.col("predicted"))
     return predicted.select("shop_id", "n_points", "next_interval", prediction.alias("predicted_purchases"))

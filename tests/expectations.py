@@ -60,7 +60,8 @@ def random_split(result: pa.Table, data_dir: str) -> None:
 
 
 def approx_price_quartiles(result: pa.Table, data_dir: str) -> None:
-    found, prices = frame_of(result, "brand").set_index("brand"), brute_force.priced_events(data_dir).groupby("brand").price
+    found = frame_of(result, "brand").set_index("brand")
+    prices = brute_force.priced_events(data_dir).groupby("brand").price
     assert list(found.index) == list(prices.groups)
     for brand, values in prices:
         row, n = found.loc[brand], len(values)
@@ -172,7 +173,8 @@ def smote_oversample(result: pa.Table, data_dir: str) -> None:
     assert (_between(distances, added.base_no, added.neighbour_no) <= fifth[added.base_no] + 1e-9).all()
     vectors, flag_names = dict(zip(features.index, features.to_numpy())), features.columns.to_numpy()[1:]
     for row in added.itertuples():
-        price, flags = np.split(vectors[row.base_no] + row.weight * (vectors[row.neighbour_no] - vectors[row.base_no]), [1])
+        base, neighbour = vectors[row.base_no], vectors[row.neighbour_no]
+        price, flags = np.split(base + row.weight * (neighbour - base), [1])
         assert list(row.flag_names) == list(flag_names[flags != 0])
         assert np.abs([row.price_scaled - price[0], *(row.flag_values - flags[flags != 0])]).max() < 1e-9
 
@@ -208,7 +210,8 @@ def svm_on_components(result: pa.Table, data_dir: str) -> None:
 
 def train_then_serve(result: pa.Table, data_dir: str) -> None:
     events, found = brute_force.priced_events(data_dir), frame_of(result, "request_id", "item_no")
-    asked = frame_of(run_sql(data_dir, f"FROM ({serving_sql.PARSE_REQUESTS}) WHERE status = 'ok'"), "request_id", "item_no")
+    priced = f"FROM ({serving_sql.PARSE_REQUESTS}) WHERE status = 'ok'"
+    asked = frame_of(run_sql(data_dir, priced), "request_id", "item_no")
     assert found.iloc[:, :2].equals(asked.iloc[:, :2])
     flags = []
     for name, column in {"brand": "brand", "category": "category_code"}.items():
@@ -222,6 +225,10 @@ def train_then_serve(result: pa.Table, data_dir: str) -> None:
         assert (found.groupby([asked.price, *flags], dropna=False).margin.nunique() == 1).all()
 
 
+def _split_in_time(series: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    return series[: 4 * len(series) // 5], series[4 * len(series) // 5 :]
+
+
 def _assert_bounds(steps: pd.DataFrame, first_half_width: float) -> None:
     reach = steps.upper_bound - steps.forecast
     assert steps.step.tolist() == list(range(1, len(steps) + 1)) and np.isfinite(steps[BOUNDED]).all(axis=None)
@@ -234,7 +241,7 @@ def forecast_mean_price(result: pa.Table, data_dir: str) -> None:
     if len(series) < 75:
         assert found.empty
         return
-    train, test = series[: 4 * len(series) // 5], series[4 * len(series) // 5 :]
+    train, test = _split_in_time(series)
     assert found.event_time.tolist() == test.event_time.tolist()
     assert_allclose(found.actual, test.mean_price)
     _assert_bounds(found, 2.2 * train.mean_price.std() if len(series) >= 2000 else math.inf)
@@ -267,7 +274,8 @@ def sarima_fit_by_category(result: pa.Table, data_dir: str) -> None:
         return abs(ar1) < 1 - ar2 and max(map(abs, (ar2, *others))) < 1
 
     def variance(coefficients: np.ndarray, prices: pd.Series) -> float:
-        return np.mean(brute_force.seasonal_errors(*brute_force.standard_polynomials(*coefficients), prices, 14)[14:] ** 2)
+        errors = brute_force.seasonal_errors(*brute_force.standard_polynomials(*coefficients), prices, 14)
+        return np.mean(errors[14:] ** 2)
 
     found, series = frame_of(result, "category_code").set_index("category_code"), brute_force.category_series(data_dir)
     assert list(found.index) == list(series)
@@ -299,7 +307,7 @@ def stored_sarima_forecast(result: pa.Table, data_dir: str) -> None:
 def sarima_select_and_forecast(result: pa.Table, data_dir: str) -> None:
     found = frame_of(result, "shop_id", "step")
     for shop, series in brute_force.shop_series(data_dir).items():
-        train, test, steps = series[: 4 * len(series) // 5], series[4 * len(series) // 5 :], found[found.shop_id == shop]
+        (train, test), steps = _split_in_time(series), found[found.shop_id == shop]
         if len(train) < 100 or train.n_purchase.nunique() == 1:
             assert steps.empty
             continue
@@ -320,8 +328,9 @@ def forecast_purchases(result: pa.Table, data_dir: str) -> None:
         return
     first_test = 12 + 4 * (len(counts) - 12) // 5
     test, future = found[found.segment == "test"], found[found.segment == "future"]
-    assert list(zip(test.interval_start, test.actual)) == list(zip(counts.interval_start, counts.n_purchase))[first_test:]
-    assert future.interval_start.tolist() == [counts.interval_start.max() + step * FIVE_MINUTES for step in range(1, 289)]
+    assert test.interval_start.tolist() == counts.interval_start[first_test:].tolist()
+    assert test.actual.tolist() == counts.n_purchase[first_test:].tolist()
+    assert ((future.interval_start - counts.interval_start.max()) / FIVE_MINUTES).tolist() == list(range(1, 289))
     assert future.actual.isna().all() and np.isfinite(found.predicted).all()
     if len(counts) >= 2000:
         assert _rms(test.actual - test.predicted) <= 1.1 * _rms(test.actual - counts.n_purchase[12:first_test].mean())
@@ -334,7 +343,8 @@ def lstm_train_all_shops(result: pa.Table, data_dir: str) -> None:
     assert_rows(result.drop_columns("predicted"), zip(test.shop_id, test.interval_start, test.n_purchase))
     assert np.isfinite(found.predicted).all()
     if len(train) >= 5000:
-        assert _rms((found.predicted - found.actual) / test.series_range) < 0.8 * _rms(test.target - train.target.mean())
+        scaled_errors = (found.predicted - found.actual) / test.series_range
+        assert _rms(scaled_errors) < 0.8 * _rms(test.target - train.target.mean())
 
 
 def stored_lstm_predict(result: pa.Table, data_dir: str) -> None:
@@ -342,7 +352,8 @@ def stored_lstm_predict(result: pa.Table, data_dir: str) -> None:
     for series in brute_force.shop_series(data_dir).values():
         if len(series) > 12:
             later = series[12:]
-            expected += zip(later.shop_id, later.interval_start, later.n_purchase, brute_force.lstm_predictions(tensors, series))
+            predictions = brute_force.lstm_predictions(tensors, series)
+            expected += zip(later.shop_id, later.interval_start, later.n_purchase, predictions)
     assert_rows(result, expected)
 
 
@@ -352,7 +363,8 @@ def stored_lstm_forecast(result: pa.Table, data_dir: str) -> None:
         scaled, last = series.scaled.tolist(), series.iloc[-1]
         for step in range(1, 289 if len(series) >= 12 else 0):
             scaled.append(brute_force.lstm_outputs(tensors, np.array([scaled[-12:]]))[0])
-            expected.append((shop, step, last.interval_start + step * FIVE_MINUTES, scaled[-1] * last.series_range + last.series_min))
+            purchases = scaled[-1] * last.series_range + last.series_min
+            expected.append((shop, step, last.interval_start + step * FIVE_MINUTES, purchases))
     assert_rows(result, expected)
 
 

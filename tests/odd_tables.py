@@ -34,14 +34,16 @@ def _events(dice: random.Random) -> list[dict]:
         }
         for number in range(400)
     ]
-    flat = [events[0] | {"category_code": "flat", "price": 0.1, "event_time": at(hours=60 + hour)} for hour in range(65)]
+    flat = [events[0] | {"category_code": "flat", "price": 0.1, "event_time": at(hours=no)} for no in range(60, 125)]
     copies = [events[-1] | {"event_type": "purchase", "price": 20.0}] * 200
     before_1970 = [events[1] | {"event_time": at(days=-20_000, seconds=-1)}]
-    return [row | {"event_no": 7 * number - 50} for number, row in enumerate([*events, *flat, {}, {}, *copies, *before_1970])]
+    rows = [*events, *flat, {}, {}, *copies, *before_1970]
+    return [row | {"event_no": 7 * number - 50} for number, row in enumerate(rows)]
 
 
 def _lines(dice: random.Random) -> list[dict]:
-    times = ["", "n/a", "2023-02-30 10:00:00 UTC", "2023-04-01 24:00:00 UTC", "2023-04-01 10:00:00", " 2023-04-01 10:00:00 UTC"]
+    times = ["", "n/a", "2023-02-30 10:00:00 UTC", "2023-04-01 24:00:00 UTC"]
+    times += ["2023-04-01 10:00:00", " 2023-04-01 10:00:00 UTC"]
     ids = ["", '""', "+7", "-7", "007", " 7", "7.0", "x", "9223372036854775807", "9223372036854775808", "٣"]
     prices = ["", "NaN", "Infinity", '"12,50"', "1e2", "-1.5E-1", ".5", "5.", "1e999", "1d", "0x10", "3 ", '"4.25"']
     texts = ["", '""', "a", " a ", '"a, ""b"""', '""""', "back\\", '"back\\"', "#c", "NaN", "🌿"]
@@ -64,21 +66,25 @@ def _lines(dice: random.Random) -> list[dict]:
         )
         for number in range(300)
     ]
-    lines = [LOG_HEADER, *lines, "", " ", "," * 8, "," * 9, "," * 30_000, LOG_HEADER, LOG_HEADER.upper(), lines[0] * 2, lines[0]]
+    junk = ["", " ", "," * 8, "," * 9, "," * 30_000, LOG_HEADER, LOG_HEADER.upper(), lines[0] * 2]
+    lines = [LOG_HEADER, *lines, *junk, lines[0]]
     lines.append("," * 8 + '"' + 'long ""text"", ' * 20_000 + '"')
     return [{"line_no": 3 * no, "file_name": f"log {no // 100}/é.csv", "line": line} for no, line in enumerate(lines)]
 
 
 def _requests(dice: random.Random) -> list[dict]:
     def offer() -> dict:
-        return {"price": dice.choice([5, 19.5, -1, 1e200]), "brand": dice.choice(BRANDS), "category": dice.choice(CATEGORIES)}
+        price = dice.choice([5, 19.5, -1, 1e200])
+        return {"price": price, "brand": dice.choice(BRANDS), "category": dice.choice(CATEGORIES)}
 
-    bodies = [None, "", " ", "null", "7", '"text"', "[]", "{}", "[{}]", "[1]", "[null]", '[{"price": 1}, 2]', '[[{"price": 1}]]']
-    bodies += ['{"price": 1', '{"price": 1} x', '{"price": 1}]', '{"price": 1}, {"price": 2}', '[{"price": 1}], []', "{'price': 1}"]
-    bodies += ['{"price": "1"}', '{"price": true}', '{"price": [1]}', '{"price": null}', '{"Price": 1}', '{"price": 1e999}']
+    bodies = [None, "", " ", "null", "7", '"text"', "[]", "{}", "[{}]", "[1]", "[null]"]
+    bodies += ['[{"price": 1}, 2]', '[[{"price": 1}]]', '{"price": 1', '{"price": 1} x', '{"price": 1}]']
+    bodies += ['{"price": 1}, {"price": 2}', '[{"price": 1}], []', "{'price': 1}", '{"price": "1"}']
+    bodies += ['{"price": true}', '{"price": [1]}', '{"price": null}', '{"Price": 1}', '{"price": 1e999}']
     bodies += ['\n {"price": 1E+2, "brand": "\\u00c9", "category": "HOME", "meta": {"brand": "a"}}\n']
     bodies += ['{"price": 1, "brand": 4040, "category": true}', '{"price": 1, "brand": ["a"], "category": {"x": 1}}']
-    bodies += [json.dumps(offer()) for _ in range(10)] + [json.dumps([offer() for _ in range(size)]) for size in (1, 2, 150)]
+    bodies += [json.dumps(offer()) for _ in range(10)]
+    bodies += [json.dumps([offer() for _ in range(size)]) for size in (1, 2, 150)]
     requests = [{"request_id": no, "received_at": at(hours=no), "body": body} for no, body in enumerate(bodies)]
     return requests + requests[-3:] * 5
 
@@ -104,26 +110,34 @@ def _forecasts(dice: random.Random) -> list[dict]:
         return dice.choice(ODD_NUMBERS) if dice.random() < 0.5 else level + dice.random()
 
     rows = [
-        {"shop_id": shop, "interval_start": at(minutes=5 * mark), "forecast": value(12), "lower_bound": value(6), "upper_bound": value(18)}
+        {"shop_id": shop, "interval_start": at(minutes=5 * mark)}
+        | {"forecast": value(12), "lower_bound": value(6), "upper_bound": value(18)}
         for shop, marks in {5: range(350, 400), 6: range(200, 270), 99: range(3)}.items()
         for mark in marks
     ]
     rows += [{"shop_id": -7, "interval_start": at(minutes=5 * mark), "forecast": 0.0} for mark in range(4)]
-    return [*rows, *rows[:9], {"shop_id": 1, "interval_start": at(), "forecast": 2.0}, {"shop_id": 2, "interval_start": at()}]
+    lone = [{"shop_id": 1, "interval_start": at(), "forecast": 2.0}, {"shop_id": 2, "interval_start": at()}]
+    return [*rows, *rows[:9], *lone]
 
 
 def _scores(dice: random.Random) -> list[dict]:
-    rows = [(1, dice.choice([0, 0, 1, 1, None, 2]), dice.choice([*ODD_NUMBERS, *[round(dice.gauss(), 1)] * 30])) for _ in range(300)]
+    labels = [0, 0, 1, 1, None, 2]
+    rows = [(1, dice.choice(labels), dice.choice(ODD_NUMBERS + [round(dice.gauss(), 1)] * 30)) for _ in range(300)]
     rows += [(2, 1, 0.5), (3, 0, -1.0), (3, 0, 2.0), (4, 0, 1.0), (4, 1, 1.0), (5, None, 1.0), (6, 0, -1.0)]
     rows += [(7, label, float(score)) for score in range(30) for label in (0, 1)]
-    return [{"score_id": no, "run_id": run, "label": label, "score": score} for no, (run, label, score) in enumerate(rows)]
+    return [dict(zip(("run_id", "label", "score"), row), score_id=no) for no, row in enumerate(rows)]
 
 
 def _classifier(dice: random.Random) -> dict[str, list[dict]]:
-    lines = ["brand_a", "price", " brand_a\r", "", "brand_A", "brand_é\t", "brand_", "brand_4040", "other", "brand_desconocido"]
-    lines += ["category_code_home", "category_code_toys ", "brand_back\\slash", "brand_two\nlines"]
+    lines = ["brand_a", "price", " brand_a\r", "", "brand_A", "brand_é\t", "brand_", "brand_4040", "other"]
+    lines += ["brand_desconocido", "category_code_home", "category_code_toys ", "brand_back\\slash", "brand_two\nlines"]
     vectors = [
-        {"coef": dice.uniform(-1, 1), "price": dice.gauss(), "feature_nos": dice.sample(range(16), size), "amounts": [dice.random()] * size}
+        {
+            "coef": dice.uniform(-1, 1),
+            "price": dice.gauss(),
+            "feature_nos": dice.sample(range(16), size),
+            "amounts": [dice.random()] * size,
+        }
         for size in [0, 1, 2, 3, 4] * 4
     ]
     model = {"price_mean": 20.0, "price_scale": 15.0, "gamma": 0.4, "intercept": 0.1}

@@ -19,7 +19,8 @@ from tests import brute_force
 from tests.support import assert_rows, frame_of, tables_at
 
 OFFERS = "price double, brand string, category_code string"
-EXAMPLES = "example_id bigint, label int, weight double, price_scaled double, feature_nos array<bigint>, amounts array<double>"
+VECTORS = "price_scaled double, feature_nos array<bigint>, amounts array<double>"
+EXAMPLES = f"example_id bigint, label int, weight double, {VECTORS}"
 
 
 def test_the_first_level_and_unseen_levels_set_no_flag(spark):
@@ -40,12 +41,13 @@ def test_neighbours_equal_those_of_comparing_all_pairs(spark, size, levels, spre
     def flag():
         return None if dice.random() < 0.1 else str(dice.randrange(levels))
 
-    rows = pd.DataFrame([(round(dice.gauss(0, spread), 3), flag(), flag()) for _ in range(size)], columns=["price", "a", "b"])
-    table = small_table(spark, rows.itertuples(), "id bigint, price double, a string, b string")
-    found = frame_of(nearest_neighbours(table, "id", "price", ["a", "b"], 5, 1.0, tolerance), "id").neighbours
+    rows = pd.DataFrame({"price": round(dice.gauss(0, spread), 3), "a": flag(), "b": flag()} for _ in range(size))
+    table = small_table(spark, rows.itertuples(), "row bigint, price double, a string, b string")
+    nearest = nearest_neighbours(table, "row", "price", ["a", "b"], 5, 1.0, tolerance)
+    found = frame_of(nearest.select("row", "place", "neighbour.id", "neighbour.distance"), "row", "place")
     distances = brute_force.all_distances(pd.get_dummies(rows)).to_numpy()
-    for row, neighbours in zip(distances, found, strict=True):
-        ids, claimed = ([near[field] for near in neighbours] for field in ("id", "distance"))
+    for row, (_, neighbours) in zip(distances, found.groupby("row"), strict=True):
+        ids, claimed = neighbours.id, neighbours.distance
         assert len(set(ids)) == min(5, size - 1)
         assert_allclose(claimed, row[ids], atol=1e-12)
         assert_allclose(claimed, np.sort(row)[: len(ids)], rtol=tolerance, atol=1e-12)
@@ -62,7 +64,8 @@ def test_oversampling_fills_up_the_smaller_class_if_it_has_enough_rows(spark, n_
 def test_margins_follow_the_kernel_formula(monkeypatch):
     monkeypatch.setattr("cartlens.models.svm.machine._TILE_VECTORS", 2)
     vectors = [(0.5, 1.0, [7, 0], [1.0, 0.25]), (-1.0, 0.0, [], []), (2.0, -1.0, [3], [1.0])]
-    margins = KernelMachine.from_records(0.5, -0.1, vectors).margins(Points.from_rows([(0.0, [0, 9], [1.0, 1.0]), (1.0, [], [])]))
+    points = Points.from_rows([(0.0, [0, 9], [1.0, 1.0]), (1.0, [], [])])
+    margins = KernelMachine.from_records(0.5, -0.1, vectors).margins(points)
     squared = np.array([[1 + 1 + 0.75**2 + 1, 2, 1 + 3], [1 + 0.25**2, 1, 4 + 1]])
     assert_allclose(margins, np.exp(-0.5 * squared) @ [0.5, -1, 2] - 0.1)
 

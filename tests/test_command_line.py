@@ -1,8 +1,10 @@
 import pytest
 
 from cartlens.__main__ import main
+from cartlens.plans.ingestion import ingested_events, rejected_lines
+from cartlens.schema import LOG_HEADER
 from cartlens.sources.store import Store
-from tests.support import tables_at
+from tests.support import assert_rows, tables_at
 
 
 @pytest.fixture(autouse=True)
@@ -16,6 +18,15 @@ def test_a_query_takes_options_and_stores_its_result(spark, tmp_path, capsys):
     assert Store(spark, tmp_path).read("first_events").count() == 2
 
 
+def test_a_job_reads_plain_csv_files(spark, tmp_path):
+    (tmp_path / "log_lines").mkdir()
+    (tmp_path / "log_lines/day.csv").write_text(f"{LOG_HEADER}\n2023-04-01 00:00:00 UTC,view,1,2,,,9.5,3,s\ncut\n")
+    main(["ingest_event_csv", str(tmp_path), "--output", f"{tmp_path}/out"])
+    store = Store(spark, tmp_path / "out")
+    assert_rows(ingested_events(store).select("line_no", "price"), [(1, 9.5)])
+    assert_rows(rejected_lines(store), [(2, "day.csv", "cut")])
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["first_events", "--set", "size=2"], ["serve_classifier"]])
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):

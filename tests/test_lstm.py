@@ -20,8 +20,9 @@ SHORT = Schedule(epochs=4, learning_rate=0.01)
 
 @pytest.fixture(scope="module")
 def waves(spark):
-    rows = [(key, at(minutes=5 * no), 10 * key * (2 + math.sin(no / 4 + key))) for key in (1, 2, 3) for no in range(712)]
-    return materialize(sliding_sequences(small_table(spark, rows, "key int, time timestamp, value double"), ["key"], "time", "value", 12))
+    rows = [(k, at(minutes=5 * no), 10 * k * (2 + math.sin(no / 4 + k))) for k in (1, 2, 3) for no in range(712)]
+    series = small_table(spark, rows, "key int, time timestamp, value double")
+    return materialize(sliding_sequences(series, ["key"], "time", "value", 12))
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartlens.operators import ordering, series
+from cartlens.operators.scaling import minmax_scale
 from cartlens.sources.tables import small_table
 from tests.support import assert_rows, at
 
@@ -16,7 +17,12 @@ def points(spark):
     """Groups of very different sizes, one with a null key, with long gaps in time and in ``sparse``."""
     dice = random.Random(1)
     rows = [
-        (dice.choice(["hot"] * 9 + ["cold", None]), at(minutes=5 * mark), dice.randrange(-9, 9), dice.choice([None] * 20 + [mark]))
+        (
+            dice.choice(["hot"] * 9 + ["cold", None]),
+            at(minutes=5 * mark),
+            dice.randrange(-9, 9),
+            dice.choice([None] * 20 + [mark]),
+        )
         for mark in dice.sample(range(900), 300)
     ]
     return small_table(spark, rows, "key string, time timestamp, value bigint, sparse int")
@@ -34,7 +40,6 @@ def test_scans_over_blocks_equal_plain_windows(points, order_by, keys):
         "least": (ordering.group_total(F.min, "value"), F.min("value").over(whole)),
         "before": (ordering.previous_value("value"), F.lag("value").over(ordered)),
         "after": (ordering.next_value("value"), F.lead("value").over(ordered)),
-        "history": (ordering.previous_values("value", 12), F.collect_list("value").over(ordered.rowsBetween(-12, -1))),
         "left": (ordering.last_known("sparse"), F.last("sparse", True).over(ordered)),
         "right": (ordering.next_known("sparse"), F.first("sparse", True).over(ordered.rowsBetween(0, 1000))),
     }
@@ -42,6 +47,13 @@ def test_scans_over_blocks_equal_plain_windows(points, order_by, keys):
     assert_rows(scanned.select("time", *twins), points.select("time", *[plain for _, plain in twins.values()]))
 
 
+def test_histories_reach_back_over_many_blocks(points):
+    found = series.with_history(points, ["key"], "time", "value", 12)
+    earlier = Window.partitionBy("key").orderBy("time").rowsBetween(-12, -1)
+    plain = minmax_scale(points, ["key"], "value").select("time", "scaled", F.collect_list("scaled").over(earlier))
+    assert_rows(found.select("time", "target", "history"), plain)
+
+
 def test_rows_are_numbered_through_ties_and_nulls(points):
     order = [F.asc_nulls_last("sparse"), F.desc("time")]
     plain = points.select("time", F.row_number().over(Window.partitionBy("key").orderBy(*order)) - 1)
@@ -49,7 +61,8 @@ def test_rows_are_numbered_through_ties_and_nulls(points):
 
 
 def _series(spark, values):
-    return small_table(spark, [(at(minutes=5 * no * no), value) for no, value in enumerate(values)], "time timestamp, value double")
+    rows = [(at(minutes=5 * no * no), value) for no, value in enumerate(values)]
+    return small_table(spark, rows, "time timestamp, value double")
 
 
 def test_gaps_are_interpolated_by_position(spark):
@@ -60,10 +73,12 @@ def test_gaps_are_interpolated_by_position(spark):
 
 def test_sequences_count_points_and_not_time(spark):
     sequences = series.sliding_sequences(_series(spark, [1.0, 2.0, 3.0, 4.0, 5.0]), [], "time", "value", 3)
-    assert_rows(sequences.select("sequence_no", "history", "target"), [(0, [0, 0.25, 0.5], 0.75), (1, [0.25, 0.5, 0.75], 1.0)])
+    expected = [(0, [0, 0.25, 0.5], 0.75), (1, [0.25, 0.5, 0.75], 1.0)]
+    assert_rows(sequences.select("sequence_no", "history", "target"), expected)
 
 
 def test_a_gap_of_months_is_filled(spark):
     ends = small_table(spark, [(at(), 2), (at(), None), (at(days=100), 3)], "time timestamp, n bigint")
-    totals = series.fill_gaps(ends, [], "time", ["n"]).agg(F.count("*"), F.sum("n"), F.count_if("is_filled"), F.max("time"))
+    filled = series.fill_gaps(ends, [], "time", ["n"])
+    totals = filled.agg(F.count("*"), F.sum("n"), F.count_if("is_filled"), F.max("time"))
     assert_rows(totals, [(28_801, 5, 28_799, at(days=100))])

@@ -22,7 +22,13 @@ SHARED_SQL = {
 }
 
 # The accuracy of these models can only be judged on more rows.
-LEARNERS = ["train_purchase_classifier", "svm_holdout_scores", "svm_on_components", "forecast_purchases", "lstm_train_all_shops"]
+LEARNERS = [
+    "train_purchase_classifier",
+    "svm_holdout_scores",
+    "svm_on_components",
+    "forecast_purchases",
+    "lstm_train_all_shops",
+]
 
 
 def sql_of(name: str) -> str:

@@ -4,7 +4,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cartlens.plans import all_jobs, all_jobs_sql, backfills, ingestion, ingestion_sql, reduction, reduction_sql, serving_sql
+from cartlens.plans import (
+    all_jobs,
+    all_jobs_sql,
+    backfills,
+    ingestion,
+    ingestion_sql,
+    reduction,
+    reduction_sql,
+    serving_sql,
+)
 from cartlens.sources import files
 from cartlens.sources.deliveries import land
 from cartlens.sources.inputs import read_classifier, read_network
@@ -78,7 +87,8 @@ def test_chunks_may_stream_in_backwards_and_twice(spark, data_dir, tmp_path):
 
 def test_an_interval_is_published_once_and_later_events_are_set_aside(spark, tmp_path):
     def views(*minutes):
-        return small_table(spark, [(at(minutes=minute), "view") for minute in minutes], "event_time timestamp, event_type string")
+        rows = [(at(minutes=minute), "view") for minute in minutes]
+        return small_table(spark, rows, "event_time timestamp, event_type string")
 
     # With a delay of 10 minutes, the first delivery closes everything before minute 20, and the second before 50.
     deliveries = [views(1, 2, 7, 30), views(3, 19.99, 20, 31, 64), views(49, 50)]

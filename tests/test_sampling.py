@@ -17,7 +17,8 @@ def test_the_first_rows_are_found_among_clustered_values(spark, count):
 def test_quotas_round_half_to_even(spark):
     sizes = {49: 0, 50: 0, 51: 1, 150: 2, 250: 2, None: 0}
     strata = [size for size in sizes for _ in range(size or 200)]
-    sample = sampling.stratified_sample(small_table(spark, enumerate(strata), "id bigint, size int"), "id", ["size"], 0.01, 1)
+    rows = small_table(spark, enumerate(strata), "id bigint, size int")
+    sample = sampling.stratified_sample(rows, "id", ["size"], 0.01, seed=1)
     assert_rows(sample.groupBy("size").count(), [(size, quota) for size, quota in sizes.items() if quota])
 
 
@@ -36,7 +37,8 @@ def test_all_rows_have_equal_chances(spark):
 
 
 def test_seven_rows_split_four_to_three_at_random_and_five_to_two_in_order(spark):
-    rows = sampling.random_split(spark.range(7), "id", 0.3, 42).withColumn("timely", sampling.split_in_order("id", F.lit(7)))
+    in_order = sampling.split_in_order("id", F.lit(7))
+    rows = sampling.random_split(spark.range(7), "id", 0.3, seed=42).withColumn("timely", in_order)
     assert rows.where("split = 'test'").count() == 3
     assert_rows(rows.where("timely = 'test'").select("id"), [(5,), (6,)])
 

@@ -48,7 +48,8 @@ def test_the_search_finds_the_planted_terms(spark):
 
 
 def test_the_first_candidate_wins_a_tie_and_a_failed_one_never_wins(spark):
-    fits = small_table(spark, [("a", 0, None), ("a", 2, 5.0), ("a", 1, 5.0), ("b", 0, None)], "key string, candidate_no int, aic double")
+    rows = [("a", 0, None), ("a", 2, 5.0), ("a", 1, 5.0), ("b", 0, None)]
+    fits = small_table(spark, rows, "key string, candidate_no int, aic double")
     assert_rows(best_fits(fits, ["key"]), [("a", 1, 5.0)])
 
 
@@ -57,7 +58,10 @@ def test_the_first_candidate_wins_a_tie_and_a_failed_one_never_wins(spark):
 def test_chained_segments_equal_one_recursion(spark, monkeypatch, start_level):
     monkeypatch.setattr("cartlens.models.sarima.segments.SEGMENT_POINTS", 36)
     planted = {
-        "long memory": (Order(2, 0, 1, 1, 0, 1), {"ar": [0.6, 0.3], "ma": [-0.99], "seasonal_ar": [0.5], "seasonal_ma": [-0.98]}),
+        "long memory": (
+            Order(2, 0, 1, 1, 0, 1),
+            {"ar": [0.6, 0.3], "ma": [-0.99], "seasonal_ar": [0.5], "seasonal_ma": [-0.98]},
+        ),
         "differenced": (Order(0, 1, 2, 0, 1, 0), {"ma": [-0.4, 0.2]}),
         "white noise": (Order(0, 0, 0, 0, 0, 0), {}),
     }
@@ -68,18 +72,22 @@ def test_chained_segments_equal_one_recursion(spark, monkeypatch, start_level):
         [(key, list(order), sum(terms.values(), []), 4.0, start_level) for key, (order, terms) in planted.items()],
         "key string, order array<int>, coefficients array<double>, sigma2 double, start_level double",
     )
-    ahead, within = frame_of(forecast_ahead(segments, models, F.lit(70)), "step"), frame_of(one_step_forecasts(segments, models), "pos")
+    ahead = frame_of(forecast_ahead(segments, models, F.lit(70)), "step")
+    within = frame_of(one_step_forecasts(segments, models), "pos")
     burn_in = 14 if start_level is None else 0
     for key, (order, terms) in planted.items():
         sides = brute_force.seasonal_polynomials(**terms, d=order.d, seasonal_d=order.seasonal_d)
-        assert_allclose(ahead[ahead.key == key][BOUNDED], brute_force.seasonal_forecast(*sides, 4.0, values, 70, burn_in), atol=1e-9)
-        assert_allclose(within[within.key == key].forecast, (values - brute_force.seasonal_errors(*sides, values, burn_in))[14:], atol=1e-9)
+        expected = brute_force.seasonal_forecast(*sides, 4.0, values, 70, burn_in)
+        assert_allclose(ahead[ahead.key == key][BOUNDED], expected, atol=1e-9)
+        errors = brute_force.seasonal_errors(*sides, values, burn_in)
+        assert_allclose(within[within.key == key].forecast, (values - errors)[14:], atol=1e-9)
 
 
 def test_held_out_values_do_not_affect_their_forecast(spark):
     values, orders = 50 + _simulate(500, ar=[0.9]), [Order(2, 0, 1, 1, 0, 1)]
     points = _points(spark, plain=values, changed=np.append(values[:400], np.zeros(100)))
     segments = training_segments(points, ["key"], "value", orders)
-    forecasts = frame_of(forecast_held_out(points, segments, fit_orders(segments, orders, spectral=True)), "key", "step")
+    models = fit_orders(segments, orders, spectral=True)
+    forecasts = frame_of(forecast_held_out(points, segments, models), "key", "step")
     assert len(forecasts) == 200
     assert_allclose(forecasts[BOUNDED][:100], forecasts[BOUNDED][100:])

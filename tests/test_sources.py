@@ -16,7 +16,7 @@ from tests.support import assert_rows, at, session_settings
 
 
 def test_a_zone_moves_the_instant_but_not_the_wall_clock(spark):
-    texts = ["2023-04-01 00:04:59 UTC", "2023-04-01 00:04:59+00:00", "2023-04-01 00:04:59+05:30", "2023-04-31 00:00:00 UTC"]
+    texts = [f"2023-04-01 00:04:59{zone}" for zone in (" UTC", "+00:00", "+05:30")] + ["2023-04-31 00:00:00 UTC"]
     instant = parse_instant("text")
     parsed = small_table(spark, zip(texts), "text string").select(
         instant, parse_wall_clock("text"), hour_of_day(instant), floor_time(instant)

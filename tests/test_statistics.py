@@ -50,7 +50,8 @@ def test_a_flat_column_still_gets_its_top_values(spark):
 
 def test_repeating_rows_does_not_change_a_distinct_estimate(spark):
     def estimates(rows):
-        return sketches.approx_distinct(rows, ["id"], F.least(F.floor(F.log10(F.col("id") + 1)), F.lit(4))).drop("n_values")
+        digits = F.least(F.floor(F.log10(F.col("id") + 1)), F.lit(4))
+        return sketches.approx_distinct(rows, ["id"], digits).drop("n_values")
 
     once = spark.range(0, 60_000, 1, 1)
     assert_rows(estimates(once.union(once).repartition(5)), estimates(once))
@@ -69,7 +70,8 @@ def test_forecast_errors(spark):
 
 
 def test_alternating_residuals_have_a_durbin_watson_statistic_of_three(spark):
-    pairs = small_table(spark, [(at(weeks=no), (-1) ** no, 0.0) for no in range(4)], "time timestamp, actual int, forecast double")
+    rows = [(at(weeks=no), (-1) ** no, 0.0) for no in range(4)]
+    pairs = small_table(spark, rows, "time timestamp, actual int, forecast double")
     assert_rows(forecast_metrics.durbin_watson(pairs, [], "time"), [(4, 3.0)])
 
 

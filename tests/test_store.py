@@ -68,7 +68,8 @@ def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
 
 def test_csv_reads_back_unchanged(spark, tmp_path):
     texts = [None, " padded ", 'a "quote", a comma', "back\\", '\\"', "two\nlines", "#first", "NaN", "🌿"]
-    rows = [(text, 2**62 + 1, math.pi * 1e-7, at(microseconds=no), datetime(2023, 4, 2, 2, 30)) for no, text in enumerate(texts)]
+    clock = datetime(2023, 4, 2, 2, 30)
+    rows = [(text, 2**62 + 1, math.pi * 1e-7, at(microseconds=no), clock) for no, text in enumerate(texts)]
     table = small_table(spark, rows, "text string, id bigint, price double, time timestamp, clock timestamp_ntz")
     assert_rows(Store(spark, tmp_path).replace("rows", table, "csv"), rows)
 
