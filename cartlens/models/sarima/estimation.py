@@ -14,8 +14,8 @@ from cartlens.models.sarima.process import Factor, Order, differences, divide, m
 _LIMIT = 9.0
 _MAX_STEPS = 100
 _SETTLED = 1e-6
-# A perfect fit has no finite likelihood, so its variance is raised to this share of the values' mean square.
-_LEAST_VARIANCE = 1e-20
+# A perfect fit has no finite likelihood, so its variance is raised to this.
+_LEAST_VARIANCE = 1e-30
 
 # Where a search starts, as the first free parameter of each factor: white noise, then a level that moves
 # slowly, carried by the plain factors or by the seasonal ones.
@@ -41,7 +41,6 @@ class _Trial(NamedTuple):
 def fit_least_squares(order: Order, values: np.ndarray, burn_in: int) -> Fit:
     """Minimise the conditional sum of squares: errors are 0 for the first ``burn_in`` values."""
     steps = multiply(values, differences(order.d, order.seasonal_d, order.season))
-    least = _LEAST_VARIANCE * np.mean(values**2)
 
     def shifts(series: np.ndarray, factor: Factor, start: int) -> list[np.ndarray]:
         lags = range(factor.stride, factor.stride * len(factor.terms) + 1, factor.stride)
@@ -49,7 +48,7 @@ def fit_least_squares(order: Order, values: np.ndarray, burn_in: int) -> Fit:
 
     def attempt(ar: Factor, ma: Factor, seasonal_ar: Factor, seasonal_ma: Factor) -> _Trial:
         errors = divide(multiply(steps, [ar, seasonal_ar])[burn_in:], [ma, seasonal_ma])
-        sigma2 = max(errors @ errors / len(errors), least)
+        sigma2 = max(errors @ errors / len(errors), _LEAST_VARIANCE)
 
         def slopes() -> tuple[np.ndarray, np.ndarray]:
             rows = []
@@ -86,7 +85,7 @@ def fit_spectrum(order: Order, frequencies: np.ndarray, counts: np.ndarray, powe
         ar, ma, seasonal_ar, seasonal_ma = responses = [1 + np.dot(f.terms, wave) for f, wave in zip(factors, waves)]
         gains = np.abs(ma * seasonal_ma / (ar * seasonal_ar)) ** 2
         shape = by_band(gains)
-        sigma2 = shares @ (powers / shape)
+        sigma2 = max(shares @ (powers / shape), _LEAST_VARIANCE)
 
         def slopes() -> tuple[np.ndarray, np.ndarray]:
             rows = [2 * sign * (wave / r).real for sign, wave, r in zip((-1, 1, -1, 1), waves, responses)]

@@ -28,7 +28,8 @@ def held_out(points: DataFrame) -> DataFrame:
 
 
 def forecast_held_out(points: DataFrame, segments: Segments, models: DataFrame) -> DataFrame:
-    """The held-out points with a forecast and bounds, all made from the last training point."""
+    """The held-out points with a forecast and bounds, all made from the last training point; null without a fit."""
     keys = segments.keys
     horizons = held_out(points).groupBy(*keys).agg(F.max("step").alias("horizon"))
-    return held_out(points).join(forecast_ahead(segments, attach(models, horizons, keys), "horizon"), [*keys, "step"])
+    forecasts = forecast_ahead(segments, attach(models, horizons, keys), "horizon")
+    return held_out(points).join(forecasts, [*keys, "step"], "left")

@@ -38,9 +38,11 @@ class Segments:
         return replace(self, rows=attach(self.rows, series.select(*self.keys), self.keys, "left_semi"))
 
 
-def cut_segments(points: DataFrame, keys: Sequence[str], value: str, lookback: int) -> Segments:
+def cut_segments(
+    points: DataFrame, keys: Sequence[str], value: str, lookback: int, length: int | None = None
+) -> Segments:
     """Cut series whose points carry ``pos`` and ``n_points``. Points from ``n_points`` on are left out."""
-    length, pos = max(SEGMENT_POINTS, lookback), F.col("pos")
+    length, pos = max(length or SEGMENT_POINTS, lookback), F.col("pos")
     n_segments = F.greatest(F.floor((F.col("n_points") - lookback) / length), F.lit(1))
     as_lead_in = F.least(F.floor(pos / length), n_segments - 1)
     as_own = F.least(F.greatest(F.floor((pos - lookback) / length), F.lit(0)), n_segments - 1)

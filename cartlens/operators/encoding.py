@@ -20,6 +20,7 @@ from cartlens.schema import LEVEL_COLUMNS
 from cartlens.sources.workspace import materialize
 
 FLAGS = ("brand_feature", "category_feature")
+MAX_EXPANDED_FLAGS = 10_000
 
 
 def feature_name(column: str) -> Column:
@@ -89,3 +90,15 @@ class Encoder:
             numbers = self._measured_vocabulary.toDF("_name", flag)
             encoded = attach(encoded.withColumn("_name", feature_name(column)), numbers, ["_name"], "left")
         return encoded.drop("_name")
+
+    def expand(self, encoded: DataFrame, *kept: str) -> DataFrame:
+        """Encoded rows with one column per feature, for tools that cannot read the compact form.
+
+        A flag's column is named ``<feature_no>:<name>``, since Spark takes names that differ by case for the same.
+        """
+        flags = self.vocabulary.where(F.col("name") != "price").orderBy("feature_no").take(MAX_EXPANDED_FLAGS + 1)
+        if len(flags) > MAX_EXPANDED_FLAGS:
+            raise ValueError(f"Over {MAX_EXPANDED_FLAGS} flags do not fit into columns; use the compact form.")
+        is_set = [" OR ".join(f"{column} <=> {flag.feature_no}" for column in FLAGS) for flag in flags]
+        names = [f"{flag.feature_no}:{flag.name}" for flag in flags]
+        return encoded.selectExpr(*kept, "price_scaled", *is_set).toDF(*kept, "price", *names)

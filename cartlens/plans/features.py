@@ -32,8 +32,13 @@ def learn_feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_vocabulary(read_table(spark, data_dir, "shop_events"))
 
 
-def prepare_purchase_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every event's label and features, with the feature list and the price scaler that made them."""
+def prepare_purchase_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, wide_csv: bool = False
+) -> DataFrame:
+    """Store every event's label and features, with the feature list and the price scaler that made them.
+
+    ``wide_csv`` also writes them as ``feature_matrix``, with a column per feature.
+    """
     store, events = Store(spark, output_dir), read_table(spark, data_dir, "shop_events")
     encoder = Encoder.fit(events)
     with store.transaction():
@@ -42,6 +47,8 @@ def prepare_purchase_features(spark: SparkSession, data_dir: str, output_dir: st
             scalers=scalers_to_table(spark, {"price": encoder.scaler}),
         )
         export_names(encoder.vocabulary, store, "feature_list")
+        if wide_csv:
+            store.replace("feature_matrix", encoder.expand(store.read("features"), "label"), "csv")
     return store.read("features")
 
 

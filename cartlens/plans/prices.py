@@ -1,5 +1,7 @@
 """Forecasting mean prices with seasonal ARIMA models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +30,23 @@ MIN_FORECAST_POINTS = 75
 MIN_FIT_POINTS = 60
 MIN_SPREAD = 1e-6
 
+# Hourly series are cut into segments this long, so that up to twenty years of one are fitted exactly.
+HOURLY_SEGMENT_POINTS = 10 * 365 * 24
+
 
 def _price_points(events: DataFrame) -> DataFrame:
     means = mean_prices(events).select(utc_wall_clock("event_time"), "mean_price").toDF("event_time", "actual")
     return number_rows(means, [], "event_time")
 
 
-def store_price_forecast(events: DataFrame, store: Store, order: Order = STANDARD_ORDER) -> DataFrame:
-    """Fit the first 80% of the mean price series; store the ``model``, ``forecast``, ``errors`` and ``timeline``."""
+def store_price_forecast(events: DataFrame, store: Store, orders: Sequence[Order] = (STANDARD_ORDER,)) -> DataFrame:
+    """Forecast the last fifth of the mean price series with the order that fits the rest best.
+
+    Stores the ``model``, the ``forecast``, its ``errors`` and a ``timeline``.
+    """
     points = _price_points(events).where(F.col("n_points") >= MIN_FORECAST_POINTS)
-    segments = training_segments(points, [], "actual", [order])
-    model = fit_orders(segments, [order], spectral=True)
+    segments = training_segments(points, [], "actual", orders)
+    model = best_fits(fit_orders(segments, orders, spectral=True), [])
     columns = ("event_time", "step", "actual", *FORECAST_COLUMNS)
     tested = materialize(forecast_held_out(points, segments, model).select(*columns))
 
@@ -64,6 +72,14 @@ def forecast_mean_price(spark: SparkSession, data_dir: str, output_dir: str | No
     return store_price_forecast(read_table(spark, data_dir, "shop_events"), Store(spark, output_dir))
 
 
+def forecast_price_with_best_order(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, highest: int = 2
+) -> DataFrame:
+    """Forecast the mean price with the best of all 729 orders, chosen by AIC on the training part alone."""
+    events = read_table(spark, data_dir, "shop_events")
+    return store_price_forecast(events, Store(spark, output_dir), order_grid(highest))
+
+
 def search_price_model_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, highest: int = 2
 ) -> DataFrame:
@@ -92,7 +108,8 @@ def search_price_model_orders(
 
 
 def _hourly_segments(hourly: DataFrame) -> Segments:
-    return cut_segments(number_points(hourly, CATEGORY, "hour_start"), CATEGORY, "mean_price", STANDARD_ORDER.lookback)
+    points = number_points(hourly, CATEGORY, "hour_start")
+    return cut_segments(points, CATEGORY, "mean_price", STANDARD_ORDER.lookback, HOURLY_SEGMENT_POINTS)
 
 
 def sarima_fit_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -78,9 +78,9 @@ def reduce_log_in_chunks(
         # A chunk is a range of event numbers. They are unique, so its width bounds its rows.
         first, last = events.agg(F.min("event_no"), F.max("event_no")).fillna(0).first()
         store.note(chunk_bits=max(min((last - first + 1) // waves, CHUNK_ROWS).bit_length() - 1, 0))
-    chunked = events.withColumn("chunk_no", F.shiftright("event_no", store.notes["chunk_bits"]))
-    for wave in cut_deliveries(chunked, "chunk_no", waves):
-        merge_chunks(wave, store)
+    chunk_bits = store.notes["chunk_bits"]
+    for wave in cut_deliveries(events, "event_no", waves, unit=1 << chunk_bits):
+        merge_chunks(wave.withColumn("chunk_no", F.shiftright("event_no", chunk_bits)), store)
     return store.read("counts")
 
 

@@ -9,13 +9,13 @@ from cartlens.functions.values import ColumnLike, as_column
 from cartlens.sources import files
 
 
-def cut_deliveries(rows: DataFrame, arrival: ColumnLike, count: int) -> list[DataFrame]:
-    """Cut all rows into consecutive, equally wide ranges of a bigint. Equal values stay together."""
+def cut_deliveries(rows: DataFrame, arrival: ColumnLike, count: int, unit: int = 1) -> list[DataFrame]:
+    """Cut all rows into consecutive, about equally wide ranges of a bigint, at multiples of ``unit``."""
     arrival = as_column(arrival)
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return [rows]
-    starts = sorted({first + (last - first + 1) * piece // count for piece in range(count)})
+    starts = sorted({(first + (last - first + 1) * piece // count) // unit * unit for piece in range(count)})
     return [rows.where(arrival.between(start, end - 1)) for start, end in zip(starts, [*starts[1:], last + 1])]
 
 

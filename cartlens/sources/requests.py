@@ -19,17 +19,15 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def parse_bodies(requests: DataFrame) -> DataFrame:
-    """One row per object, with its ``item_no``, ``status``, ``price``, ``brand`` and ``category``.
-
-    ``status`` is ``ok`` or ``bad_price``. Any other body gives a single ``bad_body`` row.
-    """
+def _with_items(requests: DataFrame) -> DataFrame:
+    """Add ``items``, the objects of the body, or null if it is anything but an object or a list of them."""
     is_object = F.col("body").rlike(r"\A\s*\{")
     as_list = F.when(is_object, F.concat(F.lit("["), "body", F.lit("]"))).otherwise(F.col("body"))
     # Spark stops reading after the first JSON value. A closing mark is reached only if nothing trails the body.
     mark = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), as_list, F.lit(',[{"brand":"'), mark, F.lit('"}]]'))
-    parsed = requests.withColumn("_lists", F.from_json(sealed, _LISTS_OF_ITEMS, _STRICT_JSON))
+    # from_json reads on after some syntax errors inside a field, which counting the elements does not.
+    lists = F.when(F.json_array_length(sealed) == 2, F.from_json(sealed, _LISTS_OF_ITEMS, _STRICT_JSON))
 
     items, closing = F.get("_lists", 0), F.get(F.get("_lists", 1), 0)
     is_good = (
@@ -37,8 +35,16 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
         & F.when(is_object, F.size(items) == 1).otherwise(F.size(items) > 0)
         & F.forall(items, lambda item: item.isNotNull())
     )
+    return requests.withColumn("_lists", lists).withColumn("items", F.when(is_good, items))
+
+
+def parse_bodies(requests: DataFrame) -> DataFrame:
+    """One row per object, with its ``item_no``, ``status``, ``price``, ``brand`` and ``category``.
+
+    ``status`` is ``ok`` or ``bad_price``. Any other body gives a single ``bad_body`` row.
+    """
     kept = [name for name in requests.columns if name != "body"]
-    objects = parsed.select(*kept, F.posexplode_outer(F.when(is_good, items)).alias("item_no", "item"))
+    objects = _with_items(requests).select(*kept, F.posexplode_outer("items").alias("item_no", "item"))
     priced = objects.withColumn("price", F.to_json("item.price")).withColumn("price", parse_decimal_number("price"))
     status = F.when(F.isnull("item_no"), "bad_body").when(F.isnull("price"), "bad_price").otherwise("ok")
     return priced.select(

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,13 +35,12 @@ MAX_UPSERT_PARTS = 16
 
 def _times_as_text(rows: DataFrame) -> DataFrame:
     """Times as the raw log writes them, in UTC, with a fraction of a second only where there is one."""
-
-    def written(name: str, kind: str) -> Column:
-        if kind == "timestamp":
-            return F.concat(utc_wall_clock(name).cast("string"), F.lit("+00:00"))
-        return F.col(name).cast("string" if kind == "timestamp_ntz" else kind)
-
-    return rows.select([written(name, kind).alias(name) for name, kind in rows.dtypes])
+    instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    wall_clocks = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    return rows.withColumns(
+        {name: F.concat(utc_wall_clock(name).cast("string"), F.lit("+00:00")) for name in instants}
+        | {name: F.col(name).cast("string") for name in wall_clocks}
+    )
 
 
 class Store:

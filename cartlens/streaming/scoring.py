@@ -1,7 +1,7 @@
 """Stored models applied to streams. Each model is loaded by the caller, once, and serves every batch."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,7 +61,10 @@ def _summarise_days(series: DataFrame) -> DataFrame:
 
 
 def _predict_from_days(days: DataFrame, weights: np.ndarray) -> DataFrame:
-    shops = days.groupBy("shop_id").agg(
+    # Every listed day has a point, so the latest twelve days hold the latest twelve points.
+    is_recent = F.row_number().over(Window.partitionBy("shop_id").orderBy(F.desc("day"))) <= HISTORY
+    recent_tails = days.withColumn("tail", F.when(is_recent, F.col("tail")))
+    shops = recent_tails.groupBy("shop_id").agg(
         F.sum("n_points").alias("n_points"),
         steps_after(F.max("latest"), F.lit(1)).alias("next_interval"),
         F.min("least").alias("series_min"),

@@ -248,6 +248,10 @@ def forecast_mean_price(result: pa.Table, data_dir: str) -> None:
     assert found.actual.between(found.lower_bound, found.upper_bound).mean() >= 0.85
 
 
+def forecast_price_with_best_order(result: pa.Table, data_dir: str) -> None:
+    forecast_mean_price(result, data_dir)
+
+
 def search_price_model_orders(result: pa.Table, data_dir: str) -> None:
     prices = frame_of(run_sql(data_dir, series_sql.MEAN_PRICE_SERIES), "pos").mean_price
     found = frame_of(result, "candidate_no")

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,10 +13,12 @@ from cartlens.models.svm.training import fit_machine
 from cartlens.operators.encoding import FLAGS, Encoder, lower_levels
 from cartlens.operators.neighbours import nearest_neighbours
 from cartlens.operators.oversampling import smote
+from cartlens.plans.features import prepare_purchase_features
 from cartlens.plans.training import fit_classifier
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table, small_table
 from tests import brute_force
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_rows, frame_of, tables_at
 
 OFFERS = "price double, brand string, category_code string"
@@ -30,6 +33,16 @@ def test_the_first_level_and_unseen_levels_set_no_flag(spark):
     assert_rows(encoded, [(0.0, None, 3), (1.0, 1, None), (2.0, None, None)])
 
 
+def test_the_wide_csv_has_a_column_per_feature(spark, tmp_path):
+    data_dir = write_odd_tables(tmp_path / "tables")
+    prepare_purchase_features(spark, data_dir, tmp_path / "out", wide_csv=True)
+    parts = Path(Store(spark, tmp_path / "out").paths("feature_matrix")[0]).glob("part-*")
+    written = pd.concat(map(pd.read_csv, parts)).dropna().drop(columns="label")
+    expected = brute_force.dense_features(brute_force.priced_events(data_dir))
+    assert list(written.columns) == [f"{no}:{name}" if no else name for no, name in enumerate(expected.columns)]
+    assert_rows(written.itertuples(index=False), expected.itertuples(index=False))
+
+
 @pytest.mark.parametrize(
     ("size", "levels", "spread", "tolerance"),
     [(4, 3, 1, 0), (400, 40, 1, 0), (400, 3, 60, 0), (400, 2, 0.002, 0), (1500, 60, 0.05, 0.01)],

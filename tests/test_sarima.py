@@ -34,7 +34,8 @@ def test_dividing_undoes_multiplying():
 def test_planted_coefficients_are_recovered_and_bad_series_fail_alone(spark, monkeypatch, segment_points):
     monkeypatch.setattr("cartlens.models.sarima.segments.SEGMENT_POINTS", segment_points)
     planted = _simulate(6000, ar=[1.1, -0.4], ma=[0.5], seasonal_ar=[0.7], seasonal_ma=[-0.3])
-    points = _points(spark, planted=planted, short=planted[:16], huge=planted[:100] * 1e200, zero=np.zeros(100))
+    bad = {"short": planted[:16], "huge": planted[:100] * 1e200, "undefined": np.full(100, np.nan)}
+    points = _points(spark, planted=planted, **bad)
     fits = frame_of(fit_orders(cut_segments(points, ["key"], "value", 14), [Order(2, 0, 1, 1, 0, 1)])).set_index("key")
     assert_allclose(fits.coefficients["planted"], [1.1, -0.4, 0.5, 0.7, -0.3], atol=0.07)
     assert_allclose(fits.sigma2["planted"], 4, rtol=0.15)
@@ -83,6 +84,14 @@ def test_chained_segments_equal_one_recursion(spark, monkeypatch, start_level):
         assert_allclose(within[within.key == key].forecast, (values - errors)[14:], atol=1e-9)
 
 
+@pytest.mark.parametrize("spectral", [False, True])
+def test_a_flat_series_is_forecast_flat(spark, spectral):
+    points, orders = _points(spark, zero=np.zeros(2500), level=np.full(2500, 9.99)), [Order(2, 0, 1, 1, 0, 1)]
+    segments = training_segments(points, ["key"], "value", orders)
+    forecasts = frame_of(forecast_held_out(points, segments, fit_orders(segments, orders, spectral)))
+    assert_allclose(forecasts[BOUNDED].sub(forecasts.value, axis=0), 0, atol=0.1)
+
+
 def test_held_out_values_do_not_affect_their_forecast(spark):
     values, orders = 50 + _simulate(500, ar=[0.9]), [Order(2, 0, 1, 1, 0, 1)]
     points = _points(spark, plain=values, changed=np.append(values[:400], np.zeros(100)))
