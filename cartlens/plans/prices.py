@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import HOUR, steps_after, utc_wall_clock
+from cartlens.functions.values import finite
 from cartlens.models.sarima.fitting import best_fits, fit_orders, order_label
 from cartlens.models.sarima.forecasting import forecast_ahead
 from cartlens.models.sarima.holdout import forecast_held_out, held_out, n_train, training_segments
@@ -49,12 +50,14 @@ def store_price_forecast(events: DataFrame, store: Store, orders: Sequence[Order
     model = best_fits(fit_orders(segments, orders, spectral=True), [])
     columns = ("event_time", "step", "actual", *FORECAST_COLUMNS)
     tested = materialize(forecast_held_out(points, segments, model).select(*columns))
+    if not tested.where(F.greatest(*[finite(name).isNull() for name in FORECAST_COLUMNS])).isEmpty():
+        tested = interpolate(by_position(tested, [], "step"), FORECAST_COLUMNS).drop("n_repaired")
 
     def curve(rows: DataFrame, price: str, *bounds: str) -> DataFrame:
         return rows.select("event_time", F.col(price).alias("price"), *bounds)
 
     with store.transaction():
-        forecast = store.replace("forecast", interpolate(by_position(tested, [], "step"), FORECAST_COLUMNS))
+        forecast = store.replace("forecast", tested)
         store.replace_all(
             model=model,
             errors=error_summary(forecast),
@@ -64,7 +67,7 @@ def store_price_forecast(events: DataFrame, store: Store, orders: Sequence[Order
                 forecast=curve(forecast, *FORECAST_COLUMNS),
             ),
         )
-    return forecast.drop("n_repaired")
+    return forecast
 
 
 def forecast_mean_price(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

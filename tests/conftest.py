@@ -2,7 +2,7 @@ import pytest
 
 from cartlens.session import build_session
 
-pytest.register_assert_rewrite("tests.support", "tests.expectations")
+pytest.register_assert_rewrite("tests.support", "tests.expectations", "tests.stored_outputs")
 
 # Limits so low that a few rows take the paths that are meant for huge inputs.
 TINY_LIMITS = {

@@ -1,14 +1,18 @@
 """Every query against its SQL or its expectations: on the shop's tables, on awkward rows, and on no rows."""
 
 import importlib
-from collections.abc import Iterator
+import inspect
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from cartlens.__main__ import find_jobs
 from cartlens.plans import reduction_sql, serving_sql
-from tests import expectations
+from cartlens.sources.store import Store
+from tests import expectations, stored_outputs
 from tests.odd_tables import stored_models, write_odd_tables
 from tests.support import assert_matches_sql, tables_at, write_tables
 
@@ -35,55 +39,67 @@ def sql_of(name: str) -> str:
     return SHARED_SQL.get(name) or getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
-def check(name: str, results: dict[str, Future], data_dir: str) -> None:
+def run(query: Callable, spark: SparkSession, data_dir: str) -> tuple[pa.Table, Store]:
+    folder = Store(spark).folder
+    options = {"output_dir": folder} if "output_dir" in inspect.signature(query).parameters else {}
+    return query(spark, data_dir, **options).toArrow(), Store(spark, folder)
+
+
+def check(name: str, data_dir: str, result: pa.Table, store: Store | None = None) -> None:
     if hasattr(expectations, name):
-        getattr(expectations, name)(results[name].result(), data_dir)
+        getattr(expectations, name)(result, data_dir)
     else:
-        assert_matches_sql(results[name].result(), data_dir, sql_of(name))
+        assert_matches_sql(result, data_dir, sql_of(name))
+    if store and hasattr(stored_outputs, name):
+        getattr(stored_outputs, name)(store, result, data_dir)
 
 
-@pytest.fixture(scope="class")
-def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """The selected queries of a class, started together: on small tables one alone leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
-        pool.shutdown(cancel_futures=True)
+class QueryRuns:
+    """Starts the selected queries of a subclass together, since on small tables one alone leaves cores idle."""
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, tmp_path_factory) -> str:
+        return cls.tables(tmp_path_factory.mktemp("tables"))
 
-@pytest.fixture(scope="class")
-def data_dir(request, spark, tmp_path_factory) -> str:
-    return request.cls.tables(tmp_path_factory.mktemp("tables"))
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, data_dir) -> Iterator[dict[str, Future]]:
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        with ThreadPoolExecutor(6) as pool:
+            yield {name: pool.submit(run, QUERIES[name], spark, data_dir) for name in names}
+            pool.shutdown(cancel_futures=True)
 
 
-class TestShopTables:
+class TestShopTables(QueryRuns):
     tables = staticmethod(lambda folder: tables_at("0.001"))
 
     @pytest.mark.parametrize("name", [name for name in QUERIES if name not in LEARNERS])
-    def test_query(self, name, results, data_dir):
-        check(name, results, data_dir)
+    def test_query(self, name, runs, data_dir):
+        check(name, data_dir, *runs[name].result())
 
 
-class TestHeldOutAccuracy:
+class TestHeldOutAccuracy(QueryRuns):
     tables = staticmethod(lambda folder: tables_at("0.01"))
 
     @pytest.mark.parametrize("name", LEARNERS)
-    def test_query(self, name, results, data_dir):
-        check(name, results, data_dir)
+    def test_query(self, name, runs, data_dir):
+        check(name, data_dir, *runs[name].result())
 
 
 @pytest.mark.usefixtures("tiny_limits")
-class TestOddRows:
+class TestOddRows(QueryRuns):
     tables = staticmethod(write_odd_tables)
 
     @pytest.mark.parametrize("name", QUERIES)
-    def test_query(self, name, results, data_dir):
-        check(name, results, data_dir)
+    def test_query(self, name, runs, data_dir):
+        check(name, data_dir, *runs[name].result())
 
 
-class TestNoRows:
+class TestNoRows(QueryRuns):
     tables = staticmethod(lambda folder: write_tables(folder, **stored_models()))
 
     @pytest.mark.parametrize("name", QUERIES)
-    def test_query(self, name, results, data_dir):
-        check(name, results, data_dir)
+    def test_query(self, name, runs, data_dir):
+        result, _ = runs[name].result()
+        check(name, data_dir, result)

@@ -8,6 +8,8 @@ from cartlens.models.sarima.forecasting import forecast_ahead, one_step_forecast
 from cartlens.models.sarima.holdout import forecast_held_out, training_segments
 from cartlens.models.sarima.process import Factor, Order, divide, multiply, order_grid
 from cartlens.models.sarima.segments import cut_segments
+from cartlens.plans.prices import store_price_forecast
+from cartlens.sources.store import Store
 from cartlens.sources.tables import small_table
 from tests import brute_force
 from tests.support import assert_rows, frame_of
@@ -92,6 +94,12 @@ def test_a_flat_series_is_forecast_flat(spark, spectral):
     assert_allclose(forecasts[BOUNDED].sub(forecasts.value, axis=0), 0, atol=0.1)
 
 
+def test_prices_that_cannot_be_fitted_keep_their_rows_without_a_forecast(spark):
+    events = spark.range(100).selectExpr("timestamp_seconds(id) AS event_time", "id * 1e200 AS price")
+    forecast = frame_of(store_price_forecast(events, Store(spark)), "step")
+    assert forecast.step.tolist() == list(range(1, 21)) and forecast[BOUNDED].isna().all(axis=None)
+
+
 def test_held_out_values_do_not_affect_their_forecast(spark):
     values, orders = 50 + _simulate(500, ar=[0.9]), [Order(2, 0, 1, 1, 0, 1)]
     points = _points(spark, plain=values, changed=np.append(values[:400], np.zeros(100)))
