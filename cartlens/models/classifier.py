@@ -1,5 +1,6 @@
 """The purchase classifier: an encoder and a kernel machine that are fitted, saved and loaded together."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,11 +33,11 @@ def requested_offers(requests: DataFrame) -> DataFrame:
     return lower_levels(parse_bodies(requests).withColumnRenamed("category", "category_code"))
 
 
-def balanced_examples(events: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
+def balanced_examples(events: DataFrame, sizes: Sequence[int], encoder: Encoder, seed: int) -> DataFrame:
     """Feature vectors of the labelled events and of the rows that SMOTE adds, whose ``event_no`` is null."""
     encoded = encoder.encode(events)
     real = with_sparse_flags(encoded).select("event_no", "label", *VECTOR_COLUMNS)
-    added = smote(encoded, "event_no", "price", FLAGS, encoder.scaler.deviation, seed).select(
+    added = smote(encoded, sizes, "event_no", "price", FLAGS, encoder.scaler.deviation, seed).select(
         "new_no",
         "label",
         encoder.scaler.apply("price").alias("price_scaled"),

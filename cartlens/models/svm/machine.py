@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 VECTOR_COLUMNS = ("price_scaled", "feature_nos", "amounts")
 
 # Rows and support vectors meet in tiles that stay in the processor's cache.
-_TILE_ROWS = 128
+TILE_ROWS = 128
 _TILE_VECTORS = 1024
 
 
@@ -55,13 +55,14 @@ class Kernel:
         np.add.at(self.amounts, places, vectors.amounts)
 
     def __call__(self, points: Points) -> np.ndarray:
-        squared = (points.prices[:, None] - self.prices) ** 2 + self.norms
         places = np.searchsorted(self.features, points.feature_nos)
         shared = points.amounts * (self.features[places] == points.feature_nos)
-        for place, amount in zip(places.T, shared.T):
-            squared -= 2 * amount[:, None] * self.amounts[place]
+        squared = (points.prices[:, None] - self.prices) ** 2
+        squared += self.norms
         squared += (points.amounts**2).sum(axis=1, keepdims=True)
-        return np.exp(-self.gamma * squared)
+        squared -= np.einsum("rf,rfv->rv", 2 * shared, self.amounts[places])
+        squared *= -self.gamma
+        return np.exp(squared, out=squared)
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class KernelMachine:
         margins = np.full(len(points.prices), self.intercept)
         for chosen, vectors in self.vectors.tiles(_TILE_VECTORS):
             kernel = Kernel(vectors, self.gamma)
-            for span, tile in points.tiles(_TILE_ROWS):
+            for span, tile in points.tiles(TILE_ROWS):
                 # Unlike a matrix product, this sum rounds alike for equal rows wherever they stand.
                 margins[span] += (kernel(tile) * self.coefficients[chosen]).sum(axis=1)
         return margins

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import values_in_order
 from cartlens.functions.draws import draw_fraction
-from cartlens.models.svm.machine import VECTOR_COLUMNS, Kernel, KernelMachine, Points
+from cartlens.models.svm.machine import TILE_ROWS, VECTOR_COLUMNS, Kernel, KernelMachine, Points
 from cartlens.models.tasks import distributed_sum
 from cartlens.sources.workspace import materialize
 
@@ -25,7 +26,6 @@ _ROUNDING = 0.25
 _CAUTION_DECAY = 0.3
 _MAX_PASSES = 50
 _SETTLED = 1e-7
-_TILE_ROWS = 256
 
 
 def fit_machine(
@@ -49,7 +49,8 @@ def fit_machine(
     )
     points = materialize(merged)
     gamma = gamma or _scale_gamma(points, n_features)
-    vectors = Points.from_rows(points.orderBy("wait").limit(landmarks).select(*VECTOR_COLUMNS).collect())
+    chosen = points.orderBy("wait").limit(landmarks).agg(values_in_order(F.struct(*VECTOR_COLUMNS), "wait"))
+    vectors = Points.from_rows(chosen.first()[0])
     solution = _minimise(points, vectors, gamma, penalty)
     return KernelMachine(gamma, float(solution[-1]), solution[:-1], vectors)
 
@@ -105,7 +106,7 @@ def _measure(
         loss, slope, curvature = 0.0, np.zeros(size), np.zeros((size, size))
         for batch in batches:
             class_weights = np.stack([batch["positive"].to_numpy(), batch["negative"].to_numpy()])
-            for span, tile in Points.from_arrow(*[batch[name] for name in VECTOR_COLUMNS]).tiles(_TILE_ROWS):
+            for span, tile in Points.from_arrow(*[batch[name] for name in VECTOR_COLUMNS]).tiles(TILE_ROWS):
                 features = np.column_stack([kernel(tile), np.ones(len(tile.prices))])
                 weights, shortfall = class_weights[:, span] / 2, 1 - signs * (features @ solution)
                 radius = np.hypot(shortfall, _ROUNDING)

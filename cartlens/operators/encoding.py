@@ -17,6 +17,7 @@ from cartlens.operators.joins import attach, broadcast_if_small
 from cartlens.operators.ordering import by_sorting, position, previous_value
 from cartlens.operators.scaling import Scaler, fit_scalers, scaler_of
 from cartlens.schema import LEVEL_COLUMNS
+from cartlens.sources.tables import small_table
 from cartlens.sources.workspace import materialize
 
 FLAGS = ("brand_feature", "category_feature")
@@ -40,15 +41,16 @@ def lower_levels(rows: DataFrame) -> DataFrame:
 
 def learn_vocabulary(events: DataFrame) -> DataFrame:
     """``feature_no``, ``name`` and ``n_events`` of price and of each column's sorted levels but its first."""
-    names = F.posexplode(F.array(*map(feature_name, LEVEL_COLUMNS))).alias("column_no", "name")
-    levels = fill_unknown(events).select(names).groupBy("column_no", "name").agg(F.count("*").alias("n_events"))
-    price = events.agg(F.lit(-1), F.lit("price"), F.count_if(is_finite("price")))
-    ranked = by_sorting(levels.union(price), [], "column_no", "name").scan(
+    columns = [F.when(is_finite("price"), "price"), *map(feature_name, LEVEL_COLUMNS)]
+    seen = fill_unknown(events).select(F.posexplode(F.array(*columns)), F.lit(1)).dropna()
+    always = small_table(events.sparkSession, [(0, "price", 0)], "column_no int, name string, n_events bigint")
+    counts = always.union(seen).groupBy("column_no", "name").agg(F.sum("n_events").alias("n_events"))
+    ranked = by_sorting(counts, [], "column_no", "name").scan(
         pos=position(), column_before=previous_value("column_no")
     )
     kept = ranked.where((F.col("pos") == 0) | (F.col("column_before") == F.col("column_no")))
-    n_dropped = F.col("column_no") + 1
-    return kept.select((F.col("pos") - n_dropped).alias("feature_no"), "name", "n_events")
+    # Each column of levels up to this one has dropped one name.
+    return kept.select((F.col("pos") - F.col("column_no")).alias("feature_no"), "name", "n_events")
 
 
 def name_flags(events: DataFrame) -> tuple[DataFrame, Scaler]:

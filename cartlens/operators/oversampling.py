@@ -19,33 +19,31 @@ def class_sizes(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first())
 
 
-def can_balance(sizes: Sequence[int], k: int = NEIGHBOURS) -> bool:
-    """Whether every row of the smaller class has ``k`` neighbours."""
-    return min(sizes) > k
+def can_balance(sizes: Sequence[int]) -> bool:
+    """Whether every row of the smaller class has enough neighbours."""
+    return min(sizes) > NEIGHBOURS
 
 
 def smote(
-    rows: DataFrame, row_id: str, value: str, flags: Sequence[str], scale: float, seed: int, k: int = NEIGHBOURS
+    rows: DataFrame, sizes: Sequence[int], row_id: str, value: str, flags: Sequence[str], scale: float, seed: int
 ) -> DataFrame:
-    """The rows to add so that both classes are equally large; none unless ``can_balance``.
+    """The rows to add so that the two ``class_sizes`` become equal; none unless ``can_balance``.
 
     Row ``new_no`` lies at a random ``weight`` on the way from a random row of the smaller class, ``base_no``,
     to one of that row's nearest neighbours, ``neighbour_no``. Its flags stay fractional: ``flags`` lists
     those that are not 0, sorted, and ``amounts`` their values.
     """
-    spark = rows.sparkSession
-    sizes = class_sizes(rows)
-    smaller = min(sizes)
-    n_added = max(sizes) - smaller if can_balance(sizes, k) else 0
+    spark, smaller = rows.sparkSession, min(sizes)
+    n_added = max(sizes) - smaller if can_balance(sizes) else 0
     minority = rows.where((F.col("label") == sizes.index(smaller)) & F.lit(n_added > 0))
     numbered = number_rows(minority.select(row_id, "label", value, *flags), [], row_id)
-    bases = nearest_neighbours(numbered, row_id, value, flags, k, scale)
+    bases = nearest_neighbours(numbered, row_id, value, flags, NEIGHBOURS, scale)
 
     n_tasks = max(spark.sparkContext.defaultParallelism, n_added // _ADDED_ROWS_PER_TASK)
     draws = spark.range(0, n_added, 1, n_tasks).select(
         F.col("id").alias("new_no"),
         draw_below(max(smaller, 1), seed, "base", "id").alias("pos"),
-        (draw_below(k, seed, "neighbour", "id") + 1).cast("int").alias("place"),
+        (draw_below(NEIGHBOURS, seed, "neighbour", "id") + 1).cast("int").alias("place"),
         draw_fraction(seed, "weight", "id").alias("weight"),
     )
     parts = [part for flag in flags for part in _blend_flag(F.col(flag), F.col(f"neighbour.point.{flag}"))]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.draws import draw
 from cartlens.functions.values import ColumnLike, as_column, exact_share
 from cartlens.operators.ordering import number_rows
-from cartlens.operators.selection import first_rows, take_lowest, within_quota
+from cartlens.operators.selection import first_rows, lowest_per_stratum, within_quota
 from cartlens.sources.workspace import materialize
 
 # The leading share of a time series that a forecaster is trained on.
@@ -27,7 +27,7 @@ def _quota(size: ColumnLike, fraction: float) -> Column:
 def stratified_sample(rows: DataFrame, row_id: str, strata: Sequence[str], fraction: float, seed: int) -> DataFrame:
     """Draw that fraction of each stratum, rounded half to even. Rows with a null stratum are left out."""
     candidates = rows.dropna(subset=list(strata))
-    return take_lowest(candidates, draw(seed, "stratum", row_id), lambda size: _quota(size, fraction), strata)
+    return lowest_per_stratum(candidates, draw(seed, "stratum", row_id), lambda size: _quota(size, fraction), strata)
 
 
 def exact_sample(rows: DataFrame, row_id: str, size: int, seed: int) -> DataFrame:

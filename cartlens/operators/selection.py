@@ -5,12 +5,13 @@ value, and that bucket is split again until one task can rank it. The rows are t
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.values import ColumnLike, as_column
-from cartlens.operators.joins import attach, broadcast_if_small
+from cartlens.operators.joins import attach, broadcast_if_small, lookup
 from cartlens.operators.ordering import Frames
 from cartlens.sources.workspace import materialize
 
@@ -20,55 +21,80 @@ BUCKET_BITS = 10
 MAX_RANKED_ROWS = 1_000_000
 
 
-def quota_cutoffs(rows: DataFrame, value: ColumnLike, quota: Quota, strata: Sequence[str] = ()) -> DataFrame:
-    """Per stratum of n rows, the ``cutoff`` that ``quota(n)`` of its values do not exceed.
-
-    Values are bigints without ties. A stratum with a quota of 0 has no row.
-    """
-    values = rows.select(*strata, as_column(value).alias("_value"))
-    pool = values.withColumn("_wanted", F.lit(None).cast("bigint"))
-    buckets = Frames(strata, "_low")
-    total = F.sum("_size").over(buckets.whole())
-    passed = F.sum("_size").over(buckets.forwards()) - F.col("_size")
-    open_bits = 64
-    while True:
-        edges = materialize(
-            pool.groupBy(*strata, "_wanted", F.shiftright("_value", max(open_bits - BUCKET_BITS, 0)))
-            .agg(F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-            .withColumn("_wanted", F.coalesce("_wanted", F.least(quota(total).cast("bigint"), total)) - passed)
-            .where(F.col("_wanted").between(1, F.col("_size")))
-        )
-        largest, lowest, highest, differing = edges.agg(
-            F.max("_size"), F.min("_low"), F.max("_high"), F.max(F.col("_low").bitwiseXOR(F.col("_high")))
-        ).first()
-        edges = edges.select(*strata, "_wanted", "_low", "_high")
-        # The overall range is a literal filter, which reaches the scan and precedes any parsing.
-        near = values.where(F.col("_value").between(lowest, highest))
-        pool = attach(near, broadcast_if_small(edges) if strata else edges, strata)
-        pool = pool.where(F.col("_value").between(F.col("_low"), F.col("_high")))
-        if not differing or largest <= MAX_RANKED_ROWS:
-            break
-        open_bits = differing.bit_length()
-    ranked = pool.withColumn("_rank", F.row_number().over(Frames([*strata, "_low"], "_value").ordered()))
-    return ranked.where(F.col("_rank") == F.col("_wanted")).select(*strata, F.col("_value").alias("cutoff"))
+class _Edges(NamedTuple):
+    """Per stratum, the bucket from ``_low`` to ``_high`` whose ``_wanted``-th value is the last to take."""
+
+    buckets: DataFrame
+    lowest: int | None
+    highest: int | None
+    rows_to_rank: int | None
+    differing_bits: int | None
+
+
+def _find_edges(pool: DataFrame, strata: Sequence[str], quota: Quota, open_bits: int) -> _Edges:
+    """Count the pool by the leading bits of those that still differ, and keep the bucket where the quota ends."""
+    frames, size = Frames(strata, "_low"), F.col("_size")
+    total, passed = F.sum(size).over(frames.whole()), F.sum(size).over(frames.forwards()) - size
+    buckets = materialize(
+        pool.groupBy(*pool.drop("_value").columns, F.shiftright("_value", max(open_bits - BUCKET_BITS, 0)))
+        .agg(F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+        .withColumn("_wanted", F.least(quota(total).cast("bigint"), total) - passed)
+        .where(F.col("_wanted").between(1, size))
+    )
+    extent = buckets.agg(
+        F.min("_low"),
+        F.max("_high"),
+        F.when(F.bool_or(F.col("_wanted") < size), F.max(size)),
+        F.max(F.col("_low").bitwiseXOR(F.col("_high"))),
+    )
+    return _Edges(buckets.select(*strata, "_wanted", "_low", "_high"), *extent.first())
+
+
+def _cutoffs(values: DataFrame, strata: Sequence[str], edges: _Edges) -> DataFrame:
+    """Split the edge buckets until they can be ranked, and return each stratum's last value as ``cutoff``."""
+    if not edges.rows_to_rank:
+        return edges.buckets.select(*strata, F.col("_high").alias("cutoff"))
+    value = F.col("_value")
+    # The overall range is a literal filter, which reaches the scan and precedes any parsing.
+    near = values.where(value.between(edges.lowest, edges.highest))
+    pool = attach(near, broadcast_if_small(edges.buckets) if strata else edges.buckets, strata)
+    pool = pool.where(value.between(F.col("_low"), F.col("_high"))).select(*strata, "_wanted", "_value")
+    if edges.rows_to_rank > MAX_RANKED_ROWS and edges.differing_bits:
+        finer = _find_edges(pool, strata, lambda size: F.col("_wanted"), edges.differing_bits.bit_length())
+        return _cutoffs(values, strata, finer)
+    ranked = pool.withColumn("_rank", F.row_number().over(Frames([*strata, "_wanted"], "_value").ordered()))
+    return ranked.where(F.col("_rank") == F.col("_wanted")).select(*strata, value.alias("cutoff"))
 
 
 def within_quota(rows: DataFrame, value: ColumnLike, quota: Quota) -> Column:
-    """A condition that holds for the ``quota(n)`` lowest of all n rows."""
-    edge = quota_cutoffs(rows, value, quota).first()
-    return as_column(value) <= edge.cutoff if edge else F.lit(False)
+    """A condition that holds for the ``quota(n)`` lowest of all n rows. Values are bigints without ties."""
+    values = rows.select(as_column(value).alias("_value"))
+    last = _cutoffs(values, [], _find_edges(values, [], quota, 64)).first()
+    return as_column(value) <= last.cutoff if last else F.lit(False)
 
 
-def take_lowest(rows: DataFrame, value: ColumnLike, quota: Quota, strata: Sequence[str] = ()) -> DataFrame:
-    """Keep the ``quota(n)`` lowest rows of each stratum of n rows."""
-    if not strata:
-        return rows.where(within_quota(rows, value, quota))
-    value = as_column(value)
-    cutoffs = materialize(quota_cutoffs(rows, value, quota, strata))
-    near = rows.where(value <= cutoffs.agg(F.max("cutoff")).first()[0])
-    return attach(near, broadcast_if_small(cutoffs), strata).where(value <= F.col("cutoff")).drop("cutoff")
+def lowest_per_stratum(rows: DataFrame, value: ColumnLike, quota: Quota, strata: Sequence[str]) -> DataFrame:
+    """Keep the ``quota(n)`` lowest rows of each stratum of n rows. The input is read twice, however large it is."""
+    valued = rows.withColumn("_value", as_column(value))
+    edges = _find_edges(valued.select(*strata, "_value"), strata, quota, 64)
+    near = materialize(valued.where(F.col("_value") <= edges.highest))
+    limited = lookup(near, _cutoffs(near.select(*strata, "_value"), strata, edges), strata)
+    return limited.where(F.col("_value") <= F.col("cutoff")).select(*rows.columns)
 
 
 def first_rows(rows: DataFrame, order: ColumnLike, count: int) -> DataFrame:
     """The first ``count`` rows by a unique bigint, or all if there are fewer."""
-    return take_lowest(rows, order, lambda size: F.lit(count))
+    return rows.where(within_quota(rows, order, lambda size: F.lit(count)))
+
+
+def first_kept_rows(rows: DataFrame, order: str, count: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``first_rows`` of ``keep(rows)``, where that costly filter sees only a leading part that is long enough."""
+    n_rows, n_tried = rows.count(), 2 * count
+    if n_rows <= count:
+        return keep(rows)
+    while n_tried < n_rows:
+        leading = keep(first_rows(rows, order, n_tried))
+        if leading.count() >= count:
+            return first_rows(leading, order, count)
+        n_tried *= 4
+    return first_rows(keep(rows), order, count)

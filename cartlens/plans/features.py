@@ -7,7 +7,7 @@ from cartlens.functions.values import purchase_label
 from cartlens.operators import sampling
 from cartlens.operators.encoding import FLAGS, Encoder, labelled_events, learn_vocabulary, name_flags
 from cartlens.operators.neighbours import nearest_neighbours
-from cartlens.operators.oversampling import NEIGHBOURS, smote
+from cartlens.operators.oversampling import NEIGHBOURS, class_sizes, smote
 from cartlens.operators.scaling import fit_scalers, scalers_from_table, scalers_to_table
 from cartlens.schema import STUDY_COLUMNS
 from cartlens.sources.event_log import parse_events
@@ -76,5 +76,6 @@ def approx_purchase_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that balance purchases and other events, interpolated between neighbours of the smaller class."""
     events, scaler = name_flags(labelled_events(read_table(spark, data_dir, "shop_events")))
-    added = smote(events, "event_no", "price", FLAGS, scaler.deviation, SEED).withColumn("price", scaler.apply("price"))
-    return added.withColumnsRenamed({"price": "price_scaled", "flags": "flag_names", "amounts": "flag_values"})
+    added = smote(events, class_sizes(events), "event_no", "price", FLAGS, scaler.deviation, SEED)
+    scaled = added.withColumn("price", scaler.apply("price"))
+    return scaled.withColumnsRenamed({"price": "price_scaled", "flags": "flag_names", "amounts": "flag_values"})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.text import parse_decimal_number
 from cartlens.functions.times import floor_time, hour_of_day, parse_instant, parse_wall_clock
 from cartlens.operators.joins import attach, broadcast_if_small
-from cartlens.operators.selection import first_rows
+from cartlens.operators.selection import first_kept_rows
 from cartlens.schema import LOG_COLUMNS
 from cartlens.sources.deliveries import cut_deliveries
 from cartlens.sources.event_log import check_lines, field_texts, infer_column_types, parse_events
@@ -70,8 +70,7 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_first_prices(spark: SparkSession, data_dir: str, count: int = FIRST_PRICE_LINES) -> DataFrame:
     """Read only the clock time and price of the first data lines of the raw log."""
-    fields = field_texts(read_log_lines(spark, data_dir))
-    return first_rows(fields, "line_no", count).select(
+    return first_kept_rows(read_log_lines(spark, data_dir), "line_no", count, field_texts).select(
         "line_no", parse_wall_clock("event_time").alias("event_time"), parse_decimal_number("price").alias("price")
     )
 

@@ -27,11 +27,10 @@ def _training_rows(rows: DataFrame) -> DataFrame:
 def fit_classifier(events: DataFrame) -> tuple[PurchaseClassifier, DataFrame]:
     """Encode, balance, split and fit, in that order. Returns the classifier and the split examples."""
     labelled = labelled_events(events)
-    encoder = Encoder.fit(labelled)
-    examples = random_split(materialize(balanced_examples(labelled, encoder, SEED)), "example_id", TEST_SHARE, SEED)
-    machine = None
-    if can_balance(class_sizes(labelled)):
-        machine = fit_machine(_training_rows(examples), encoder.vocabulary.count(), SEED)
+    encoder, sizes = Encoder.fit(labelled), class_sizes(labelled)
+    balanced = materialize(balanced_examples(labelled, sizes, encoder, SEED))
+    examples = random_split(balanced, "example_id", TEST_SHARE, SEED)
+    machine = fit_machine(_training_rows(examples), encoder.vocabulary.count(), SEED) if can_balance(sizes) else None
     return PurchaseClassifier(encoder, machine), examples
 
 
@@ -67,10 +66,11 @@ def svm_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the classifier without leakage: split first, and learn everything from the training events."""
     events = _split_events(spark, data_dir)
     train = _training_rows(events)
-    if not can_balance(class_sizes(train)):
+    sizes = class_sizes(train)
+    if not can_balance(sizes):
         return with_predictions(events, None).select(*_RESULT)
     encoder = Encoder.fit(train)
-    machine = fit_machine(balanced_examples(train, encoder, SEED), encoder.vocabulary.count(), SEED)
+    machine = fit_machine(balanced_examples(train, sizes, encoder, SEED), encoder.vocabulary.count(), SEED)
     return PurchaseClassifier(encoder, machine).score_events(events).select(*_RESULT)
 
 

@@ -74,7 +74,7 @@ class Store:
         table = self._table(name)
         rows = self._load(name, table)
         if keys := table.get("keys"):
-            latest = [F.max_by(c, "_version").alias(c) for c in rows.columns if c not in (*keys, "_version")]
+            latest = [F.max_by(column, "_part_no").alias(column) for column in rows.drop(*keys, "_part_no").columns]
             return rows.groupBy(*keys).agg(*latest)
         return rows
 
@@ -135,14 +135,13 @@ class Store:
 
         Only the changed rows are written; the table is rewritten whole once in ``MAX_UPSERT_PARTS`` changes.
         """
-        version = F.lit(self._version + 1).cast("bigint")
         with self.transaction():
             parts = self._table(name)["parts"] if name in self else []
             if len(parts) >= MAX_UPSERT_PARTS:
-                parts = self._write(name, self.read(name).withColumn("_version", version - 1))["parts"]
-            new = self._write(name, rows.withColumn("_version", version))
+                parts = self._write(name, self.read(name).withColumn("_part_no", F.lit(0)))["parts"]
+            new = self._write(name, rows.withColumn("_part_no", F.lit(len(parts))))
             self._state["tables"][name] = new | {"parts": parts + new["parts"], "keys": list(keys)}
-        return self._load(name, new).drop("_version")
+        return self._load(name, new).drop("_part_no")
 
     def _table(self, name: str) -> dict:
         if name not in self:

@@ -1,6 +1,9 @@
 """Stored models applied to streams. Each model is loaded by the caller, once, and serves every batch."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +26,7 @@ def keep_answering(
     requests: DataFrame, classifier: PurchaseClassifier, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Append one row per request to ``responses``. A redelivery may come at any time, so all ids stay in state."""
-    unseen = first_deliveries(requests)
+    unseen = first_deliveries(requests.mapInArrow(_without_nearby_copies, requests.schema))
     return write_stream(unseen, "append", store, lambda new: store.append("responses", classifier.answer(new)), every)
 
 
@@ -50,6 +53,12 @@ def keep_next_purchases(
     return write_stream(sums, "update", store, predict_touched, every)
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops duplicates only after its shuffle, where a storm of redeliveries would meet in one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+
 def _summarise_days(series: DataFrame) -> DataFrame:
     return series.groupBy("shop_id", "day").agg(
         F.count("*").alias("n_points"),

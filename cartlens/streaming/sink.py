@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlens.sources import files
 from cartlens.sources.store import Store
 
 
@@ -16,6 +17,9 @@ def write_stream(
     What a batch writes is published together with its number. Spark offers the last batch again after a
     restart, and the number shows whether it was stored.
     """
+    checkpoint = f"{store.folder}/_stream"
+    if "batch_no" in store.notes and not files.exists(store.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so the stream cannot tell which input it has stored.")
 
     def write_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= store.notes.get("batch_no", -1):
@@ -26,6 +30,6 @@ def write_stream(
             write_batch(batch)
             store.note(batch_no=batch_no)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.folder}/_stream")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(write_once).trigger(**trigger).start()

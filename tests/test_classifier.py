@@ -12,7 +12,7 @@ from cartlens.models.svm.machine import KernelMachine, Points
 from cartlens.models.svm.training import fit_machine
 from cartlens.operators.encoding import FLAGS, Encoder, lower_levels
 from cartlens.operators.neighbours import nearest_neighbours
-from cartlens.operators.oversampling import smote
+from cartlens.operators.oversampling import class_sizes, smote
 from cartlens.plans.features import prepare_purchase_features
 from cartlens.plans.training import fit_classifier
 from cartlens.sources.store import Store
@@ -69,7 +69,7 @@ def test_neighbours_equal_those_of_comparing_all_pairs(spark, size, levels, spre
 @pytest.mark.parametrize(("n_zeros", "n_added"), [(5, 0), (6, 188), (100, 0)])
 def test_oversampling_fills_up_the_smaller_class_if_it_has_enough_rows(spark, n_zeros, n_added):
     rows = spark.range(200).selectExpr("id", f"int(id >= {n_zeros}) AS label", "sqrt(id) AS price", "id % 3 AS flag")
-    added = frame_of(smote(rows, "id", "price", ["flag"], 1.0, seed=42))
+    added = frame_of(smote(rows, class_sizes(rows), "id", "price", ["flag"], 1.0, seed=42))
     assert added.label.tolist() == [0] * n_added
     assert set(added.base_no) == set(range(n_zeros) if n_added else [])
 

@@ -21,6 +21,7 @@ from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table, small_table
 from cartlens.streaming.rollups import publish_closed_intervals
 from cartlens.streaming.scoring import keep_answering, keep_next_purchases
+from cartlens.streaming.sink import write_stream
 from tests import expectations
 from tests.support import Stopped, assert_matches_sql, assert_rows, at, stop_at_call, tables_at
 
@@ -71,6 +72,13 @@ def test_finished_stages_are_skipped_and_the_unfinished_one_is_redone(spark, dat
     assert forecast.columns == ["timestamp", "predicted_purchases"]
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_start(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.note(batch_no=3)
+    with pytest.raises(FileNotFoundError):
+        write_stream(spark.readStream.format("rate").load(), "append", store, print)
+
+
 def test_a_request_redelivered_weeks_later_is_not_answered_again(spark, data_dir, tmp_path):
     requests, classifier = read_table(spark, data_dir, "predict_requests"), read_classifier(spark, data_dir)
     deliveries = [requests.where(F.col("request_id") % 2 == 0), requests]

@@ -14,6 +14,12 @@ def test_the_first_rows_are_found_among_clustered_values(spark, count):
     assert_rows(selection.first_rows(rows, "id", count), zip(values[:count]))
 
 
+@pytest.mark.parametrize("first_kept", [0, 100, 995])
+def test_the_first_kept_rows_are_found_however_late_they_start(spark, first_kept):
+    found = selection.first_kept_rows(spark.range(1000), "id", 10, lambda rows: rows.where(F.col("id") >= first_kept))
+    assert_rows(found, zip(range(1000)[first_kept:][:10]))
+
+
 def test_quotas_round_half_to_even(spark):
     sizes = {49: 0, 50: 0, 51: 1, 150: 2, 250: 2, None: 0}
     strata = [size for size in sizes for _ in range(size or 200)]

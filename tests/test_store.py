@@ -56,11 +56,12 @@ def test_appending_matches_columns_by_name(spark, tmp_path):
     assert_rows(store.read("rows"), [(1, "x", None), (2, None, 2.5)])
 
 
-def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("last_changes", [([(4, 40), (1, 11)], [(1, 12)]), ([(1, 11)], [(4, 40), (1, 12)])])
+def test_upserts_survive_compaction(spark, tmp_path, monkeypatch, last_changes):
     monkeypatch.setattr("cartlens.sources.store.MAX_UPSERT_PARTS", 2)
     store = Store(spark, tmp_path)
     with store.transaction():
-        for changes in ([(1, 10), (2, 20), (3, 30)], [(2, None)], [(1, 11)], [(4, 40), (1, 12)]):
+        for changes in ([(1, 10), (2, 20), (3, 30)], [(2, None)], *last_changes):
             store.upsert("rows", small_table(spark, changes, "key int, value int"), ["key"])
     assert_rows(store.read("rows"), [(1, 12), (2, None), (3, 30), (4, 40)])
     assert len(store.paths("rows")) == 2
