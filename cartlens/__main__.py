@@ -38,6 +38,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show its first rows and its notes."""
     jobs = find_jobs()
     parser = _parser(jobs)
     chosen = parser.parse_args(arguments)

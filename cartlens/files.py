@@ -17,11 +17,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -12,9 +12,11 @@ def values_in_order(value: ColumnLike, order: ColumnLike) -> Column:
 
 
 def last_elements(array: ColumnLike, length: int) -> Column:
+    """The last ``length`` elements, or all if there are fewer."""
     return F.reverse(F.slice(F.reverse(array), 1, length))
 
 
 def sorted_without_nulls(*values: ColumnLike) -> Column:
+    """The values that are not null, as a sorted array."""
     n_nulls = sum(F.isnull(value).cast("int") for value in values)
     return F.slice(F.sort_array(F.array(*values)), n_nulls + 1, len(values))

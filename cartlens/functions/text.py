@@ -32,6 +32,7 @@ def parse_whole_number(text: ColumnLike) -> Column:
 
 
 def is_decimal_number(text: ColumnLike) -> Column:
+    """Whether the text is a decimal number, with an optional sign and exponent and nothing around it."""
     return as_column(text).rlike(_DECIMAL_NUMBER)
 
 

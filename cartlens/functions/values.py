@@ -12,6 +12,7 @@ ColumnLike = Column | str
 
 
 def as_column(column: ColumnLike) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -27,10 +28,12 @@ def finite(column: ColumnLike) -> Column:
 
 
 def nan_to_null(column: ColumnLike) -> Column:
+    """Null in place of NaN. Infinities stay."""
     return F.nanvl(column, F.lit(None).cast("double"))
 
 
 def ratio_or_zero(part: ColumnLike, whole: ColumnLike) -> Column:
+    """The quotient, or 0 if the divisor is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 

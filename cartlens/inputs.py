@@ -3,12 +3,12 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens import files
 from cartlens.functions.values import finite
 from cartlens.models.classifier import PurchaseClassifier
 from cartlens.models.lstm.forecasting import weights_from_table
 from cartlens.operators.rollups import shop_purchases
 from cartlens.schema import FORECAST_COLUMNS, SHOP, TIME
-from cartlens.sources import files
 from cartlens.sources.feature_list import to_vocabulary
 from cartlens.sources.tables import read_table
 from cartlens.sources.text_files import read_numbered_lines

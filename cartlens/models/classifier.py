@@ -16,8 +16,7 @@ from cartlens.schema import LEVEL_COLUMNS, TABLE_SCHEMAS
 from cartlens.sources.feature_list import export_names
 from cartlens.sources.requests import format_responses, parse_bodies
 from cartlens.sources.store import Store
-from cartlens.sources.tables import small_table
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize, small_table
 
 INPUT_COLUMNS = ("price", *LEVEL_COLUMNS)
 
@@ -69,6 +68,7 @@ class PurchaseClassifier:
 
     @classmethod
     def load(cls, store: Store) -> "PurchaseClassifier":
+        """Load what ``save`` stored."""
         return cls.from_tables(store.read("svm_models"), store.read("vocabulary"))
 
     def save(self, store: Store) -> None:

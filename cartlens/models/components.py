@@ -45,6 +45,7 @@ class CorrelationStudy:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "CorrelationStudy":
+        """Measure the columns in a single pass."""
         numbers = [F.col(name).cast("double") for name in columns]
         pairs = list(combinations(range(len(columns)), 2))
         n_rows, varies, scalers, covariances = (

@@ -18,8 +18,7 @@ from cartlens.models.components import leading_eigenvectors
 from cartlens.models.tasks import as_lists, as_matrix, distributed_sum
 from cartlens.operators.encoding import FLAGS
 from cartlens.operators.joins import attach, broadcast_if_small
-from cartlens.sources.tables import small_table
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize, small_table
 
 MAX_LOCAL_FEATURES = 2048
 _PRICE, _ONE = 0, -1

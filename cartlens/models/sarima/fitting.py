@@ -16,7 +16,7 @@ from cartlens.models.sarima.estimation import fit_least_squares, fit_spectrum
 from cartlens.models.sarima.process import Order, differences, multiply
 from cartlens.models.sarima.segments import Segments
 from cartlens.models.tasks import per_row, spread
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 _FIT_COLUMNS = "coefficients array<double>, sigma2 double, log_likelihood double"
 

@@ -13,6 +13,7 @@ from cartlens.operators.sampling import leading_count
 
 
 def n_train() -> Column:
+    """The length of the training part of a row's series."""
     return leading_count("n_points")
 
 

@@ -13,6 +13,8 @@ SEASON = 12
 
 
 class Order(NamedTuple):
+    """The numbers of AR terms, differences and MA terms, plain and seasonal, and the points in a season."""
+
     p: int
     d: int
     q: int
@@ -45,10 +47,12 @@ class Factor(NamedTuple):
 
 
 def differences(d: int, seasonal_d: int, season: int) -> list[Factor]:
+    """The factors that difference a series."""
     return [Factor([-1.0], 1)] * d + [Factor([-1.0], season)] * seasonal_d
 
 
 def degree(factors: Sequence[Factor]) -> int:
+    """How many points back the product of the factors reaches."""
     return sum(len(terms) * stride for terms, stride in factors)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.arrays import values_in_order
 from cartlens.operators.joins import attach
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 SEGMENT_POINTS = 6144
 

@@ -25,6 +25,7 @@ class Points(NamedTuple):
 
     @classmethod
     def from_arrow(cls, prices: pa.Array, feature_nos: pa.Array, amounts: pa.Array) -> "Points":
+        """From a batch of the ``VECTOR_COLUMNS``. A missing price becomes NaN."""
         lengths = feature_nos.value_lengths().to_numpy()
         filled = np.arange(lengths.max(initial=0)) < lengths[:, None]
         points = cls(prices.to_numpy(zero_copy_only=False), np.zeros(filled.shape, np.int64), np.zeros(filled.shape))
@@ -34,10 +35,12 @@ class Points(NamedTuple):
 
     @classmethod
     def from_rows(cls, rows: Sequence[Sequence]) -> "Points":
+        """From local rows of the ``VECTOR_COLUMNS``."""
         types = (pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
         return cls.from_arrow(*[pa.array([row[place] for row in rows], kind) for place, kind in enumerate(types)])
 
     def tiles(self, size: int) -> Iterator[tuple[slice, "Points"]]:
+        """Consecutive runs of at most ``size`` points, each with its place among all."""
         for start in range(0, len(self.prices), size):
             span = slice(start, start + size)
             yield span, Points(*[part[span] for part in self])
@@ -81,6 +84,7 @@ class KernelMachine:
         return cls(gamma, intercept, coefficients, Points.from_rows([vector[1:] for vector in vectors]))
 
     def to_records(self) -> tuple[float, float, list[tuple]]:
+        """The arguments of ``from_records``."""
         vectors = [
             (coefficient, price, feature_nos[amounts != 0], amounts[amounts != 0])
             for coefficient, price, feature_nos, amounts in zip(self.coefficients, *self.vectors)
@@ -88,11 +92,12 @@ class KernelMachine:
         return self.gamma, self.intercept, vectors
 
     def margins(self, points: Points) -> np.ndarray:
+        """The margins of one batch of points, inside a task."""
         margins = np.full(len(points.prices), self.intercept)
         for chosen, vectors in self.vectors.tiles(_TILE_VECTORS):
             kernel = Kernel(vectors, self.gamma)
             for span, tile in points.tiles(TILE_ROWS):
-                # Unlike a matrix product, this sum rounds alike for equal rows wherever they stand.
+                # Unlike a matrix product, this sum is the same to the last bit for equal rows, wherever they stand.
                 margins[span] += (kernel(tile) * self.coefficients[chosen]).sum(axis=1)
         return margins
 

@@ -17,7 +17,7 @@ from cartlens.functions.arrays import values_in_order
 from cartlens.functions.draws import draw_fraction
 from cartlens.models.svm.machine import TILE_ROWS, VECTOR_COLUMNS, Kernel, KernelMachine, Points
 from cartlens.models.tasks import distributed_sum
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 LANDMARKS = 256
 

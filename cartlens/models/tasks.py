@@ -30,6 +30,7 @@ def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 

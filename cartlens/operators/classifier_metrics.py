@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.values import is_finite, predicted_label, ratio_or_zero
 from cartlens.operators.ordering import Ordered, by_sorting, group_total, next_value, position, running_sum
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 # The cells of the confusion matrix, by true and predicted label.
 CELLS = {"true_pos": (1, 1), "false_pos": (0, 1), "false_neg": (1, 0), "true_neg": (0, 0)}

@@ -16,6 +16,7 @@ def fill_unknown(rows: DataFrame, columns: Sequence[str] = LEVEL_COLUMNS) -> Dat
 
 
 def nans_to_nulls(rows: DataFrame) -> DataFrame:
+    """Null in place of NaN, in every column of doubles."""
     return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.values import is_finite
 from cartlens.operators.frequencies import value_counts
 from cartlens.operators.joins import lookup
-from cartlens.sources.tables import small_table
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize, small_table
 
 # Beyond this many bandwidths the normal kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39

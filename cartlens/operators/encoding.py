@@ -17,14 +17,14 @@ from cartlens.operators.joins import attach, broadcast_if_small
 from cartlens.operators.ordering import by_sorting, position, previous_value
 from cartlens.operators.scaling import Scaler, fit_scalers, scaler_of
 from cartlens.schema import LEVEL_COLUMNS
-from cartlens.sources.tables import small_table
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize, small_table
 
 FLAGS = ("brand_feature", "category_feature")
 MAX_EXPANDED_FLAGS = 10_000
 
 
 def feature_name(column: str) -> Column:
+    """The name of the flag for a row's level, such as ``brand_acme``."""
     return F.concat(F.lit(f"{column}_"), column)
 
 
@@ -78,6 +78,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, events: DataFrame) -> "Encoder":
+        """Learn the scaler and the vocabulary from events."""
         vocabulary = learn_vocabulary(events).where(F.col("n_events") > 0).select("feature_no", "name")
         return cls(fit_scalers(events, ["price"])["price"], materialize(vocabulary))
 

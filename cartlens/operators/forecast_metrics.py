@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.values import is_finite, percent_label
 from cartlens.operators.distributions import histogram
 from cartlens.operators.ordering import by_time, previous_value
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 RESIDUAL_BINS = 30
 

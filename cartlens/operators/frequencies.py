@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.ordering import number_rows
-from cartlens.sources.tables import small_table
+from cartlens.workspace import small_table
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_CELL = 16

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.joins import attach
 from cartlens.operators.ordering import by_sorting, group_total, running_sum
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 _OWN, _ANY, _UNSET = "own", "any", "unset"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.times import WEEK, floor_time
 from cartlens.functions.values import ColumnLike, as_column
 from cartlens.operators.joins import lookup
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 BLOCK_BITS = 15
 BLOCK_SECONDS = WEEK
@@ -31,15 +31,19 @@ class Frames:
     order: str
 
     def forwards(self, start: int = Window.unboundedPreceding, end: int = 0) -> WindowSpec:
+        """From the first entry, or from ``start``, up to ``end``; both count from the current entry."""
         return self.ordered().rowsBetween(start, end)
 
     def backwards(self, end: int = 0) -> WindowSpec:
+        """From the last entry back to the current one, or with ``end=-1`` to the one after it."""
         return self.whole().orderBy(F.desc(self.order)).rowsBetween(Window.unboundedPreceding, end)
 
     def ordered(self) -> WindowSpec:
+        """The order without a frame, for ``lag``, ``lead`` and ranks."""
         return self.whole().orderBy(self.order)
 
     def whole(self) -> WindowSpec:
+        """All entries."""
         return Window.partitionBy(*self.partition)
 
 
@@ -134,6 +138,7 @@ def running_sum(amount: ColumnLike, start: int = 0) -> Scan:
 
 
 def position(first: int = 0) -> Scan:
+    """The row's number within its group, counted from ``first``."""
     return running_sum(F.lit(1), start=first - 1)
 
 
@@ -143,6 +148,7 @@ def group_total(aggregate: Callable[[ColumnLike], Column], value: ColumnLike) ->
 
 
 def group_size() -> Scan:
+    """The number of rows in the row's group."""
     return group_total(F.sum, F.lit(1))
 
 

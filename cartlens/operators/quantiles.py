@@ -13,7 +13,7 @@ from cartlens.functions.values import ColumnLike, as_column, is_finite
 from cartlens.operators.frequencies import value_counts
 from cartlens.operators.joins import lookup
 from cartlens.operators.ordering import Ordered, by_sorting, group_total, running_sum
-from cartlens.sources.tables import small_table
+from cartlens.workspace import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_REACH = 1.5

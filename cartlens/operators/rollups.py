@@ -15,6 +15,7 @@ ALL_COUNTS = (*TYPE_COUNTS, "n_other")
 
 
 def is_countable() -> Column:
+    """Whether an event has both a time and a type."""
     return F.isnotnull("event_time") & F.isnotnull("event_type")
 
 

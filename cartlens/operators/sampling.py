@@ -14,7 +14,7 @@ from cartlens.functions.draws import draw
 from cartlens.functions.values import ColumnLike, as_column, exact_share
 from cartlens.operators.ordering import number_rows
 from cartlens.operators.selection import first_rows, lowest_per_stratum, within_quota
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 # The leading share of a time series that a forecaster is trained on.
 TRAIN_SHARE = 0.8

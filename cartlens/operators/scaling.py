@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.values import ColumnLike, as_column, finite
 from cartlens.operators.joins import lookup
-from cartlens.sources.tables import small_table
+from cartlens.workspace import small_table
 
 
 class Scaler(NamedTuple):
@@ -36,11 +36,13 @@ def scaler_of(column: str) -> Column:
 
 
 def fit_scalers(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaler]:
+    """A scaler for each column, from its finite values, in one pass."""
     fitted = rows.agg(*[scaler_of(name) for name in columns]).first()
     return {name: Scaler(*values) for name, values in zip(columns, fitted)}
 
 
 def scalers_to_table(spark: SparkSession, scalers: Mapping[str, Scaler]) -> DataFrame:
+    """One row per scaled column, for storing."""
     rows = [(name, *scaler) for name, scaler in scalers.items()]
     return small_table(spark, rows, "column_name string, mean double, deviation double")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.values import ColumnLike, as_column
 from cartlens.operators.joins import attach, broadcast_if_small, lookup
 from cartlens.operators.ordering import Frames
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 Quota = Callable[[Column], Column]
 

@@ -14,7 +14,7 @@ from cartlens.functions.times import FIVE_MINUTES
 from cartlens.functions.values import finite, is_finite
 from cartlens.operators.ordering import Frames, Ordered, by_time, group_size, last_known, next_known, position
 from cartlens.operators.scaling import minmax_range, to_unit_range
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 _MARKS_PER_STRETCH = 2048
 
@@ -58,22 +58,8 @@ def with_history(series: DataFrame, keys: Sequence[str], time: str, value: str,
     """
     block = F.struct(*keys, by_time(series, keys, time).block.alias("_no")).alias("_block")
     blocks = series.groupBy(block).agg(values_in_order(F.struct(time, value), time).alias("_points"))
-    values, frames = F.col("_points")[value], Frames([f"_block.{key}" for key in keys], "_block._no")
-    least, greatest = F.min("_least").over(frames.whole()), F.max("_greatest").over(frames.whole())
-    inherited = blocks.select(
-        "_block",
-        F.size(values).alias("_size"),
-        F.array_min(values).alias("_least"),
-        F.array_max(values).alias("_greatest"),
-        last_elements(values, length).alias("_tail"),
-    ).select(
-        "_block",
-        (F.sum("_size").over(frames.forwards()) - F.col("_size")).alias("_offset"),
-        last_elements(F.flatten(F.collect_list("_tail").over(frames.forwards(-length, -1))), length).alias("_lead"),
-        F.sum("_size").over(frames.whole()).alias("n_points"),
-        least.alias("series_min"),
-        minmax_range(least, greatest).alias("series_range"),
-    )
+    values = F.col("_points")[value]
+    inherited = _from_other_blocks(blocks, keys, values, length)
     led_values = F.concat("_lead", values)
     scaled = blocks.join(inherited, "_block").withColumn("_scaled", F.transform(led_values, to_unit_range))
     n_before = F.size("_lead") + F.col("_place")
@@ -90,6 +76,26 @@ def with_history(series: DataFrame, keys: Sequence[str], time: str, value: str,
     )
 
 
+def _from_other_blocks(blocks: DataFrame, keys: Sequence[str], values: Column, length: int) -> DataFrame:
+    """Per block: the position it starts at, the last values before it, and its series' size and extremes."""
+    frames = Frames([f"_block.{key}" for key in keys], "_block._no")
+    least, greatest = F.min("_least").over(frames.whole()), F.max("_greatest").over(frames.whole())
+    return blocks.select(
+        "_block",
+        F.size(values).alias("_size"),
+        F.array_min(values).alias("_least"),
+        F.array_max(values).alias("_greatest"),
+        last_elements(values, length).alias("_tail"),
+    ).select(
+        "_block",
+        (F.sum("_size").over(frames.forwards()) - F.col("_size")).alias("_offset"),
+        last_elements(F.flatten(F.collect_list("_tail").over(frames.forwards(-length, -1))), length).alias("_lead"),
+        F.sum("_size").over(frames.whole()).alias("n_points"),
+        least.alias("series_min"),
+        minmax_range(least, greatest).alias("series_range"),
+    )
+
+
 def sliding_sequences(series: DataFrame, keys: Sequence[str], time: str, value: str, length: int) -> DataFrame:
     """The points that have a full history, numbered by ``sequence_no`` out of a series' ``n_sequences``."""
     return full_histories(with_history(series, keys, time, value, length), length)

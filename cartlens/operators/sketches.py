@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.values import is_finite
 from cartlens.operators.frequencies import top_values
 from cartlens.operators.quantiles import QUARTILES
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 # Sketch sizes: ranks within 0.1%, distinct counts within 0.8% (one deviation), counts within n / 4,000.
 QUANTILE_ACCURACY = 1000

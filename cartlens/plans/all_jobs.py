@@ -1,10 +1,12 @@
 """From raw CSV lines to sample, counts, classifier, answered requests and both forecasts, in one resumable run."""
 
-from functools import reduce
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.inputs import read_log_lines
 from cartlens.models.classifier import PurchaseClassifier
 from cartlens.plans.demand import store_purchase_forecast
 from cartlens.plans.ingestion import ingest_lines, ingested_events, rejected_lines
@@ -12,61 +14,66 @@ from cartlens.plans.prices import store_price_forecast
 from cartlens.plans.reduction import store_counts, store_sample
 from cartlens.plans.training import fit_classifier
 from cartlens.session import side_by_side
-from cartlens.sources.inputs import read_log_lines
 from cartlens.sources.requests import first_deliveries
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 
 
-def run_stages(lines: DataFrame, requests: DataFrame, output: Store) -> DataFrame:
-    """Run the stages that have not finished in this output folder, and count the rows of every output.
+def _sample(events: DataFrame, store: Store) -> dict[str, DataFrame]:
+    if "sample" not in store:
+        store_sample(events, "line_no", store)
+    return {"sample": store.read("sample")}
+
+
+def _train_and_answer(events: DataFrame, store: Store, requests: DataFrame) -> dict[str, DataFrame]:
+    if "svm_models" not in store:
+        classifier, _ = fit_classifier(events.withColumnRenamed("line_no", "event_no"))
+        classifier.save(store)
+    if "responses" not in store:
+        store.replace("responses", PurchaseClassifier.load(store).answer(first_deliveries(requests)))
+    return {"feature_list": store.read("feature_list"), "responses": store.read("responses")}
+
+
+def _count_and_forecast(events: DataFrame, store: Store) -> dict[str, DataFrame]:
+    if "counts" not in store:
+        store_counts(events, store)
+    if "forecast" not in store:
+        store_purchase_forecast(store.read("counts"), store)
+    return {"counts": store.read("counts"), "purchase_forecast": store.read("forecast")}
+
+
+def _forecast_prices(events: DataFrame, store: Store) -> dict[str, DataFrame]:
+    if "forecast" not in store:
+        store_price_forecast(events, store)
+    return {"price_forecast": store.read("forecast")}
+
+
+def run_stages(lines: DataFrame, requests: DataFrame, output: Store) -> dict[str, DataFrame]:
+    """Run the stages that have not finished in this output folder, and return the main outputs by name.
 
     A stage reads only what earlier ones stored, and publishes its tables together when it ends. So a stage has
-    finished exactly if its table exists. The four branches after ingestion run side by side.
+    finished exactly if its table exists. After ingestion, four branches run side by side, each in its own folder.
     """
-    folders = ("ingest", "sample", "classifier", "demand", "prices")
-    ingested, sampled, served, demand, prices = map(output.child, folders)
+    ingested = output.child("ingest")
     if "log" not in ingested:
         ingest_lines(lines, ingested)
     events = ingested_events(ingested)
-
-    def sample() -> None:
-        if "sample" not in sampled:
-            store_sample(events, "line_no", sampled)
-
-    def train_and_answer() -> None:
-        if "svm_models" not in served:
-            classifier, _ = fit_classifier(events.withColumnRenamed("line_no", "event_no"))
-            classifier.save(served)
-        if "responses" not in served:
-            served.replace("responses", PurchaseClassifier.load(served).answer(first_deliveries(requests)))
-
-    def count_and_forecast() -> None:
-        if "counts" not in demand:
-            store_counts(events, demand)
-        if "forecast" not in demand:
-            store_purchase_forecast(demand.read("counts"), demand)
-
-    def forecast_prices() -> None:
-        if "forecast" not in prices:
-            store_price_forecast(events, prices)
-
-    side_by_side(output.spark, lambda branch: branch(), [sample, train_and_answer, count_and_forecast, forecast_prices])
-    outputs = {
-        "events": events,
-        "rejected": rejected_lines(ingested),
-        "sample": sampled.read("sample"),
-        "counts": demand.read("counts"),
-        "feature_list": served.read("feature_list"),
-        "responses": served.read("responses"),
-        "purchase_forecast": demand.read("forecast"),
-        "price_forecast": prices.read("forecast"),
+    branches = {
+        "sample": _sample,
+        "classifier": partial(_train_and_answer, requests=requests),
+        "demand": _count_and_forecast,
+        "prices": _forecast_prices,
     }
-    sizes = [rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows")) for name, rows in outputs.items()]
-    return reduce(DataFrame.union, sizes)
+    outputs = side_by_side(output.spark, lambda name: branches[name](events, output.child(name)), branches)
+    return reduce(or_, outputs, {"events": events, "rejected": rejected_lines(ingested)})
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every job on the raw log and the requests. After a stop, run it again with the same output folder."""
+    """Run every job on the raw log and the requests, and count the rows of each output.
+
+    After a stop, run it again with the same output folder.
+    """
     lines, requests = read_log_lines(spark, data_dir), read_table(spark, data_dir, "predict_requests")
-    return run_stages(lines, requests, Store(spark, output_dir))
+    outputs = run_stages(lines, requests, Store(spark, output_dir))
+    sizes = [rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows")) for name, rows in outputs.items()]
+    return reduce(DataFrame.union, sizes)

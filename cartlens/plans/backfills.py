@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.values import ColumnLike
+from cartlens.inputs import read_classifier, read_log_lines, read_network
 from cartlens.sources.deliveries import cut_deliveries, land
-from cartlens.sources.inputs import read_classifier, read_log_lines, read_network
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 from cartlens.sources.text_files import stream_lines

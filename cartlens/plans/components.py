@@ -6,7 +6,8 @@ from cartlens.models.components import CorrelationStudy
 from cartlens.models.encoded_components import EncodedComponents
 from cartlens.operators.encoding import Encoder, labelled_events
 from cartlens.schema import STUDY_COLUMNS
-from cartlens.sources.tables import read_table, small_table
+from cartlens.sources.tables import read_table
+from cartlens.workspace import small_table
 
 KEPT_COMPONENTS = 20
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.inputs import read_forecasts, read_purchases
 from cartlens.operators import classifier_metrics, forecast_metrics
 from cartlens.schema import SHOP, TIME
-from cartlens.sources.inputs import read_forecasts, read_purchases
 from cartlens.sources.tables import read_table
 
 RUN = ("run_id",)

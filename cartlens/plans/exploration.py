@@ -16,7 +16,7 @@ from cartlens.operators.quantiles import boxes, describe_numbers, outliers
 from cartlens.operators.sketches import approx_distinct, approx_quartiles, approx_top_values
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 # How many brands or categories a chart shows, and how finely prices are drawn.
 TOP = 10

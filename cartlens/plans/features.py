@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.values import purchase_label
+from cartlens.inputs import read_log_lines
 from cartlens.operators import sampling
 from cartlens.operators.encoding import FLAGS, Encoder, labelled_events, learn_vocabulary, name_flags
 from cartlens.operators.neighbours import nearest_neighbours
@@ -12,9 +13,9 @@ from cartlens.operators.scaling import fit_scalers, scalers_from_table, scalers_
 from cartlens.schema import STUDY_COLUMNS
 from cartlens.sources.event_log import parse_events
 from cartlens.sources.feature_list import export_names
-from cartlens.sources.inputs import read_log_lines
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
+from cartlens.workspace import materialize
 
 # The share of rows held out for testing, and the seed of splitting, oversampling and training.
 TEST_SHARE = 0.3
@@ -63,7 +64,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 def purchase_neighbours(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
     """Find each purchase's five nearest other purchases in feature space."""
     events, scaler = name_flags(labelled_events(read_table(spark, data_dir, "shop_events")))
-    purchases = events.where(F.col("label") == 1).select("event_no", "price", *FLAGS)
+    purchases = materialize(events.where(F.col("label") == 1).select("event_no", "price", *FLAGS))
     found = nearest_neighbours(purchases, "event_no", "price", FLAGS, NEIGHBOURS, scaler.deviation, tolerance)
     return found.select("event_no", "place", F.col("neighbour.id").alias("neighbour_no"), "neighbour.distance")
 

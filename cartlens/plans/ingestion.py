@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.text import parse_decimal_number
 from cartlens.functions.times import floor_time, hour_of_day, parse_instant, parse_wall_clock
+from cartlens.inputs import read_log_lines
 from cartlens.operators.joins import attach, broadcast_if_small
 from cartlens.operators.selection import first_kept_rows
 from cartlens.schema import LOG_COLUMNS
 from cartlens.sources.deliveries import cut_deliveries
 from cartlens.sources.event_log import check_lines, field_texts, infer_column_types, parse_events
-from cartlens.sources.inputs import read_log_lines
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 
@@ -27,10 +27,12 @@ def ingest_lines(lines: DataFrame, store: Store) -> DataFrame:
 
 
 def ingested_events(store: Store) -> DataFrame:
+    """The typed events that ``ingest_lines`` stored."""
     return store.read("log").where(F.col("status") == "event").select("line_no", *LOG_COLUMNS)
 
 
 def rejected_lines(store: Store) -> DataFrame:
+    """The lines that ``ingest_lines`` set aside, with their file and raw text."""
     return store.read("log").where(F.col("status") == "rejected").select("line_no", "file_name", "line")
 
 

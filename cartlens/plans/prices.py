@@ -19,14 +19,16 @@ from cartlens.operators.rollups import hourly_category_prices, mean_prices
 from cartlens.operators.series import interpolate, number_points, timeline
 from cartlens.schema import FORECAST_COLUMNS
 from cartlens.sources.store import Store
-from cartlens.sources.tables import read_table, small_table
-from cartlens.sources.workspace import materialize
+from cartlens.sources.tables import read_table
+from cartlens.workspace import materialize, small_table
 
 # The standard model, (2,0,1)(1,0,1) with a season of 12 points, and the names of its coefficients.
 STANDARD_ORDER = Order(2, 0, 1, 1, 0, 1)
 COEFFICIENTS = ("ar1", "ar2", "ma1", "sar1", "sma1")
 
 CATEGORY = ("category_code",)
+
+# Below these lengths, or this spread of its values, a series gets no forecast or no fit.
 MIN_FORECAST_POINTS = 75
 MIN_FIT_POINTS = 60
 MIN_SPREAD = 1e-6
@@ -95,19 +97,12 @@ def search_price_model_orders(
 
     names = ["candidate_no", *Order._fields[:6], "n_params"]
     grid = [(number, *order[:6], sum(order.sizes) + 1) for number, order in enumerate(orders)]
-    candidates = small_table(spark, grid, ", ".join(f"{name} int" for name in names)).join(fits, "candidate_no", "left")
+    listed = small_table(spark, grid, ", ".join(f"{name} int" for name in names))
+    is_best = F.col("candidate_no") == winner.candidate_no if winner else F.lit(False)
+    candidates = listed.join(fits, "candidate_no", "left").fillna(0, ["n_used"]).withColumn("is_best", is_best)
     with store.transaction():
-        store.note(winner=winner and winner.asDict())
-        return store.replace(
-            "candidates",
-            candidates.select(
-                *names,
-                F.coalesce("n_used", F.lit(0)).alias("n_used"),
-                "log_likelihood",
-                "aic",
-                F.col("candidate_no").eqNullSafe(winner and winner.candidate_no).alias("is_best"),
-            ),
-        )
+        store.note(winner=winner.asDict() if winner else None)
+        return store.replace("candidates", candidates.select(*names, "n_used", "log_likelihood", "aic", "is_best"))
 
 
 def _hourly_segments(hourly: DataFrame) -> Segments:

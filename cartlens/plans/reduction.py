@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import hour_of_day
+from cartlens.inputs import read_log_lines
 from cartlens.operators.joins import attach, broadcast_if_small
 from cartlens.operators.rollups import ALL_COUNTS, count_events, merge_counts
 from cartlens.operators.sampling import block_sample, capped_stratified_sample, exact_sample, stratified_sample
 from cartlens.sources.deliveries import cut_deliveries
 from cartlens.sources.event_log import parse_events
-from cartlens.sources.inputs import read_log_lines
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 from cartlens.sources.text_files import read_lines
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 # The working sample: this share of each hour of the day, up to this many events, under this seed.
 SAMPLE_FRACTION = 0.01

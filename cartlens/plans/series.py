@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import utc_wall_clock
+from cartlens.inputs import read_forecasts, read_purchases
 from cartlens.models.lstm.network import HISTORY
 from cartlens.operators import series
 from cartlens.operators.cleaning import fill_unknown
@@ -13,9 +14,8 @@ from cartlens.operators.rollups import TYPE_COUNTS, mean_prices, merge_counts
 from cartlens.operators.sampling import split_in_order
 from cartlens.operators.scaling import minmax_scale
 from cartlens.schema import FORECAST_COLUMNS, SHOP, TIME
-from cartlens.sources.inputs import read_forecasts, read_purchases
 from cartlens.sources.tables import read_table
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 # Two days of 5-minute points: the history that is shown beside a forecast.
 TAIL_POINTS = 576

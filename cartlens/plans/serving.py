@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.values import purchase_label, ratio_or_zero
+from cartlens.inputs import read_classifier
 from cartlens.models.classifier import INPUT_COLUMNS, PurchaseClassifier, requested_offers
 from cartlens.operators.classifier_metrics import count_outcomes
 from cartlens.operators.cleaning import fill_unknown
@@ -12,7 +13,6 @@ from cartlens.operators.joins import lookup
 from cartlens.plans.training import fit_classifier
 from cartlens.schema import LEVEL_COLUMNS
 from cartlens.sources.feature_list import describe_features, export_names, to_vocabulary, verify_export
-from cartlens.sources.inputs import read_classifier
 from cartlens.sources.requests import first_deliveries, parse_bodies
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table

@@ -15,7 +15,7 @@ from cartlens.plans.components import KEPT_COMPONENTS
 from cartlens.plans.features import SEED, TEST_SHARE
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 _RESULT = ("event_no", "label", "split", "margin", "prediction")
 

@@ -5,8 +5,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens import files
 from cartlens.functions.values import ColumnLike, as_column
-from cartlens.sources import files
 
 
 def cut_deliveries(rows: DataFrame, arrival: ColumnLike, count: int, unit: int = 1) -> list[DataFrame]:

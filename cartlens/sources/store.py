@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlens import files
 from cartlens.functions.times import utc_wall_clock
 from cartlens.session import side_by_side
-from cartlens.sources import files
-from cartlens.sources.workspace import new_folder
+from cartlens.workspace import new_folder
 
 # CSV that reads back unchanged: blanks are kept and inner quotes doubled.
 _CSV = {
@@ -60,6 +60,7 @@ class Store:
 
     @property
     def notes(self) -> dict:
+        """The facts recorded so far."""
         return dict(self._state["notes"])
 
     def child(self, name: str) -> "Store":
@@ -71,6 +72,7 @@ class Store:
         return [self._path(name, part) for part in self._table(name)["parts"]]
 
     def read(self, name: str) -> DataFrame:
+        """A table as it stands now; of upserted rows, the latest for each key."""
         table = self._table(name)
         rows = self._load(name, table)
         if keys := table.get("keys"):
@@ -97,6 +99,7 @@ class Store:
             self._in_transaction = False
 
     def note(self, **facts) -> None:
+        """Record facts that JSON can hold, in place of earlier ones of the same name."""
         with self.transaction():
             self._state["notes"].update(facts)
 

@@ -1,11 +1,6 @@
-"""The Parquet input tables, and small tables made of fitted values."""
+"""The Parquet input tables."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cartlens.schema import TABLE_SCHEMAS
 
@@ -13,10 +8,3 @@ from cartlens.schema import TABLE_SCHEMAS
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn model-sized local values into a DataFrame through Arrow, which starts no Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup
 from cartlens.operators.ordering import Frames
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize
 
 
 def _lines(text: DataFrame, *more) -> DataFrame:

@@ -8,8 +8,8 @@ from cartlens.functions.times import FIVE_MINUTES, HOUR, steps_after
 from cartlens.operators.rollups import ALL_COUNTS, count_events, count_types, hourly_category_prices, is_countable
 from cartlens.sources.event_log import parse_events
 from cartlens.sources.store import Store
-from cartlens.sources.workspace import materialize
 from cartlens.streaming.sink import write_stream
+from cartlens.workspace import materialize
 
 
 def keep_event_counts(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -18,8 +18,8 @@ from cartlens.operators.rollups import shop_purchases
 from cartlens.operators.scaling import minmax_range, to_unit_range
 from cartlens.sources.requests import first_deliveries
 from cartlens.sources.store import Store
-from cartlens.sources.workspace import materialize
 from cartlens.streaming.sink import write_stream
+from cartlens.workspace import materialize
 
 
 def keep_answering(

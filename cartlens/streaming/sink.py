@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.sources import files
+from cartlens import files
 from cartlens.sources.store import Store
 
 

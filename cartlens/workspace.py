@@ -1,13 +1,17 @@
-"""The folder that all machines share, named by ``spark.checkpoint.dir``."""
+"""Intermediate tables. Computed ones live in the folder that all machines share, ``spark.checkpoint.dir``."""
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cartlens.sources.files import qualified
+from cartlens.files import qualified
 
 SETTING = "spark.checkpoint.dir"
 
@@ -37,3 +41,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where losing an executor loses nothing."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Turn model-sized local values into a DataFrame through Arrow, which starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

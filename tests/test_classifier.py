@@ -16,7 +16,8 @@ from cartlens.operators.oversampling import class_sizes, smote
 from cartlens.plans.features import prepare_purchase_features
 from cartlens.plans.training import fit_classifier
 from cartlens.sources.store import Store
-from cartlens.sources.tables import read_table, small_table
+from cartlens.sources.tables import read_table
+from cartlens.workspace import small_table
 from tests import brute_force
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_rows, frame_of, tables_at

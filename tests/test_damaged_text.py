@@ -10,7 +10,7 @@ from datetime import datetime
 from cartlens.sources.event_log import check_lines
 from cartlens.sources.requests import parse_bodies
 from cartlens.sources.store import Store
-from cartlens.sources.tables import small_table
+from cartlens.workspace import small_table
 from tests.support import assert_rows
 
 

@@ -11,8 +11,7 @@ from cartlens.models.lstm.forecasting import predict_next, weights_from_table, w
 from cartlens.models.lstm.training import Schedule, count_shards, sequence_role, train_network
 from cartlens.operators.series import sliding_sequences
 from cartlens.sources.store import Store
-from cartlens.sources.tables import small_table
-from cartlens.sources.workspace import materialize
+from cartlens.workspace import materialize, small_table
 from tests.support import Stopped, at, frame_of, stop_at_call
 
 SHORT = Schedule(epochs=4, learning_rate=0.01)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import ordering, series
 from cartlens.operators.scaling import minmax_scale
-from cartlens.sources.tables import small_table
+from cartlens.workspace import small_table
 from tests.support import assert_rows, at
 
 pytestmark = pytest.mark.usefixtures("tiny_limits")

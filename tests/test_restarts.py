@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cartlens import files
+from cartlens.inputs import read_classifier, read_network
 from cartlens.plans import (
     all_jobs,
     all_jobs_sql,
@@ -14,14 +16,13 @@ from cartlens.plans import (
     reduction_sql,
     serving_sql,
 )
-from cartlens.sources import files
 from cartlens.sources.deliveries import land
-from cartlens.sources.inputs import read_classifier, read_network
 from cartlens.sources.store import Store
-from cartlens.sources.tables import read_table, small_table
+from cartlens.sources.tables import read_table
 from cartlens.streaming.rollups import publish_closed_intervals
 from cartlens.streaming.scoring import keep_answering, keep_next_purchases
 from cartlens.streaming.sink import write_stream
+from cartlens.workspace import small_table
 from tests import expectations
 from tests.support import Stopped, assert_matches_sql, assert_rows, at, stop_at_call, tables_at
 

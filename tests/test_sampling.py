@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.operators import sampling, selection
-from cartlens.sources.tables import small_table
+from cartlens.workspace import small_table
 from tests.support import assert_rows, rows_of
 
 

@@ -10,7 +10,7 @@ from cartlens.models.sarima.process import Factor, Order, divide, multiply, orde
 from cartlens.models.sarima.segments import cut_segments
 from cartlens.plans.prices import store_price_forecast
 from cartlens.sources.store import Store
-from cartlens.sources.tables import small_table
+from cartlens.workspace import small_table
 from tests import brute_force
 from tests.support import assert_rows, frame_of
 

@@ -10,8 +10,8 @@ from cartlens.sources.event_log import check_lines
 from cartlens.sources.feature_list import export_names, verify_export
 from cartlens.sources.requests import parse_bodies
 from cartlens.sources.store import Store
-from cartlens.sources.tables import small_table
 from cartlens.sources.text_files import read_numbered_lines
+from cartlens.workspace import small_table
 from tests.support import assert_rows, at, session_settings
 
 

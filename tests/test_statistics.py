@@ -10,7 +10,8 @@ from cartlens.models.encoded_components import EncodedComponents
 from cartlens.operators import classifier_metrics, distributions, forecast_metrics, quantiles, rollups, sketches
 from cartlens.operators.encoding import Encoder, labelled_events
 from cartlens.operators.scaling import fit_scalers
-from cartlens.sources.tables import read_table, small_table
+from cartlens.sources.tables import read_table
+from cartlens.workspace import small_table
 from tests.support import assert_rows, at, frame_of, tables_at
 
 

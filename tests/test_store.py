@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.sources import workspace
+from cartlens import workspace
 from cartlens.sources.store import Store
-from cartlens.sources.tables import small_table
+from cartlens.workspace import small_table
 from tests.support import assert_rows, at
 
 
