@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import sorted_without_nulls
 from cartlens.functions.values import is_finite
 from cartlens.operators.frequencies import top_values
 from cartlens.operators.quantiles import QUARTILES
-from cartlens.workspace import materialize
+from cartlens.workspace import materialize, small_table
 
 # Sketch sizes: ranks within 0.1%, distinct counts within 0.8% (one deviation), counts within n / 4,000.
 QUANTILE_ACCURACY = 1000
@@ -37,26 +38,21 @@ def approx_distinct(rows: DataFrame, columns: Sequence[str], period: Column) ->
 
     A theta sketch keeps the smallest hashes, so neither repeats nor the order of the rows move its estimate.
     """
-    sketches = (
-        rows.groupBy(period.alias("period"))
-        .agg(
-            *[
-                F.struct(
-                    F.count(name).alias("n_values"),
-                    # The sketch skips empty text, so it is given hashes.
-                    F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_BITS).alias("sketch"),
-                ).alias(name)
-                for name in columns
-            ]
-        )
-        .unpivot("period", list(columns), "column_name", "seen")
-    )
-    periods = F.array_compact(F.array(F.col("period").cast("string"), F.lit("all")))
+
+    def seen(name: str) -> Column:
+        # The sketch skips empty text, so it is given hashes.
+        sketch = F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_BITS)
+        return F.struct(F.count(name).alias("n_values"), sketch.alias("sketch")).alias(name)
+
+    by_period = rows.groupBy(period.cast("string").alias("period")).agg(*map(seen, columns))
+    names = small_table(rows.sparkSession, zip(columns), "column_name string")
     return (
-        sketches.withColumn("period", F.explode(periods))
+        by_period.unpivot("period", list(columns), "column_name", "seen")
+        .unionByName(names, allowMissingColumns=True)
+        .withColumn("period", F.explode(sorted_without_nulls("period", F.lit("all"))))
         .groupBy("period", "column_name")
         .agg(
-            F.sum("seen.n_values").alias("n_values"),
+            F.coalesce(F.sum("seen.n_values"), F.lit(0)).alias("n_values"),
             F.theta_sketch_estimate(F.theta_union_agg("seen.sketch", DISTINCT_BITS)).alias("approx_distinct"),
         )
     )

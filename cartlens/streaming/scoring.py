@@ -72,13 +72,13 @@ def _summarise_days(series: DataFrame) -> DataFrame:
 def _predict_from_days(days: DataFrame, weights: np.ndarray) -> DataFrame:
     # Every listed day has a point, so the latest twelve days hold the latest twelve points.
     is_recent = F.row_number().over(Window.partitionBy("shop_id").orderBy(F.desc("day"))) <= HISTORY
-    recent_tails = days.withColumn("tail", F.when(is_recent, F.col("tail")))
+    recent_tails = days.withColumn("recent", F.when(is_recent, F.struct("day", "tail")))
     shops = recent_tails.groupBy("shop_id").agg(
         F.sum("n_points").alias("n_points"),
         steps_after(F.max("latest"), F.lit(1)).alias("next_interval"),
         F.min("least").alias("series_min"),
         minmax_range(F.min("least"), F.max("greatest")).alias("series_range"),
-        F.flatten(values_in_order("tail", "day")).alias("tails"),
+        F.flatten(F.sort_array(F.collect_list("recent"))["tail"]).alias("tails"),
     )
     padded = F.concat(F.array_repeat(F.lit(0), HISTORY), "tails")
     history = F.transform(last_elements(padded, HISTORY), to_unit_range)

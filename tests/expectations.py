@@ -73,9 +73,10 @@ def approx_price_quartiles(result: pa.Table, data_dir: str) -> None:
 
 def approx_distinct_counts(result: pa.Table, data_dir: str) -> None:
     exact = " UNION ALL ".join(
-        f"""SELECT period, '{name}' AS column_name, count({name}) AS n_values, count(DISTINCT {name}) AS n_distinct
-        FROM (SELECT *, unnest([strftime(event_time, '%Y-%m-%d'), 'all']) AS period FROM ({FILLED_EVENTS}))
-        WHERE period IS NOT NULL GROUP BY period"""
+        f"""SELECT if(grouping(day) = 1, 'all', day) AS period, '{name}' AS column_name, count({name}) AS n_values,
+            count(DISTINCT {name}) AS n_distinct
+        FROM (SELECT *, strftime(event_time, '%Y-%m-%d') AS day FROM ({FILLED_EVENTS}))
+        GROUP BY ROLLUP (day) HAVING period IS NOT NULL"""
         for name in ("user_session", "user_id", "product_id", "brand", "category_code")
     )
     found, expected = (frame_of(rows, "period", "column_name") for rows in (result, run_sql(data_dir, exact)))

@@ -91,6 +91,7 @@ def _requests(dice: random.Random) -> list[dict]:
 
 def _chunks(dice: random.Random) -> list[dict]:
     shops = {1: range(1), 2: range(11), 3: range(12), 4: range(13), 5: range(0, 390, 3), 6: range(260), -7: range(130)}
+    shops[8] = range(0, 20 * 288, 288)
     rows = [
         {
             "shop_id": shop,

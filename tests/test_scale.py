@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.operators import joins
-from cartlens.operators.ordering import by_sorting
+from cartlens.operators.ordering import by_sorting, number_rows
 from cartlens.plans import ingestion, reduction, series
 from tests.support import session_settings, tables_at
 
@@ -61,3 +61,11 @@ def test_sorting_spreads_one_huge_group_over_all_tasks(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ordered = by_sorting(spark.range(40_000).withColumn("key", F.col("id") < 0), ["key"], "id")
     assert ordered.rows.groupBy(ordered.block).count().agg(F.max("count")).first()[0] < 14_000
+
+
+def test_positions_hold_when_shuffle_files_are_lost_half_way(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(spark.range(50_000).repartition(7), [], "id")
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.where("pos = id").count() == 50_000
