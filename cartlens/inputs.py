@@ -11,15 +11,18 @@ from cartlens.operators.rollups import shop_purchases
 from cartlens.schema import FORECAST_COLUMNS, SHOP, TIME
 from cartlens.sources.feature_list import to_vocabulary
 from cartlens.sources.tables import read_table
-from cartlens.sources.text_files import read_numbered_lines
+from cartlens.sources.text_files import read_lines, read_numbered_lines
 
 
-def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log: the CSV files in the subfolder ``log_lines`` if there is one, else the table of that name."""
+def read_log_lines(spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:
+    """The raw log: the CSV files in the subfolder ``log_lines`` if there is one, else the table of that name.
+
+    Numbering the lines of files takes a pass of its own, which a job that needs no ``line_no`` can skip.
+    """
     folder = f"{data_dir}/log_lines"
-    if files.exists(spark, folder):
-        return read_numbered_lines(spark, folder)
-    return read_table(spark, data_dir, "log_lines")
+    if not files.exists(spark, folder):
+        return read_table(spark, data_dir, "log_lines")
+    return read_numbered_lines(spark, folder) if numbered else read_lines(spark, folder)
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,23 +48,23 @@ def _forecast_prices(events: DataFrame, store: Store) -> dict[str, DataFrame]:
     return {"price_forecast": store.read("forecast")}
 
 
-def run_stages(lines: DataFrame, requests: DataFrame, output: Store) -> dict[str, DataFrame]:
+def run_stages(data_dir: str, output: Store) -> dict[str, DataFrame]:
     """Run the stages that have not finished in this output folder, and return the main outputs by name.
 
     A stage reads only what earlier ones stored, and publishes its tables together when it ends. So a stage has
     finished exactly if its table exists. After ingestion, four branches run side by side, each in its own folder.
     """
-    ingested = output.child("ingest")
+    spark, ingested = output.spark, output.child("ingest")
     if "log" not in ingested:
-        ingest_lines(lines, ingested)
+        ingest_lines(read_log_lines(spark, data_dir), ingested)
     events = ingested_events(ingested)
     branches = {
         "sample": _sample,
-        "classifier": partial(_train_and_answer, requests=requests),
+        "classifier": partial(_train_and_answer, requests=read_table(spark, data_dir, "predict_requests")),
         "demand": _count_and_forecast,
         "prices": _forecast_prices,
     }
-    outputs = side_by_side(output.spark, lambda name: branches[name](events, output.child(name)), branches)
+    outputs = side_by_side(spark, lambda name: branches[name](events, output.child(name)), branches)
     return reduce(or_, outputs, {"events": events, "rejected": rejected_lines(ingested)})
 
 
@@ -73,7 +73,6 @@ def run_all_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     After a stop, run it again with the same output folder.
     """
-    lines, requests = read_log_lines(spark, data_dir), read_table(spark, data_dir, "predict_requests")
-    outputs = run_stages(lines, requests, Store(spark, output_dir))
+    outputs = run_stages(data_dir, Store(spark, output_dir))
     sizes = [rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows")) for name, rows in outputs.items()]
     return reduce(DataFrame.union, sizes)

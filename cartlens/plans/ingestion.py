@@ -67,7 +67,7 @@ def append_new_events(
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from all its values, to spot files that drift from the schema."""
-    return infer_column_types(read_log_lines(spark, data_dir))
+    return infer_column_types(read_log_lines(spark, data_dir, numbered=False))
 
 
 def scan_first_prices(spark: SparkSession, data_dir: str, count: int = FIRST_PRICE_LINES) -> DataFrame:

@@ -65,7 +65,7 @@ def event_counts_5min(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_log_to_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the raw lines out as a folder of CSV files, and reduce that folder to the stored 5-minute counts."""
     store = Store(spark, output_dir)
-    store.replace("raw_log", read_log_lines(spark, data_dir).select("line"), "text")
+    store.replace("raw_log", read_log_lines(spark, data_dir, numbered=False).select("line"), "text")
     return store_counts(parse_events(read_lines(spark, store.paths("raw_log"))), store)
 
 

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
