@@ -1,8 +1,8 @@
 """Leading principal components of the wide one-hot feature matrix, which is never built.
 
 The events are summed per combination of flags. Those sums are the non-zero cells of the matrix of second
-moments. With few features the cells are solved locally; with many they stay a table, and subspace
-iteration multiplies them with a basis by joins.
+moments. With few features the cells are solved locally; with many they stay a table, which an
+iteration multiplies with a thin basis by joins (LOBPCG; Knyazev, 2001).
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.draws import draw_fraction
+from cartlens.functions.values import ColumnLike
 from cartlens.models.components import leading_eigenvectors
 from cartlens.models.tasks import as_lists, as_matrix, distributed_sum
 from cartlens.operators.encoding import FLAGS
@@ -22,9 +23,9 @@ from cartlens.workspace import materialize, small_table
 
 MAX_LOCAL_FEATURES = 2048
 _PRICE, _ONE = 0, -1
-_SPARE_VECTORS = 40
+_SPARE_VECTORS = 10
 _MAX_ITERATIONS = 200
-_SETTLED = 1e-10
+_SETTLED = 1e-11
 
 
 @dataclass(frozen=True)
@@ -92,36 +93,52 @@ def _solve_locally(moments: DataFrame, n_features: int, count: int) -> tuple[np.
 
 
 def _solve_by_joins(moments: DataFrame, n_features: int, count: int) -> tuple[np.ndarray, DataFrame]:
-    start = F.transform(
-        F.sequence(F.lit(1), F.lit(count + _SPARE_VECTORS)), lambda place: draw_fraction(0, "basis", "j", place) - 0.5
-    )
-    basis = moments.sparkSession.range(n_features).toDF("j").withColumn("basis", start)
-    width, variances = count + _SPARE_VECTORS, np.zeros(count)
+    """Each iteration finds the best vectors among the current ones, their last steps and their residuals.
+
+    Every ``basis`` vector is held with its ``image`` under the covariance matrix. Only the residuals are
+    ``fresh``; the images of the others are combinations of known ones.
+    """
+    block = count + _SPARE_VECTORS
+    start = F.array(*[draw_fraction(place, "basis", "j") - 0.5 for place in range(block)])
+    features = moments.sparkSession.range(n_features).toDF("j")
+    vectors = features.withColumns({"fresh": start, "basis": F.array(), "image": F.array()})
+    n_current, n_fresh, variances = 0, block, np.zeros(count)
     for _ in range(_MAX_ITERATIONS):
-        pairs = materialize(_times_covariance(moments, basis, width))
-        gram, projected = _inner_products(pairs, width)
-        lengths, directions = np.linalg.eigh(gram)
-        independent = lengths > lengths[-1] * 1e-13
-        whitening = directions[:, independent] / np.sqrt(lengths[independent])
-        estimates, rotation = leading_eigenvectors(whitening.T @ projected @ whitening, width)
-        rotation = whitening @ rotation
-        previous, variances = variances, np.pad(estimates, (0, count))[:count]
+        pairs, width = materialize(_with_fresh_images(moments, vectors, n_fresh)), 2 * n_current + n_fresh
+        estimates, best = _best_combinations(*_inner_products(pairs, width), block)
+        previous, variances = variances, estimates[:count]
         if np.abs(variances - previous).max() <= _SETTLED * variances[0]:
-            rotation = np.pad(rotation, [(0, 0), (0, count)])[:, :count]
-            return variances, materialize(pairs.select("j", _times(rotation, "basis")).toDF("feature_no", "loading"))
-        varying = estimates > estimates[0] * 1e-13
-        basis = pairs.select("j", _times(rotation[:, varying] / estimates[varying], "image").alias("basis"))
-        width = int(varying.sum())
+            loadings = pairs.select(F.col("j").alias("feature_no"), _times(best[:, :count], "basis").alias("loading"))
+            return variances, materialize(loadings)
+        kept = np.hstack([best, best * (np.arange(width) >= n_current)[:, None]])
+        residuals = _times(np.vstack([-best * estimates, best]), F.concat("basis", "image"))
+        columns = {"fresh": residuals, "basis": _times(kept, "basis"), "image": _times(kept, "image")}
+        vectors = materialize(pairs.withColumns(columns))
+        n_current = n_fresh = len(estimates)
     raise ArithmeticError(f"The components did not settle in {_MAX_ITERATIONS} iterations.")
 
 
-def _times_covariance(moments: DataFrame, basis: DataFrame, width: int) -> DataFrame:
-    """Each feature's row of the ``basis`` beside its row of the ``image`` under the covariance matrix."""
-    weighted = F.expr(f"array({', '.join(f'sum(moment * basis[{place}])' for place in range(width))})")
-    means = moments.where(F.col("j") == _ONE).select(F.col("i").alias("j"), "moment").join(basis, "j")
-    uncentred = attach(moments, basis, ["j"]).groupBy(F.col("i").alias("j")).agg(weighted.alias("image"))
-    both = attach(means.join(uncentred, "j"), means.agg(weighted.alias("centre")), [])
-    return both.select("j", "basis", F.zip_with("image", "centre", lambda a, b: a - F.col("moment") * b).alias("image"))
+def _best_combinations(gram: np.ndarray, projected: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest variances within the span of a basis, and the combinations of its vectors that have them."""
+    norms = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
+    lengths, directions = np.linalg.eigh(gram / np.outer(norms, norms))
+    independent = lengths > lengths[-1] * 1e-6
+    orthonormal = directions[:, independent] / np.sqrt(lengths[independent]) / norms[:, None]
+    variances, rotation = leading_eigenvectors(orthonormal.T @ projected @ orthonormal, count)
+    return variances, orthonormal @ rotation
+
+
+def _with_fresh_images(moments: DataFrame, vectors: DataFrame, n_fresh: int) -> DataFrame:
+    """Append the fresh vectors to the basis, and their products with the covariance matrix to the image."""
+    weighted = F.expr(f"array({', '.join(f'sum(moment * fresh[{place}])' for place in range(n_fresh))})")
+    fresh, means = vectors.select("j", "fresh"), moments.where(F.col("j") == _ONE).selectExpr("i AS j", "moment")
+    mean = F.max(F.when(F.col("j") == _ONE, F.col("moment"))).alias("mean")
+    uncentred = attach(moments, fresh, ["j"], "left").groupBy("i").agg(weighted.alias("product"), mean)
+    centred = F.zip_with("product", "centre", lambda raw, centre: raw - F.col("mean") * centre)
+    images = attach(uncentred, means.join(fresh, "j").agg(weighted.alias("centre")), [])
+    return vectors.join(images, F.col("i") == F.col("j")).select(
+        "j", F.concat("basis", "fresh").alias("basis"), F.concat("image", centred).alias("image")
+    )
 
 
 def _inner_products(pairs: DataFrame, width: int) -> np.ndarray:
@@ -135,7 +152,7 @@ def _inner_products(pairs: DataFrame, width: int) -> np.ndarray:
     return distributed_sum(pairs, partial).reshape(2, width, width)
 
 
-def _times(matrix: np.ndarray, column: str) -> Column:
+def _times(matrix: np.ndarray, column: ColumnLike) -> Column:
     @F.arrow_udf("array<double>")
     def multiply(rows: pa.Array) -> pa.Array:
         return as_lists(as_matrix(rows, len(matrix)) @ matrix)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.values import is_finite, predicted_label, ratio_or_zero
-from cartlens.operators.ordering import Ordered, by_sorting, group_total, next_value, position, running_sum
+from cartlens.operators.ordering import Frames, Ordered, by_sorting, group_total, next_value, position, running_sum
 from cartlens.workspace import materialize
 
 # The cells of the confusion matrix, by true and predicted label.
@@ -106,41 +106,38 @@ def roc_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return curve.withColumns(rates).drop("positives", "negatives")
 
 
+def _area() -> Column:
+    """Aggregate thresholds, with the ``true_pos`` down to each, into the share of pairs in the right order."""
+    right_pairs = F.sum(F.col("n_negative") * (F.col("true_pos") - F.col("n_positive") / 2))
+    return F.try_divide(right_pairs, F.sum("n_positive").cast("double") * F.sum("n_negative"))
+
+
 def roc_area(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The exact ``auc``: the share of positive-negative pairs in the right order, ties counting half."""
     points = _thresholds(scores, keys).scan(true_pos=running_sum("n_positive"))
-    right_pairs = F.sum(F.col("n_negative") * (F.col("true_pos") - F.col("n_positive") / 2))
-    positives, negatives = F.sum("n_positive"), F.sum("n_negative")
-    return points.groupBy(*keys).agg(
-        positives.alias("n_positive"),
-        negatives.alias("n_negative"),
-        F.try_divide(right_pairs, positives.cast("double") * negatives).alias("auc"),
-    )
+    sizes = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
+    return points.groupBy(*keys).agg(*sizes, _area().alias("auc"))
 
 
 def approx_roc_area(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``approx_auc`` in a single aggregate: the area between evenly spaced quantiles of the two classes."""
-    size = AREA_QUANTILES
-    shares = F.expr(f"array({', '.join(f'{(place + 0.5) / size}D' for place in range(size))})")
-
-    def quantiles(label: int) -> Column:
-        # Adding zero turns -0.0 into 0.0, so that the two tie.
-        return F.percentile_approx(F.when(F.col("label") == label, F.col("score") + 0.0), shares, AREA_ACCURACY)
-
-    classes = [quantiles(0).alias("negative"), quantiles(1).alias("positive")]
-    sketched = _usable(scores).groupBy(*keys).agg(*_class_sizes(), *classes)
-
-    def rank_sum(tie_break: int) -> Column:
-        """The positives' ranks among all quantiles, when ties put them first (-1) or last (1)."""
-        merged = F.concat(
-            F.transform("negative", lambda score: _record(score=score, side=0)),
-            F.transform("positive", lambda score: _record(score=score, side=tie_break)),
-        )
-        ranks = F.transform(F.sort_array(merged), lambda entry, rank: F.abs(entry["side"]) * rank)
-        return F.aggregate(ranks, F.lit(0), lambda total, rank: total + rank)
-
-    area = ((rank_sum(-1) + rank_sum(1)) / 2 - size * (size - 1) / 2) / size**2
-    return sketched.select(*keys, "n_positive", "n_negative", area.alias("approx_auc"))
+    """``approx_auc`` with a single shuffle, of sketches: the area between evenly spaced quantiles of the classes."""
+    shares = F.expr(f"array({', '.join(f'{(place + 0.5) / AREA_QUANTILES}D' for place in range(AREA_QUANTILES))})")
+    quantiles = [
+        F.percentile_approx(F.when(F.col("label") == label, F.col("score")), shares, AREA_ACCURACY) for label in (0, 1)
+    ]
+    return (
+        _usable(scores)
+        .groupBy(*keys)
+        .agg(F.struct(*_class_sizes()).alias("sizes"), F.array(*quantiles).alias("by_label"))
+        .select(*keys, "sizes", F.posexplode("by_label").alias("label", "quantiles"))
+        .withColumn("threshold", F.explode("quantiles"))
+        .groupBy(*keys, "sizes", "threshold")
+        .agg(*_class_sizes())
+        .withColumn("true_pos", F.sum("n_positive").over(Frames(keys, "threshold").backwards()))
+        .groupBy(*keys, "sizes")
+        .agg(_area().alias("approx_auc"))
+        .select(*keys, "sizes.*", "approx_auc")
+    )
 
 
 def precision_recall_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
