@@ -17,9 +17,11 @@ from cartlens.plans import (
     serving_sql,
 )
 from cartlens.sources.deliveries import land
+from cartlens.sources.event_log import parse_events
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
-from cartlens.streaming.rollups import publish_closed_intervals
+from cartlens.sources.text_files import stream_lines
+from cartlens.streaming.rollups import keep_event_counts, publish_closed_intervals
 from cartlens.streaming.scoring import keep_answering, keep_next_purchases
 from cartlens.streaming.sink import write_stream
 from cartlens.workspace import small_table
@@ -73,6 +75,22 @@ def test_finished_stages_are_skipped_and_the_unfinished_one_is_redone(spark, dat
     assert forecast.columns == ["timestamp", "predicted_purchases"]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    events = parse_events(stream_lines(spark, f"{tmp_path}/raw"))
+    query = keep_event_counts(events, Store(spark, tmp_path / "out"), every="100 milliseconds")
+    try:
+        for n_files in (1, 2):
+            (tmp_path / "draft").write_text("2023-04-01 00:00:00 UTC,view,1,2,,,9.5,3,s\n")
+            (tmp_path / "draft").rename(tmp_path / f"raw/{n_files}.csv")
+            # The first wait may end with a listing that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(Store(spark, tmp_path / "out").read("counts"), [(at(), n_files, 0, 0, 0)])
+    finally:
+        query.stop()
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_start(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.note(batch_no=3)
