@@ -56,3 +56,9 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         file_system.mkdirs(location.getParent())
     if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job.")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has named and written in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartlens.files import qualified
+from cartlens import files
 
 SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured, current = spark.conf.get(SETTING, None), context.getCheckpointDir()
     if configured:
-        if not (current and current.startswith(qualified(spark, configured) + "/")):
+        if not (current and current.startswith(files.qualified(spark, configured) + "/")):
             context.setCheckpointDir(configured)
     elif not current:
         if not context.master.startswith("local"):
@@ -40,7 +40,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where losing an executor loses nothing."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    kept._own_folder = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    return kept
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for bulky tables whose readers each need only some of the columns."""
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    kept = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    kept._own_folder = folder
+    return kept
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk of tables that were materialized here and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := vars(table).pop("_own_folder", None):
+            files.remove_own(table.sparkSession, folder)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
