@@ -46,7 +46,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int)
 def _sequence(segments: list[Piece], capacity: int, pad_id: int) -> tuple:
     """The columns of one sequence after its id."""
     doc_ids, starts, contents = zip(*segments)
-    bounds = bounds_of([len(ids) for ids in segments]).astype(np.int32)
+    bounds = bounds_of([len(ids) for ids in contents]).astype(np.int32)
     padded = [*contents, np.full(capacity - bounds[-1], pad_id, contents[0].dtype)]
     positions = [np.arange(len(ids), dtype=_POSITION_TYPE) for ids in padded]
     return b"".join(padded), b"".join(positions), bounds, doc_ids, starts
