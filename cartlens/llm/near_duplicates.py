@@ -161,11 +161,12 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with all their columns. Of rows with one id, one stays."""
     verdicts = find_near_duplicates(documents, similarity).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
-    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-    single = documents.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti")
-    repeated_ids = exceptions.where("kept").select("doc_id")
+    listed, number = unused_name(), unused_name()
+    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)).withColumnRenamed("doc_id", listed))
+    is_listed, repeated_ids = F.col("doc_id") == F.col(listed), exceptions.where("kept").select(listed)
+    single = documents.join(broadcast_if_small(exceptions.select(listed)), is_listed, "left_anti")
     if repeated_ids.isEmpty():
         return single
-    repeated, number = documents.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi"), unused_name()
+    repeated = documents.join(broadcast_if_small(repeated_ids), is_listed, "left_semi")
     numbered = repeated.withColumn(number, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
     return single.union(numbered.where(F.col(number) == 1).drop(number))

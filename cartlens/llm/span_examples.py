@@ -44,6 +44,7 @@ LOOK_ALIKES = (
     "3##.{byte}.{byte}.{byte}", "{byte}.{byte}.{byte}.9##", "#.#.#.#.#", "commit {code}", "{code}", "{word}={number}",
     '{word} = "{word}#"', "{word}#", "{WORD}##", "@{word}", "# @ $#.##", "{title} {word}", "{title}. {word}",
     "{word} dot {word}", "name is {word}", "{key} {number}", "+##", "# + ## = ##", "https://{domain}/{word}/####",
+    "{number} {Word}. {Word}", "{number} {Word}. {Word} {word}", "{number} {word}. {Word}", "{number}. {Word} {Word}",
 )
 _CARD_LAYOUTS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####", "#" * 15)
 

@@ -52,7 +52,7 @@ def _describe(token: str) -> tuple[int, ...]:
         fine, coarse = (token.lower(),) * 2 if token.lower() in ("at", "dot") else (case, "a")
     elif token.isalnum():
         case = "hex" if not token.strip("0123456789abcdef") else "A9" if token.isupper() else "a9"
-        fine, coarse = f"{case}{size}", "a"
+        fine, coarse = f"{case}{size}{token[2:].isdigit()}", "a"
     else:
         fine = coarse = token
     hashes = (zlib.crc32(form.encode()) for form in (fine if number else token.lower(), fine, coarse))
