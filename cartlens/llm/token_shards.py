@@ -4,11 +4,12 @@ A task tokenizes its documents and packs them a shard at a time, so that no id i
 is one Parquet row, which makes the files appear whole or not at all, whichever executors are lost:
 
 - ``input_ids``: ``capacity`` little-endian unsigned ids, padded. They take 2 bytes each if all ids fit, else 4.
-- ``position_ids``: as many little-endian unsigned 32-bit places, restarting with each segment and the padding.
+- ``position_ids``: their places, stored likewise, restarting with each segment and with the padding.
 - ``cu_seqlens``: 0 and the end of each segment, as attention kernels for variable lengths expect.
 - ``doc_ids``, ``starts``: each segment's document, and how many of that document's ids come before the segment.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 
@@ -25,11 +26,12 @@ from cartlens.llm.text import bounds_of, readable_text, runs, slices, utf8_bytes
 from cartlens.llm.tokenizing import Encoder
 
 SCHEMA = (
-    "sequence_id bigint, input_ids binary, position_ids binary, "
+    "sequence_id bigint, capacity int, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<bigint>, starts array<bigint>"
 )
-_POSITION_TYPE = np.dtype("<u4")
 _TOKENS_PER_BATCH = 1 << 20
+# Rows hardly ever repeat, so a dictionary would only cost time. Small row groups suit a shuffling data loader.
+_FILE_OPTIONS = {"compression": "snappy", "parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}
 
 Piece = tuple[int | None, int, np.ndarray]
 
@@ -48,8 +50,8 @@ def _sequence(segments: list[Piece], capacity: int, pad_id: int) -> tuple:
     doc_ids, starts, contents = zip(*segments)
     bounds = bounds_of([len(ids) for ids in contents]).astype(np.int32)
     padded = [*contents, np.full(capacity - bounds[-1], pad_id, contents[0].dtype)]
-    positions = [np.arange(len(ids), dtype=_POSITION_TYPE) for ids in padded]
-    return b"".join(padded), b"".join(positions), bounds, doc_ids, starts
+    positions = [np.arange(len(ids), dtype="<u2" if capacity <= 1 << 16 else "<u4") for ids in padded]
+    return capacity, b"".join(padded), b"".join(positions), bounds, doc_ids, starts
 
 
 def _sequences(shard: Sequence[Piece], capacity: int, pad_id: int) -> Iterator[tuple]:
@@ -64,7 +66,7 @@ def write_token_shards(
     encoder: Encoder,
     folder: str,
     capacity: int = 2048,
-    shard_pieces: int = 1 << 14,
+    shard_pieces: int = 1 << 13,
     pad_id: int | None = None,
 ) -> DataFrame:
     """Pack all documents, write the sequences to a folder that does not exist yet, and return that table.
@@ -85,13 +87,13 @@ def write_token_shards(
             yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
-    texts.mapInArrow(pack, SCHEMA).write.parquet(folder, compression="zstd")
+    texts.mapInArrow(pack, SCHEMA).write.options(**_FILE_OPTIONS).parquet(folder)
     return documents.sparkSession.read.schema(SCHEMA).parquet(folder)
 
 
 def list_segments(sequences: DataFrame) -> DataFrame:
     """An index of written sequences: where each piece of a document lies, and the checksum of its stored bytes."""
-    id_bytes = _POSITION_TYPE.itemsize * F.octet_length("input_ids") / F.octet_length("position_ids")
+    id_bytes = F.octet_length("input_ids") / F.col("capacity")
     segments = sequences.select("*", id_bytes.cast("int").alias("width"), F.posexplode("doc_ids").alias("no", "doc_id"))
     number, width = F.col("no"), F.col("width")
     offset = F.col("cu_seqlens")[number]
@@ -108,6 +110,6 @@ def list_segments(sequences: DataFrame) -> DataFrame:
 
 def as_matrices(sequences: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids and positions of one or more written sequences, as matrices with a row each. Nothing is copied."""
-    positions = utf8_bytes(sequences["position_ids"])[0].view(_POSITION_TYPE).reshape(len(sequences), -1)
-    ids = utf8_bytes(sequences["input_ids"])[0]
-    return ids.view(f"<u{ids.size // positions.size}").reshape(positions.shape), positions
+    shape = len(sequences), sequences["capacity"][0].as_py()
+    columns = (utf8_bytes(sequences[name])[0] for name in ("input_ids", "position_ids"))
+    return tuple(data.view(f"<u{data.size // math.prod(shape)}").reshape(shape) for data in columns)

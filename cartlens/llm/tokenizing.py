@@ -1,5 +1,6 @@
 """Token ids of whole texts. A corpus repeats its words, so a task asks the tokenizer once per distinct word."""
 
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
@@ -11,9 +12,11 @@ from tokenizers import Tokenizer
 from cartlens.llm.text import Parts, bounds_of, utf8_bytes
 
 # A task forgets the words that it has seen once they take this much memory.
-MAX_MEMO_BYTES = 96 << 20
+MAX_MEMO_BYTES = 80 << 20
 _BYTES_PER_ENTRY = 150
 _WORDS_PER_CALL = 256
+# A rare word that vocabularies hold as one token. It marks the ends of words that are encoded in one call.
+_DIVIDER = " ½"
 _PROBE = "It's 3.50, said  Zoë!\nSee the U.S. map; who's there?  (No one.) a.b,c é. ß#x$y%z&w*v:u"
 
 _IS_LETTER = np.array([chr(byte).isascii() and chr(byte).isalpha() for byte in range(256)])
@@ -49,6 +52,7 @@ class Encoder:
         words = _cut_into_words(pa.array([_PROBE]))[0].as_py()
         by_word = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         self.works_by_word = by_word.ids == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        self._divider_ids = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
         self._memo, self._memo_bytes = {}, 0
 
     def _load(self) -> Tokenizer:
@@ -61,23 +65,35 @@ class Encoder:
     def _tokenizer(self) -> Tokenizer:
         return self._load()
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, end to end, and how many each has. One divided text is much faster than a list."""
+        text = _DIVIDER.join(words) + _DIVIDER
+        if self.works_by_word and len(self._divider_ids) == 1 and text.count(_DIVIDER[-1]) == len(words):
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.flatnonzero(ids == self._divider_ids)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, self.dtype), np.bincount(np.array(encoded.word_ids, int), minlength=len(words))
+
+    def _ids_of(self, words: list[str]) -> pa.Array:
         if self._memo_bytes > MAX_MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        memo, width = self._memo, self.dtype.itemsize
-        for unseen in batched([word for word in words if word not in memo], _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(unseen, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, self.dtype).tobytes()
-            bounds = width * bounds_of(np.bincount(np.array(encoded.word_ids, int), minlength=len(unseen)))
-            memo.update(zip(unseen, [ids[start:end] for start, end in pairwise(bounds.tolist())]))
-            self._memo_bytes += _BYTES_PER_ENTRY * len(unseen) + sum(map(len, unseen)) + len(ids)
-        return [memo[word] for word in words]
+        found = list(map(self._memo.get, words))
+        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
+            unseen = [words[place] for place in places]
+            ids, sizes = self._encode_words(unseen)
+            packed, bounds = ids.tobytes(), bounds_of(sizes * ids.itemsize).tolist()
+            for place, word, (start, end) in zip(places, unseen, pairwise(bounds)):
+                found[place] = self._memo[word] = packed[start:end]
+            self._memo_bytes += _BYTES_PER_ENTRY * len(unseen) + sum(map(len, unseen)) + len(packed)
+        return pa.array(found, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, followed by the end id."""
         whole = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
         words = Parts.of_lists(_cut_into_words(texts) if self.works_by_word else whole)
-        data, bounds = utf8_bytes(pa.array(self._ids_of(words.distinct.to_pylist()), pa.large_binary()).take(words.ids))
+        data, bounds = utf8_bytes(self._ids_of(words.distinct.to_numpy(zero_copy_only=False).tolist()).take(words.ids))
         ids, end = data.view(self.dtype), np.array([self.end_id], self.dtype)
         text_bounds = bounds[bounds_of(words.count())] // self.dtype.itemsize
         return [np.concatenate([ids[start:stop], end]) for start, stop in pairwise(text_bounds.tolist())]
