@@ -1,4 +1,4 @@
-"""One fit of one order, from a single segment or from the pooled spectrum of any number of them.
+"""The search for one order's coefficients: by conditional least squares, or on a pooled spectrum.
 
 Each factor is steered by its partial autocorrelations, kept between -1 and 1 by a tanh, so every model
 tried is stationary and invertible (Jones, 1980).
@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cartlens.models.sarima.process import Factor, Order, differences, divide, multiply
+from cartlens.models.sarima.process import Factor, Order
 
 _LIMIT = 9.0
 _MAX_STEPS = 100
@@ -23,11 +23,12 @@ _STARTS = ((0, 0, 0, 0), (-6, -2, 0, -1), (-2, -1.5, -6, -3))
 
 
 class Fit(NamedTuple):
-    """All fields are None for a failed fit."""
+    """All fields are None for a failed fit. One that ran out of steps is not ``settled``."""
 
     coefficients: np.ndarray | None = None
     sigma2: float | None = None
     log_likelihood: float | None = None
+    settled: bool | None = None
 
 
 class _Trial(NamedTuple):
@@ -38,29 +39,19 @@ class _Trial(NamedTuple):
     slopes: Callable[[], tuple[np.ndarray, np.ndarray]]
 
 
-def fit_least_squares(order: Order, values: np.ndarray, burn_in: int) -> Fit:
-    """Minimise the conditional sum of squares: errors are 0 for the first ``burn_in`` values."""
-    steps = multiply(values, differences(order.d, order.seasonal_d, order.season))
+def fit_least_squares(order: Order, n_used: int, measure: Callable[[Sequence[Factor]], np.ndarray]) -> Fit:
+    """Minimise the sum of squares of ``n_used`` errors.
 
-    def shifts(series: np.ndarray, factor: Factor, start: int) -> list[np.ndarray]:
-        lags = range(factor.stride, factor.stride * len(factor.terms) + 1, factor.stride)
-        return [np.concatenate([np.zeros(lag), series])[start : len(series)] for lag in lags]
-
-    def attempt(ar: Factor, ma: Factor, seasonal_ar: Factor, seasonal_ma: Factor) -> _Trial:
-        errors = divide(multiply(steps, [ar, seasonal_ar])[burn_in:], [ma, seasonal_ma])
-        sigma2 = max(errors @ errors / len(errors), _LEAST_VARIANCE)
-
-        def slopes() -> tuple[np.ndarray, np.ndarray]:
-            rows = []
-            for own, other, moving in (ar, seasonal_ar, ma), (seasonal_ar, ar, seasonal_ma):
-                rows += [divide(row, [ma, seasonal_ma]) for row in shifts(multiply(steps, [other]), own, burn_in)]
-                rows += shifts(-divide(errors, [moving]), moving, 0)
-            jacobian, squares = np.array(rows), sigma2 * len(errors)
-            return jacobian @ errors / squares, jacobian @ jacobian.T / squares
+    ``measure`` gives, for a model's factors, all inner products of its errors and their slopes by each term.
+    """
 
-        return _Trial(np.log(sigma2) / 2, sigma2, slopes)
+    def attempt(*factors: Factor) -> _Trial:
+        products = measure(factors)
+        sigma2 = max(products[0, 0] / n_used, _LEAST_VARIANCE)
+        relative = products / (sigma2 * n_used)
+        return _Trial(np.log(sigma2) / 2, sigma2, lambda: (relative[0, 1:], relative[1:, 1:]))
 
-    return _best_fit(order, attempt, len(values) - burn_in, _STARTS[:1])
+    return _best_fit(order, attempt, n_used, _STARTS[:1])
 
 
 def fit_spectrum(order: Order, frequencies: np.ndarray, counts: np.ndarray, powers: np.ndarray) -> Fit:
@@ -108,11 +99,12 @@ def _best_fit(order: Order, attempt: Callable[..., _Trial], n_used: int, starts:
         minima = [_descend(order, attempt, np.array(free, float)) for free in distinct]
     except np.linalg.LinAlgError:
         return Fit()
-    trial, factors = min(minima, key=lambda minimum: minimum[0].loss)
+    trial, factors, settled = min(minima, key=lambda minimum: minimum[0].loss)
     if not np.isfinite(trial.loss):
         return Fit()
     coefficients = [sign * term for sign, factor in zip((-1, 1, -1, 1), factors) for term in factor.terms]
-    return Fit(np.array(coefficients, float), trial.sigma2, -n_used * (trial.loss + (np.log(2 * np.pi) + 1) / 2))
+    log_likelihood = -n_used * (trial.loss + (np.log(2 * np.pi) + 1) / 2)
+    return Fit(np.array(coefficients, float), trial.sigma2, log_likelihood, settled)
 
 
 def _factors(order: Order, free: np.ndarray) -> tuple[list[Factor], np.ndarray]:
@@ -129,8 +121,8 @@ def _factors(order: Order, free: np.ndarray) -> tuple[list[Factor], np.ndarray]:
     return factors, jacobian
 
 
-def _descend(order: Order, attempt: Callable[..., _Trial], free: np.ndarray) -> tuple[_Trial, list[Factor]]:
-    """Levenberg-Marquardt steps down to a local minimum."""
+def _descend(order: Order, attempt: Callable[..., _Trial], free: np.ndarray) -> tuple[_Trial, list[Factor], bool]:
+    """Levenberg-Marquardt steps down to a local minimum, and whether they got there."""
     factors, jacobian = _factors(order, free)
     best, damping = attempt(*factors), 1e-2
     for _ in range(_MAX_STEPS if len(free) and np.isfinite(best.loss) else 0):
@@ -152,4 +144,6 @@ def _descend(order: Order, attempt: Callable[..., _Trial], free: np.ndarray) ->
         free, factors, jacobian, best, damping = moved, moved_factors, moved_jacobian, trial, damping / 8
         if gain < _SETTLED:
             break
-    return best, factors
+    else:
+        return best, factors, not len(free)
+    return best, factors, True

@@ -1,8 +1,8 @@
 """Fitting orders to series. Every pair of series and order is a separate piece of work.
 
-A series that is one segment can be fitted exactly, by conditional least squares. A longer one never meets
-in a task: its segments' periodograms are summed into a few hundred frequency bands, and all orders are
-fitted to those, so the cost of a fit does not grow with the series.
+The caller picks one of two estimators, which then holds at every length. Conditional least squares takes a pass over
+the series for each step of its search. Whittle's likelihood sums the segments' periodograms into a few hundred
+frequency bands once, and fits all orders to those, so the cost of a fit does not grow with the series.
 """
 
 from collections.abc import Sequence
@@ -12,34 +12,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.arrays import values_in_order
-from cartlens.models.sarima.estimation import fit_least_squares, fit_spectrum
+from cartlens.models.sarima import least_squares
+from cartlens.models.sarima.estimation import Fit, fit_spectrum
 from cartlens.models.sarima.process import Order, differences, multiply
 from cartlens.models.sarima.segments import Segments
 from cartlens.models.tasks import per_row, spread
-from cartlens.workspace import materialize
+from cartlens.operators.joins import attach
+from cartlens.workspace import materialize, release
 
-_FIT_COLUMNS = "coefficients array<double>, sigma2 double, log_likelihood double"
+_FIT_COLUMNS = "coefficients array<double>, sigma2 double, log_likelihood double, settled boolean"
+_SUMMARY = "summary array<double>"
 
 # Bands hold single frequencies next to a seasonal harmonic, and widen by one part in this many away from it.
 _BAND_GROWTH = 12
 
 
 def fit_orders(segments: Segments, orders: Sequence[Order], spectral: bool = False) -> DataFrame:
-    """One row per series and order, numbered by ``candidate_no``; ``spectral`` treats short series as long ones.
+    """One row per series and order, numbered by ``candidate_no``: by least squares, or on the ``spectral`` likelihood.
 
-    All orders of a series are judged on the same ``n_used`` points, those after the lookback. A failed fit has
-    null ``coefficients``, ``sigma2``, ``log_likelihood`` and ``aic``. ``start_level`` is the value assumed
-    before the first point, or null where the first points are taken as given.
+    All orders of a series are judged on the same ``n_used`` points, those after the lookback. A failed fit has null
+    ``coefficients``, ``sigma``, ``sigma2``, ``log_likelihood``, ``aic`` and ``settled``. ``start_level`` is the value
+    assumed before the first point, or null where the first points are taken as given.
     """
     if max(order.lookback for order in orders) > segments.lookback:
         raise ValueError("The segments carry too little lead-in for these orders.")
-    is_long = F.lit(True) if spectral else F.col("n_segments") > 1
-    long, short = segments.rows.where(is_long), segments.rows.where(~is_long)
-    fits = _fit_spectra(long, segments, orders) if spectral else _fit_whole(short, segments, orders)
-    if not spectral and not long.isEmpty():
-        fits = fits.unionByName(_fit_spectra(long, segments, orders))
+    scaled, is_cut = segments.rescaled(), F.col("n_segments") > 1
+    if spectral:
+        fits = _fit_spectra(scaled.rows, scaled, orders)
+    else:
+        fits = _fit_whole(scaled.rows.where(~is_cut), scaled, orders)
+        if not segments.rows.where(is_cut).isEmpty():
+            fits = fits.unionByName(_fit_in_passes(scaled.rows.where(is_cut), scaled, orders))
+        fits = fits.withColumn("start_level", F.lit(None).cast("double"))
+    unit = F.col("unit")
+    in_own_units = {
+        "sigma": F.sqrt("sigma2") * unit,
+        "sigma2": F.col("sigma2") * unit * unit,
+        "log_likelihood": F.col("log_likelihood") - F.col("n_used") * F.log(unit),
+        "start_level": F.col("start_level") * unit,
+    }
     aic = 2 * (F.size("coefficients") + 1 - F.col("log_likelihood"))
-    return materialize(fits.withColumn("aic", aic))
+    return materialize(fits.withColumns(in_own_units).withColumn("aic", aic).drop("unit"))
 
 
 def best_fits(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,16 +73,49 @@ def _with_candidates(rows: DataFrame, orders: Sequence[Order]) -> DataFrame:
 
 
 def _fit_whole(rows: DataFrame, segments: Segments, orders: Sequence[Order]) -> DataFrame:
-    burn_in = segments.lookback
-    work = spread(_with_candidates(rows.select(*segments.keys, "values"), orders), *segments.keys, "candidate_no")
+    """Least squares for series of one segment: a task makes all passes of a search."""
+    keys, burn_in = segments.keys, segments.lookback
     fits = per_row(
-        work,
-        lambda order, values: fit_least_squares(Order(*order.tolist()), values, burn_in),
+        spread(_with_candidates(rows.select(*keys, "unit", "values"), orders), *keys, "candidate_no"),
+        lambda order, values: least_squares.fit_segment(Order(*order.tolist()), values, burn_in),
         ["order", "values"],
         _FIT_COLUMNS,
     )
-    n_used = F.greatest(F.size("values") - burn_in, F.lit(0)).cast("bigint")
-    return fits.withColumns({"n_used": n_used, "start_level": F.lit(None).cast("double")}).drop("values")
+    return fits.withColumn("n_used", F.greatest(F.size("values") - burn_in, F.lit(0)).cast("bigint")).drop("values")
+
+
+def _fit_in_passes(rows: DataFrame, segments: Segments, orders: Sequence[Order]) -> DataFrame:
+    """The same searches for series of several segments. Each pass is one job, which serves all that still go on."""
+    keys, burn_in, rows = segments.keys, segments.lookback, materialize(rows)
+
+    def summarise(order, terms, values):
+        return (least_squares.summarise(Order(*order.tolist()), terms, values, burn_in),)
+
+    def advance(order, n_used, measured, terms, summaries):
+        order = Order(*order.tolist())
+        if summaries is not None:
+            measured = np.append(measured, least_squares.chain(order, terms, summaries))
+        wanted, fit = least_squares.replay(order, n_used, measured)
+        return measured, wanted, *fit
+
+    def advanced(searches: DataFrame) -> DataFrame:
+        before = searches.withColumnsRenamed({"measured": "earlier", "terms": "tried"})
+        outputs = f"measured array<double>, terms array<double>, {_FIT_COLUMNS}"
+        inputs = ["order", "n_used", "earlier", "tried", "summaries"]
+        return per_row(before, advance, inputs, outputs).drop(*inputs[2:])
+
+    series = rows.groupBy(*keys, "unit").agg(F.sum(F.size("values") - burn_in).alias("n_used"))
+    start = {"measured": F.array(), "terms": F.lit(None), "summaries": F.lit(None)}
+    started = series.withColumns({name: value.cast("array<double>") for name, value in start.items()})
+    searches = materialize(advanced(_with_candidates(started, orders)))
+    while not (going_on := searches.where(F.isnotnull("terms")).drop(*Fit._fields)).isEmpty():
+        summed = per_row(attach(rows, going_on, ["unit", *keys]), summarise, ["order", "terms", "values"], _SUMMARY)
+        in_order = F.flatten(values_in_order("summary", "segment_no")).alias("summaries")
+        moved = advanced(summed.groupBy(going_on.columns).agg(in_order))
+        previous, searches = searches, materialize(searches.where(F.isnull("terms")).union(moved).hint("rebalance"))
+        release(previous)
+    release(rows)
+    return searches.drop("measured", "terms")
 
 
 def _fit_spectra(rows: DataFrame, segments: Segments, orders: Sequence[Order]) -> DataFrame:
@@ -89,7 +135,7 @@ def _fit_spectra(rows: DataFrame, segments: Segments, orders: Sequence[Order]) -
 def _pool_spectra(rows: DataFrame, segments: Segments, differencings: Sequence[tuple[int, int, int]]) -> DataFrame:
     """Per series and way of differencing it, the ``bands`` of its periodogram."""
     lookback, length = segments.lookback, segments.length
-    group = [*segments.keys, "differencing"]
+    group = [*segments.keys, "unit", "differencing"]
     first_mean = F.aggregate("values", F.lit(0.0), lambda total, value: total + value) / F.size("values")
     work = rows.withColumn("start_level", F.when(F.col("segment_no") == 0, first_mean))
     work = work.withColumn("differencing", F.explode(F.lit([list(way) for way in differencings])))

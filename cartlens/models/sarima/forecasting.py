@@ -1,6 +1,6 @@
 """Running fitted models over their series and beyond.
 
-``models`` has one row per series with its ``order``, ``coefficients``, ``sigma2`` and ``start_level``.
+``models`` has one row per series with its ``order``, ``coefficients``, ``sigma`` and ``start_level``.
 Each error depends on all earlier ones, but linearly. So every segment first runs as if the errors before it
 were 0, the few errors at the segments' ends are then chained, and the segments run again from the right
 start. The result is exact, and no task sees more than a segment.
@@ -64,8 +64,8 @@ def forecast_ahead(segments: Segments, models: DataFrame, steps: ColumnLike) ->
         [*_MODEL, "past_values", "past_errors", F.least("steps", F.col("skipped") + stretch)],
         "forecast array<double>, effect array<double>",
     )
-    points = stretches.select(*segments.keys, "sigma2", "skipped", F.posexplode(F.arrays_zip("forecast", "effect")))
-    forecast, reach = F.col("col.forecast"), Z_95 * F.sqrt(F.col("sigma2") * F.col("col.effect"))
+    points = stretches.select(*segments.keys, "sigma", "skipped", F.posexplode(F.arrays_zip("forecast", "effect")))
+    forecast, reach = F.col("col.forecast"), Z_95 * F.col("sigma") * F.sqrt("col.effect")
     return points.select(
         *segments.keys,
         (F.col("skipped") + F.col("pos") + 1).alias("step"),

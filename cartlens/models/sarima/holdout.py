@@ -17,10 +17,12 @@ def n_train() -> Column:
     return leading_count("n_points")
 
 
-def training_segments(points: DataFrame, keys: Sequence[str], value: str, orders: Sequence[Order]) -> Segments:
+def training_segments(
+    points: DataFrame, keys: Sequence[str], value: str, orders: Sequence[Order], prefer_whole: bool = True
+) -> Segments:
     """The training part of each series, with enough lead-in for all the orders."""
     lookback = max(order.lookback for order in orders)
-    return cut_segments(points.withColumn("n_points", n_train()), keys, value, lookback)
+    return cut_segments(points.withColumn("n_points", n_train()), keys, value, lookback, prefer_whole)
 
 
 def held_out(points: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from cartlens.operators.joins import attach
 from cartlens.workspace import materialize
 
 SEGMENT_POINTS = 6144
+# A series that is fitted by least squares stays in one piece up to this length, 2 MB, which saves passes over it.
+MAX_WHOLE_POINTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -33,21 +35,29 @@ class Segments:
             (F.max(F.array_max("values")) - F.min(F.array_min("values"))).alias("spread"),
         )
 
+    def rescaled(self) -> "Segments":
+        """Each series in its own ``unit``, a power of two near its largest value, so that no square overflows."""
+        largest = F.max(F.greatest(F.array_max("values"), -F.array_min("values")))
+        unit = F.coalesce(F.pow(F.lit(2.0), F.rint(F.log2(largest)) - 1), F.lit(1.0)).alias("unit")
+        rows = attach(self.rows, self.rows.groupBy(*self.keys).agg(unit), self.keys)
+        return replace(self, rows=rows.withColumn("values", F.transform("values", lambda value: value / F.col("unit"))))
+
     def only(self, series: DataFrame) -> "Segments":
         """The segments of the listed series."""
         return replace(self, rows=attach(self.rows, series.select(*self.keys), self.keys, "left_semi"))
 
 
 def cut_segments(
-    points: DataFrame, keys: Sequence[str], value: str, lookback: int, length: int | None = None
+    points: DataFrame, keys: Sequence[str], value: str, lookback: int, prefer_whole: bool = True
 ) -> Segments:
     """Cut series whose points carry ``pos`` and ``n_points``. Points from ``n_points`` on are left out."""
-    length, pos = max(length or SEGMENT_POINTS, lookback), F.col("pos")
-    n_segments = F.greatest(F.floor((F.col("n_points") - lookback) / length), F.lit(1))
+    length, pos, n_points = max(SEGMENT_POINTS, lookback), F.col("pos"), F.col("n_points")
+    is_cut = n_points > (MAX_WHOLE_POINTS if prefer_whole else 0)
+    n_segments = F.greatest(F.when(is_cut, F.floor((n_points - lookback) / length)), F.lit(1))
     as_lead_in = F.least(F.floor(pos / length), n_segments - 1)
     as_own = F.least(F.greatest(F.floor((pos - lookback) / length), F.lit(0)), n_segments - 1)
     segments = (
-        points.where(pos < F.col("n_points"))
+        points.where(pos < n_points)
         .withColumn("segment_no", F.explode(F.sequence(as_own, as_lead_in)))
         .groupBy(*keys, "segment_no", n_segments.alias("n_segments"))
         .agg(values_in_order(F.col(value).cast("double"), "pos").alias("values"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.values import is_finite, percent_label
@@ -21,10 +21,10 @@ def _residuals(pairs: DataFrame) -> DataFrame:
     return known.withColumn("residual", F.col("actual") - F.col("forecast"))
 
 
-def error_summary(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def error_summary(pairs: DataFrame, keys: Sequence[str] = (), *more: Column) -> DataFrame:
     """MAE, MSE, RMSE and MAPE, and the first three as percentages of the mean actual (MSE of its square).
 
-    One actual of 0 makes MAPE enormous, so ``n_zero_actuals`` stands beside it.
+    One actual of 0 makes MAPE enormous, so ``n_zero_actuals`` stands beside it. ``more`` are further aggregates.
     """
     miss, level = F.abs("residual"), F.col("mean_actual")
     errors = _residuals(pairs).groupBy(*keys).agg(
@@ -35,6 +35,7 @@ def error_summary(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         (100 * F.avg(miss / F.greatest(F.abs("actual"), F.lit(_LEAST_ACTUAL)))).alias("mape"),
         F.count_if(F.col("actual") == 0).alias("n_zero_actuals"),
         F.avg("actual").alias("mean_actual"),
+        *more,
     )
     relative = {
         "mae_pct": F.try_divide(100 * F.col("mae"), level),

@@ -33,9 +33,6 @@ MIN_FORECAST_POINTS = 75
 MIN_FIT_POINTS = 60
 MIN_SPREAD = 1e-6
 
-# Hourly series are cut into segments this long, so that up to twenty years of one are fitted exactly.
-HOURLY_SEGMENT_POINTS = 10 * 365 * 24
-
 
 def _price_points(events: DataFrame) -> DataFrame:
     means = mean_prices(events).select(utc_wall_clock("event_time"), "mean_price").toDF("event_time", "actual")
@@ -48,7 +45,7 @@ def store_price_forecast(events: DataFrame, store: Store, orders: Sequence[Order
     Stores the ``model``, the ``forecast``, its ``errors`` and a ``timeline``.
     """
     points = _price_points(events).where(F.col("n_points") >= MIN_FORECAST_POINTS)
-    segments = training_segments(points, [], "actual", orders)
+    segments = training_segments(points, [], "actual", orders, prefer_whole=False)
     model = best_fits(fit_orders(segments, orders, spectral=True), [])
     columns = ("event_time", "step", "actual", *FORECAST_COLUMNS)
     tested = materialize(forecast_held_out(points, segments, model).select(*columns))
@@ -91,7 +88,7 @@ def search_price_model_orders(
     """Fit all 729 orders to the mean price series, store the ``candidates``, and note the ``winner`` by AIC."""
     store, orders = Store(spark, output_dir), order_grid(highest)
     points = _price_points(read_table(spark, data_dir, "shop_events"))
-    segments = cut_segments(points, [], "actual", max(order.lookback for order in orders))
+    segments = cut_segments(points, [], "actual", max(order.lookback for order in orders), prefer_whole=False)
     fits = fit_orders(segments, orders, spectral=True)
     winner = best_fits(fits, []).select("candidate_no", order_label().alias("order"), "aic").first()
 
@@ -105,40 +102,53 @@ def search_price_model_orders(
         return store.replace("candidates", candidates.select(*names, "n_used", "log_likelihood", "aic", "is_best"))
 
 
+def _hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(hourly_category_prices(read_table(spark, data_dir, "shop_events")))
+
+
 def _hourly_segments(hourly: DataFrame) -> Segments:
-    points = number_points(hourly, CATEGORY, "hour_start")
-    return cut_segments(points, CATEGORY, "mean_price", STANDARD_ORDER.lookback, HOURLY_SEGMENT_POINTS)
+    return cut_segments(number_points(hourly, CATEGORY, "hour_start"), CATEGORY, "mean_price", STANDARD_ORDER.lookback)
+
+
+def _stored_models(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sarima_models").select(
+        *CATEGORY,
+        F.lit(list(STANDARD_ORDER)).alias("order"),
+        F.array(*COEFFICIENTS).alias("coefficients"),
+        F.sqrt("sigma2").alias("sigma"),
+        F.lit(0.0).alias("start_level"),
+    )
 
 
 def sarima_fit_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store the standard model of every category's hourly mean price.
+    """Fit the standard model to every category's hourly mean price, and store the ``sarima_models``.
 
-    ``status`` is ``fitted``, or says why not: ``too_short``, ``constant``, or ``failed`` on numeric overflow.
+    ``status`` is ``fitted``, or says why not: ``too_short``, ``constant``, or ``failed`` if a mean is infinite. The
+    table ``fits`` also tells whether each search settled.
     """
-    segments = _hourly_segments(materialize(hourly_category_prices(read_table(spark, data_dir, "shop_events"))))
+    store, segments = Store(spark, output_dir), _hourly_segments(_hourly_prices(spark, data_dir))
     obstacle = F.when(F.col("n_points") < MIN_FIT_POINTS, "too_short").when(F.col("spread") < MIN_SPREAD, "constant")
     fits = fit_orders(segments.only(segments.extents().where(obstacle.isNull())), [STANDARD_ORDER])
-    models = attach(segments.extents(), fits, CATEGORY, "left").select(
+    report = attach(segments.extents(), fits, CATEGORY, "left").select(
         *CATEGORY,
         "n_points",
         obstacle.when(F.isnull("sigma2"), "failed").otherwise("fitted").alias("status"),
         *[F.get("coefficients", place).alias(name) for place, name in enumerate(COEFFICIENTS)],
         "sigma2",
+        "settled",
     )
-    return Store(spark, output_dir).replace("sarima_models", models)
+    with store.transaction():
+        stored = store.replace("fits", report)
+        store.replace("sarima_models", stored.select(*CATEGORY, *COEFFICIENTS, "sigma2").dropna())
+    return stored.drop("settled")
 
 
-def stored_sarima_forecast(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+def stored_sarima_forecast(
+    spark: SparkSession, data_dir: str, hours: int = 24, model_dir: str | None = None
+) -> DataFrame:
     """Forecast each category's hourly mean price a day ahead, with 95% bounds, from its stored model."""
-    hourly = materialize(hourly_category_prices(read_table(spark, data_dir, "shop_events")))
-    models = read_table(spark, data_dir, "sarima_models").select(
-        *CATEGORY,
-        F.lit(list(STANDARD_ORDER)).alias("order"),
-        F.array(*COEFFICIENTS).alias("coefficients"),
-        "sigma2",
-        F.lit(0.0).alias("start_level"),
-    )
-    forecasts = forecast_ahead(_hourly_segments(hourly), models, F.lit(hours))
+    hourly = _hourly_prices(spark, data_dir)
+    forecasts = forecast_ahead(_hourly_segments(hourly), _stored_models(spark, model_dir or data_dir), F.lit(hours))
     last_hours = hourly.groupBy(*CATEGORY).agg(F.max("hour_start").alias("last_hour"))
     return attach(forecasts, last_hours, CATEGORY).select(
         *CATEGORY,
@@ -146,3 +156,25 @@ def stored_sarima_forecast(spark: SparkSession, data_dir: str, hours: int = 24)
         steps_after("last_hour", "step", HOUR).alias("hour_start"),
         *FORECAST_COLUMNS,
     )
+
+
+def sarima_fit_then_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``sarima_fit_by_category`` and then ``stored_sarima_forecast``, which share nothing but a folder."""
+    store = Store(spark, output_dir)
+    model_dir = store.child("models").folder
+    sarima_fit_by_category(spark, data_dir, model_dir)
+    forecasts = stored_sarima_forecast(spark, data_dir, model_dir=model_dir)
+    columns = (*CATEGORY, "step", "hour_start", *COEFFICIENTS, "sigma2", *FORECAST_COLUMNS)
+    with_models = forecasts.join(read_table(spark, model_dir, "sarima_models"), list(CATEGORY))
+    return store.replace("forecast", with_models.select(*columns))
+
+
+def stored_sarima_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Judge each category's stored model on the last fifth of its series: errors, and how often the bounds hold."""
+    points = number_points(_hourly_prices(spark, data_dir), CATEGORY, "hour_start")
+    points = materialize(points.select(*CATEGORY, "pos", "n_points", F.col("mean_price").alias("actual")))
+    history = training_segments(points, CATEGORY, "actual", [STANDARD_ORDER])
+    tested = forecast_held_out(points, history, _stored_models(spark, model_dir or data_dir))
+    coverage = F.avg(F.col("actual").between(F.col("lower_bound"), F.col("upper_bound")).cast("int"))
+    errors = error_summary(tested, CATEGORY, coverage.alias("coverage")).withColumnRenamed("n_pairs", "n_test")
+    return errors.select(*CATEGORY, "n_test", "mae", "mse", "rmse", "mae_pct", "mse_pct", "rmse_pct", "coverage")

@@ -1,10 +1,34 @@
-"""The Parquet input tables."""
+"""The input tables: Parquet files, or what an earlier job left in its output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlens.schema import TABLE_SCHEMAS
+from cartlens import files
+from cartlens.schema import LOG_COLUMNS, TABLE_SCHEMAS
+from cartlens.sources.store import Store
+
+# The names under which jobs store what can serve as an input table.
+_STORED_AS = {"shop_events": ("events", "log", "sample"), "lstm_weights": ("weights",)}
+
+
+def _as_events(rows: DataFrame) -> DataFrame:
+    """An ingested, appended, cleaned or sampled log with the columns of ``shop_events``."""
+    if "status" in rows.columns:
+        rows = rows.where(F.col("status") == "event")
+    if "origin" in rows.columns:
+        rows = rows.withColumn("event_no", 2 * F.col("origin_no") + (F.col("origin") == "csv").cast("int"))
+    return rows.withColumnRenamed("line_no", "event_no").select("event_no", *LOG_COLUMNS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+
+    ``data_dir`` may instead be the output folder of a job that stored events or a model.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        store = Store(spark, data_dir)
+        for table in _STORED_AS.get(name, (name,)):
+            if table in store:
+                return _as_events(store.read(table)) if name == "shop_events" else store.read(table)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -6,15 +8,17 @@ from pyspark.sql import functions as F
 from cartlens.models.sarima.fitting import best_fits, fit_orders, order_label
 from cartlens.models.sarima.forecasting import forecast_ahead, one_step_forecasts
 from cartlens.models.sarima.holdout import forecast_held_out, training_segments
+from cartlens.models.sarima.least_squares import fit_segment
 from cartlens.models.sarima.process import Factor, Order, divide, multiply, order_grid
 from cartlens.models.sarima.segments import cut_segments
 from cartlens.plans.prices import store_price_forecast
 from cartlens.sources.store import Store
 from cartlens.workspace import small_table
 from tests import brute_force
-from tests.support import assert_rows, frame_of
+from tests.support import assert_rows, at, frame_of
 
 BOUNDED = ["forecast", "lower_bound", "upper_bound"]
+PRICED = "event_time timestamp, price double"
 
 
 def _points(spark, **series):
@@ -32,16 +36,41 @@ def test_dividing_undoes_multiplying():
     assert_allclose(multiply(divide(series, factors), factors), series, atol=1e-10)
 
 
-@pytest.mark.parametrize("segment_points", [6144, 600], ids=["least squares", "pooled spectrum"])
-def test_planted_coefficients_are_recovered_and_bad_series_fail_alone(spark, monkeypatch, segment_points):
-    monkeypatch.setattr("cartlens.models.sarima.segments.SEGMENT_POINTS", segment_points)
+@pytest.mark.parametrize("spectral", [False, True], ids=["least squares", "pooled spectrum"])
+def test_planted_coefficients_are_recovered_and_bad_series_fail_alone(spark, monkeypatch, spectral):
+    monkeypatch.setattr("cartlens.models.sarima.segments.SEGMENT_POINTS", 600)
     planted = _simulate(6000, ar=[1.1, -0.4], ma=[0.5], seasonal_ar=[0.7], seasonal_ma=[-0.3])
-    bad = {"short": planted[:16], "huge": planted[:100] * 1e200, "undefined": np.full(100, np.nan)}
-    points = _points(spark, planted=planted, **bad)
-    fits = frame_of(fit_orders(cut_segments(points, ["key"], "value", 14), [Order(2, 0, 1, 1, 0, 1)])).set_index("key")
-    assert_allclose(fits.coefficients["planted"], [1.1, -0.4, 0.5, 0.7, -0.3], atol=0.07)
-    assert_allclose(fits.sigma2["planted"], 4, rtol=0.15)
-    assert fits.n_used["planted"] == 5986 and fits.aic.drop("planted").isna().tolist() == [True] * 3
+    points = _points(spark, planted=planted, huge=planted * 1e200, short=planted[:16], undefined=np.full(100, np.nan))
+    segments = cut_segments(points, ["key"], "value", 14, prefer_whole=not spectral)
+    fits = frame_of(fit_orders(segments, [Order(2, 0, 1, 1, 0, 1)], spectral)).set_index("key")
+    for key, unit in {"planted": 1, "huge": 1e200}.items():
+        assert_allclose(fits.coefficients[key], [1.1, -0.4, 0.5, 0.7, -0.3], atol=0.07)
+        assert_allclose((fits.sigma[key] / unit) ** 2, 4, rtol=0.15 if spectral else 0.03)
+    assert fits.n_used["planted"] == 5986 and fits.settled["planted"] and fits.aic[["short", "undefined"]].isna().all()
+
+
+def test_least_squares_gives_the_same_fit_however_the_series_is_cut(spark, monkeypatch):
+    planted = _simulate(900, ar=[1.1, -0.4], ma=[0.5], seasonal_ar=[0.7], seasonal_ma=[-0.3])
+    points = _points(spark, long=planted, short=planted[:300])
+    orders = [Order(2, 0, 1, 1, 0, 1), Order(0, 1, 0, 0, 0, 0)]
+    whole = fit_orders(cut_segments(points, ["key"], "value", 14), orders)
+    monkeypatch.setattr("cartlens.models.sarima.segments.MAX_WHOLE_POINTS", 300)
+    monkeypatch.setattr("cartlens.models.sarima.segments.SEGMENT_POINTS", 40)
+    assert_rows(fit_orders(cut_segments(points, ["key"], "value", 14), orders), whole)
+
+
+def test_a_search_that_runs_out_of_steps_says_so(monkeypatch):
+    monkeypatch.setattr("cartlens.models.sarima.estimation._MAX_STEPS", 1)
+    assert fit_segment(Order(2, 0, 1, 1, 0, 1), _simulate(300, ar=[0.9]), 14).settled is False
+
+
+def test_the_best_order_is_the_planted_one_whatever_the_test_values(spark):
+    prices, chosen = 500 + _simulate(2000, ma=[0.6], seasonal_ar=[-0.5], d=1), []
+    for series in (prices, np.append(prices[:1600], _simulate(400) * 1000)):
+        events = small_table(spark, [(at(seconds=no), price) for no, price in enumerate(series)], PRICED)
+        store_price_forecast(events, store := Store(spark), order_grid(1))
+        chosen.append(store.read("model").select(order_label(), "coefficients").first())
+    assert chosen[0] == chosen[1] and re.fullmatch(r"\(.,1,1\)\(1,0,.\)", chosen[0][0])
 
 
 def test_the_search_finds_the_planted_terms(spark):
@@ -72,8 +101,8 @@ def test_chained_segments_equal_one_recursion(spark, monkeypatch, start_level):
     segments = cut_segments(_points(spark, **dict.fromkeys(planted, values)), ["key"], "value", 14)
     models = small_table(
         spark,
-        [(key, list(order), sum(terms.values(), []), 4.0, start_level) for key, (order, terms) in planted.items()],
-        "key string, order array<int>, coefficients array<double>, sigma2 double, start_level double",
+        [(key, list(order), sum(terms.values(), []), 2.0, start_level) for key, (order, terms) in planted.items()],
+        "key string, order array<int>, coefficients array<double>, sigma double, start_level double",
     )
     ahead = frame_of(forecast_ahead(segments, models, F.lit(70)), "step")
     within = frame_of(one_step_forecasts(segments, models), "pos")
@@ -94,10 +123,10 @@ def test_a_flat_series_is_forecast_flat(spark, spectral):
     assert_allclose(forecasts[BOUNDED].sub(forecasts.value, axis=0), 0, atol=0.1)
 
 
-def test_prices_that_cannot_be_fitted_keep_their_rows_without_a_forecast(spark):
-    events = spark.range(100).selectExpr("timestamp_seconds(id) AS event_time", "id * 1e200 AS price")
+def test_an_enormous_price_leaves_the_forecast_finite(spark):
+    events = spark.range(100).selectExpr("timestamp_seconds(id) AS event_time", "if(id = 40, 1e200, id % 7) AS price")
     forecast = frame_of(store_price_forecast(events, Store(spark)), "step")
-    assert forecast.step.tolist() == list(range(1, 21)) and forecast[BOUNDED].isna().all(axis=None)
+    assert forecast.step.tolist() == list(range(1, 21)) and np.isfinite(forecast[BOUNDED]).all(axis=None)
 
 
 def test_held_out_values_do_not_affect_their_forecast(spark):
