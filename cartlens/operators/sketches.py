@@ -1,16 +1,14 @@
 """One-pass estimates of the exploratory summaries, in bounded memory per group."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.arrays import sorted_without_nulls
 from cartlens.functions.values import is_finite
-from cartlens.operators.frequencies import top_values
 from cartlens.operators.quantiles import QUARTILES
-from cartlens.workspace import materialize, small_table
+from cartlens.workspace import small_table
 
 # Sketch sizes: ranks within 0.1%, distinct counts within 0.8% (one deviation), counts within n / 4,000.
 QUANTILE_ACCURACY = 1000
@@ -59,31 +57,23 @@ def approx_distinct(rows: DataFrame, columns: Sequence[str], period: Column) ->
 
 
 def approx_top_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` most frequent values of each column, as text, with estimates of their counts.
+    """The ``k`` most frequent values of each column, as text, with estimates of their counts, in one scan.
 
-    The sketch reports only values that stand out. A column too flat to give ``k`` is counted exactly.
+    The values are hashed into ``k`` shares, each with a frequent-items sketch. A full sketch reports only values
+    that stand out, so each share also keeps its least value. If that is not reported, its count lies within the
+    sketch's error of 1, and it may fill a place in a flat column.
     """
     texts = rows.select(*[F.col(name).cast("string") for name in columns])
-    # Null competes in the sketch, so one more value is asked for.
-    sketches = [F.call_function("approx_top_k", F.col(name), F.lit(k + 1), F.lit(TRACKED_VALUES)) for name in columns]
-    entries = F.transform(
-        F.filter("top", lambda entry: entry["item"].isNotNull()),
-        lambda entry: F.struct(-entry["count"], entry["item"].alias("item"), entry["count"].alias("approx_count")),
-    )
-    found = materialize(
-        texts.agg(*sketches)
-        .toDF(*columns)
-        .unpivot([], list(columns), "column_name", "top")
-        .withColumn("top", F.slice(F.sort_array(entries), 1, k))
-        .where(F.size("top") == k)
-    )
-    estimated = found.select("column_name", F.posexplode("top")).select(
-        "column_name", (F.col("pos") + 1).alias("place"), "col.item", "col.approx_count"
+    shares = texts.unpivot([], list(columns), "column_name", "item").dropna()
+    sketch = F.call_function("approx_top_k", F.col("item"), F.lit(k), F.lit(TRACKED_VALUES))
+    filler = F.struct(F.min("item").alias("item"), F.lit(1).cast("bigint").alias("count"))
+    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("approx_count"), "item"))
+    return (
+        shares.groupBy("column_name", F.pmod(F.xxhash64("item"), F.lit(k)))
+        .agg(F.array_append(sketch, filler).alias("candidates"))
+        .select("column_name", F.inline("candidates"))
+        .groupBy("column_name", "item")
+        .agg(F.max("count").alias("approx_count"))
+        .select("column_name", place.alias("place"), "item", "approx_count")
+        .where(F.col("place") <= k)
     )
-    settled = found.agg(F.collect_set("column_name")).first()[0]
-    counted = [
-        top_values(texts, name, k).select(F.lit(name), "place", name, "n_events")
-        for name in columns
-        if name not in settled
-    ]
-    return reduce(DataFrame.union, counted, estimated)

@@ -43,10 +43,15 @@ def test_counts_of_chunks_add_up_to_the_counts_of_the_log(spark):
     assert_rows(rollups.merge_counts(partial, [], rollups.ALL_COUNTS).drop("n_chunks"), rollups.count_events(events))
 
 
-def test_a_flat_column_still_gets_its_top_values(spark):
+def test_a_flat_column_gets_ten_values_from_one_scan(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sketches, "TRACKED_VALUES", 100)
     rows = spark.range(100_000).select("id", F.least(F.col("id") % 50, F.lit(20)).alias("skewed"))
-    top = frame_of(sketches.approx_top_values(rows, ["id", "skewed"], 3), "column_name", "place")
-    assert top.approx_count.tolist() == [1, 1, 1, 60_000, 2000, 2000]
+    estimated = sketches.approx_top_values(rows, ["id", "skewed"], 10)
+    estimated.explain()
+    assert capsys.readouterr().out.count("Range") == 1
+    top = frame_of(estimated, "column_name", "place")
+    assert top.place.tolist() == [*range(1, 11)] * 2 and not top.duplicated(["column_name", "item"]).any()
+    assert_allclose(top.approx_count, [1] * 10 + [60_000] + [2000] * 9, atol=100)
 
 
 def test_repeating_rows_does_not_change_a_distinct_estimate(spark):
