@@ -6,7 +6,7 @@ Empty ``keys`` mean a single series. No operator here puts a whole series into o
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.arrays import last_elements, values_in_order
@@ -45,6 +45,10 @@ def fill_gaps(
 
 def tail(series: DataFrame, keys: Sequence[str], time: str, length: int) -> DataFrame:
     """The last ``length`` points of each series; ``from_end`` is 1 for the latest."""
+    from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
+    if length <= int(series.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark applies a limit this small before the shuffle as well, so a long series does not meet in one task.
+        return series.withColumn("from_end", from_end).where(F.col("from_end") <= length)
     from_end = F.col("n_points") - F.col("pos")
     latest = number_points(series, keys, time).where(from_end <= length)
     return latest.select(*series.columns, from_end.cast("int").alias("from_end"))

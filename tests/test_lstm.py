@@ -8,13 +8,13 @@ from pyspark import TaskContext
 from cartlens.models import tasks
 from cartlens.models.lstm import network, training
 from cartlens.models.lstm.forecasting import predict_next, weights_from_table, weights_to_table
-from cartlens.models.lstm.training import Schedule, count_shards, sequence_role, train_network
+from cartlens.models.lstm.training import Schedule, sequence_role, train_network
 from cartlens.operators.series import sliding_sequences
 from cartlens.sources.store import Store
 from cartlens.workspace import materialize, small_table
 from tests.support import Stopped, at, frame_of, stop_at_call
 
-SHORT = Schedule(epochs=4, learning_rate=0.01)
+SHORT = Schedule(epochs=4, learning_rate=0.01, shard_sequences=420)
 
 
 @pytest.fixture(scope="module")
@@ -71,8 +71,12 @@ def test_progress_on_other_data_is_not_reused(spark, waves, trained, tmp_path):
     assert_array_equal(train_network(waves, ["key"], Store(spark, tmp_path), SHORT), trained[0])
 
 
-def test_shards_stay_bounded():
-    assert all(size / count_shards(size) <= training.MAX_SHARD_SEQUENCES for size in (1, 10**4, 10**8, 10**11))
+@pytest.mark.parametrize("n_series", [1, 3])
+def test_the_tasks_grow_in_number_with_the_data(spark, waves, monkeypatch, n_series):
+    n_shards = []
+    monkeypatch.setattr(training, "_run_epochs", lambda shards, *_: n_shards.append(shards.rdd.getNumPartitions()))
+    train_network(waves.where(f"key <= {n_series}"), ["key"], Store(spark), Schedule(shard_sequences=80))
+    assert n_shards == [7 * n_series]
 
 
 def test_weights_survive_their_table_form_and_a_missing_tensor_is_refused(spark):
