@@ -14,13 +14,18 @@ from cartlens.sources.tables import read_table
 from cartlens.sources.text_files import read_lines, read_numbered_lines
 
 
+def raw_log_folder(spark: SparkSession, data_dir: str) -> str | None:
+    """The subfolder ``log_lines`` with the raw CSV files, if there is one."""
+    folder = f"{data_dir}/log_lines"
+    return folder if files.exists(spark, folder) else None
+
+
 def read_log_lines(spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:
-    """The raw log: the CSV files in the subfolder ``log_lines`` if there is one, else the table of that name.
+    """The raw log: the CSV files of ``raw_log_folder``, or else the table ``log_lines``.
 
-    Numbering the lines of files takes a pass of its own, which a job that needs no ``line_no`` can skip.
+    Numbering the lines of files takes a counting pass, which a job that needs no ``line_no`` can skip.
     """
-    folder = f"{data_dir}/log_lines"
-    if not files.exists(spark, folder):
+    if not (folder := raw_log_folder(spark, data_dir)):
         return read_table(spark, data_dir, "log_lines")
     return read_numbered_lines(spark, folder) if numbered else read_lines(spark, folder)
 
@@ -42,6 +47,6 @@ def read_classifier(spark: SparkSession, data_dir: str) -> PurchaseClassifier:
     return PurchaseClassifier.from_tables(read_table(spark, data_dir, "svm_models"), vocabulary)
 
 
-def read_network(spark: SparkSession, data_dir: str) -> np.ndarray:
-    """The weights of the stored network."""
+def read_network(spark: SparkSession, data_dir: str) -> np.ndarray | None:
+    """The weights of the stored network; none if its training had nothing to learn from."""
     return weights_from_table(read_table(spark, data_dir, "lstm_weights"))

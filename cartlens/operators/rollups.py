@@ -1,14 +1,17 @@
-"""From events to time series. All are plain aggregates, so they run on batches and streams alike."""
+"""From events to time series. Those with fixed columns are plain aggregates, and also run on streams."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.times import FIVE_MINUTES, HOUR, floor_time
+from cartlens.functions.times import DAY, FIVE_MINUTES, HOUR, floor_time
 from cartlens.functions.values import is_finite
 from cartlens.operators.cleaning import fill_unknown
+from cartlens.operators.joins import lookup
 from cartlens.schema import COUNTED_TYPES
+from cartlens.workspace import materialize
 
 TYPE_COUNTS = tuple(f"n_{name}" for name in COUNTED_TYPES)
 ALL_COUNTS = (*TYPE_COUNTS, "n_other")
@@ -34,6 +37,27 @@ def count_events(
     return events.where(is_countable()).groupBy(*keys, interval).agg(*count_types(types))
 
 
+def count_by_interval(events: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """``n_events`` of every type that occurs, 0 included, in each interval of each length that holds an event.
+
+    Intervals lie end to end from the midnight before the log's first time. The log is read once, into intervals
+    short enough to add up to all the lengths.
+    """
+    if not minutes or min(minutes) < 1:
+        raise ValueError("Intervals must last a minute or more.")
+    finest = F.unix_seconds(floor_time("event_time", math.gcd(DAY, *(60 * length for length in minutes))))
+    fine = materialize(events.dropna(subset="event_time").groupBy(finest.alias("second"), "event_type").count())
+    origin = (fine.agg(F.min("second")).first()[0] or 0) // DAY * DAY
+    typed = fine.dropna().withColumn("interval_minutes", F.explode(F.lit(sorted(set(minutes)))))
+    start = F.col("second") - (F.col("second") - origin) % (F.col("interval_minutes").cast("bigint") * 60)
+    placed = typed.withColumn("interval_start", F.timestamp_seconds(start))
+    interval = ["interval_minutes", "interval_start"]
+    types = typed.select("interval_minutes", "event_type").distinct()
+    zeros = lookup(placed.select(interval).distinct(), types, ["interval_minutes"]).withColumn("count", F.lit(0))
+    cells = zeros.union(placed.select(zeros.columns))
+    return cells.groupBy(*interval, "event_type").agg(F.sum("count").alias("n_events"))
+
+
 def merge_counts(partial_counts: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Add up the ``n_chunks`` partial counts of each interval. Null counts as 0."""
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]

@@ -1,53 +1,61 @@
 """The streaming jobs, fed from the stored tables.
 
 A table lands in a folder in a few deliveries. After each, the stream is started again from its checkpoint and
-stops when it has caught up. Running a backfill again on the same output folder adds nothing.
+stops when it has caught up. Run again on the same output folder, a backfill adds the rows that are new.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.values import ColumnLike
-from cartlens.inputs import read_classifier, read_log_lines, read_network
-from cartlens.sources.deliveries import cut_deliveries, land
+from cartlens.inputs import raw_log_folder, read_classifier, read_log_lines, read_network
+from cartlens.sources.deliveries import Landing, cut_deliveries
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 from cartlens.sources.text_files import stream_lines
 from cartlens.streaming.rollups import keep_event_counts, keep_mean_prices, publish_closed_intervals
-from cartlens.streaming.scoring import keep_answering, keep_next_purchases
+from cartlens.streaming.scoring import CHUNK_KEYS, keep_answering, keep_next_purchases
 
 DELIVERIES = 3
 
 
-def _backfill(rows: DataFrame, arrival: ColumnLike, store: Store, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    for landed in land(cut_deliveries(rows, arrival, DELIVERIES), f"{store.folder}/landing"):
-        start(store.spark.readStream.schema(rows.schema).parquet(landed)).awaitTermination()
+def _backfill(
+    rows: DataFrame, keys: Sequence[str], arrival: ColumnLike, store: Store, start: Callable[..., StreamingQuery]
+) -> None:
+    landing = Landing(store.spark, f"{store.folder}/landing", keys)
+    for delivery in cut_deliveries(landing.missing(rows), arrival, DELIVERIES):
+        landing.land(delivery)
+        start(store.spark.readStream.schema(rows.schema).parquet(landing.pattern)).awaitTermination()
 
 
 def stream_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the log in arrival order into a table of 5-minute counts, where late events still count."""
     store = Store(spark, output_dir)
     log = read_table(spark, data_dir, "shop_events").select("event_no", "event_time", "event_type")
-    _backfill(log, "event_no", store, lambda events: keep_event_counts(events, store))
+    _backfill(log, ["event_no"], "event_no", store, lambda events: keep_event_counts(events, store))
     return store.read("counts")
 
 
 def stream_closed_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the log and return the intervals that have closed; the last hour is still open."""
     store, log = Store(spark, output_dir), read_table(spark, data_dir, "shop_events")
-    _backfill(log, "event_no", store, lambda events: publish_closed_intervals(events, store))
+    _backfill(log, ["event_no"], "event_no", store, lambda events: publish_closed_intervals(events, store))
     return store.read("closed_intervals")
 
 
 def stream_csv_mean_price(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw lines as CSV files into each category's hourly mean price."""
     store = Store(spark, output_dir)
-    deliveries = cut_deliveries(read_log_lines(spark, data_dir), "line_no", DELIVERIES)
-    for landed in land([lines.select("line") for lines in deliveries], f"{store.folder}/landing", "text"):
-        keep_mean_prices(stream_lines(spark, landed), store).awaitTermination()
+    if folder := raw_log_folder(spark, data_dir):
+        keep_mean_prices(stream_lines(spark, folder), store).awaitTermination()
+    else:
+        landing = Landing(spark, f"{store.folder}/landing", ["line_no"])
+        for lines in cut_deliveries(landing.missing(read_log_lines(spark, data_dir)), "line_no", DELIVERIES):
+            landing.land(lines, "line")
+            keep_mean_prices(stream_lines(spark, landing.pattern), store).awaitTermination()
     return store.read("mean_prices")
 
 
@@ -56,7 +64,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     store, classifier = Store(spark, output_dir), read_classifier(spark, data_dir)
     received = read_table(spark, data_dir, "predict_requests")
     arrival = F.unix_micros("received_at")
-    _backfill(received, arrival, store, lambda requests: keep_answering(requests, classifier, store))
+    _backfill(received, ["request_id"], arrival, store, lambda requests: keep_answering(requests, classifier, store))
     return store.read("responses")
 
 
@@ -64,5 +72,5 @@ def stream_next_purchases(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream the partial counts chunk by chunk into each shop's prediction for its next 5 minutes."""
     store, weights = Store(spark, output_dir), read_network(spark, data_dir)
     chunks = read_table(spark, data_dir, "chunk_counts")
-    _backfill(chunks, "chunk_no", store, lambda counts: keep_next_purchases(counts, weights, store))
+    _backfill(chunks, CHUNK_KEYS, "chunk_no", store, lambda counts: keep_next_purchases(counts, weights, store))
     return store.read("predictions")

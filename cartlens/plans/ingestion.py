@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.text import parse_decimal_number
 from cartlens.functions.times import floor_time, hour_of_day, parse_instant, parse_wall_clock
-from cartlens.inputs import read_log_lines
+from cartlens.inputs import raw_log_folder, read_log_lines
 from cartlens.operators.joins import attach, broadcast_if_small
 from cartlens.operators.selection import first_kept_rows
 from cartlens.schema import LOG_COLUMNS
@@ -13,6 +13,7 @@ from cartlens.sources.deliveries import cut_deliveries
 from cartlens.sources.event_log import check_lines, field_texts, infer_column_types, parse_events
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
+from cartlens.sources.text_files import other_files, read_numbered_lines
 
 FIRST_PRICE_LINES = 5_000_000
 
@@ -43,7 +44,17 @@ def append_files(lines: DataFrame, store: Store) -> None:
     events = parse_events(lines).withColumnRenamed("line_no", "origin_no").withColumn("origin", F.lit("csv"))
     with store.transaction():
         store.append("events", events)
-        store.append("loaded_files", lines.select("file_name").distinct())
+        store.append("loaded_files", lines.groupBy("file_name").agg(F.max("line_no").alias("last_line_no")))
+
+
+def append_folder(folder: str, store: Store) -> None:
+    """``append_files`` for a folder. Only new files are read, and their lines are numbered after all others."""
+    paths, first_no = [folder], 0
+    if "loaded_files" in store:
+        loaded = store.read("loaded_files")
+        paths, first_no = other_files(store.spark, folder, loaded), loaded.agg(F.max("last_line_no") + 1).first()[0]
+    if paths:
+        append_files(read_numbered_lines(store.spark, paths, first_no or 0), store)
 
 
 def ingest_event_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,8 +71,11 @@ def append_new_events(
     if "events" not in store:
         stored = read_table(spark, data_dir, "shop_events").withColumnRenamed("event_no", "origin_no")
         store.replace("events", stored.withColumn("origin", F.lit("stored")))
-    for lines in cut_deliveries(read_log_lines(spark, data_dir), F.xxhash64("file_name"), deliveries):
-        append_files(lines, store)
+    if folder := raw_log_folder(spark, data_dir):
+        append_folder(folder, store)
+    else:
+        for lines in cut_deliveries(read_log_lines(spark, data_dir), F.xxhash64("file_name"), deliveries):
+            append_files(lines, store)
     return store.read("events").select("origin", "origin_no", "file_name", *LOG_COLUMNS)
 
 

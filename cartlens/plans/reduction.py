@@ -1,12 +1,14 @@
 """Making the log small: samples of exact size, and counts per 5 minutes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import hour_of_day
-from cartlens.inputs import read_log_lines
-from cartlens.operators.joins import attach, broadcast_if_small
-from cartlens.operators.rollups import ALL_COUNTS, count_events, merge_counts
+from cartlens.inputs import raw_log_folder, read_log_lines
+from cartlens.operators.joins import lookup
+from cartlens.operators.rollups import ALL_COUNTS, count_by_interval, count_events, merge_counts
 from cartlens.operators.sampling import block_sample, capped_stratified_sample, exact_sample, stratified_sample
 from cartlens.sources.deliveries import cut_deliveries
 from cartlens.sources.event_log import parse_events
@@ -22,6 +24,9 @@ SAMPLE_SEED = 1
 
 CHUNK_ROWS = 1_000_000
 
+# Five minutes, an hour, a day and a week.
+INTERVAL_MINUTES = (5, 60, 1440, 10080)
+
 
 def _with_hour(events: DataFrame) -> DataFrame:
     return events.withColumn("hour", hour_of_day("event_time"))
@@ -42,19 +47,23 @@ def store_counts(events: DataFrame, store: Store) -> DataFrame:
 
 
 def merge_chunks(events: DataFrame, store: Store) -> None:
-    """Add to ``counts`` every offered ``chunk_no`` that is not yet in ``merged_chunks``.
+    """Add to ``counts`` the events of each offered ``chunk_no`` after the last one that ``merged_chunks`` records.
 
-    Any number of whole chunks is counted in one job, and both tables change together or not at all.
+    So a chunk may be offered again, also after it has grown. Any number of chunks is counted in one job, and both
+    tables change together or not at all.
     """
     if "merged_chunks" in store:
-        events = attach(events, broadcast_if_small(store.read("merged_chunks")), ["chunk_no"], "left_anti")
+        merged = store.read("merged_chunks").groupBy("chunk_no").agg(F.max("last_event_no").alias("last_event_no"))
+        is_new = F.isnull("last_event_no") | (F.col("event_no") > F.col("last_event_no"))
+        events = lookup(events, merged, ["chunk_no"], "left").where(is_new)
+    extents = F.max("event_no").alias("last_event_no"), F.count("*").alias("n_events")
     counts = count_events(events, ["chunk_no"]).drop("chunk_no")
     if "counts" in store:
         counts = materialize(counts)
         counts = counts.unionByName(store.read("counts").join(counts, "interval_start", "left_semi"))
     with store.transaction():
         store.upsert("counts", merge_counts(counts, [], ALL_COUNTS).drop("n_chunks"), ["interval_start"])
-        store.append("merged_chunks", events.select("chunk_no").distinct())
+        store.append("merged_chunks", events.groupBy("chunk_no").agg(*extents))
 
 
 def event_counts_5min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +71,22 @@ def event_counts_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_events(read_table(spark, data_dir, "shop_events"))
 
 
+def event_counts_by_interval(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, minutes: Sequence[int] = INTERVAL_MINUTES
+) -> DataFrame:
+    """Count every event type that occurs, per interval of each given length, and write the ``counts`` as CSV."""
+    counts = count_by_interval(read_table(spark, data_dir, "shop_events"), minutes)
+    Store(spark, output_dir).replace("counts", counts, "csv")
+    return counts
+
+
 def reduce_log_to_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay the raw lines out as a folder of CSV files, and reduce that folder to the stored 5-minute counts."""
-    store = Store(spark, output_dir)
-    store.replace("raw_log", read_log_lines(spark, data_dir, numbered=False).select("line"), "text")
-    return store_counts(parse_events(read_lines(spark, store.paths("raw_log"))), store)
+    """Reduce the raw CSV files to the stored 5-minute counts. A table of lines is first laid out as such files."""
+    store, paths = Store(spark, output_dir), raw_log_folder(spark, data_dir)
+    if not paths:
+        store.replace("raw_log", read_log_lines(spark, data_dir).select("line"), "text")
+        paths = store.paths("raw_log")
+    return store_counts(parse_events(read_lines(spark, paths)), store)
 
 
 def reduce_log_in_chunks(
@@ -81,6 +101,8 @@ def reduce_log_in_chunks(
     chunk_bits = store.notes["chunk_bits"]
     for wave in cut_deliveries(events, "event_no", waves, unit=1 << chunk_bits):
         merge_chunks(wave.withColumn("chunk_no", F.shiftright("event_no", chunk_bits)), store)
+    if (store.read("merged_chunks").agg(F.sum("n_events")).first()[0] or 0) < events.count():
+        raise ValueError("The log has gained events below numbers that were already merged; count it anew.")
     return store.read("counts")
 
 

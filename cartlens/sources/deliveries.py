@@ -1,12 +1,13 @@
 """Feeding a stored table to an incremental job, piece by piece, as a backfill does."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens import files
 from cartlens.functions.values import ColumnLike, as_column
+from cartlens.workspace import materialize_columns
 
 
 def cut_deliveries(rows: DataFrame, arrival: ColumnLike, count: int, unit: int = 1) -> list[DataFrame]:
@@ -19,15 +20,32 @@ def cut_deliveries(rows: DataFrame, arrival: ColumnLike, count: int, unit: int =
     return [rows.where(arrival.between(start, end - 1)) for start, end in zip(starts, [*starts[1:], last + 1])]
 
 
-def land(deliveries: Sequence[DataFrame], folder: str, file_format: str = "parquet") -> Iterator[str]:
-    """Put each delivery into a subfolder, unless it is there already, and yield the pattern that covers them.
-
-    A delivery is written elsewhere first, so a stream that watches the pattern never sees half of one.
-    """
-    for number, rows in enumerate(deliveries):
-        target = f"{folder}/{number:06d}"
-        if not files.exists(rows.sparkSession, target):
-            draft = files.draft_name(folder)
-            rows.write.save(draft, file_format)
-            files.publish(rows.sparkSession, draft, target)
-        yield f"{folder}/*"
+class Landing:
+    """A folder that a stream watches. Each delivery has a numbered subfolder, with its rows and with their keys."""
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+        self.spark, self.folder, self.keys = spark, folder, list(keys)
+        self.pattern = f"{folder}/*/rows"
+        self._n_landed = 0
+        while files.exists(spark, self._next_folder()):
+            self._n_landed += 1
+
+    def _next_folder(self) -> str:
+        return f"{self.folder}/{self._n_landed:06d}"
+
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key has not landed yet, however old they are."""
+        if not self._n_landed:
+            return rows
+        return materialize_columns(rows.join(self.spark.read.parquet(f"{self.folder}/*/keys"), self.keys, "left_anti"))
+
+    def land(self, rows: DataFrame, text_column: str | None = None) -> None:
+        """Add a delivery, as Parquet or as the lines of one column. It appears whole or not at all."""
+        draft = files.draft_name(self.folder)
+        if text_column:
+            rows.select(text_column).write.text(f"{draft}/rows")
+        else:
+            rows.write.parquet(f"{draft}/rows")
+        rows.select(self.keys).write.parquet(f"{draft}/keys")
+        files.publish(self.spark, draft, self._next_folder())
+        self._n_landed += 1

@@ -30,7 +30,9 @@ _CSV = {
 }
 _OPTIONS = {"parquet": {}, "csv": _CSV, "text": {"lineSep": "\n"}}
 
-MAX_UPSERT_PARTS = 16
+# When so many parts of a growing table are of one generation, they are merged into one part of the next. A row is
+# thus rewritten, and the list of parts grows, only with the logarithm of the number of changes.
+PARTS_PER_MERGE = 16
 
 
 def _times_as_text(rows: DataFrame) -> DataFrame:
@@ -73,12 +75,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands now; of upserted rows, the latest for each key."""
-        table = self._table(name)
-        rows = self._load(name, table)
-        if keys := table.get("keys"):
-            latest = [F.max_by(column, "_part_no").alias(column) for column in rows.drop(*keys, "_part_no").columns]
-            return rows.groupBy(*keys).agg(*latest)
-        return rows
+        return self._latest(name, self._table(name)).drop("_part_no")
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -132,20 +129,36 @@ class Store:
                 raise TypeError(f"Cannot append to {name}: the type of {', '.join(changed)} differs.")
             old["fields"] += [field for field in new["fields"] if field["name"] not in types]
             old["parts"] += new["parts"]
+            self._count_change(name)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert rows, one per key, in place of stored rows with the same key, and return them as read back.
 
-        Only the changed rows are written; the table is rewritten whole once in ``MAX_UPSERT_PARTS`` changes.
+        Only the changed rows are written.
         """
         with self.transaction():
-            parts = self._table(name)["parts"] if name in self else []
-            if len(parts) >= MAX_UPSERT_PARTS:
-                parts = self._write(name, self.read(name).withColumn("_part_no", F.lit(0)))["parts"]
-            new = self._write(name, rows.withColumn("_part_no", F.lit(len(parts))))
-            self._state["tables"][name] = new | {"parts": parts + new["parts"], "keys": list(keys)}
+            old = self._table(name) if name in self else {"parts": [], "n_changes": 0}
+            new = self._write(name, rows.withColumn("_part_no", F.lit(old.get("n_changes", len(old["parts"])))))
+            self._state["tables"][name] = old | new | {"parts": old["parts"] + new["parts"], "keys": list(keys)}
+            self._count_change(name)
         return self._load(name, new).drop("_part_no")
 
+    def _count_change(self, name: str) -> None:
+        """Count the part that was just added. Parts merge as the digits of that count carry over."""
+        table = self._table(name)
+        n_changes = table["n_changes"] = table.get("n_changes", len(table["parts"]) - 1) + 1
+        while n_changes % PARTS_PER_MERGE == 0:
+            newest = table | {"parts": table["parts"][-PARTS_PER_MERGE:]}
+            table["parts"][-PARTS_PER_MERGE:] = self._write(name, self._latest(name, newest))["parts"]
+            n_changes //= PARTS_PER_MERGE
+
+    def _latest(self, name: str, table: dict) -> DataFrame:
+        rows = self._load(name, table)
+        if keys := table.get("keys"):
+            latest = [F.max_by(column, "_part_no").alias(column) for column in rows.drop(*keys).columns]
+            return rows.groupBy(*keys).agg(*latest)
+        return rows
+
     def _table(self, name: str) -> dict:
         if name not in self:
             raise KeyError(f"{self.folder} holds no table {name}.")

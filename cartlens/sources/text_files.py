@@ -1,40 +1,51 @@
 """Folders of text files as tables of lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup
 from cartlens.operators.ordering import Frames
-from cartlens.workspace import materialize
+from cartlens.workspace import pin_partitions
 
 
-def _lines(text: DataFrame, *more) -> DataFrame:
+def as_lines(text: DataFrame, *more: Column | str) -> DataFrame:
+    """The ``file_name`` and ``line`` of a text source, and any further columns."""
     line = F.expr(r"trim(TRAILING '\r' FROM value)")
     return text.select(F.col("_metadata.file_name").alias("file_name"), line.alias("line"), *more)
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every ``line``, without its line end, and its ``file_name``."""
-    return _lines(spark.read.text(paths, lineSep="\n"))
+    return as_lines(spark.read.text(paths, lineSep="\n"))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_lines`` for files that keep arriving."""
-    return _lines(spark.readStream.text(folder, lineSep="\n"))
+    """``read_lines`` for files that keep arriving, however long ago they were written."""
+    return as_lines(spark.readStream.option("maxFileAge", "36500d").text(folder, lineSep="\n"))
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``read_lines`` with ``line_no``, counted from 0 through the files in the order of their paths.
+def read_numbered_lines(spark: SparkSession, paths: str | list[str], first_no: int = 0) -> DataFrame:
+    """``read_lines`` with ``line_no``, counted from ``first_no`` through the files in the order of their paths.
 
-    A task reads its piece of a file in order, so only the sizes of the pieces are needed, and no sort.
+    A task reads its pieces of files in order. So one pass counts the lines of each piece, and only these counts are
+    kept; the lines get their numbers in the pass that uses them.
     """
     piece = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("piece")
     row = F.monotonically_increasing_id().alias("row")
-    lines = materialize(_lines(spark.read.text(paths, lineSep="\n"), piece, row))
+    lines = pin_partitions(as_lines(spark.read.text(paths, lineSep="\n"), piece, row))
     offsets = (
         lines.groupBy("piece")
         .agg(F.count("*").alias("size"), F.max("row").alias("last"))
         .select("piece", (F.sum("size").over(Frames([], "piece").forwards()) - 1 - F.col("last")).alias("offset"))
     )
-    line_no = F.col("row") + F.col("offset")
+    line_no = F.col("row") + F.col("offset") + first_no
     return lookup(lines, offsets, ["piece"]).select(line_no.alias("line_no"), "file_name", "line")
+
+
+def other_files(spark: SparkSession, folder: str, known: DataFrame) -> list[str]:
+    """The paths of the folder's files whose ``file_name`` is not among the known. No file is opened."""
+    listing = spark.read.format("binaryFile").load(folder).select("path", "_metadata.file_name")
+    # Readers take paths for patterns, so their special characters are escaped.
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in listing.join(known, "file_name", "anti").collect()]

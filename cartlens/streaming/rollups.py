@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.functions.times import FIVE_MINUTES, HOUR, steps_after
+from cartlens.functions.times import FIVE_MINUTES, HOUR, floor_time
+from cartlens.operators.ordering import by_time, group_total, running_sum
 from cartlens.operators.rollups import ALL_COUNTS, count_events, count_types, hourly_category_prices, is_countable
 from cartlens.sources.event_log import parse_events
 from cartlens.sources.store import Store
 from cartlens.streaming.sink import write_stream
-from cartlens.workspace import materialize
+from cartlens.workspace import materialize, release
+
+# A time is believed if at least this share and number of the open events lie no more than MAX_LEAD seconds before it.
+WITNESS_SHARE, MIN_WITNESSES = 0.01, 3
+MAX_LEAD = 6 * HOUR
 
 
 def keep_event_counts(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -24,36 +29,43 @@ def keep_mean_prices(lines: DataFrame, store: Store, every: str | None = None) -
     return write_stream(means, "update", store, lambda changed: store.upsert("mean_prices", changed, keys), every)
 
 
+def _believed_time(intervals: DataFrame) -> int | None:
+    """The latest second in the open intervals, but for stray ones far ahead of all others."""
+    sized = intervals.withColumn("size", sum(map(F.col, ALL_COUNTS)))
+    counted = by_time(sized, [], "interval_start").scan(so_far=running_sum("size"), total=group_total(F.sum, "size"))
+    n_from_here = F.col("total") - F.col("so_far") + F.col("size")
+    is_witnessed = n_from_here >= F.greatest(F.col("total") * WITNESS_SHARE, F.lit(MIN_WITNESSES))
+    witnessed = counted.where(is_witnessed).agg(F.max("latest")).scalar()
+    return intervals.where(F.col("latest") <= witnessed + MAX_LEAD).agg(F.max("latest")).first()[0]
+
+
 def publish_closed_intervals(
     events: DataFrame, store: Store, delay_seconds: int = HOUR, every: str | None = None
 ) -> StreamingQuery:
     """Append each interval to ``closed_intervals`` once, when an event lies ``delay_seconds`` past its end.
 
-    The watermark limits the state to the open intervals. It makes the count skip events of closed intervals;
-    those are appended to ``late_events``, so every event is in a published count, still open, or set aside.
+    The only state is the table ``open_intervals``. Events of closed intervals are appended to ``late_events``, so
+    every event is in exactly one of the three tables. Spark's watermark is not used, as it follows the latest time
+    seen: one event from a wrong clock would close everything. Here such an event just waits in its own interval.
     """
-    countable = events.where(is_countable())
-    # Each event also touches, without a type, the newest interval that it closes. That interval is then emitted
-    # even if it is empty, which tells the sink exactly how far the stream has closed.
-    touch = F.struct(
-        steps_after("event_time", F.lit(-1), delay_seconds + FIVE_MINUTES).alias("event_time"),
-        F.lit(None).alias("event_type"),
-    )
-    closed = (
-        countable.select(F.inline(F.array(F.struct("event_time", "event_type"), touch)))
-        .withWatermark("event_time", f"{delay_seconds} seconds")
-        .groupBy(F.window("event_time", f"{FIVE_MINUTES} seconds"))
-        .agg(*count_types())
-        .select(F.col("window.start").alias("interval_start"), *ALL_COUNTS)
-    )
 
     def publish(batch: DataFrame) -> None:
-        closed_until = store.notes.get("closed_until")
-        is_count = F.isnotnull("interval_start")
-        news = materialize(batch.where(is_count | (F.unix_seconds("event_time") < closed_until)))
-        store.append("closed_intervals", news.where(F.greatest(*ALL_COUNTS) > 0).select(*closed.columns))
-        store.append("late_events", news.where(~is_count).select(*events.columns))
-        newest_end = F.max(F.unix_seconds("interval_start")) + FIVE_MINUTES
-        store.note(closed_until=news.agg(F.coalesce(newest_end, F.lit(closed_until))).first()[0])
-
-    return write_stream(closed.unionByName(countable, allowMissingColumns=True), "append", store, publish, every)
+        closed_until, second = store.notes.get("closed_until"), F.unix_seconds("event_time")
+        is_late = F.lit(False) if closed_until is None else second < closed_until
+        arrived = batch.where(~is_late).groupBy(floor_time("event_time").alias("interval_start"))
+        counts = arrived.agg(*count_types(), F.max(second).alias("latest"))
+        if "open_intervals" in store:
+            sums = [*(F.sum(name).alias(name) for name in ALL_COUNTS), F.max("latest").alias("latest")]
+            counts = counts.unionByName(store.read("open_intervals")).groupBy("interval_start").agg(*sums)
+        intervals = materialize(counts)
+        if (now := _believed_time(intervals)) is not None:
+            reached = (now - delay_seconds) // FIVE_MINUTES * FIVE_MINUTES
+            closed_until = reached if closed_until is None else max(closed_until, reached)
+        is_closed = F.lit(False) if closed_until is None else F.col("latest") < closed_until
+        store.append("closed_intervals", intervals.where(is_closed).drop("latest"))
+        store.replace("open_intervals", intervals.where(~is_closed))
+        store.append("late_events", batch.where(is_late))
+        store.note(closed_until=closed_until)
+        release(intervals)
+
+    return write_stream(events.where(is_countable()), "append", store, publish, every)

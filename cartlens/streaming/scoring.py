@@ -1,9 +1,6 @@
 """Stored models applied to streams. Each model is loaded by the caller, once, and serves every batch."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,15 +16,27 @@ from cartlens.operators.scaling import minmax_range, to_unit_range
 from cartlens.sources.requests import first_deliveries
 from cartlens.sources.store import Store
 from cartlens.streaming.sink import write_stream
-from cartlens.workspace import materialize
+from cartlens.workspace import materialize, release
+
+CHUNK_KEYS = ("shop_id", "chunk_no", "interval_start")
 
 
 def keep_answering(
     requests: DataFrame, classifier: PurchaseClassifier, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append one row per request to ``responses``. A redelivery may come at any time, so all ids stay in state."""
-    unseen = first_deliveries(requests.mapInArrow(_without_nearby_copies, requests.schema))
-    return write_stream(unseen, "append", store, lambda new: store.append("responses", classifier.answer(new)), every)
+    """Append one row per request to ``responses``, however late it is redelivered.
+
+    The stream has no state. A batch is checked against the stored answers, of which only its range of ids is read.
+    """
+
+    def answer_new(batch: DataFrame) -> None:
+        unseen = first_deliveries(batch)
+        if "responses" in store:
+            in_range = F.col("request_id").between(*batch.agg(F.min("request_id"), F.max("request_id")).first())
+            unseen = unseen.join(store.read("responses").where(in_range), "request_id", "left_anti")
+        store.append("responses", classifier.answer(unseen))
+
+    return write_stream(requests, "append", store, answer_new, every)
 
 
 def keep_next_purchases(
@@ -35,28 +44,24 @@ def keep_next_purchases(
 ) -> StreamingQuery:
     """Keep each shop's row in ``predictions`` current as its partial counts arrive, in any order.
 
-    A late chunk can change a series' extremes, and so its scaling. To avoid rereading the whole ``series``,
-    the days that a batch touches are summarised again in ``days``, and predictions are made from those.
+    The stream has no state: ``chunks`` holds each partial count once. A late one can change a series' extremes, and
+    so its scaling. To avoid rereading all, the days that a batch touches are summarised again in ``days``, and
+    predictions are made from those.
     """
-    sums = shop_purchases(partial_counts.dropDuplicates(["shop_id", "chunk_no", "interval_start"]))
     day = floor_time("interval_start", DAY).alias("day")
 
-    def predict_touched(changed: DataFrame) -> None:
-        written = store.upsert("series", changed, ["shop_id", "interval_start"])
-        touched = broadcast_if_small(materialize(written.select("shop_id", day).distinct()))
+    def predict_touched(batch: DataFrame) -> None:
+        arrived = batch.select(*CHUNK_KEYS, "n_purchase").dropDuplicates(list(CHUNK_KEYS))
+        shop_days = materialize(store.upsert("chunks", arrived, CHUNK_KEYS).select("shop_id", day).distinct())
+        touched = broadcast_if_small(shop_days)
         first_day = F.timestamp_seconds(F.lit(touched.agg(F.min(F.unix_seconds("day"))).first()[0]).cast("bigint"))
-        recent = store.read("series").where(F.col("interval_start") >= first_day).select("*", day)
+        recent = shop_purchases(store.read("chunks").where(F.col("interval_start") >= first_day)).select("*", day)
         store.upsert("days", _summarise_days(attach(recent, touched, touched.columns, "left_semi")), touched.columns)
         days = attach(store.read("days"), touched.select("shop_id"), ["shop_id"], "left_semi")
         store.upsert("predictions", _predict_from_days(days, weights), ["shop_id"])
+        release(shop_days)
 
-    return write_stream(sums, "update", store, predict_touched, every)
-
-
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream drops duplicates only after its shuffle, where a storm of redeliveries would meet in one task."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+    return write_stream(partial_counts, "append", store, predict_touched, every)
 
 
 def _summarise_days(series: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
     return kept
 
 
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """The same rows, not stored, but divided alike at every read. Spark would split files anew for the cores it has."""
+    spark, plan = rows.sparkSession, rows._jdf
+    pinned = spark._jsparkSession.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False)
+    return DataFrame(pinned, spark)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the disk of tables that were materialized here and that nothing will read again. Others are left alone."""
     for table in tables:

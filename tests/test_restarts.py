@@ -1,22 +1,16 @@
 """Incremental jobs and streams that are stopped half way, resumed, and offered the same input again."""
 
+import gzip
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartlens import files
 from cartlens.inputs import read_classifier, read_network
-from cartlens.plans import (
-    all_jobs,
-    all_jobs_sql,
-    backfills,
-    ingestion,
-    ingestion_sql,
-    reduction,
-    reduction_sql,
-    serving_sql,
-)
-from cartlens.sources.deliveries import land
+from cartlens.plans import all_jobs, all_jobs_sql, backfills, ingestion, ingestion_sql, reduction, serving_sql
+from cartlens.sources.deliveries import Landing
 from cartlens.sources.event_log import parse_events
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
@@ -26,7 +20,18 @@ from cartlens.streaming.scoring import keep_answering, keep_next_purchases
 from cartlens.streaming.sink import write_stream
 from cartlens.workspace import small_table
 from tests import expectations
-from tests.support import Stopped, assert_matches_sql, assert_rows, at, stop_at_call, tables_at
+from tests.odd_tables import stored_models
+from tests.support import Stopped, assert_matches_sql, assert_rows, at, stop_at_call, tables_at, write_tables
+from tests.test_queries import QUERIES, check
+
+GROWING_TABLES = {
+    "reduce_log_in_chunks": "shop_events",
+    "stream_event_counts": "shop_events",
+    "stream_closed_intervals": "shop_events",
+    "stream_csv_mean_price": "log_lines",
+    "stream_score_requests": "predict_requests",
+    "stream_next_purchases": "chunk_counts",
+}
 
 
 @pytest.fixture
@@ -36,25 +41,55 @@ def data_dir():
 
 def _stream_each(deliveries, folder, start) -> Store:
     spark = deliveries[0].sparkSession
-    for landed in land(deliveries, f"{folder}/landing"):
-        start(spark.readStream.schema(deliveries[0].schema).parquet(landed), Store(spark, folder)).awaitTermination()
+    landing = Landing(spark, f"{folder}/landing", deliveries[0].columns[:1])
+    for rows in deliveries:
+        landing.land(rows)
+        start(spark.readStream.schema(rows.schema).parquet(landing.pattern), Store(spark, folder)).awaitTermination()
     return Store(spark, folder)
 
 
 @pytest.mark.parametrize("after_publishing", [False, True], ids=["stop before publishing", "stop after publishing"])
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        pytest.param(ingestion.append_new_events, ingestion_sql.APPEND_NEW_EVENTS, id="files"),
-        pytest.param(reduction.reduce_log_in_chunks, reduction_sql.EVENT_COUNTS_5MIN, id="chunks"),
-        pytest.param(backfills.stream_event_counts, reduction_sql.EVENT_COUNTS_5MIN, id="streamed counts"),
-        pytest.param(backfills.stream_score_requests, serving_sql.ANSWER_PREDICTION_REQUESTS, id="streamed answers"),
-    ],
-)
-def test_a_stopped_job_resumes_without_losing_or_repeating_rows(spark, data_dir, tmp_path, job, sql, after_publishing):
+@pytest.mark.parametrize("name", ["append_new_events", *GROWING_TABLES])
+def test_a_stopped_job_resumes_without_losing_or_repeating_rows(spark, data_dir, tmp_path, name, after_publishing):
     with stop_at_call(files, "create", 2, after_publishing), pytest.raises((Stopped, StreamingQueryException)):
-        job(spark, data_dir, tmp_path)
-    assert_matches_sql(job(spark, data_dir, tmp_path).toArrow(), data_dir, sql)
+        QUERIES[name](spark, data_dir, tmp_path)
+    check(name, data_dir, QUERIES[name](spark, data_dir, tmp_path).toArrow(), Store(spark, tmp_path))
+
+
+def _with_part_of(table: str, rows: slice, data_dir: str, folder) -> str:
+    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in (table, *stored_models())}
+    tables[table].sort(key=lambda row: row.get("event_no", 0))
+    return write_tables(folder, **tables | {table: tables[table][rows]})
+
+
+@pytest.mark.parametrize(("name", "table"), GROWING_TABLES.items())
+def test_a_rerun_takes_in_what_its_table_has_gained(spark, data_dir, tmp_path, monkeypatch, name, table):
+    monkeypatch.setattr(backfills, "DELIVERIES", 1)
+    # New events get higher numbers. In the other tables, new rows may lie anywhere.
+    earlier = slice(2000) if table == "shop_events" else slice(None, None, 2)
+    QUERIES[name](spark, _with_part_of(table, earlier, data_dir, tmp_path / "earlier"), tmp_path / "out")
+    check(name, data_dir, QUERIES[name](spark, data_dir, tmp_path / "out").toArrow(), Store(spark, tmp_path / "out"))
+
+
+def test_events_that_slip_in_among_merged_ones_are_reported(spark, data_dir, tmp_path):
+    every_other = _with_part_of("shop_events", slice(None, None, 2), data_dir, tmp_path / "earlier")
+    reduction.reduce_log_in_chunks(spark, every_other, tmp_path / "out", waves=1)
+    with pytest.raises(ValueError, match="count it anew"):
+        reduction.reduce_log_in_chunks(spark, data_dir, tmp_path / "out", waves=1)
+
+
+def test_a_late_file_that_sorts_first_gets_new_numbers_and_loaded_files_stay_shut(spark, tmp_path):
+    folder, line = write_tables(tmp_path / "in"), "2023-04-01 00:00:00 UTC,view,1,2,,,9.5,3,s\n"
+    (raw := tmp_path / "in/log_lines").mkdir()
+    (raw / "day2.csv.gz").write_bytes(gzip.compress(2 * line.encode()))
+    ingestion.append_new_events(spark, folder, tmp_path / "out")
+    # This damage is made up for the test: reading the file again would fail.
+    (raw / "day2.csv.gz").write_bytes(b"no longer compressed")
+    (raw / "day [1] é.csv").write_text(line)
+    for _ in range(2):
+        events = ingestion.append_new_events(spark, folder, tmp_path / "out")
+        assert_rows(events.selectExpr("origin_no", "file_name LIKE 'day2%'"), [(0, True), (1, True), (2, False)])
+    assert_rows(read_table(spark, tmp_path / "out", "shop_events").select("event_no"), [(1,), (3,), (5,)])
 
 
 def test_ingesting_again_replaces_events_and_quarantine(spark, data_dir, tmp_path):
@@ -117,9 +152,12 @@ def test_an_interval_is_published_once_and_later_events_are_set_aside(spark, tmp
         rows = [(at(minutes=minute), "view") for minute in minutes]
         return small_table(spark, rows, "event_time timestamp, event_type string")
 
-    # With a delay of 10 minutes, the first delivery closes everything before minute 20, and the second before 50.
-    deliveries = [views(1, 2, 7, 30), views(3, 19.99, 20, 31, 64), views(49, 50)]
+    # With a delay of 10 minutes, the first delivery closes everything before minute 20, and the third before 50.
+    # A clock that is a year ahead changes nothing, not even if its event comes alone.
+    deliveries = [views(1, 2, 7, 30, 525_600), views(525_601), views(3, 19.99, 20, 31, 64), views(49, 50)]
     store = _stream_each(deliveries, tmp_path, lambda stream, store: publish_closed_intervals(stream, store, 600))
     published = store.read("closed_intervals").select("interval_start", "n_view")
     assert_rows(published, [(at(minutes=minute), count) for minute, count in {0: 2, 5: 1, 20: 1, 30: 2}.items()])
     assert_rows(store.read("late_events"), views(3, 19.99, 49))
+    still_open = store.read("open_intervals").select("interval_start", "n_view")
+    assert_rows(still_open, [(at(minutes=minute), count) for minute, count in {50: 1, 60: 1, 525_600: 2}.items()])

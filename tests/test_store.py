@@ -58,7 +58,7 @@ def test_appending_matches_columns_by_name(spark, tmp_path):
 
 @pytest.mark.parametrize("last_changes", [([(4, 40), (1, 11)], [(1, 12)]), ([(1, 11)], [(4, 40), (1, 12)])])
 def test_upserts_survive_compaction(spark, tmp_path, monkeypatch, last_changes):
-    monkeypatch.setattr("cartlens.sources.store.MAX_UPSERT_PARTS", 2)
+    monkeypatch.setattr("cartlens.sources.store.PARTS_PER_MERGE", 3)
     store = Store(spark, tmp_path)
     with store.transaction():
         for changes in ([(1, 10), (2, 20), (3, 30)], [(2, None)], *last_changes):
@@ -67,6 +67,27 @@ def test_upserts_survive_compaction(spark, tmp_path, monkeypatch, last_changes):
     assert len(store.paths("rows")) == 2
 
 
+def test_many_appends_leave_few_parts_and_do_not_rewrite_old_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartlens.sources.store.PARTS_PER_MERGE", 3)
+    listed = []
+    for number in range(17):
+        Store(spark, tmp_path).append("ids", spark.range(number, number + 1, 1, 1))
+        listed.append(Store(spark, tmp_path).paths("ids"))
+    assert_rows(Store(spark, tmp_path).read("ids"), zip(range(17)))
+    assert max(map(len, listed)) == 5 and len({paths[0] for paths in listed[8:]}) == 1
+
+
+@pytest.mark.parametrize("keep", [workspace.materialize, workspace.materialize_columns])
+def test_releasing_removes_only_what_was_materialized(spark, tmp_path, keep):
+    shared, stored = Path(spark.conf.get("spark.checkpoint.dir")), Store(spark, tmp_path).replace("ids", spark.range(2))
+    before = set(shared.rglob("part-*"))
+    kept = keep(stored)
+    workspace.release(stored, kept.select("id"))
+    assert kept.count() == 2
+    workspace.release(kept)
+    assert set(shared.rglob("part-*")) == before and stored.count() == 2
+
+
 def test_csv_reads_back_unchanged(spark, tmp_path):
     texts = [None, " padded ", 'a "quote", a comma', "back\\", '\\"', "two\nlines", "#first", "NaN", "🌿"]
     clock = datetime(2023, 4, 2, 2, 30)
