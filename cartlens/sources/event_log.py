@@ -18,7 +18,8 @@ from cartlens.functions.text import (
 from cartlens.functions.times import parse_instant
 from cartlens.schema import LOG_COLUMNS, LOG_HEADER, LOG_TYPES
 
-_PARSERS = {"timestamp": parse_instant, "bigint": parse_whole_number, "double": parse_decimal_number}
+PARSERS = {"timestamp": parse_instant, "bigint": parse_whole_number, "double": parse_decimal_number}
+INFERRED_TYPES = ("bigint", "double", "string")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def _texts() -> dict[str, Column]:
 
 
 def _typed(texts: DataFrame) -> DataFrame:
-    return texts.withColumns({name: _PARSERS[kind](name) for name, kind in LOG_TYPES.items() if kind in _PARSERS})
+    return texts.withColumns({name: PARSERS[kind](name) for name, kind in LOG_TYPES.items() if kind in PARSERS})
 
 
 def field_texts(lines: DataFrame) -> DataFrame:
@@ -55,6 +56,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return _typed(checked.withColumns(_texts())).drop("_fields")
 
 
+def type_width(text: str) -> Column:
+    """The place in ``INFERRED_TYPES`` of the narrowest type that holds a field; null if it has no value."""
+    return (
+        F.when(F.isnull(text) | (F.col(text) == "NaN"), None)
+        .when(parse_whole_number(text).isNotNull(), 0)
+        .when(is_decimal_number(text), 1)
+        .otherwise(2)
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest of bigint, double and string that holds every value."""
     fields = (
@@ -63,16 +74,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .select("file_name", F.posexplode("_fields").alias("place", "field"))
         .withColumn("text", field_text("field"))
     )
-    width = (
-        F.when(F.col("text").isNull() | (F.col("text") == "NaN"), None)
-        .when(parse_whole_number("text").isNotNull(), 0)
-        .when(is_decimal_number("text"), 1)
-        .otherwise(2)
-    )
-    widest = fields.select("file_name", "place", width.alias("width")).groupBy("file_name", "place")
+    widest = fields.select("file_name", "place", type_width("text").alias("width")).groupBy("file_name", "place")
     return widest.agg(F.count("width").alias("n_values"), F.max("width").alias("width")).select(
         "file_name",
         F.get(F.lit(list(LOG_COLUMNS)), "place").alias("column_name"),
         "n_values",
-        F.get(F.lit(["bigint", "double", "string"]), "width").alias("inferred_type"),
+        F.get(F.lit(list(INFERRED_TYPES)), "width").alias("inferred_type"),
     )

@@ -1,6 +1,6 @@
 """The classifier's ordered feature names, as lines of text."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.text import trim_blanks
@@ -52,9 +52,19 @@ def export_names(features: DataFrame, store: Store, table: str) -> None:
     store.replace(table, features.orderBy("feature_no").select(_as_line(F.col("name"))), "text")
 
 
+def import_names(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``feature_no`` and original ``name`` of each line that ``export_names`` wrote."""
+
+    def with_line_ends(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    name = F.array_join(F.transform(F.split("line", r"\\\\"), with_line_ends), "\\")
+    return read_numbered_lines(spark, paths).select(F.col("line_no").alias("feature_no"), name.alias("name"))
+
+
 def verify_export(features: DataFrame, store: Store, table: str) -> None:
-    """Fail unless the exported text reads back as the same names in the same order."""
-    expected = number_rows(features, [], "feature_no").select("pos", _as_line(F.col("name")))
-    found = read_numbered_lines(store.spark, store.paths(table)).select("line_no", "line")
-    if not expected.union(found).groupBy("pos", "line").count().where(F.col("count") != 2).isEmpty():
+    """Fail unless importing the exported text gives the same names in the same order."""
+    expected = number_rows(features, [], "feature_no").select("pos", "name")
+    found = import_names(store.spark, store.paths(table))
+    if not expected.union(found).groupBy("pos", "name").count().where(F.col("count") != 2).isEmpty():
         raise ValueError(f"The exported feature list {table} does not read back as it was written.")

@@ -1,13 +1,15 @@
 """Raw text in, typed rows out. The broken lines and bodies here are made up for the tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from cartlens.functions.times import floor_time, hour_of_day, parse_instant, parse_wall_clock
 from cartlens.schema import LOG_HEADER
 from cartlens.sources.event_log import check_lines
-from cartlens.sources.feature_list import export_names, verify_export
+from cartlens.sources.feature_list import export_names, import_names, verify_export
+from cartlens.sources.headed_csv import read_by_header
 from cartlens.sources.requests import parse_bodies
 from cartlens.sources.store import Store
 from cartlens.sources.text_files import read_numbered_lines
@@ -48,7 +50,26 @@ def test_lines_are_numbered_through_files_and_their_pieces(spark, tmp_path):
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
     expected = [(name, line) for name, lines in files.items() for line in lines]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}):
-        assert_rows(read_numbered_lines(spark, str(tmp_path)), [(no, *row) for no, row in enumerate(expected)])
+        numbered = read_numbered_lines(spark, str(tmp_path))
+    # By now Spark would split the files differently.
+    assert_rows(numbered, [(no, *row) for no, row in enumerate(expected)])
+
+
+def test_numbering_stores_no_lines(spark, tmp_path):
+    def stored_bytes():
+        return sum(path.stat().st_size for path in Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    spark.range(0, 20_000, 1, 2).selectExpr("sha2(string(id), 256)").write.text(f"{tmp_path}/raw")
+    before = stored_bytes()
+    assert read_numbered_lines(spark, f"{tmp_path}/raw").count() == 20_000 and stored_bytes() - before < 10_000
+
+
+def test_columns_are_found_by_each_header_and_typed_by_all_values(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('\ufeffid,"a.b",size,note\n1,"x, y",2,\nid,cut\n')
+    (tmp_path / "two.csv").write_text("size,other,id\r\n2.5,z,9007199254740993\r\nsize,other,id\r\nNaN,z,\r\n")
+    loaded = read_by_header(spark, str(tmp_path), ["id", "size", "a.b", "absent"]).drop("file_path")
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "string", "string"]
+    assert_rows(loaded, [(1, 2.0, "x, y", None), (9007199254740993, 2.5, None, None), (None,) * 4])
 
 
 def test_bodies_become_ordered_items(spark):
@@ -70,3 +91,9 @@ def test_an_export_in_the_wrong_order_is_noticed(spark, tmp_path):
     export_names(small_table(spark, enumerate("ab"), schema), store, "names")
     with pytest.raises(ValueError, match="does not read back"):
         verify_export(small_table(spark, enumerate("ba"), schema), store, "names")
+
+
+def test_exported_names_come_back_unchanged(spark, tmp_path):
+    store, names = Store(spark, tmp_path), ["brand_ac\\dc", "two\nlines\r", "\\n", "\\\n", "\\\\r\\", " é "]
+    export_names(small_table(spark, enumerate(names), "feature_no bigint, name string"), store, "names")
+    assert_rows(import_names(spark, store.paths("names")), enumerate(names))
