@@ -72,12 +72,13 @@ class PurchaseClassifier:
         return cls.from_tables(store.read("svm_models"), store.read("vocabulary"))
 
     def save(self, store: Store) -> None:
-        """Store scaler, machine and vocabulary as one version, and the feature names as text."""
+        """Store scaler, machine and vocabulary as one version, with the names as text and the note ``settled``."""
         machine = self.machine.to_records() if self.machine else (None, None, None)
         model = small_table(store.spark, [(1, *self.encoder.scaler, *machine)], TABLE_SCHEMAS["svm_models"])
         with store.transaction():
             store.replace_all(svm_models=model, vocabulary=self.encoder.vocabulary)
             export_names(self.encoder.vocabulary, store, "feature_list")
+            store.note(settled=self.machine and self.machine.settled)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the encoded features, ``margin`` and ``prediction``. This also works on a stream."""

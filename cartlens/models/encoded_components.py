@@ -19,7 +19,7 @@ from cartlens.models.components import leading_eigenvectors
 from cartlens.models.tasks import as_lists, as_matrix, distributed_sum
 from cartlens.operators.encoding import FLAGS
 from cartlens.operators.joins import attach, broadcast_if_small
-from cartlens.workspace import materialize, small_table
+from cartlens.workspace import materialize, release, small_table
 
 MAX_LOCAL_FEATURES = 2048
 _PRICE, _ONE = 0, -1
@@ -48,6 +48,7 @@ class EncodedComponents:
         n_features = max(n_features, 1)
         solve = _solve_locally if n_features <= MAX_LOCAL_FEATURES else _solve_by_joins
         variances, loadings = solve(moments, n_features, min(count, n_features))
+        release(cells)
         return cls(variances, total_variance, loadings)
 
     def explained_variance(self) -> DataFrame:
@@ -96,7 +97,7 @@ def _solve_by_joins(moments: DataFrame, n_features: int, count: int) -> tuple[np
     """Each iteration finds the best vectors among the current ones, their last steps and their residuals.
 
     Every ``basis`` vector is held with its ``image`` under the covariance matrix. Only the residuals are
-    ``fresh``; the images of the others are combinations of known ones.
+    ``fresh``; the images of the others are combinations of known ones. Two such tables are kept at most.
     """
     block = count + _SPARE_VECTORS
     start = F.array(*[draw_fraction(place, "basis", "j") - 0.5 for place in range(block)])
@@ -105,15 +106,19 @@ def _solve_by_joins(moments: DataFrame, n_features: int, count: int) -> tuple[np
     n_current, n_fresh, variances = 0, block, np.zeros(count)
     for _ in range(_MAX_ITERATIONS):
         pairs, width = materialize(_with_fresh_images(moments, vectors, n_fresh)), 2 * n_current + n_fresh
+        release(vectors)
         estimates, best = _best_combinations(*_inner_products(pairs, width), block)
         previous, variances = variances, estimates[:count]
         if np.abs(variances - previous).max() <= _SETTLED * variances[0]:
             loadings = pairs.select(F.col("j").alias("feature_no"), _times(best[:, :count], "basis").alias("loading"))
-            return variances, materialize(loadings)
+            loadings = materialize(loadings)
+            release(pairs)
+            return variances, loadings
         kept = np.hstack([best, best * (np.arange(width) >= n_current)[:, None]])
         residuals = _times(np.vstack([-best * estimates, best]), F.concat("basis", "image"))
         columns = {"fresh": residuals, "basis": _times(kept, "basis"), "image": _times(kept, "image")}
         vectors = materialize(pairs.withColumns(columns))
+        release(pairs)
         n_current = n_fresh = len(estimates)
     raise ArithmeticError(f"The components did not settle in {_MAX_ITERATIONS} iterations.")
 

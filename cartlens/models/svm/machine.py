@@ -70,12 +70,16 @@ class Kernel:
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A margin is the intercept plus each support vector's coefficient times its kernel value."""
+    """A margin is the intercept plus each support vector's coefficient times its kernel value.
+
+    ``settled`` tells whether the fit reached its minimum; it is unknown for a machine that was loaded.
+    """
 
     gamma: float
     intercept: float
     coefficients: np.ndarray
     vectors: Points
+    settled: bool | None = None
 
     @classmethod
     def from_records(cls, gamma: float, intercept: float, vectors: Sequence[Sequence]) -> "KernelMachine":
@@ -110,4 +114,5 @@ class KernelMachine:
             with np.errstate(over="ignore"):
                 return pa.array(self.margins(points), mask=np.isnan(points.prices))
 
-        return kernel_margin(*VECTOR_COLUMNS)
+        # The mark only stops Spark from scoring a row again for a filter on its margin.
+        return kernel_margin.asNondeterministic()(*VECTOR_COLUMNS)

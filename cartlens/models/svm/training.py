@@ -17,7 +17,7 @@ from cartlens.functions.arrays import values_in_order
 from cartlens.functions.draws import draw_fraction
 from cartlens.models.svm.machine import TILE_ROWS, VECTOR_COLUMNS, Kernel, KernelMachine, Points
 from cartlens.models.tasks import distributed_sum
-from cartlens.workspace import materialize
+from cartlens.workspace import materialize, release
 
 LANDMARKS = 256
 
@@ -51,8 +51,9 @@ def fit_machine(
     gamma = gamma or _scale_gamma(points, n_features)
     chosen = points.orderBy("wait").limit(landmarks).agg(values_in_order(F.struct(*VECTOR_COLUMNS), "wait"))
     vectors = Points.from_rows(chosen.first()[0])
-    solution = _minimise(points, vectors, gamma, penalty)
-    return KernelMachine(gamma, float(solution[-1]), solution[:-1], vectors)
+    solution, settled = _minimise(points, vectors, gamma, penalty)
+    release(points)
+    return KernelMachine(gamma, float(solution[-1]), solution[:-1], vectors, settled)
 
 
 def _scale_gamma(points: DataFrame, n_features: int) -> float:
@@ -66,8 +67,8 @@ def _scale_gamma(points: DataFrame, n_features: int) -> float:
     return 1 / (n_features * variance) if variance > 0 else 1.0
 
 
-def _minimise(points: DataFrame, vectors: Points, gamma: float, penalty: float) -> np.ndarray:
-    """The landmarks' coefficients followed by the intercept."""
+def _minimise(points: DataFrame, vectors: Points, gamma: float, penalty: float) -> tuple[np.ndarray, bool]:
+    """The landmarks' coefficients followed by the intercept, and whether they settled."""
     # In this basis the landmarks' kernel matrix is the identity, so the regulariser is a plain sum of squares.
     lengths, directions = np.linalg.eigh(Kernel(vectors, gamma)(vectors))
     independent = lengths > lengths[-1] * 1e-10
@@ -87,8 +88,8 @@ def _minimise(points: DataFrame, vectors: Points, gamma: float, penalty: float)
         step = -np.linalg.solve(penalty * basis.T @ curvature @ basis + np.diag(ridge), gradient)
         weights, best_cost, caution = trial, cost, caution * _CAUTION_DECAY
         if -gradient @ step <= _SETTLED * cost:
-            break
-    return basis @ weights
+            return basis @ weights, True
+    return basis @ weights, False
 
 
 def _measure(

@@ -33,11 +33,12 @@ def _record(**fields) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
-def count_outcomes(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with a column for each of the four ``CELLS``."""
+def count_outcomes(scores: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """One row per key with a column for each of the four ``CELLS``. ``weight`` says how often a row counts."""
+    size = F.col(weight) if weight else F.lit(1)
     cells = [
-        F.count_if((F.col("label") == label) & (predicted_label("score") == prediction)).alias(name)
-        for name, (label, prediction) in CELLS.items()
+        F.sum(F.when((F.col("label") == label) & (predicted_label("score") == guess), size).otherwise(0)).alias(name)
+        for name, (label, guess) in CELLS.items()
     ]
     return _usable(scores).groupBy(*keys).agg(*cells).where(F.greatest(*CELLS) > 0)
 
@@ -76,15 +77,20 @@ def classification_report(scores: DataFrame, keys: Sequence[str] = ()) -> DataFr
     return count_outcomes(scores, keys).select(*keys, F.inline(F.array_compact(entries)))
 
 
-def _thresholds(scores: DataFrame, keys: Sequence[str]) -> Ordered:
-    """The distinct scores, highest first, each with its ``n_positive`` and ``n_negative`` rows."""
+def rank_scores(scores: DataFrame | Ordered, keys: Sequence[str] = ()) -> Ordered:
+    """The distinct scores, highest first, each with its ``n_positive`` and ``n_negative`` rows.
+
+    The curves and the area accept this result in place of the scores, and then share one sort.
+    """
+    if isinstance(scores, Ordered):
+        return scores
     tied = _usable(scores).groupBy(*keys, F.col("score").alias("threshold")).agg(*_class_sizes())
     return by_sorting(tied, keys, F.desc("threshold"))
 
 
-def roc_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def roc_curve(scores: DataFrame | Ordered, keys: Sequence[str] = ()) -> DataFrame:
     """The points that shape the ROC curve, from the origin on; points inside a straight run are left out."""
-    thresholds = _thresholds(scores, keys)
+    thresholds = rank_scores(scores, keys)
     points = thresholds.scan(
         true_pos=running_sum("n_positive"),
         false_pos=running_sum("n_negative"),
@@ -112,9 +118,9 @@ def _area() -> Column:
     return F.try_divide(right_pairs, F.sum("n_positive").cast("double") * F.sum("n_negative"))
 
 
-def roc_area(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def roc_area(scores: DataFrame | Ordered, keys: Sequence[str] = ()) -> DataFrame:
     """The exact ``auc``: the share of positive-negative pairs in the right order, ties counting half."""
-    points = _thresholds(scores, keys).scan(true_pos=running_sum("n_positive"))
+    points = rank_scores(scores, keys).scan(true_pos=running_sum("n_positive"))
     sizes = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
     return points.groupBy(*keys).agg(*sizes, _area().alias("auc"))
 
@@ -140,9 +146,9 @@ def approx_roc_area(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def precision_recall_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def precision_recall_curve(scores: DataFrame | Ordered, keys: Sequence[str] = ()) -> DataFrame:
     """Precision and recall at each distinct score, lowest first, then the end point: precision 1, recall 0."""
-    points = _thresholds(scores, keys).scan(
+    points = rank_scores(scores, keys).scan(
         from_top=position(first=1),
         n_thresholds=group_total(F.sum, F.lit(1)),
         true_pos=running_sum("n_positive"),

@@ -15,12 +15,11 @@ from cartlens.functions.values import is_finite, purchase_label
 from cartlens.operators.cleaning import fill_unknown
 from cartlens.operators.joins import attach, broadcast_if_small
 from cartlens.operators.ordering import by_sorting, position, previous_value
-from cartlens.operators.scaling import Scaler, fit_scalers, scaler_of
+from cartlens.operators.scaling import Scaler, moments_of, pool_scalers, scaler_of
 from cartlens.schema import LEVEL_COLUMNS
-from cartlens.workspace import materialize, small_table
+from cartlens.workspace import materialize, release, small_table
 
 FLAGS = ("brand_feature", "category_feature")
-MAX_EXPANDED_FLAGS = 10_000
 
 
 def feature_name(column: str) -> Column:
@@ -39,11 +38,18 @@ def lower_levels(rows: DataFrame) -> DataFrame:
     return fill_unknown(rows).withColumns({column: F.lower(column) for column in LEVEL_COLUMNS})
 
 
-def learn_vocabulary(events: DataFrame) -> DataFrame:
+def summarise_levels(events: DataFrame, *keys: str) -> DataFrame:
+    """All that encoding needs of the log, from one scan: counts and price moments per brand, category and key."""
+    groups = fill_unknown(events).groupBy(*LEVEL_COLUMNS, *keys)
+    return materialize(groups.agg(F.count("*").alias("n_events"), *moments_of("price")))
+
+
+def learn_vocabulary(summary: DataFrame) -> DataFrame:
     """``feature_no``, ``name`` and ``n_events`` of price and of each column's sorted levels but its first."""
-    columns = [F.when(is_finite("price"), "price"), *map(feature_name, LEVEL_COLUMNS)]
-    seen = fill_unknown(events).select(F.posexplode(F.array(*columns)), F.lit(1)).dropna()
-    always = small_table(events.sparkSession, [(0, "price", 0)], "column_no int, name string, n_events bigint")
+    price = F.struct(F.lit("price").alias("name"), F.col("n_values").alias("n_events"))
+    levels = [F.struct(feature_name(column).alias("name"), "n_events") for column in LEVEL_COLUMNS]
+    seen = summary.select(F.posexplode(F.array(price, *levels))).select("pos", "col.*")
+    always = small_table(summary.sparkSession, [(0, "price", 0)], "column_no int, name string, n_events bigint")
     counts = always.union(seen).groupBy("column_no", "name").agg(F.sum("n_events").alias("n_events"))
     ranked = by_sorting(counts, [], "column_no", "name").scan(
         pos=position(), column_before=previous_value("column_no")
@@ -53,14 +59,15 @@ def learn_vocabulary(events: DataFrame) -> DataFrame:
     return kept.select((F.col("pos") - F.col("column_no")).alias("feature_no"), "name", "n_events")
 
 
-def name_flags(events: DataFrame) -> tuple[DataFrame, Scaler]:
-    """Add the ``FLAGS`` as feature names, and fit the price scaler. One aggregate does, with no vocabulary."""
-    scaler, *first_levels = events.agg(scaler_of("price"), *map(F.min, LEVEL_COLUMNS)).first()
+def name_flags(events: DataFrame) -> tuple[DataFrame, Scaler, tuple[int, int]]:
+    """Add the ``FLAGS`` to labelled events as names. One aggregate does, and also gives scaler and class sizes."""
+    sizes = F.array(*[F.count_if(F.col("label") == label) for label in (0, 1)])
+    scaler, class_sizes, *first_levels = events.agg(scaler_of("price"), sizes, *map(F.min, LEVEL_COLUMNS)).first()
     flags = {
         flag: F.when(F.col(column) != first_level, feature_name(column))
         for flag, column, first_level in zip(FLAGS, LEVEL_COLUMNS, first_levels)
     }
-    return events.withColumns(flags), Scaler(*scaler)
+    return events.withColumns(flags), Scaler(*scaler), tuple(class_sizes)
 
 
 def with_sparse_flags(encoded: DataFrame) -> DataFrame:
@@ -79,8 +86,15 @@ class Encoder:
     @classmethod
     def fit(cls, events: DataFrame) -> "Encoder":
         """Learn the scaler and the vocabulary from events."""
-        vocabulary = learn_vocabulary(events).where(F.col("n_events") > 0).select("feature_no", "name")
-        return cls(fit_scalers(events, ["price"])["price"], materialize(vocabulary))
+        encoder = cls.from_summary(summary := summarise_levels(events))
+        release(summary)
+        return encoder
+
+    @classmethod
+    def from_summary(cls, summary: DataFrame) -> "Encoder":
+        """Learn them from the result of ``summarise_levels``."""
+        vocabulary = learn_vocabulary(summary).where(F.col("n_events") > 0).select("feature_no", "name")
+        return cls(pool_scalers(summary), materialize(vocabulary))
 
     @cached_property
     def _measured_vocabulary(self) -> DataFrame:
@@ -94,14 +108,16 @@ class Encoder:
             encoded = attach(encoded.withColumn("_name", feature_name(column)), numbers, ["_name"], "left")
         return encoded.drop("_name")
 
-    def expand(self, encoded: DataFrame, *kept: str) -> DataFrame:
-        """Encoded rows with one column per feature, for tools that cannot read the compact form.
+    def as_csv_lines(self, encoded: DataFrame, *kept: str) -> DataFrame:
+        """Encoded rows as CSV for tools that cannot read the compact form: the ``kept`` numbers, then every feature.
 
-        A flag's column is named ``<feature_no>:<name>``, since Spark takes names that differ by case for the same.
+        A line is built from runs of zeros between its set flags, so any number of features will do.
         """
-        flags = self.vocabulary.where(F.col("name") != "price").orderBy("feature_no").take(MAX_EXPANDED_FLAGS + 1)
-        if len(flags) > MAX_EXPANDED_FLAGS:
-            raise ValueError(f"Over {MAX_EXPANDED_FLAGS} flags do not fit into columns; use the compact form.")
-        is_set = [" OR ".join(f"{column} <=> {flag.feature_no}" for column in FLAGS) for flag in flags]
-        names = [f"{flag.feature_no}:{flag.name}" for flag in flags]
-        return encoded.selectExpr(*kept, "price_scaled", *is_set).toDF(*kept, "price", *names)
+        n_flags = self.vocabulary.where(F.col("name") != "price").count()
+        numbers = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (*kept, "price_scaled")]
+        parts, written = [F.concat_ws(",", *numbers)], F.lit(0)
+        for flag in FLAGS:
+            parts.append(F.concat(F.repeat(F.lit(",0"), (F.col(flag) - written - 1).cast("int")), F.lit(",1")))
+            written = F.coalesce(flag, written)
+        parts.append(F.repeat(F.lit(",0"), (n_flags - written).cast("int")))
+        return encoded.select(F.concat_ws("", *parts).alias("line"))

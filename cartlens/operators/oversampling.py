@@ -14,9 +14,10 @@ NEIGHBOURS = 5
 _ADDED_ROWS_PER_TASK = 2_000_000
 
 
-def class_sizes(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows with ``label`` 0 and with ``label`` 1."""
-    return tuple(rows.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first())
+def class_sizes(rows: DataFrame, weight: str | None = None) -> tuple[int, int]:
+    """The number of rows with ``label`` 0 and with ``label`` 1. ``weight`` says how often a row counts."""
+    sums = [F.sum(F.when(F.col("label") == label, F.col(weight) if weight else F.lit(1))) for label in (0, 1)]
+    return tuple(size or 0 for size in rows.agg(*sums).first())
 
 
 def can_balance(sizes: Sequence[int]) -> bool:

@@ -35,6 +35,25 @@ def scaler_of(column: str) -> Column:
     )
 
 
+def moments_of(column: str) -> list[Column]:
+    """The aggregates of a group's finite values that ``pool_scalers`` needs."""
+    value = finite(F.col(column).cast("double"))
+    moments = {"n_values": F.count, "mean": F.avg, "variance": F.var_pop, "least": F.min, "greatest": F.max}
+    return [aggregate(value).alias(name) for name, aggregate in moments.items()]
+
+
+def pool_scalers(groups: DataFrame) -> Scaler:
+    """The scaler of all values, from the ``moments_of`` their groups."""
+
+    def pooled(per_group: Column) -> Column:
+        return F.try_divide(F.sum(F.col("n_values") * per_group), F.sum("n_values"))
+
+    mean, least, greatest = groups.agg(pooled(F.col("mean")), F.min("least"), F.max("greatest")).first()
+    if least == greatest:
+        return Scaler(least, 1.0)
+    return Scaler(mean, groups.agg(F.sqrt(pooled(F.col("variance") + (F.col("mean") - mean) ** 2))).first()[0] or 1.0)
+
+
 def fit_scalers(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaler]:
     """A scaler for each column, from its finite values, in one pass."""
     fitted = rows.agg(*[scaler_of(name) for name in columns]).first()

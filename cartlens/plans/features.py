@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cartlens.functions.values import purchase_label
 from cartlens.inputs import read_log_lines
 from cartlens.operators import sampling
-from cartlens.operators.encoding import FLAGS, Encoder, labelled_events, learn_vocabulary, name_flags
+from cartlens.operators.encoding import FLAGS, Encoder, labelled_events, learn_vocabulary, name_flags, summarise_levels
 from cartlens.operators.neighbours import nearest_neighbours
-from cartlens.operators.oversampling import NEIGHBOURS, class_sizes, smote
+from cartlens.operators.oversampling import NEIGHBOURS, smote
 from cartlens.operators.scaling import fit_scalers, scalers_from_table, scalers_to_table
 from cartlens.schema import STUDY_COLUMNS
 from cartlens.sources.event_log import parse_events
@@ -30,7 +30,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the ordered one-hot feature list from the log."""
-    return learn_vocabulary(read_table(spark, data_dir, "shop_events"))
+    return learn_vocabulary(summarise_levels(read_table(spark, data_dir, "shop_events")))
 
 
 def prepare_purchase_features(
@@ -38,7 +38,7 @@ def prepare_purchase_features(
 ) -> DataFrame:
     """Store every event's label and features, with the feature list and the price scaler that made them.
 
-    ``wide_csv`` also writes them as ``feature_matrix``, with a column per feature.
+    ``wide_csv`` also writes them as ``feature_matrix``: the label, then a column per line of the feature list.
     """
     store, events = Store(spark, output_dir), read_table(spark, data_dir, "shop_events")
     encoder = Encoder.fit(events)
@@ -49,7 +49,7 @@ def prepare_purchase_features(
         )
         export_names(encoder.vocabulary, store, "feature_list")
         if wide_csv:
-            store.replace("feature_matrix", encoder.expand(store.read("features"), "label"), "csv")
+            store.replace("feature_matrix", encoder.as_csv_lines(store.read("features"), "label"), "text")
     return store.read("features")
 
 
@@ -63,7 +63,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def purchase_neighbours(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
     """Find each purchase's five nearest other purchases in feature space."""
-    events, scaler = name_flags(labelled_events(read_table(spark, data_dir, "shop_events")))
+    events, scaler, _ = name_flags(labelled_events(read_table(spark, data_dir, "shop_events")))
     purchases = materialize(events.where(F.col("label") == 1).select("event_no", "price", *FLAGS))
     found = nearest_neighbours(purchases, "event_no", "price", FLAGS, NEIGHBOURS, scaler.deviation, tolerance)
     return found.select("event_no", "place", F.col("neighbour.id").alias("neighbour_no"), "neighbour.distance")
@@ -76,7 +76,7 @@ def approx_purchase_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that balance purchases and other events, interpolated between neighbours of the smaller class."""
-    events, scaler = name_flags(labelled_events(read_table(spark, data_dir, "shop_events")))
-    added = smote(events, class_sizes(events), "event_no", "price", FLAGS, scaler.deviation, SEED)
+    events, scaler, sizes = name_flags(labelled_events(read_table(spark, data_dir, "shop_events")))
+    added = smote(events, sizes, "event_no", "price", FLAGS, scaler.deviation, SEED)
     scaled = added.withColumn("price", scaler.apply("price"))
     return scaled.withColumnsRenamed({"price": "price_scaled", "flags": "flag_names", "amounts": "flag_values"})

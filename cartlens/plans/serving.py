@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.values import purchase_label, ratio_or_zero
+from cartlens.functions.values import ratio_or_zero
 from cartlens.inputs import read_classifier
 from cartlens.models.classifier import INPUT_COLUMNS, PurchaseClassifier, requested_offers
 from cartlens.operators.classifier_metrics import count_outcomes
-from cartlens.operators.cleaning import fill_unknown
-from cartlens.operators.encoding import FLAGS, lower_levels
+from cartlens.operators.encoding import FLAGS, labelled_events, lower_levels
 from cartlens.operators.joins import lookup
 from cartlens.plans.training import fit_classifier
 from cartlens.schema import LEVEL_COLUMNS
@@ -66,24 +65,19 @@ def answer_prediction_requests(spark: SparkSession, data_dir: str, output_dir: s
     return Store(spark, output_dir).replace("responses", responses)
 
 
-def _scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    filled = fill_unknown(read_table(spark, data_dir, "shop_events"))
-    events = filled.withColumn("logged_category", F.col("category_code"))
-    return read_classifier(spark, data_dir).score_events(lower_levels(events))
-
-
 def stored_svm_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every logged event with the stored classifier."""
-    return _scored_events(spark, data_dir).select("event_no", "margin", "prediction")
+    events = lower_levels(read_table(spark, data_dir, "shop_events"))
+    return read_classifier(spark, data_dir).score_events(events).select("event_no", "margin", "prediction")
 
 
 def stored_svm_quality_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per category how well the stored classifier recognises the logged purchases."""
-    scores = _scored_events(spark, data_dir).select(
-        F.col("logged_category").alias("category_code"), purchase_label().alias("label"), F.col("margin").alias("score")
-    )
+    """Check per category how well the stored classifier recognises the logged purchases. Offers are counted first."""
+    offers = labelled_events(read_table(spark, data_dir, "shop_events")).groupBy(*INPUT_COLUMNS, "label").count()
+    scored = read_classifier(spark, data_dir).score(lower_levels(offers.withColumn("logged", F.col("category_code"))))
+    scores = scored.selectExpr("logged AS category_code", "label", "margin AS score", "count")
     found = F.col("true_pos")
-    return count_outcomes(scores, ["category_code"]).select(
+    return count_outcomes(scores, ["category_code"], "count").select(
         "*",
         ratio_or_zero(found, found + F.col("false_pos")).alias("purchase_precision"),
         ratio_or_zero(found, found + F.col("false_neg")).alias("purchase_recall"),

@@ -7,7 +7,7 @@ from cartlens.models.classifier import INPUT_COLUMNS, PurchaseClassifier, balanc
 from cartlens.models.encoded_components import EncodedComponents
 from cartlens.models.svm.training import fit_machine
 from cartlens.operators import classifier_metrics as metrics
-from cartlens.operators.encoding import Encoder, labelled_events
+from cartlens.operators.encoding import Encoder, labelled_events, summarise_levels
 from cartlens.operators.joins import once_per_value
 from cartlens.operators.oversampling import can_balance, class_sizes
 from cartlens.operators.sampling import random_split
@@ -24,10 +24,24 @@ def _training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
 
+def _encoder_and_sizes(labelled: DataFrame) -> tuple[Encoder, tuple[int, int]]:
+    summary = summarise_levels(labelled, "label")
+    return Encoder.from_summary(summary), class_sizes(summary, "n_events")
+
+
+def fit_on_all(labelled: DataFrame) -> PurchaseClassifier:
+    """Encode, balance and fit on all of these labelled events."""
+    encoder, sizes = _encoder_and_sizes(labelled)
+    if not can_balance(sizes):
+        return PurchaseClassifier(encoder, None)
+    examples = balanced_examples(labelled, sizes, encoder, SEED)
+    return PurchaseClassifier(encoder, fit_machine(examples, encoder.vocabulary.count(), SEED))
+
+
 def fit_classifier(events: DataFrame) -> tuple[PurchaseClassifier, DataFrame]:
     """Encode, balance, split and fit, in that order. Returns the classifier and the split examples."""
     labelled = labelled_events(events)
-    encoder, sizes = Encoder.fit(labelled), class_sizes(labelled)
+    encoder, sizes = _encoder_and_sizes(labelled)
     balanced = materialize(balanced_examples(labelled, sizes, encoder, SEED))
     examples = random_split(balanced, "example_id", TEST_SHARE, SEED)
     machine = fit_machine(_training_rows(examples), encoder.vocabulary.count(), SEED) if can_balance(sizes) else None
@@ -43,15 +57,17 @@ def train_purchase_classifier(spark: SparkSession, data_dir: str, output_dir: st
     classifier, examples = fit_classifier(read_table(spark, data_dir, "shop_events"))
     with store.transaction():
         classifier.save(store)
-        scores = store.replace("scores", with_predictions(examples, classifier.machine).select(*_RESULT))
+        wanted = examples.where(F.isnotnull("event_no") | (F.col("split") == "test"))
+        scores = store.replace("scores", with_predictions(wanted, classifier.machine).select(*_RESULT))
         tested = scores.where(F.col("split") == "test").withColumnRenamed("margin", "score")
+        ranked = metrics.rank_scores(tested)
         store.replace_all(
-            roc_curve=lambda: metrics.roc_curve(tested),
-            roc_area=lambda: metrics.roc_area(tested),
-            precision_recall_curve=lambda: metrics.precision_recall_curve(tested),
+            roc_curve=lambda: metrics.roc_curve(ranked),
+            roc_area=lambda: metrics.roc_area(ranked),
+            precision_recall_curve=lambda: metrics.precision_recall_curve(ranked),
             classification_report=metrics.classification_report(tested),
             confusion_matrix=metrics.confusion_matrix(tested),
-            class_sizes=scores.groupBy("label").agg(
+            class_sizes=examples.groupBy("label").agg(
                 F.count("event_no").alias("n_before"), F.count("*").alias("n_after")
             ),
         )
@@ -65,13 +81,7 @@ def _split_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the classifier without leakage: split first, and learn everything from the training events."""
     events = _split_events(spark, data_dir)
-    train = _training_rows(events)
-    sizes = class_sizes(train)
-    if not can_balance(sizes):
-        return with_predictions(events, None).select(*_RESULT)
-    encoder = Encoder.fit(train)
-    machine = fit_machine(balanced_examples(train, sizes, encoder, SEED), encoder.vocabulary.count(), SEED)
-    return PurchaseClassifier(encoder, machine).score_events(events).select(*_RESULT)
+    return fit_on_all(_training_rows(events)).score_events(events).select(*_RESULT)
 
 
 def svm_on_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,10 +91,9 @@ def svm_on_components(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     events = _split_events(spark, data_dir)
     train = _training_rows(events)
-    sizes = class_sizes(train)
+    encoder, sizes = _encoder_and_sizes(train)
     if not can_balance(sizes):
         return with_predictions(events, None).select(*_RESULT)
-    encoder = Encoder.fit(train)
     components = EncodedComponents.fit(encoder.encode(train), encoder.vocabulary.count(), KEPT_COMPONENTS)
     Store(spark, output_dir).replace("explained_variance", components.explained_variance())
     n_components = len(components.variances)

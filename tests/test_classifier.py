@@ -15,6 +15,7 @@ from cartlens.operators.neighbours import nearest_neighbours
 from cartlens.operators.oversampling import class_sizes, smote
 from cartlens.plans.features import prepare_purchase_features
 from cartlens.plans.training import fit_classifier
+from cartlens.sources.feature_list import import_names
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
 from cartlens.workspace import small_table
@@ -37,10 +38,12 @@ def test_the_first_level_and_unseen_levels_set_no_flag(spark):
 def test_the_wide_csv_has_a_column_per_feature(spark, tmp_path):
     data_dir = write_odd_tables(tmp_path / "tables")
     prepare_purchase_features(spark, data_dir, tmp_path / "out", wide_csv=True)
-    parts = Path(Store(spark, tmp_path / "out").paths("feature_matrix")[0]).glob("part-*")
-    written = pd.concat(map(pd.read_csv, parts)).dropna().drop(columns="label")
+    store = Store(spark, tmp_path / "out")
+    names = ["label", *frame_of(import_names(spark, store.paths("feature_list")), "feature_no").name]
+    parts = Path(store.paths("feature_matrix")[0]).glob("part-*")
+    written = pd.concat(pd.read_csv(part, names=names) for part in parts).dropna().drop(columns="label")
     expected = brute_force.dense_features(brute_force.priced_events(data_dir))
-    assert list(written.columns) == [f"{no}:{name}" if no else name for no, name in enumerate(expected.columns)]
+    assert list(written.columns) == list(expected.columns)
     assert_rows(written.itertuples(index=False), expected.itertuples(index=False))
 
 
@@ -90,6 +93,7 @@ def test_the_kernel_separates_two_rings(spark):
     x, y = (1 + 2 * labels + dice.normal(0, 0.2, 900)) * [np.cos(angles), np.sin(angles)]
     rings = small_table(spark, [(no, labels[no], 1.0, x[no], [1], [y[no]]) for no in range(900)], EXAMPLES)
     machine = fit_machine(rings.where("example_id < 600"), n_features=2, seed=1, landmarks=30)
+    assert machine.settled
     assert_allclose(machine.gamma, 1 / (2 * np.var([x[:600], y[:600]])))
     assert with_predictions(rings.where("example_id >= 600"), machine).where("label != prediction").count() == 0
 
