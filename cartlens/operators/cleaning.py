@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.values import nan_to_null
-from cartlens.operators.joins import lookup
+from cartlens.operators.joins import attach, broadcast_if_small
 from cartlens.schema import LEVEL_COLUMNS, UNKNOWN
+from cartlens.workspace import materialize
 
 
 def fill_unknown(rows: DataFrame, columns: Sequence[str] = LEVEL_COLUMNS) -> DataFrame:
@@ -20,13 +21,21 @@ def nans_to_nulls(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
 
 
+def missing_totals(rows: DataFrame, columns: Sequence[str], *more: Column) -> DataFrame:
+    """One row: ``n_rows``, each column's nulls and NaNs, and any further aggregates."""
+    missing = [F.count_if(F.isnull(name)).alias(name) for name in columns]
+    return nans_to_nulls(rows).agg(F.count("*").alias("n_rows"), *missing, *more)
+
+
+def by_column(totals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``missing_totals`` with a row per column."""
+    missing = totals.unpivot("n_rows", list(columns), "column_name", "n_missing")
+    return missing.select("column_name", "n_missing", "n_rows")
+
+
 def count_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its nulls and NaNs beside the number of rows."""
-    counts = nans_to_nulls(rows).agg(
-        F.count("*").alias("n_rows"), *[F.count_if(F.isnull(name)).alias(name) for name in columns]
-    )
-    missing = counts.unpivot("n_rows", list(columns), "column_name", "n_missing")
-    return missing.select("column_name", "n_missing", "n_rows")
+    return by_column(missing_totals(rows, columns), columns)
 
 
 def count_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,9 +48,12 @@ def count_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def mark_repeats(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """Add ``is_repeat``: whether a row with a lower id is equal in these columns. NaN becomes null.
 
-    Copies are merged by an aggregate, not a window, so a huge group of them never meets in one task.
+    Only a hash of each row is shuffled to find the suspects, and only these are compared in full. Copies are merged
+    by an aggregate, not a window, so a huge group of them never meets in one task.
     """
-    rows = nans_to_nulls(rows)
-    groups = rows.groupBy(*columns).agg(F.min(row_id).alias("_first"), F.count("*").alias("_copies"))
-    marked = lookup(rows, groups.where(F.col("_copies") > 1).drop("_copies"), columns, "left")
-    return marked.withColumn("is_repeat", F.coalesce(F.col(row_id) > F.col("_first"), F.lit(False))).drop("_first")
+    hashed = nans_to_nulls(rows).withColumn("_hash", F.xxhash64(*columns))
+    shared = broadcast_if_small(materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")))
+    suspects = materialize(attach(hashed, shared, ["_hash"], "left_semi"))
+    compared = attach(suspects, suspects.groupBy(*columns).agg(F.min(row_id).alias("_first")), columns)
+    confirmed = compared.select(*rows.columns, (F.col(row_id) > F.col("_first")).alias("is_repeat"))
+    return confirmed.union(attach(hashed, shared, ["_hash"], "left_anti").select(*rows.columns, F.lit(False)))

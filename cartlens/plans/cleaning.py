@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import hour_of_day
-from cartlens.operators.cleaning import count_missing, count_repeats, fill_unknown, mark_repeats
+from cartlens.operators.cleaning import (
+    by_column,
+    count_missing,
+    count_repeats,
+    fill_unknown,
+    mark_repeats,
+    missing_totals,
+)
 from cartlens.operators.ordering import number_rows
 from cartlens.schema import LEVEL_COLUMNS, LOG_COLUMNS
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
+from cartlens.workspace import materialize
 
 
 def first_events(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -39,12 +47,12 @@ def clean_event_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     with store.transaction():
         hour = hour_of_day("event_time").alias("hour")
         cleaned = store.replace("events", marked.select(*events.columns, hour, "is_repeat"))
+        totals = materialize(missing_totals(cleaned, LOG_COLUMNS, F.count_if("is_repeat").alias("n_repeats")))
+        if any(totals.select(*LEVEL_COLUMNS).first()):
+            raise ValueError("Brands or categories are still missing after filling.")
         store.replace_all(
             missing_before=count_missing(events, LOG_COLUMNS),
-            missing_after=count_missing(cleaned, LOG_COLUMNS),
-            repeats=cleaned.agg(F.count("*").alias("n_rows"), F.count_if("is_repeat").alias("n_repeats")),
+            missing_after=by_column(totals, LOG_COLUMNS),
+            repeats=totals.select("n_rows", "n_repeats"),
         )
-        unfilled = store.read("missing_after").where(F.col("column_name").isin(*LEVEL_COLUMNS)).where("n_missing > 0")
-        if not unfilled.isEmpty():
-            raise ValueError("Brands or categories are still missing after filling.")
     return cleaned

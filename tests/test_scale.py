@@ -3,9 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.inputs import read_purchases
+from cartlens.models.lstm.forecasting import forecast_ahead
 from cartlens.operators import joins
+from cartlens.operators.cleaning import mark_repeats
 from cartlens.operators.ordering import by_sorting, number_rows
-from cartlens.plans import ingestion, reduction, series
+from cartlens.operators.scaling import fit_minmax
+from cartlens.plans import ingestion, reduction, series, serving
+from cartlens.schema import LOG_COLUMNS
+from cartlens.sources.tables import read_table
 from tests.support import session_settings, tables_at
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,6 +43,33 @@ def test_series_windows_stay_in_the_jvm(spark, plan_of):
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def _nodes(plan: str, name: str) -> int:
+    return plan.partition("== Initial Plan ==")[0].count(name)
+
+
+def test_a_tail_is_one_scan_and_is_limited_before_its_shuffle(spark, plan_of):
+    plan = plan_of(series.series_tail(spark, tables_at("0.001")))
+    assert (_nodes(plan, "Scan parquet"), _nodes(plan, "WindowGroupLimit"), _nodes(plan, "Join")) == (1, 2, 0)
+
+
+def test_a_forecast_gathers_only_the_last_points(spark, plan_of):
+    purchases = read_purchases(spark, tables_at("0.001"))
+    scalers = fit_minmax(purchases, ["shop_id"], "n_purchase")
+    plan = plan_of(forecast_ahead(purchases, scalers, ["shop_id"], "interval_start", None, 3))
+    assert (_nodes(plan, "Scan parquet"), _nodes(plan, "WindowGroupLimit"), _nodes(plan, "Generate")) == (1, 2, 1)
+
+
+def test_quality_by_category_counts_in_one_scan_before_it_scores(spark, plan_of):
+    plan = plan_of(serving.stored_svm_quality_by_category(spark, tables_at("0.001")))
+    assert (_nodes(plan, "Scan parquet"), _nodes(plan, "ArrowEvalPython")) == (1, 1)
+
+
+def test_rows_without_a_twin_are_marked_without_a_shuffle(spark, plan_of):
+    marked = mark_repeats(read_table(spark, tables_at("0.001"), "shop_events"), LOG_COLUMNS, "event_no")
+    plan = plan_of(marked)
+    assert _nodes(plan, "Scan parquet") == 1 and _nodes(plan.partition("LeftAnti")[2], "ShuffleQueryStage") == 0
+
+
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(1, True), (1000, False)])
 def test_details_are_broadcast_only_if_their_bytes_fit(spark, plan_of, monkeypatch, text_length, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
