@@ -1,4 +1,4 @@
-"""Run any query or job by name: ``python -m cartlens JOB DATA_DIR [--output DIR]``."""
+"""Run any query or job by name: ``python -m cartlens JOB DATA_DIR [--output DIR] [--models DIR]``."""
 
 import argparse
 import importlib
@@ -6,15 +6,17 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from cartlens import plans
 from cartlens.session import build_session
 from cartlens.sources.store import Store
 
 
-def find_jobs() -> dict[str, Callable]:
-    """The public functions of ``cartlens.plans`` that take a session and the folder of the input tables."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "cartlens.plans.")]
+def find_jobs(*modules: ModuleType) -> dict[str, Callable]:
+    """The modules' public functions that take a session and the input folder; by default those of all ``plans``."""
+    listed = pkgutil.iter_modules(plans.__path__, "cartlens.plans.")
+    modules = modules or [importlib.import_module(found.name) for found in listed]
     return {
         name: function
         for module in modules
@@ -31,15 +33,16 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         "cartlens", description=__doc__, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
-    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables")
+    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables, or an earlier job's output")
     parser.add_argument("--output", metavar="DIR", help="where to store the job's tables, or else its result")
+    parser.add_argument("--models", metavar="DIR", help="the output of a training job, to forecast with")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="an option, such as steps=2016")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """Run the job that the arguments name, and show its first rows and its notes."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     chosen = parser.parse_args(arguments)
     job, signature = jobs[chosen.job], inspect.signature(jobs[chosen.job])
@@ -47,6 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         options = {name: json.loads(value) for name, value in (option.split("=", 1) for option in chosen.set)}
         options |= {"output_dir": chosen.output} if chosen.output and stores_itself else {}
+        options |= {"model_dir": chosen.models} if chosen.models else {}
         signature.bind(None, chosen.data_dir, **options)
     except (TypeError, ValueError) as error:
         parser.error(f"bad options for {chosen.job}: {error}")

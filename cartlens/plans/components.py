@@ -1,43 +1,67 @@
 """Principal components of the log's numeric columns and of its encoded features."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlens.functions.times import hour_of_day
 from cartlens.models.components import CorrelationStudy
 from cartlens.models.encoded_components import EncodedComponents
 from cartlens.operators.encoding import Encoder, labelled_events
-from cartlens.schema import STUDY_COLUMNS
+from cartlens.schema import LOG_TYPES, STUDY_COLUMNS
 from cartlens.sources.tables import read_table
 from cartlens.workspace import small_table
 
 KEPT_COMPONENTS = 20
 
+# A study names its columns, or gives their positions among the log columns followed by the hour of the day.
+Choice = Sequence[int | str]
+STUDIES = {"by_position": (2, 3, 6, 9), "by_name": ("price", "user_id", "hour", "product_id", "category_id")}
+
+
+def _studied(spark: SparkSession, data_dir: str, columns: Choice) -> tuple[DataFrame, CorrelationStudy]:
+    types = LOG_TYPES | {"hour": "bigint"}
+    names = [list(types)[column] if isinstance(column, int) else column for column in columns]
+    if not names or len(set(names)) < len(names) or any(types.get(name) not in ("bigint", "double") for name in names):
+        raise ValueError(f"A study needs distinct numeric columns, not {names}.")
+    events = read_table(spark, data_dir, "shop_events").withColumn("hour", hour_of_day("event_time"))
+    return events.select("event_no", *names), CorrelationStudy.fit(events, names)
 
-def kmo_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def kmo_adequacy(spark: SparkSession, data_dir: str, columns: Choice = STUDY_COLUMNS) -> DataFrame:
     """Measure, per variable and overall, whether the numeric columns suit a factor analysis."""
-    study = CorrelationStudy.fit(read_table(spark, data_dir, "shop_events"), STUDY_COLUMNS)
+    _, study = _studied(spark, data_dir, columns)
     rows = [(variable, study.n_rows, kmo) for variable, kmo in study.adequacy().items()]
     return small_table(spark, rows, "variable string, n_events bigint, kmo double")
 
 
-def analyse_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyse_components(spark: SparkSession, data_dir: str, columns: Choice = STUDY_COLUMNS) -> DataFrame:
     """The loadings and explained variance of the standardised numeric columns, with their overall adequacy."""
-    study = CorrelationStudy.fit(read_table(spark, data_dir, "shop_events"), STUDY_COLUMNS)
+    _, study = _studied(spark, data_dir, columns)
     variances, loadings = study.components()
-    shares, kmo = variances / len(STUDY_COLUMNS), study.adequacy()["overall"]
+    shares, kmo = variances / len(columns), study.adequacy()["overall"]
     rows = [
         (f"PC{place + 1}", variable, loading, shares[place], shares[: place + 1].sum(), kmo)
         for place, component in enumerate(loadings)
-        for variable, loading in zip(STUDY_COLUMNS, component)
+        for variable, loading in zip(study.scalers, component)
     ]
     measures = ("loading", "variance_ratio", "cumulative_ratio", "kmo")
     schema = "component string, variable string, " + ", ".join(f"{name} double" for name in measures)
     return small_table(spark, rows, schema)
 
 
-def pca_project_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyse_chosen_columns(spark: SparkSession, data_dir: str, studies: Mapping[str, Choice] = STUDIES) -> DataFrame:
+    """Run the component study on several choices of columns, each given by position or by name."""
+    results = {name: analyse_components(spark, data_dir, columns) for name, columns in studies.items()}
+    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("study"), "*") for name, rows in results.items()])
+
+
+def pca_project_events(spark: SparkSession, data_dir: str, columns: Choice = STUDY_COLUMNS) -> DataFrame:
     """Express every event in the principal components of its numeric columns."""
-    events = read_table(spark, data_dir, "shop_events").select("event_no", *STUDY_COLUMNS)
-    return CorrelationStudy.fit(events, STUDY_COLUMNS).project(events).drop(*STUDY_COLUMNS)
+    events, study = _studied(spark, data_dir, columns)
+    return study.project(events).drop(*study.scalers)
 
 
 def pca_of_encoded_features(spark: SparkSession, data_dir: str, count: int = KEPT_COMPONENTS) -> DataFrame:

@@ -6,13 +6,17 @@ pytest.register_assert_rewrite("tests.support", "tests.expectations", "tests.sto
 
 # Limits so low that a few rows take the paths that are meant for huge inputs.
 TINY_LIMITS = {
+    "cartlens.models.encoded_components.MAX_LOCAL_FEATURES": 0,
     "cartlens.models.sarima.forecasting.STRETCH_STEPS": 16,
+    "cartlens.models.sarima.segments.MAX_WHOLE_POINTS": 100,
+    "cartlens.models.sarima.segments.SEGMENT_POINTS": 36,
     "cartlens.models.tasks.FAN_IN": 3,
     "cartlens.operators.joins.MAX_BROADCAST_BYTES": 0,
     "cartlens.operators.ordering.BLOCK_BITS": 3,
     "cartlens.operators.ordering.BLOCK_SECONDS": 1800,
     "cartlens.operators.selection.BUCKET_BITS": 4,
     "cartlens.operators.selection.MAX_RANKED_ROWS": 4,
+    "cartlens.sources.store.PARTS_PER_MERGE": 2,
 }
 
 

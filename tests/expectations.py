@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from numpy.testing import assert_allclose
 
-from cartlens.plans import evaluation_sql, ingestion_sql, reduction_sql, series_sql, serving_sql
+from cartlens.plans import chains_sql, evaluation_sql, ingestion_sql, reduction_sql, series_sql, serving_sql
 from cartlens.plans.cleaning_sql import FILLED_EVENTS
 from cartlens.plans.components_sql import KMO_ADEQUACY
 from tests import brute_force
@@ -127,6 +127,24 @@ def analyse_components(result: pa.Table, data_dir: str) -> None:
     assert_rows(result, expected)
 
 
+def analyse_chosen_columns(result: pa.Table, data_dir: str) -> None:
+    expected, shared = [], "product_id, category_id, price, hour"
+    for study, names in {"by_position": shared, "by_name": f"{shared}, user_id"}.items():
+        sql = f"SELECT COLUMNS(*)::DOUBLE FROM (SELECT {names} FROM ({FILLED_EVENTS}) WHERE isfinite(price))"
+        rows = frame_of(run_sql(data_dir, sql)).dropna()
+        if (rows.nunique() < 2).any():
+            continue
+        matrix = np.corrcoef(rows.T)
+        (_, variances, loadings), inverse = np.linalg.svd(matrix), np.linalg.inv(matrix)
+        partial = inverse / np.sqrt(np.outer(inverse.diagonal(), inverse.diagonal()))
+        kmo = 1 / (1 + np.triu(partial**2, 1).sum() / np.triu(matrix**2, 1).sum())
+        for place, row in enumerate(loadings):
+            shares = variances[place] / len(row), variances[: place + 1].sum() / len(row)
+            signed = row * np.sign(row[np.abs(row).argmax()])
+            expected += [(study, f"PC{place + 1}", *pair, *shares, kmo) for pair in zip(rows.columns, signed)]
+    assert_rows(result, expected)
+
+
 def pca_project_events(result: pa.Table, data_dir: str) -> None:
     study = _numeric_study(data_dir)
     assert_rows(result, (study[0] @ study[2].T).itertuples() if study else [])
@@ -226,6 +244,24 @@ def train_then_serve(result: pa.Table, data_dir: str) -> None:
         assert (found.groupby([asked.price, *flags], dropna=False).margin.nunique() == 1).all()
 
 
+def retrain_and_compare_classifier(result: pa.Table, data_dir: str) -> None:
+    sql = f"""{chains_sql.WITH_INGESTED_EVENTS}
+    SELECT event_no, (event_type IS NOT DISTINCT FROM 'purchase')::INT AS label, margin, price, brand, category_code
+    FROM ({FILLED_EVENTS}) JOIN ({serving_sql.STORED_SVM_SCORE_EVENTS}) USING (event_no)
+    WHERE event_time IS NOT NULL AND price IS NOT NULL ORDER BY event_time, event_no"""
+    events = frame_of(run_sql(data_dir, sql))
+    train, test = events[: 7 * len(events) // 10], events[7 * len(events) // 10 :]
+    assert_rows(result.drop_columns("new_margin"), test.iloc[:, :3].itertuples(index=False))
+    margins = test.event_no.map(frame_of(result).set_index("line_no").new_margin)
+    if np.bincount(train.label, minlength=2).min() < 6:
+        assert margins.isna().all()
+        return
+    assert (margins.groupby([test.price, test.brand, test.category_code]).nunique() == 1).all()
+    if train.label.sum() >= 2000:
+        rates = test.category_code.map(train.groupby("category_code").label.mean()).fillna(train.label.mean())
+        assert brute_force.roc_area(test.label, margins) >= brute_force.roc_area(test.label, rates) - 0.07
+
+
 def _split_in_time(series: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return series[: 4 * len(series) // 5], series[4 * len(series) // 5 :]
 
@@ -298,8 +334,9 @@ def sarima_fit_by_category(result: pa.Table, data_dir: str) -> None:
             assert not is_allowed(*moved) or variance(moved, prices) >= 0.99 * model.sigma2
 
 
-def stored_sarima_forecast(result: pa.Table, data_dir: str) -> None:
-    models, expected = frame_of(run_sql(data_dir, "FROM sarima_models")).set_index("category_code"), []
+def stored_sarima_forecast(result: pa.Table, data_dir: str, models: pa.Table | None = None) -> None:
+    models = frame_of(run_sql(data_dir, "FROM sarima_models") if models is None else models).set_index("category_code")
+    expected = []
     for category, series in brute_force.category_series(data_dir).items():
         if category in models.index:
             sides = brute_force.standard_polynomials(*models.loc[category, COEFFICIENTS])
@@ -309,6 +346,31 @@ def stored_sarima_forecast(result: pa.Table, data_dir: str) -> None:
     assert_rows(result, expected)
 
 
+def sarima_fit_then_forecast(result: pa.Table, data_dir: str) -> None:
+    parameters = [*COEFFICIENTS, "sigma2"]
+    models = result.group_by(["category_code", *parameters]).aggregate([])
+    stored_sarima_forecast(result.drop_columns(parameters), data_dir, models)
+    series = {name: rows.price for name, rows in brute_force.category_series(data_dir).items()}
+    fitted = [name for name, prices in series.items() if len(prices) >= 60 and np.ptp(prices) >= 1e-6]
+    assert sorted(models["category_code"].to_pylist()) == fitted
+    for category, *coefficients, sigma2 in frame_of(models).itertuples(index=False):
+        errors = brute_force.seasonal_errors(*brute_force.standard_polynomials(*coefficients), series[category], 14)
+        assert_allclose(sigma2, np.mean(errors[14:] ** 2))
+
+
+def stored_sarima_backtest(result: pa.Table, data_dir: str) -> None:
+    models, expected = frame_of(run_sql(data_dir, "FROM sarima_models")).set_index("category_code"), []
+    for category, series in brute_force.category_series(data_dir).items():
+        if category in models.index and len(series) > 1:
+            history, actual = _split_in_time(series.price)
+            sides = brute_force.standard_polynomials(*models.loc[category, COEFFICIENTS])
+            forecast, *bounds = brute_force.seasonal_forecast(*sides, models.sigma2[category], history, len(actual)).T
+            errors = np.array([np.abs(actual - forecast).mean(), *_rms(actual - forecast) ** np.array([2, 1])])
+            relative = 100 * errors / actual.mean() ** np.array([1, 2, 1]) if actual.mean() else [None] * 3
+            expected.append((category, len(actual), *errors, *relative, actual.between(*bounds).mean()))
+    assert_rows(result, expected)
+
+
 def sarima_select_and_forecast(result: pa.Table, data_dir: str) -> None:
     found = frame_of(result, "shop_id", "step")
     for shop, series in brute_force.shop_series(data_dir).items():
@@ -352,6 +414,20 @@ def lstm_train_all_shops(result: pa.Table, data_dir: str) -> None:
         assert _rms(scaled_errors) < 0.8 * _rms(test.target - train.target.mean())
 
 
+def lstm_train_then_forecast(result: pa.Table, data_dir: str) -> None:
+    found = frame_of(result, "shop_id", "step")
+    shops = [series for series in brute_force.shop_series(data_dir).values() if len(series) >= 12]
+    lasts = [series.iloc[-1] for series in shops]
+    marks = [(last.shop_id, no, last.interval_start + no * FIVE_MINUTES) for last in lasts for no in range(1, 289)]
+    assert_rows(result.drop_columns("predicted_purchases"), marks)
+    assert np.isfinite(found.predicted_purchases).all()
+    targets = frame_of(run_sql(data_dir, f"FROM ({series_sql.SLIDING_SEQUENCES}) WHERE split = 'train'")).target
+    if len(shops) >= 50 and len(targets) >= 5000:
+        levels, firsts = np.array([series.scaled[-12:].mean() for series in shops]), found.predicted_purchases[::288]
+        scaled = [(first - last.series_min) / last.series_range for first, last in zip(firsts, lasts)]
+        assert _rms(scaled - levels) < 0.8 * _rms(targets.mean() - levels)
+
+
 def stored_lstm_predict(result: pa.Table, data_dir: str) -> None:
     tensors, expected = brute_force.stored_tensors(data_dir), []
     for series in brute_force.shop_series(data_dir).values():

@@ -5,7 +5,8 @@ import pandas as pd
 import pyarrow as pa
 from numpy.testing import assert_allclose
 
-from cartlens.plans import cleaning_sql, exploration_sql, features_sql, series_sql
+from cartlens.operators.rollups import count_events
+from cartlens.plans import cleaning_sql, exploration_sql, features_sql, reduction_sql, series_sql
 from cartlens.sources.store import Store
 from tests import brute_force
 from tests.support import assert_rows, frame_of, run_sql
@@ -49,6 +50,7 @@ def prepare_purchase_features(store: Store, result: pa.Table, data_dir: str) ->
 def train_purchase_classifier(store: Store, result: pa.Table, data_dir: str) -> None:
     sizes, tested = np.bincount(result["label"]), frame_of(store.read("scores").where("split = 'test'"))
     assert_rows(store.read("class_sizes"), [(label, size, sizes.max()) for label, size in enumerate(sizes)])
+    assert store.notes == {"settled": True}
     assert len(tested) == -(-3 * 2 * sizes.max() // 10)
     cells = tested.value_counts(["label", "prediction"]).reset_index()
     assert_rows(store.read("confusion_matrix").where("n_rows > 0"), cells.itertuples(index=False))
@@ -118,3 +120,24 @@ def lstm_train_all_shops(store: Store, result: pa.Table, data_dir: str) -> None:
     _assert_trained(store)
     scalers = f"SELECT DISTINCT shop_id, series_min, series_range FROM ({series_sql.MINMAX_SCALE_COUNTS})"
     assert_rows(store.read("scalers"), run_sql(data_dir, scalers))
+
+
+def stream_closed_intervals(store: Store, result: pa.Table, data_dir: str) -> None:
+    parts = [store.read("open_intervals").drop("latest"), count_events(store.read("late_events"))]
+    accounted = pd.concat(map(frame_of, [result, *parts])).groupby("interval_start").sum()
+    assert_rows(accounted.itertuples(), run_sql(data_dir, reduction_sql.EVENT_COUNTS_5MIN))
+
+
+def event_counts_by_interval(store: Store, result: pa.Table, data_dir: str) -> None:
+    assert_rows(store.read("counts").fillna(""), result)
+
+
+def ingest_clean_explore(store: Store, result: pa.Table, data_dir: str) -> None:
+    assert store.read("components").count() == 9 and store.child("explored").read("price_histogram").count() == 50
+
+
+def retrain_and_compare_classifier(store: Store, result: pa.Table, data_dir: str) -> None:
+    scored, names = frame_of(result), ("stored_margin", "new_margin")
+    areas = [(name, brute_force.roc_area(scored.label, scored[name])) for name in names]
+    assert_rows(store.read("roc_area").select("model", "auc"), areas)
+    assert_rows(store.read("confusion_matrix").groupBy("model").sum("n_rows"), [(name, len(scored)) for name in names])

@@ -2,9 +2,10 @@ import pytest
 
 from cartlens.__main__ import main
 from cartlens.plans.ingestion import ingested_events, rejected_lines
+from cartlens.plans.reduction_sql import REDUCE_LOG_TO_COUNTS
 from cartlens.schema import LOG_HEADER
 from cartlens.sources.store import Store
-from tests.support import assert_rows, tables_at
+from tests.support import assert_matches_sql, assert_rows, tables_at
 
 
 @pytest.fixture(autouse=True)
@@ -27,6 +28,20 @@ def test_a_job_reads_plain_csv_files(spark, tmp_path):
     assert_rows(rejected_lines(store), [(2, "day.csv", "cut")])
 
 
+def test_a_job_reads_what_an_earlier_one_stored(spark, tmp_path):
+    folders = [tables_at("0.001"), *(f"{tmp_path}/{name}" for name in ("ingested", "cleaned", "counted"))]
+    for job, source, target in zip(("ingest_event_csv", "clean_event_log", "event_counts_5min"), folders, folders[1:]):
+        main([job, source, "--output", target])
+    assert_matches_sql(Store(spark, folders[-1]).read("event_counts_5min").toArrow(), folders[0], REDUCE_LOG_TO_COUNTS)
+
+
+def test_a_forecast_uses_the_models_of_an_earlier_fit(spark, tmp_path):
+    main(["sarima_fit_by_category", tables_at("0.001"), "--output", f"{tmp_path}/fit"])
+    main(["stored_sarima_forecast", tables_at("0.001"), "--models", f"{tmp_path}/fit", "--output", f"{tmp_path}/out"])
+    n_fitted = Store(spark, tmp_path / "fit").read("fits").where("status = 'fitted'").count()
+    assert Store(spark, tmp_path / "out").read("stored_sarima_forecast").count() == 24 * n_fitted > 0
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["first_events", "--set", "size=2"], ["serve_classifier"]])
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
