@@ -6,13 +6,14 @@ with its own flag, the rows with no flag, or all rows. A true neighbour is among
 the narrowest view that holds it, because no other row of that view is further away in the flags.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import attach
+from cartlens.operators.joins import attach, lookup
 from cartlens.operators.ordering import by_sorting, group_total, running_sum
 from cartlens.workspace import materialize
 
@@ -25,14 +26,16 @@ def nearest_neighbours(
     """Each row once for every ``place`` from 1 to ``k``, with that ``neighbour``: its distance, id and point.
 
     ``value`` counts in units of ``scale``; a flag column holds the flag that is set, or null. With a
-    ``tolerance``, the wide views are thinned and each distance is within that share of the true one.
+    ``tolerance``, fewer and thinner views are searched, and each distance is within that share of the true one.
     """
     located = rows.withColumn("point", F.struct(F.col(value).alias("value"), *flags))
     points = materialize(_distinct_points(located, row_id, k))
-    members = _in_views(points, flags, [_OWN, _ANY], F.lit(True))
+    members, askers = _in_views(points, flags, [_OWN, _ANY], F.lit(True)), _mark_crowded(points, flags, k, scale)
     if tolerance:
-        members = _thin_wide_views(members, k, scale * tolerance)
-    probes = _in_views(_mark_crowded(points, flags, k, scale), flags, [_OWN, _ANY, _UNSET], ~F.col("is_crowded"))
+        probes = _sufficient_views(askers, flags, k, scale, tolerance)
+        members = _thin_wide_views(members, probes, k, scale * tolerance)
+    else:
+        probes = _in_views(askers, flags, [_OWN, _ANY, _UNSET], ~F.col("is_crowded"))
 
     point, other = F.col("point"), F.col("other")
     gap = F.abs(point["value"] - other["value"])
@@ -70,10 +73,22 @@ def _distinct_points(located: DataFrame, row_id: str, k: int) -> DataFrame:
     return firsts.groupBy("point").agg(F.sort_array(F.collect_list(row_id)).alias("ids"))
 
 
-def _mark_crowded(points: DataFrame, flags: Sequence[str], k: int, scale: float) -> DataFrame:
-    """A point with k other rows of the same flags within distance 1 has no nearer row in a wider view."""
-    celled = points.withColumn("cell", F.struct(F.rint(F.col("point.value") / scale), *[f"point.{f}" for f in flags]))
-    return attach(celled, celled.groupBy("cell").agg((F.sum(F.size("ids")) > k).alias("is_crowded")), ["cell"])
+def _mark_crowded(points: DataFrame, flags: Sequence[str], k: int, width: float, mark: str = "is_crowded") -> DataFrame:
+    """Mark points with k other rows of the same flags within the width. If that is 1, no wider view has nearer rows."""
+    celled = points.withColumn("cell", F.struct(F.rint(F.col("point.value") / width), *[f"point.{f}" for f in flags]))
+    return attach(celled, celled.groupBy("cell").agg((F.sum(F.size("ids")) > k).alias(mark)), ["cell"]).drop("cell")
+
+
+def _sufficient_views(askers: DataFrame, flags: Sequence[str], k: int, scale: float, tolerance: float) -> DataFrame:
+    """The views that each point must search.
+
+    What only a wide view holds is at least the root of 2 away. So if k rows differ from a point just in the first
+    flag, and little enough in the number, they are within the tolerance of all such rows, and their view is enough.
+    """
+    gap = math.sqrt(2 * (1 + tolerance) ** 2 - 2) - tolerance
+    marked = materialize(_mark_crowded(askers, flags[1:], k, scale * gap, "has_cousins"))
+    views = _in_views(marked, flags, [_OWN, _ANY, _UNSET], ~F.col("is_crowded"))
+    return views.where(~F.col("has_cousins") | (F.col("view.ignored") <= 1))
 
 
 def _in_views(points: DataFrame, flags: Sequence[str], choices: Sequence[str], goes_wide: Column) -> DataFrame:
@@ -92,10 +107,11 @@ def _in_views(points: DataFrame, flags: Sequence[str], choices: Sequence[str], g
     return points.withColumn("view", F.explode(F.array(*views))).where(F.isnotnull("view"))
 
 
-def _thin_wide_views(members: DataFrame, k: int, width: float) -> DataFrame:
-    """Keep k + 1 points per stretch of that width. Rows with other flags are at least 1 away, so it hardly shows."""
+def _thin_wide_views(members: DataFrame, probes: DataFrame, k: int, width: float) -> DataFrame:
+    """Of searched views, keep k + 1 points per stretch. Rows with other flags are 1 away, so it hardly shows."""
     is_wide = F.col("view.ignored") != 0
-    wide = members.where(is_wide).withColumn("stretch", F.rint(F.col("point.value") / width))
+    searched = lookup(members.where(is_wide), probes.where(is_wide).select("view").distinct(), ["view"], "left_semi")
+    wide = searched.withColumn("stretch", F.rint(F.col("point.value") / width))
     return members.where(~is_wide).union(_first_per_group(wide, ["view", "stretch"], "ids", k + 1).drop("stretch"))
 
 
