@@ -117,15 +117,20 @@ def _with_carried_errors(segments: Segments, models: DataFrame) -> DataFrame:
 
 
 def _extrapolate(order, coefficients, past_values, past_errors, horizon: int, stretch: int):
-    """The last stretch up to the horizon: forecasts, and the summed squared effects of one unit error."""
+    """The last stretch up to the horizon: forecasts, and the summed squared effects of one unit error.
+
+    After the first stretch, each follows linearly from the last values of the one before. So those in between are
+    jumped over with two small matrices: one for their last values, and one for their sums of squares.
+    """
     ar, ma = sides(order, coefficients)
-    past, total = np.stack([past_values, np.zeros_like(past_values)]), 0.0
-    for start in range(0, horizon, stretch):
-        inputs = np.zeros((2, min(stretch, horizon - start)))
-        if not start:
-            inputs[1, 0] = 1
-            inputs = np.stack([echo(past_errors, ma, inputs.shape[1]), multiply(inputs[1], ma)])
-        ahead = resume(past, ar, inputs)
-        effects = total + np.cumsum(ahead[1] ** 2)
-        past, total = np.concatenate([past, ahead], axis=1)[:, ahead.shape[1] :], effects[-1]
-    return ahead[0], effects
+    past, length = np.stack([past_values, np.zeros_like(past_values)]), min(stretch, horizon)
+    ahead = resume(past, ar, np.stack([echo(past_errors, ma, length), multiply(np.eye(1, length)[0], ma)]))
+    if horizon <= stretch:
+        return ahead[0], np.cumsum(ahead[1] ** 2)
+    past, total, units = np.hstack([past, ahead])[:, stretch:], ahead[1] @ ahead[1], np.eye(len(past_values))
+    responses = resume(units, ar, np.zeros((len(units), stretch)))
+    jump, root = np.hstack([units, responses])[:, stretch:], np.linalg.qr(responses.T, "r")
+    for _ in range((horizon - 1) // stretch - 1):
+        past, total = past @ jump, total + np.sum((root @ past[1]) ** 2)
+    ahead = past @ responses[:, : (horizon - 1) % stretch + 1]
+    return ahead[0], total + np.cumsum(ahead[1] ** 2)
