@@ -5,26 +5,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and location for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -40,7 +41,7 @@ def draft_name(path: str) -> str:
 def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file that appears whole or not at all. An existing file is never replaced."""
     draft = draft_name(path)
-    file_system, location = _locate(spark, draft)
+    file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
@@ -51,14 +52,8 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a file or folder that was just written its final name, which must be free."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location.getParent()):
         file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job.")
-
-
-def remove_own(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the caller itself has named and written in this run."""
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)

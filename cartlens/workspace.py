@@ -65,7 +65,8 @@ def release(*tables: DataFrame) -> None:
     """Free the disk of tables that were materialized here and that nothing will read again. Others are left alone."""
     for table in tables:
         if folder := vars(table).pop("_own_folder", None):
-            files.remove_own(table.sparkSession, folder)
+            file_system, location = files.locate(table.sparkSession, folder)
+            file_system.delete(location, True)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

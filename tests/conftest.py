@@ -25,6 +25,10 @@ def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and a clock change in April, which no result may depend on."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Tests look at the shared folder, so nothing may vanish from it by itself.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "false",
+        # Thousands of tiny jobs end before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "Australia/Adelaide",

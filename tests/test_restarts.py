@@ -1,6 +1,8 @@
 """Incremental jobs and streams that are stopped half way, resumed, and offered the same input again."""
 
 import gzip
+from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens import files
 from cartlens.inputs import read_classifier, read_network
-from cartlens.plans import all_jobs, all_jobs_sql, backfills, ingestion, ingestion_sql, reduction, serving_sql
+from cartlens.plans import all_jobs, all_jobs_sql, ingestion, ingestion_sql, reduction, serving_sql
 from cartlens.sources.deliveries import Landing
 from cartlens.sources.event_log import parse_events
 from cartlens.sources.store import Store
@@ -48,27 +50,51 @@ def _stream_each(deliveries, folder, start) -> Store:
     return Store(spark, folder)
 
 
-@pytest.mark.parametrize("after_publishing", [False, True], ids=["stop before publishing", "stop after publishing"])
-@pytest.mark.parametrize("name", ["append_new_events", *GROWING_TABLES])
-def test_a_stopped_job_resumes_without_losing_or_repeating_rows(spark, data_dir, tmp_path, name, after_publishing):
-    with stop_at_call(files, "create", 2, after_publishing), pytest.raises((Stopped, StreamingQueryException)):
-        QUERIES[name](spark, data_dir, tmp_path)
-    check(name, data_dir, QUERIES[name](spark, data_dir, tmp_path).toArrow(), Store(spark, tmp_path))
-
-
 def _with_part_of(table: str, rows: slice, data_dir: str, folder) -> str:
     tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in (table, *stored_models())}
     tables[table].sort(key=lambda row: row.get("event_no", 0))
     return write_tables(folder, **tables | {table: tables[table][rows]})
 
 
-@pytest.mark.parametrize(("name", "table"), GROWING_TABLES.items())
-def test_a_rerun_takes_in_what_its_table_has_gained(spark, data_dir, tmp_path, monkeypatch, name, table):
-    monkeypatch.setattr(backfills, "DELIVERIES", 1)
-    # New events get higher numbers. In the other tables, new rows may lie anywhere.
-    earlier = slice(2000) if table == "shop_events" else slice(None, None, 2)
-    QUERIES[name](spark, _with_part_of(table, earlier, data_dir, tmp_path / "earlier"), tmp_path / "out")
-    check(name, data_dir, QUERIES[name](spark, data_dir, tmp_path / "out").toArrow(), Store(spark, tmp_path / "out"))
+class TestSecondRuns:
+    """A job runs on the output folder of a first run that was stopped, or that saw only part of its table."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, tmp_path_factory):
+        data_dir, create, stops = tables_at("0.001"), files.create, {}
+
+        def create_or_stop(spark, path, content):
+            stop = stops.pop(path, None)
+            if stop != "stopped before publishing":
+                create(spark, path, content)
+            if stop:
+                raise Stopped
+
+        def run_twice(folder, name, first_run):
+            if first_run == "saw part":
+                # New events get higher numbers. In the other tables, new rows may lie anywhere.
+                rows = slice(2000) if GROWING_TABLES[name] == "shop_events" else slice(None, None, 2)
+                QUERIES[name](spark, _with_part_of(GROWING_TABLES[name], rows, data_dir, folder / "earlier"), folder)
+            else:
+                stops[f"{folder}/_versions/000002.json"] = first_run
+                with pytest.raises((Stopped, StreamingQueryException)):
+                    QUERIES[name](spark, data_dir, folder)
+            return QUERIES[name](spark, data_dir, folder).toArrow(), Store(spark, folder)
+
+        cases = {item.name: item.callspec.params for item in request.session.items if item.cls is cls}
+        with mock.patch.object(files, "create", create_or_stop), ThreadPoolExecutor(6) as pool:
+            yield {test: pool.submit(run_twice, tmp_path_factory.mktemp("out"), **case) for test, case in cases.items()}
+
+    @pytest.mark.parametrize("first_run", ["stopped before publishing", "stopped after publishing"])
+    @pytest.mark.parametrize("name", ["append_new_events", *GROWING_TABLES])
+    def test_a_stopped_job_resumes_without_losing_or_repeating_rows(self, request, runs, data_dir, name, first_run):
+        check(name, data_dir, *runs[request.node.name].result())
+
+    @pytest.mark.parametrize("first_run", ["saw part"])
+    @pytest.mark.parametrize("name", GROWING_TABLES)
+    def test_a_rerun_takes_in_what_its_table_has_gained(self, request, runs, data_dir, name, first_run):
+        check(name, data_dir, *runs[request.node.name].result())
 
 
 def test_events_that_slip_in_among_merged_ones_are_reported(spark, data_dir, tmp_path):
