@@ -1,8 +1,8 @@
 """A plan that packs documents into few training sequences, by hierarchical residual packing.
 
 Every partition packs its own pieces by best fit and closes the bins that are nearly full. The others become the
-items of the next level, where ``fan_in`` partitions meet in one, until a single partition is left. Only lengths
-are ever shuffled, never texts or ids.
+items of the next level, where ``fan_in`` partitions meet in one, until a single partition is left. Planning shuffles
+only lengths, never texts or ids.
 """
 
 import math
@@ -15,10 +15,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.arrays import values_in_order
 from cartlens.llm.best_fit import best_fit_decreasing
 from cartlens.llm.text import with_text_columns
 from cartlens.llm.tokenizing import Encoder
-from cartlens.operators.joins import broadcast_if_small
+from cartlens.operators.joins import attach, broadcast_if_small
 from cartlens.workspace import materialize, materialize_columns, release
 
 _PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -27,17 +28,18 @@ _PLACE = "sequence_id bigint, offset bigint, residual bigint"
 _PARTITION_BITS, _NUMBER_BITS = 32, 24
 
 
-def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
-    """Per piece of at most ``capacity`` ids: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``."""
+def cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int, with_ids: bool = False) -> DataFrame:
+    """Per piece of a document: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, and on request ``ids``."""
 
     def pieces_of(ids: np.ndarray) -> list[tuple]:
-        cut = ((start, ids[start : start + capacity].astype("<u4")) for start in range(0, len(ids), capacity))
-        return [(start // capacity, start, len(piece), zlib.crc32(piece)) for start, piece in cut]
+        cut = ((start, ids[start : start + capacity].astype("<i4")) for start in range(0, len(ids), capacity))
+        return [(start // capacity, start, len(piece), zlib.crc32(piece), *[piece] * with_ids) for start, piece in cut]
 
     def of_texts(texts: pa.Array) -> list[list]:
         return [[pieces_of(ids) for ids in encoder.encode(texts)]]
 
-    cut = with_text_columns(documents.select("doc_id", "text"), of_texts, f"pieces array<struct<{_PIECE}>>")
+    fields = f"{_PIECE}, ids array<int>" if with_ids else _PIECE
+    cut = with_text_columns(documents.select("doc_id", "text"), of_texts, f"pieces array<struct<{fields}>>")
     return cut.select("doc_id", F.inline("pieces"))
 
 
@@ -120,3 +122,11 @@ def pack_documents(documents: DataFrame, encoder: Encoder, packer: Packer = Pack
     placed first. Other columns are ignored, and no rows give no rows.
     """
     return packer.pack(cut_into_pieces(documents, encoder, packer.capacity))
+
+
+def assemble_sequences(documents: DataFrame, plan: DataFrame, encoder: Encoder, packer: Packer = Packer()) -> DataFrame:
+    """Carry out the plan that ``pack_documents`` made for these documents: each ``sequence_id`` with its ``ids``."""
+    keys = ["doc_id", "piece", "length", "ids_crc32"]
+    contents = cut_into_pieces(documents, encoder, packer.capacity, with_ids=True).select(*keys, "ids")
+    placed = attach(plan, contents.dropDuplicates(keys), keys)
+    return placed.groupBy("sequence_id").agg(F.flatten(values_in_order("ids", "offset")).alias("ids"))

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, models
 
 from cartlens.llm.best_fit import best_fit_decreasing
-from cartlens.llm.packing import Packer, pack_documents
+from cartlens.llm.packing import Packer, assemble_sequences, pack_documents
 from cartlens.llm.token_shards import as_matrices, list_segments, write_token_shards
 from cartlens.llm.tokenizing import Encoder
 from cartlens.workspace import small_table
@@ -88,9 +88,13 @@ def test_underfull_bins_are_merged_up_the_tree(spark, lengths, at_most):
 @pytest.mark.parametrize("rows", [ODD_ROWS + [(60, "a " * 63), (61, "a " * 64)], []], ids=["odd rows", "no rows"])
 def test_every_piece_of_every_row_is_placed_once(spark, rows):
     texts = documents(spark, rows, "length", "pieces", "sequence_id")
-    placed = pack_documents(texts, Encoder(_file(WORD_LEVEL), 0), Packer(64, partition_items=500)).toArrow()
-    assert_rows(placed.drop_columns(["sequence_id", "offset"]), plain_pieces(rows, WORD_LEVEL, 0, 64))
-    count_gapless_sequences(frame_of(placed), 64)
+    settings = Encoder(_file(WORD_LEVEL), 0), Packer(64, partition_items=500)
+    plan = pack_documents(texts, *settings)
+    assert_rows(plan.drop("sequence_id", "offset"), plain_pieces(rows, WORD_LEVEL, 0, 64))
+    placed, sequences = frame_of(plan), dict(assemble_sequences(texts, plan, *settings).collect())
+    assert count_gapless_sequences(placed, 64) == len(sequences)
+    for row in placed.itertuples():
+        assert zlib.crc32(np.array(sequences[row.sequence_id][row.offset :][: row.length], "<u4")) == row.ids_crc32
 
 
 def test_written_matrices_decode_to_the_texts(spark, tmp_path):
