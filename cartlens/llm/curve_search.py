@@ -149,7 +149,8 @@ def _window_matches(placed: DataFrame, width: int, n_dims: int, k: int) -> DataF
                 if not is_query[start]:
                     held.append((ids[start:end], matrix[start:end]))
                 elif held:
-                    found += _best_matches((ids[start:end], matrix[start:end]), tuple(map(np.concatenate, zip(*held))), k)
+                    vectors = tuple(map(np.concatenate, zip(*held)))
+                    found += _best_matches((ids[start:end], matrix[start:end]), vectors, k)
             yield from pa.Table.from_batches(found).combine_chunks().to_batches() if found else []
 
     rows, reach = _layout(width)

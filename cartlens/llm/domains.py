@@ -21,7 +21,7 @@ def row_key() -> Column:
 
 
 def _words(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """The columns once per word, with its ``place`` and ``bucket``. Place 0 always exists, if need be without a word."""
+    """The columns once per word, with its ``place`` and ``bucket``. Place 0 exists even without a word."""
     split = rows.select(*columns, F.split(F.coalesce("text", F.lit("")), r"\s+").alias("words"))
     words = split.select("*", F.posexplode("words").alias("place", "word")).drop("words")
     return words.withColumn("bucket", F.when(F.col("word") != "", F.pmod(F.hash("word"), N_BUCKETS))).drop("word")

@@ -154,7 +154,9 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     sketches = with_text_columns(texts, similarity.sketch, "n_shingles bigint, digest binary, registers binary")
     sketched = materialize_columns(sketches.drop("text"))
     rows = sketched.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    grouped = relabel(rows, "component_id", _roots(sketched, texts, similarity))
+    roots = _roots(sketched, texts, similarity)
+    grouped = materialize_columns(relabel(rows, "component_id", roots))
+    release(sketched, roots)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

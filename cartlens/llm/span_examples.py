@@ -13,7 +13,7 @@ from cartlens.llm.span_tagger import SECRET_WORDS, TITLES, Span, SpanTagger, fit
 # In a format, # is a digit and {name} a draw from _FIELDS. Angle quotes enclose the entity.
 FORMATS = {
     "mailbox": (
-        "«{user}@{domain}»", "«{user}@{domain}»", "«{user}@{domain}»", "<«{user}@{domain}»>", "mailto:«{user}@{domain}»",
+        *["«{user}@{domain}»"] * 3, "<«{user}@{domain}»>", "mailto:«{user}@{domain}»",
         "«{user} [at] {word} [dot] {top}»", "«{user}(at){word}(dot){top}»", "«{user} (at) {word}.{top}»",
         "«{user}[at]{word}.{top}»", "«{user} at {word} dot {top}»", "«{user} AT {word} DOT {top}»",
     ),

@@ -2,20 +2,24 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlens.functions.draws import draw_fraction
 from cartlens.workspace import materialize, small_table
 
+# Embeddings also have the column ``embedding``, which keeps the precision in which it is stored.
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint",
 }
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder. Declared columns get their types; others stay."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    declared = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in table.columns]
+    return table.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in declared})
 
 
 def in_fold(fold: int, n_folds: int) -> Column:

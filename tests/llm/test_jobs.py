@@ -6,11 +6,12 @@ import os
 import re
 import zlib
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
-from cartlens.llm import jobs
+from cartlens.llm import jobs, jobs_sql
 from cartlens.llm.token_counts import read_piece_scores
 from tests.llm.test_curve_search import checked_recall
 from tests.llm.test_near_duplicates import plain_groups
@@ -33,13 +34,17 @@ def rows(data_dir):
 
 @pytest.mark.parametrize(
     ("job", "label", "fold", "threshold", "min_recalls"),
-    [(jobs.quality_scores, "quality", (3, 1), 0.5, (0.95, 0.98)), (jobs.toxicity_scores, "toxic", (4, 2), 0.3, (0.95, 0.5))],
+    [
+        (jobs.quality_scores, "quality", (3, 1), 0.5, (0.95, 0.98)),
+        (jobs.toxicity_scores, "toxic", (4, 2), 0.3, (0.95, 0.5)),
+    ],
     ids=["quality", "toxicity"],
 )
 def test_scores_predict_labels_that_they_never_saw(spark, data_dir, tmp_path, job, label, fold, threshold, min_recalls):
     documents, labels = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     scored = frame_of(job(spark, data_dir), "doc_id")
-    assert scored.doc_id.tolist() == sorted(documents.doc_id) and (scored.predicted == (scored.score >= threshold)).all()
+    assert scored.doc_id.tolist() == sorted(documents.doc_id)
+    assert (scored.predicted == (scored.score >= threshold)).all()
     assert scored.held_out.tolist() == [zlib.crc32(b"%d" % number) % fold[0] == fold[1] for number in scored.doc_id]
     tested = scored[scored.held_out].merge(labels)
     assert ((tested.predicted == tested[label]).groupby(tested[label]).mean() >= min_recalls).all()
@@ -95,7 +100,11 @@ def test_token_shards(spark, data_dir, rows):
 
 
 def test_near_duplicate_groups(spark, data_dir, rows):
-    assert_rows(jobs.near_duplicate_groups(spark, data_dir), plain_groups(rows, 85))
+    groups = jobs.near_duplicate_groups(spark, data_dir).toArrow()
+    assert_rows(groups, plain_groups(rows, 85))
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        assert_rows(groups, connection.sql(jobs_sql.NEAR_DUPLICATE_GROUPS).to_arrow_table())
 
 
 def test_rule_verdicts(spark, data_dir, rows):

@@ -28,8 +28,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert_allclose(alike, odds @ same / odds.sum())
     assert_allclose(log_partition, np.log(odds.sum()))
 
-    labels = labellings[300]
-    rises = [chains.loss(weights + step, labels)[0] - chains.loss(weights - step, labels)[0] for step in np.eye(7) / 1e6]
+    labels, steps = labellings[300], np.eye(7) / 1e6
+    rises = [chains.loss(weights + step, labels)[0] - chains.loss(weights - step, labels)[0] for step in steps]
     assert_allclose(chains.loss(weights, labels)[1], np.array(rises) * 5e5, atol=1e-6)
 
 

@@ -32,8 +32,9 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, data_dir, tmp_
     monkeypatch.delattr(corpus_pipeline, "drop_near_duplicates")
     placed = corpus_pipeline.run(spark, data_dir, str(tmp_path)).toArrow()
 
-    good, distinct, masked, mixed = (frame_of(spark.read.parquet(f"{tmp_path}/{n}"), "doc_id") for n in list(STAGES)[:4])
-    assert all(list(kept) == ["doc_id", "text", "lang", "source", "n_chars"] for kept in (good, distinct, masked, mixed))
+    tables = [frame_of(spark.read.parquet(f"{tmp_path}/{name}"), "doc_id") for name in list(STAGES)[:4]]
+    assert all(list(kept) == ["doc_id", "text", "lang", "source", "n_chars"] for kept in tables)
+    good, distinct, masked, mixed = tables
     assert good.doc_id.tolist() == [*range(100), *range(130, 170)]
     assert distinct.doc_id.tolist() == masked.doc_id.tolist() == [*range(100), *range(150, 170)]
     assert masked.text.equals(distinct.text.str.replace("jo@example.com", "[EMAIL]"))
