@@ -1,9 +1,9 @@
 """Fitting a kernel machine to a table of any size.
 
 The solution is sought among weighted sums of kernels around a fixed number of landmarks (Williams and
-Seeger, 2001), while every row counts in the loss. That loss is the hinge with its corner rounded, which
-Newton's method minimises in about eight passes (Chapelle, 2007). Its minimum is unique, so a seed gives the
-same model under any partitioning. Kernel values are recomputed in each pass and never stored.
+Seeger, 2001), while every row counts in the loss. Newton's method needs the corner of the hinge rounded
+(Chapelle, 2007). The rounding shrinks with every pass, so that about eleven passes end within a thousandth of the
+hinge's own minimum, the same under any partitioning. Kernel values are recomputed in each pass and never stored.
 """
 
 from collections.abc import Iterator
@@ -21,11 +21,11 @@ from cartlens.workspace import materialize, release
 
 LANDMARKS = 256
 
-# The hinge max(s, 0) becomes (s + hypot(s, _ROUNDING)) / 2.
-_ROUNDING = 0.25
-_CAUTION_DECAY = 0.3
+# The hinge max(s, 0) becomes (s + hypot(s, rounding)) / 2, with a rounding that falls from 1 to the least.
+_LEAST_ROUNDING, _ROUNDING_DECAY = 0.01, 0.6
+_CAUTION_DECAY = 0.5
 _MAX_PASSES = 50
-_SETTLED = 1e-7
+_SETTLED = 1e-4
 
 
 def fit_machine(
@@ -76,10 +76,10 @@ def _minimise(points: DataFrame, vectors: Points, gamma: float, penalty: float)
     basis[-1, -1] = 1
     ridge = np.append(np.ones(independent.sum()), 1e-9)
 
-    weights, step, best_cost, caution = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf, 1.0
+    weights, step, best_cost, caution, rounding = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf, 1.0, 1.0
     for _ in range(_MAX_PASSES):
         trial = weights + step
-        loss, slope, curvature = _measure(points, vectors, gamma, basis @ trial, caution)
+        loss, slope, curvature = _measure(points, vectors, gamma, basis @ trial, caution, rounding)
         cost = penalty * loss + ridge @ trial**2 / 2
         if cost > best_cost:
             step, caution = step / 4, min(caution / _CAUTION_DECAY**2, 1.0)
@@ -87,13 +87,14 @@ def _minimise(points: DataFrame, vectors: Points, gamma: float, penalty: float)
         gradient = penalty * basis.T @ slope + ridge * trial
         step = -np.linalg.solve(penalty * basis.T @ curvature @ basis + np.diag(ridge), gradient)
         weights, best_cost, caution = trial, cost, caution * _CAUTION_DECAY
-        if -gradient @ step <= _SETTLED * cost:
+        if rounding == _LEAST_ROUNDING and -gradient @ step <= _SETTLED * cost:
             return basis @ weights, True
+        rounding = max(rounding * _ROUNDING_DECAY, _LEAST_ROUNDING)
     return basis @ weights, False
 
 
 def _measure(
-    points: DataFrame, vectors: Points, gamma: float, solution: np.ndarray, caution: float
+    points: DataFrame, vectors: Points, gamma: float, solution: np.ndarray, caution: float, rounding: float
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """One pass over the points: the loss of a solution, its gradient and its curvature.
 
@@ -110,10 +111,10 @@ def _measure(
             for span, tile in Points.from_arrow(*[batch[name] for name in VECTOR_COLUMNS]).tiles(TILE_ROWS):
                 features = np.column_stack([kernel(tile), np.ones(len(tile.prices))])
                 weights, shortfall = class_weights[:, span] / 2, 1 - signs * (features @ solution)
-                radius = np.hypot(shortfall, _ROUNDING)
+                radius = np.hypot(shortfall, rounding)
                 loss += (weights * (shortfall + radius)).sum()
                 slope -= (weights * signs * (1 + shortfall / radius)).sum(axis=0) @ features
-                bend = (weights * (_ROUNDING**2 + caution * shortfall**2) / radius**3).sum(axis=0)
+                bend = (weights * (rounding**2 + caution * shortfall**2) / radius**3).sum(axis=0)
                 features *= np.sqrt(bend)[:, None]
                 curvature += features.T @ features
         return np.concatenate([loss, slope, curvature], axis=None)
