@@ -72,9 +72,9 @@ def test_progress_on_other_data_is_not_reused(spark, waves, trained, tmp_path):
 
 
 @pytest.mark.parametrize("n_series", [1, 3])
-def test_the_tasks_grow_in_number_with_the_data(spark, waves, monkeypatch, n_series):
+def test_the_shards_grow_in_number_with_the_data(spark, waves, monkeypatch, n_series):
     n_shards = []
-    monkeypatch.setattr(training, "_run_epochs", lambda shards, *_: n_shards.append(shards.rdd.getNumPartitions()))
+    monkeypatch.setattr(training, "_run_epochs", lambda rows, *_: n_shards.append(frame_of(rows).shard.nunique()))
     train_network(waves.where(f"key <= {n_series}"), ["key"], Store(spark), Schedule(shard_sequences=80))
     assert n_shards == [7 * n_series]
 
