@@ -53,7 +53,8 @@ def mark_repeats(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFr
     """
     hashed = nans_to_nulls(rows).withColumn("_hash", F.xxhash64(*columns))
     shared = broadcast_if_small(materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")))
-    suspects = materialize(attach(hashed, shared, ["_hash"], "left_semi"))
+    # Spark reuses equal shuffles: this one for both uses of the suspects, and that of the log if one is needed.
+    suspects = attach(hashed, shared, ["_hash"], "left_semi").repartition(row_id)
     compared = attach(suspects, suspects.groupBy(*columns).agg(F.min(row_id).alias("_first")), columns)
     confirmed = compared.select(*rows.columns, (F.col(row_id) > F.col("_first")).alias("is_repeat"))
     return confirmed.union(attach(hashed, shared, ["_hash"], "left_anti").select(*rows.columns, F.lit(False)))

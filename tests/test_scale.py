@@ -64,10 +64,14 @@ def test_quality_by_category_counts_in_one_scan_before_it_scores(spark, plan_of)
     assert (_nodes(plan, "Scan parquet"), _nodes(plan, "ArrowEvalPython")) == (1, 1)
 
 
-def test_rows_without_a_twin_are_marked_without_a_shuffle(spark, plan_of):
-    marked = mark_repeats(read_table(spark, tables_at("0.001"), "shop_events"), LOG_COLUMNS, "event_no")
-    plan = plan_of(marked)
-    assert _nodes(plan, "Scan parquet") == 1 and _nodes(plan.partition("LeftAnti")[2], "ShuffleQueryStage") == 0
+@pytest.mark.parametrize(("max_bytes", "n_scans", "n_joins_by_shuffle"), [(10**6, 2, 1), (0, 1, 3)])
+def test_marking_repeats_shuffles_the_log_once_at_most(
+    spark, plan_of, monkeypatch, max_bytes, n_scans, n_joins_by_shuffle
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(mark_repeats(read_table(spark, tables_at("0.001"), "shop_events"), LOG_COLUMNS, "event_no"))
+    assert (_nodes(plan, "Scan parquet"), _nodes(plan, "SortMergeJoin")) == (n_scans, n_joins_by_shuffle)
 
 
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(1, True), (1000, False)])
