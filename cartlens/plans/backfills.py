@@ -52,9 +52,9 @@ def stream_csv_mean_price(spark: SparkSession, data_dir: str, output_dir: str |
     if folder := raw_log_folder(spark, data_dir):
         keep_mean_prices(stream_lines(spark, folder), store).awaitTermination()
     else:
-        landing = Landing(spark, f"{store.folder}/landing", ["line_no"])
+        landing = Landing(spark, f"{store.folder}/landing", ["line_no"], "line")
         for lines in cut_deliveries(landing.missing(read_log_lines(spark, data_dir)), "line_no", DELIVERIES):
-            landing.land(lines, "line")
+            landing.land(lines)
             keep_mean_prices(stream_lines(spark, landing.pattern), store).awaitTermination()
     return store.read("mean_prices")
 

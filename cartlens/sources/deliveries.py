@@ -21,10 +21,13 @@ def cut_deliveries(rows: DataFrame, arrival: ColumnLike, count: int, unit: int =
 
 
 class Landing:
-    """A folder that a stream watches. Each delivery has a numbered subfolder, with its rows and with their keys."""
+    """A folder that a stream watches. Each delivery has a numbered subfolder, from which its keys can be read.
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
-        self.spark, self.folder, self.keys = spark, folder, list(keys)
+    Deliveries are Parquet, or the lines of ``text_column`` with the keys beside them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], text_column: str | None = None):
+        self.spark, self.folder, self.keys, self.text_column = spark, folder, list(keys), text_column
         self.pattern = f"{folder}/*/rows"
         self._n_landed = 0
         while files.exists(spark, self._next_folder()):
@@ -37,15 +40,16 @@ class Landing:
         """The rows whose key has not landed yet, however old they are."""
         if not self._n_landed:
             return rows
-        return materialize_columns(rows.join(self.spark.read.parquet(f"{self.folder}/*/keys"), self.keys, "left_anti"))
+        landed = self.spark.read.parquet(f"{self.folder}/*/keys" if self.text_column else self.pattern)
+        return materialize_columns(rows.join(landed, self.keys, "left_anti"))
 
-    def land(self, rows: DataFrame, text_column: str | None = None) -> None:
-        """Add a delivery, as Parquet or as the lines of one column. It appears whole or not at all."""
+    def land(self, rows: DataFrame) -> None:
+        """Add a delivery. It appears whole or not at all."""
         draft = files.draft_name(self.folder)
-        if text_column:
-            rows.select(text_column).write.text(f"{draft}/rows")
+        if self.text_column:
+            rows.select(self.text_column).write.text(f"{draft}/rows")
+            rows.select(self.keys).write.parquet(f"{draft}/keys")
         else:
             rows.write.parquet(f"{draft}/rows")
-        rows.select(self.keys).write.parquet(f"{draft}/keys")
         files.publish(self.spark, draft, self._next_folder())
         self._n_landed += 1

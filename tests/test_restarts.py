@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens import files
 from cartlens.inputs import read_classifier, read_network
-from cartlens.plans import all_jobs, all_jobs_sql, ingestion, ingestion_sql, reduction, serving_sql
+from cartlens.plans import all_jobs, all_jobs_sql, backfills, ingestion, ingestion_sql, reduction, serving_sql
 from cartlens.sources.deliveries import Landing
 from cartlens.sources.event_log import parse_events
 from cartlens.sources.store import Store
@@ -118,6 +118,17 @@ def test_a_late_file_that_sorts_first_gets_new_numbers_and_loaded_files_stay_shu
     assert_rows(read_table(spark, tmp_path / "out", "shop_events").select("event_no"), [(1,), (3,), (5,)])
 
 
+def test_a_raw_folder_is_streamed_and_counted_where_it_lies(spark, tmp_path):
+    folder = write_tables(tmp_path / "in")
+    (tmp_path / "in/log_lines").mkdir()
+    for n_files, (name, price) in enumerate({"day2": 10, "day1": 20}.items(), 1):
+        (tmp_path / f"in/log_lines/{name}.csv").write_text(f"2023-04-01 00:00:00 UTC,view,1,2,toys,,{price},3,s\n")
+        means = backfills.stream_csv_mean_price(spark, folder, tmp_path / "means")
+        assert_rows(means, [("toys", at(), n_files, 5.0 + 5 * n_files)])
+    assert_rows(reduction.reduce_log_to_counts(spark, folder, tmp_path / "counts"), [(at(), 2, 0, 0, 0)])
+    assert not list(tmp_path.rglob("*.txt"))
+
+
 def test_ingesting_again_replaces_events_and_quarantine(spark, data_dir, tmp_path):
     ingestion.ingest_event_csv(spark, data_dir, tmp_path)
     outcomes = ingestion.ingest_event_csv(spark, data_dir, tmp_path)
