@@ -151,7 +151,7 @@ def with_rates(documents: DataFrame, mixture: Mixture, seed: int = 42) -> DataFr
     """
     key = unused_name()
     drawn = mixture.rates.withColumn("n_copies", _n_copies(seed)).withColumnRenamed("key", key)
-    return documents.drop(*drawn.columns).withColumn(key, row_key()).join(broadcast_if_small(drawn), key).drop(key)
+    return documents.drop(*drawn.columns).withColumn(key, row_key()).join(drawn, key).drop(key)
 
 
 def resample(documents: DataFrame, mixture: Mixture, seed: int = 42) -> DataFrame:
