@@ -7,7 +7,7 @@ rate of its own; a step is one aggregate over a narrow table, and only the total
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,9 @@ from cartlens.operators.joins import broadcast_if_small
 from cartlens.workspace import materialize, release
 
 _STEPS_PER_CHECKPOINT = 8
+# When no total is given, the scarcest groups may fall short as long as they have no more than this weight together.
+# And however scarce the others are, the total does not fall below this share of what the largest rate would give.
+SHORT_WEIGHT, MIN_SHARE = 0.02, 0.25
 
 
 def tempered_weights(documents: DataFrame, column: str, exponent: float = 0.7, max_groups: int = 32) -> dict:
@@ -93,6 +96,16 @@ def _in_source(source: str | None, sources: Sequence[str | None]) -> Column:
     return F.col("source").eqNullSafe(source)
 
 
+def _shares(weights: Iterable[float], available: Sequence[float]) -> tuple[list[float], float]:
+    """The weights of the groups that have tokens, as shares, and how much of the corpus can be kept in that mix."""
+    present = [weight * (tokens >= 1) for weight, tokens in zip(weights, available)]
+    shares, short = [weight / (sum(present) or 1) for weight in present], 0.0
+    for total, share in sorted((tokens / share, share) for tokens, share in zip(available, shares) if share):
+        if (short := short + share) > SHORT_WEIGHT:
+            return shares, min(total / sum(available), 1.0)
+    return shares, 1.0
+
+
 def fit_mixture(
     documents: DataFrame,
     examples: DataFrame,
@@ -106,7 +119,7 @@ def fit_mixture(
 
     Domains are the values of ``label`` in the table of ``examples``. The source ``None`` stands for null and all
     that are not named; without it, these have weight 0. Groups without a token yield their weight to the others.
-    The default total is the largest that the rates could reach if sources and domains were unrelated.
+    The default total is about the largest that the rates can reach, a few stray documents aside.
     """
     domains = {domain: weight for domain, weight in domain_weights.items() if domain is not None} or {None: 1.0}
     sources = {None: 0.0} | dict(source_weights) if source_weights else {}
@@ -119,15 +132,11 @@ def fit_mixture(
     available = _totals(rows, len(memberships), "1")
     n_tokens = sum(available[: len(domains)])
 
-    shares, reachable = [], descent.max_rate * n_tokens
-    for weights in filter(None, [domains, sources]):
-        held = available[len(shares) : len(shares) + len(weights)]
-        present = [weight * (tokens >= 1) for weight, tokens in zip(weights.values(), held)]
-        wanted = [weight / (sum(present) or 1) for weight in present]
-        reachable *= min((tokens / n_tokens / share for tokens, share in zip(held, wanted) if share), default=0)
-        shares += wanted
+    domain_shares, for_domains = _shares(domains.values(), available[: len(domains)])
+    source_shares, for_sources = _shares(sources.values(), available[len(domains) :])
+    reachable = descent.max_rate * n_tokens * max(for_domains * for_sources, MIN_SHARE)
     total = reachable if total_tokens is None else total_tokens
-    targets = [share * total for share in shares]
+    targets = [share * total for share in domain_shares + source_shares]
 
     # Gaps count relative to what a group holds. The curvature is then at most 1 for domains and 2 with sources.
     scales = [(0.8 if sources else 1.0) / max(tokens, 1) for tokens in available]

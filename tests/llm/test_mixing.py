@@ -60,6 +60,14 @@ def test_rates_stop_at_their_bounds_when_targets_are_out_of_reach(corpus):
     assert mixture.settled and rates.min()["small"] == 1 and 0 <= rates.min()["big"] <= rates.max()["big"] < 0.01
 
 
+def test_a_stray_document_of_its_own_kind_does_not_shrink_the_corpus(spark, corpus):
+    def kept_tokens(rows):
+        return sum(fit_mixture(rows, rows, "lang", *(tempered_weights(rows, by) for by in ("lang", "source"))).expected)
+
+    stray = small_table(spark, [(-1, "qq", "rare", "rare")], CORPUS)
+    assert_allclose(kept_tokens(corpus.union(stray)), kept_tokens(corpus), rtol=0.02)
+
+
 def test_groups_beyond_the_named_ones_are_pooled(corpus):
     assert tempered_weights(corpus, "source", 0.5, 2) == {"hot": 2000**0.5, "cold0": 200**0.5, None: 800**0.5}
 
