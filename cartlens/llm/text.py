@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # A task works on this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -26,11 +27,21 @@ def readable_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python two slices at a time.
+
+    By default a batch may take 64 MB, of which both sides keep several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+
+
 def with_text_columns(documents: DataFrame, compute: Callable[[pa.Array], Sequence], outputs: str) -> DataFrame:
     """Add the columns declared in ``outputs``, which ``compute`` makes from an array of whole texts.
 
     Nothing is shuffled, and only the text leaves the JVM. Columns that have the name of an output are replaced.
     """
+    use_small_batches(documents.sparkSession)
     struct = StructType.fromDDL(outputs)
     fields = list(to_arrow_type(struct))
 
@@ -40,6 +51,7 @@ def with_text_columns(documents: DataFrame, compute: Callable[[pa.Array], Sequen
             for texts in slices(batch):
                 columns = [pa.array(values, field.type) for values, field in zip(compute(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     # The mark only stops Spark from evaluating the function again for each filter on its results.
     holder = unused_name()

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartlens.llm.best_fit import best_fit_decreasing
-from cartlens.llm.text import bounds_of, readable_text, runs, slices, utf8_bytes
+from cartlens.llm.text import bounds_of, readable_text, runs, slices, use_small_batches, utf8_bytes
 from cartlens.llm.tokenizing import Encoder
 
 SCHEMA = (
@@ -86,6 +86,7 @@ def write_token_shards(
         for some in batched(rows, max(1, _TOKENS_PER_BATCH // capacity)):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
     texts.mapInArrow(pack, SCHEMA).write.options(**_FILE_OPTIONS).parquet(folder)
     return documents.sparkSession.read.schema(SCHEMA).parquet(folder)
