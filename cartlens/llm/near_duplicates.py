@@ -136,9 +136,9 @@ def _roots(sketched: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     unsettled = materialize(_unsettled_members(members, candidates, led))
     hopeful = materialize(_without_loners(unsettled, candidates, similarity))
-    remaining = _links_within(_block_tiles(hopeful), candidates, similarity)
+    remaining = materialize(_links_within(_block_tiles(hopeful), candidates, similarity))
     roots = connected_components(copies.union(led).union(remaining))
-    release(sets, members, candidates, led, unsettled, hopeful)
+    release(sets, members, candidates, led, unsettled, hopeful, remaining)
     return roots
 
 
