@@ -86,8 +86,9 @@ def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Simil
     shingles = listed.select("key", "component", "outside", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared")).where("shared")
     counts = attach(shingles.where("outside"), spread, ["shingle"]).groupBy("key").agg(F.count("*").alias("n_shared"))
-    above, below = similarity.ratio
-    enough = (above + below) * F.coalesce("n_shared", F.lit(0)) >= above * (F.col("n_shingles") + F.col("smallest"))
+    (above, below), n_shared, n_own = similarity.ratio, F.coalesce("n_shared", F.lit(0)), F.col("n_shingles")
+    least_union = F.greatest(n_own, n_own + F.col("smallest") - n_shared)
+    enough = below * n_shared >= above * least_union
     return members.join(counts, "key", "left").where(enough | ~crowded | ~F.col("outside")).drop("n_shared")
 
 
