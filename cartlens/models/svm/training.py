@@ -17,7 +17,7 @@ from cartlens.functions.arrays import values_in_order
 from cartlens.functions.draws import draw_fraction
 from cartlens.models.svm.machine import TILE_ROWS, VECTOR_COLUMNS, Kernel, KernelMachine, Points
 from cartlens.models.tasks import distributed_sum
-from cartlens.workspace import materialize, release
+from cartlens.workspace import materialize_columns, release
 
 LANDMARKS = 256
 
@@ -47,7 +47,7 @@ def fit_machine(
         # The least of these exponential draws picks points in proportion to their weight.
         F.min(-F.log1p(-draw_fraction(seed, "landmark", "example_id")) / weight).alias("wait"),
     )
-    points = materialize(merged)
+    points = materialize_columns(merged)
     gamma = gamma or _scale_gamma(points, n_features)
     chosen = points.orderBy("wait").limit(landmarks).agg(values_in_order(F.struct(*VECTOR_COLUMNS), "wait"))
     vectors = Points.from_rows(chosen.first()[0])

@@ -15,7 +15,7 @@ from cartlens.plans.components import KEPT_COMPONENTS
 from cartlens.plans.features import SEED, TEST_SHARE
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
-from cartlens.workspace import materialize
+from cartlens.workspace import materialize_columns
 
 _RESULT = ("event_no", "label", "split", "margin", "prediction")
 
@@ -42,7 +42,7 @@ def fit_classifier(events: DataFrame) -> tuple[PurchaseClassifier, DataFrame]:
     """Encode, balance, split and fit, in that order. Returns the classifier and the split examples."""
     labelled = labelled_events(events)
     encoder, sizes = _encoder_and_sizes(labelled)
-    balanced = materialize(balanced_examples(labelled, sizes, encoder, SEED))
+    balanced = materialize_columns(balanced_examples(labelled, sizes, encoder, SEED))
     examples = random_split(balanced, "example_id", TEST_SHARE, SEED)
     machine = fit_machine(_training_rows(examples), encoder.vocabulary.count(), SEED) if can_balance(sizes) else None
     return PurchaseClassifier(encoder, machine), examples
