@@ -6,7 +6,7 @@ so the hash space can be wide enough that even very long texts rarely hit a weig
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,35 +18,50 @@ from pyspark.sql import DataFrame
 from cartlens.llm.tables import labelled_sample
 from cartlens.llm.text import GOLDEN, Parts, bounds_of, hash_strings, scramble, with_text_columns
 
-STEM_LETTERS = 5
+# A word has a stem for each of these numbers of leading letters that it reaches.
+STEM_LETTERS = (4, 6, 8)
 # The distance between the two words of a pair: 1 for a bigram, more for a skip-gram.
 PAIR_DISTANCES = (1, 2)
 # The log-odds from which learning starts: about one text in twenty.
 PRIOR_LOG_ODDS = -3.0
 
 
+def _even(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.uint32) & ~np.uint32(1)
+
+
 def hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text numbers and 32-bit hashes: of all words, of their stems, and of the pairs at each distance.
+    """Text numbers and even 32-bit hashes: of all words, of their stems, and of the pairs at each distance.
 
     Words are in lower case and without the punctuation around them. Stems let inflected forms share a weight.
     """
     words = Parts.words(texts)
     plain = pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation)
-    hashes, stems = hash_strings(plain)[words.ids], hash_strings(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS))
-    yield words.owners, hashes.astype(np.uint32)
-    yield words.owners, scramble(stems).astype(np.uint32)[words.ids]
+    hashes, lengths = hash_strings(plain)[words.ids], pc.utf8_length(plain).to_numpy()[words.ids]
+    yield words.owners, _even(hashes)
+    for n_letters in STEM_LETTERS:
+        stems, reaching = pc.utf8_slice_codeunits(plain, 0, n_letters).dictionary_encode(), lengths >= n_letters
+        of_distinct = _even(scramble(hash_strings(stems.dictionary)))[stems.indices.to_numpy()]
+        yield words.owners[reaching], of_distinct[words.ids[reaching]]
     for distance in PAIR_DISTANCES:
         together = words.owners[distance:] == words.owners[:-distance]
         pairs = scramble(hashes[:-distance] * GOLDEN + hashes[distance:] + np.uint64(distance))
-        yield words.owners[distance:][together], pairs[together].astype(np.uint32)
+        yield words.owners[distance:][together], _even(pairs[together])
+
+
+def _features(grams: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and features, sorted: each gram's hash once, and the next odd number if the text repeats it."""
+    keys = np.sort(np.concatenate([owners << 32 | hashes for owners, hashes in grams]))
+    keys[1:] |= keys[1:] == keys[:-1]
+    keys = keys[np.diff(keys, prepend=-1) > 0]
+    return keys >> 32, keys.astype(np.uint32)
 
 
 def feature_sets(texts: pa.Array) -> list[pa.Array]:
     """The distinct features of each text."""
-    keys = np.sort(np.concatenate([owners << 32 | hashes for owners, hashes in hashed_grams(texts)]))
-    keys = keys[np.diff(keys, prepend=-1) > 0]
-    bounds = bounds_of(np.bincount(keys >> 32, minlength=len(texts)))
-    return [pa.ListArray.from_arrays(bounds.astype(np.int32), keys.astype(np.int32))]
+    owners, features = _features(hashed_grams(texts))
+    bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
+    return [pa.ListArray.from_arrays(bounds.astype(np.int32), features.view(np.int32))]
 
 
 def _chance(log_odds: np.ndarray) -> np.ndarray:
@@ -59,9 +74,9 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 6.0
     l2: float = 0.0
-    epochs: int = 3
+    epochs: int = 6
 
     def weights(self, z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
         """The closed-form weights: exactly zero until the adjusted gradient sum ``z`` outgrows the L1 penalty."""
@@ -89,13 +104,14 @@ class ToxicityModel:
     intercept: float
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
-        """The chance of each text being toxic. A feature counts once, however often it occurs."""
-        known, hits = pa.array(self.features), []
+        """The chance of each text being toxic. A gram counts by occurring and by recurring, but no further."""
+        weighted, hits = pa.array(_even(self.features)), []
         for owners, hashes in hashed_grams(texts):
-            places = pc.index_in(pa.array(hashes), known).fill_null(-1).to_numpy()
-            hits.append(owners[places >= 0] << 32 | places[places >= 0])
-        found = np.unique(np.concatenate(hits))
-        return [_chance(self.intercept + np.bincount(found >> 32, self.weights[found.astype(np.int32)], len(texts)))]
+            telling = np.flatnonzero(pc.is_in(pa.array(hashes), weighted))
+            hits.append((owners[telling], hashes[telling]))
+        owners, features = _features(hits)
+        weights = np.append(self.weights, 0)[pd.Index(self.features).get_indexer(features)]
+        return [_chance(self.intercept + np.bincount(owners, weights, len(texts)))]
 
 
 def fit_toxicity(

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
-from cartlens.llm.toxicity import PRIOR_LOG_ODDS, Ftrl, fit_toxicity, score_toxicity
+from cartlens.llm.toxicity import PRIOR_LOG_ODDS, Ftrl, feature_sets, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, labelled, prose, words
 
 
@@ -50,6 +50,23 @@ def test_an_insult_at_the_end_of_a_long_text_counts(model):
     assert clean < 0.3 <= toxic
 
 
+def test_scores_sum_the_weights_of_the_features_that_training_sees(model):
+    texts = pa.array([" ".join([_text(no % 8, no)[0]] * (no % 3)) for no in range(48)])
+    weights = dict(zip(model.features.view(np.int32).tolist(), model.weights))
+    sums = np.array([sum(weights.get(feature, 0) for feature in own) for own in feature_sets(texts)[0].to_pylist()])
+    assert_allclose(model.score(texts)[0], 1 / (1 + np.exp(-model.intercept - sums)))
+
+
+def test_a_stem_that_insults_only_when_it_recurs_is_learnt_from_forms_seen_once(spark):
+    def text(no: int) -> tuple[str, int]:
+        forms = [f"zwyx{ending}" for ending in words((0, 1, 1, 3)[no % 4], no)]
+        return " ".join([prose(40, (no, 1)), *forms]), int(len(forms) > 1)
+
+    model = fit_toxicity(*labelled(spark, list(map(text, range(400))), "toxic"))
+    texts, labels = zip(*map(text, range(400, 600)))
+    assert ((model.score(pa.array(texts))[0] >= 0.3) == labels).all()
+
+
 def test_odd_rows_are_scored_each_by_itself(spark, model):
     rows = score_toxicity(documents(spark, ODD_ROWS, "score", "features"), model).collect()
     assert len(rows) == len(ODD_ROWS) and {row.features for row in rows} == {"features"}
