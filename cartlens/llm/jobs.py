@@ -104,7 +104,7 @@ def token_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as packed matrices of byte-level token ids, and index the segments from the files."""
-    encoder = Encoder(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=50256)
+    encoder = Encoder(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=50256, spell_out_specials=True)
     documents = read_corpus_table(spark, data_dir, "documents")
     return list_segments(write_token_shards(documents, encoder, output_dir or new_folder(spark, "token-shards")))
 

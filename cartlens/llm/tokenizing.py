@@ -42,11 +42,13 @@ def _cut_into_words(texts: pa.Array) -> pa.Array:
 class Encoder:
     """A file of the ``tokenizers`` library, and the id that ends every document. The file travels with the tasks.
 
-    A tokenizer whose tokens reach across words is recognised by a probe, and is given whole texts instead.
+    A tokenizer whose tokens reach across words is recognised by a probe, and is given whole texts instead. With
+    ``spell_out_specials``, the name of a special token in a text is ordinary text, so no document can forge an end.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int):
+    def __init__(self, tokenizer_file: str, end_id: int, spell_out_specials: bool = False):
         self.definition, self.end_id = Path(tokenizer_file).read_text("utf-8"), end_id
+        self.spell_out_specials = spell_out_specials
         tokenizer = self._load()
         self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         words = _cut_into_words(pa.array([_PROBE]))[0].as_py()
@@ -59,6 +61,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self.spell_out_specials
         return tokenizer
 
     @cached_property

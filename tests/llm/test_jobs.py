@@ -10,9 +10,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from cartlens.llm import jobs, jobs_sql
 from cartlens.llm.token_counts import read_piece_scores
+from cartlens.llm.token_shards import as_matrices
 from tests.llm.test_curve_search import checked_recall
 from tests.llm.test_near_duplicates import plain_groups
 from tests.llm.test_packing import BYTE_LEVEL, WORD_LEVEL, count_gapless_sequences, plain_pieces
@@ -99,6 +101,16 @@ def test_token_shards(spark, data_dir, rows):
     assert count_gapless_sequences(frame_of(listed), 2048) <= 1.01 * math.ceil(frame_of(listed).length.sum() / 2048)
 
 
+def test_a_text_that_names_the_end_token_does_not_end_there(spark, tmp_path):
+    text = "Models stop at <|endoftext|>, or at<|endoftext|>."
+    pd.DataFrame({"doc_id": [1], "text": [text]}).to_parquet(tmp_path / "documents.parquet")
+    length = jobs.token_shards(spark, str(tmp_path), f"{tmp_path}/shards").first().length
+    (written,) = spark.read.parquet(f"{tmp_path}/shards").toArrow().to_batches()
+    *ids, end = as_matrices(written)[0][0, :length].tolist()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    assert end == tokenizer.token_to_id("<|endoftext|>") and end not in ids and tokenizer.decode(ids) == text
+
+
 def test_near_duplicate_groups(spark, data_dir, rows):
     groups = jobs.near_duplicate_groups(spark, data_dir).toArrow()
     assert_rows(groups, plain_groups(rows, 85))
