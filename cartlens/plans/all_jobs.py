@@ -1,5 +1,6 @@
 """From raw CSV lines to sample, counts, classifier, answered requests and both forecasts, in one resumable run."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 from operator import or_
 
@@ -16,7 +17,7 @@ from cartlens.plans.training import fit_classifier
 from cartlens.session import side_by_side
 from cartlens.sources.requests import first_deliveries
 from cartlens.sources.store import Store
-from cartlens.sources.tables import read_table
+from cartlens.sources.tables import read_table, table_stamp
 
 
 def _sample(events: DataFrame, store: Store) -> dict[str, DataFrame]:
@@ -48,22 +49,36 @@ def _forecast_prices(events: DataFrame, store: Store) -> dict[str, DataFrame]:
     return {"price_forecast": store.read("forecast")}
 
 
+def _withdraw_outdated(data_dir: str, output: Store, folders: Iterable[str]) -> None:
+    """Withdraw the tables that were made from other input files than are there now."""
+    stamps = {name: table_stamp(output.spark, data_dir, name) for name in ("log_lines", "predict_requests")}
+    before = output.notes.get("input_stamps", stamps)
+    if before["log_lines"] != stamps["log_lines"]:
+        for folder in folders:
+            output.child(folder).withdraw()
+    elif before != stamps:
+        output.child("classifier").withdraw("responses")
+    output.note(input_stamps=stamps)
+
+
 def run_stages(data_dir: str, output: Store) -> dict[str, DataFrame]:
     """Run the stages that have not finished in this output folder, and return the main outputs by name.
 
     A stage reads only what earlier ones stored, and publishes its tables together when it ends. So a stage has
     finished exactly if its table exists. After ingestion, four branches run side by side, each in its own folder.
     """
-    spark, ingested = output.spark, output.child("ingest")
-    if "log" not in ingested:
-        ingest_lines(read_log_lines(spark, data_dir), ingested)
-    events = ingested_events(ingested)
+    spark = output.spark
     branches = {
         "sample": _sample,
         "classifier": partial(_train_and_answer, requests=read_table(spark, data_dir, "predict_requests")),
         "demand": _count_and_forecast,
         "prices": _forecast_prices,
     }
+    _withdraw_outdated(data_dir, output, ["ingest", *branches])
+    ingested = output.child("ingest")
+    if "log" not in ingested:
+        ingest_lines(read_log_lines(spark, data_dir), ingested)
+    events = ingested_events(ingested)
     outputs = side_by_side(spark, lambda name: branches[name](events, output.child(name)), branches)
     return reduce(or_, outputs, {"events": events, "rejected": rejected_lines(ingested)})
 
@@ -71,7 +86,7 @@ def run_stages(data_dir: str, output: Store) -> dict[str, DataFrame]:
 def run_all_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every job on the raw log and the requests, and count the rows of each output.
 
-    After a stop, run it again with the same output folder.
+    After a stop, run it again with the same output folder. Stages whose input has changed since are redone.
     """
     outputs = run_stages(data_dir, Store(spark, output_dir))
     sizes = [rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows")) for name, rows in outputs.items()]

@@ -100,6 +100,12 @@ class Store:
         with self.transaction():
             self._state["notes"].update(facts)
 
+    def withdraw(self, *names: str) -> None:
+        """Stop listing these tables, or all if none is named. Their files stay."""
+        with self.transaction():
+            for name in names or list(self._state["tables"]):
+                self._state["tables"].pop(name, None)
+
     def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:

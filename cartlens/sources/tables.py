@@ -32,3 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             if table in store:
                 return _as_events(store.read(table)) if name == "shop_events" else store.read(table)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A number that changes whenever a file of an input table is added, removed or rewritten. No file is opened."""
+    listed = spark.read.load(f"{data_dir}/{{{name},{name}.parquet}}", "binaryFile", recursiveFileLookup=True)
+    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -147,6 +147,23 @@ def test_finished_stages_are_skipped_and_the_unfinished_one_is_redone(spark, dat
     assert forecast.columns == ["timestamp", "predicted_purchases"]
 
 
+def test_finished_stages_are_redone_once_their_input_has_grown(spark, tmp_path, monkeypatch):
+    def sizes() -> list[int]:
+        n_rows = dict(all_jobs.run_all_jobs(spark, data_dir, tmp_path / "out").collect())
+        return [n_rows[name] for name in ("events", "counts", "responses")]
+
+    data_dir = write_tables(tmp_path / "in")
+    (raw := tmp_path / "in/log_lines").mkdir()
+    for day in (1, 2):
+        (raw / f"{day}.csv").write_text(f"2023-04-0{day} 00:00:00 UTC,view,1,2,,,9.5,3,s\n")
+        assert sizes() == [day, day, 0]
+    write_tables(tmp_path / "new", predict_requests=[{"request_id": 1, "received_at": at(), "body": "{}"}])
+    (tmp_path / "in/predict_requests.parquet").write_bytes((tmp_path / "new/predict_requests.parquet").read_bytes())
+    for unaffected in ("ingest_lines", "fit_classifier"):
+        monkeypatch.delattr(all_jobs, unaffected)
+    assert sizes() == [2, 2, 1]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     events = parse_events(stream_lines(spark, f"{tmp_path}/raw"))
