@@ -42,8 +42,10 @@ def nearest_neighbours(
     squared = (gap / scale) * (gap / scale) + sum(_flag_distance(point[flag], other[flag]) for flag in flags)
     # The gap settles near-ties the same way whatever the last digits of the scale.
     candidate = F.struct(F.sqrt(squared).alias("distance"), gap.alias("gap"), "id", other.alias("point"))
+    # A point's own rows come first, so it lacks only the rest. In a large log, most points lack none.
+    n_lacking = k + 1 - F.size("ids")
     nearest = (
-        _adjacent_members(probes.select("view", "point"), members, k)
+        _adjacent_members(probes.select("view", "point", n_lacking.alias("reach")), members)
         .withColumn("id", F.explode("ids"))
         .groupBy("point")
         .agg(F.slice(F.sort_array(F.collect_set(candidate)), 1, k + 1).alias("nearest"))
@@ -115,8 +117,8 @@ def _thin_wide_views(members: DataFrame, probes: DataFrame, k: int, width: float
     return members.where(~is_wide).union(_first_per_group(wide, ["view", "stretch"], "ids", k + 1).drop("stretch"))
 
 
-def _adjacent_members(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Pair each probe with the members up to k ranks before and after its place in the sorted view."""
+def _adjacent_members(probes: DataFrame, members: DataFrame) -> DataFrame:
+    """Pair each probe with the members up to ``reach`` ranks before and after its place in the sorted view."""
     is_member = F.isnotnull("ids")
     entries = members.unionByName(probes, allowMissingColumns=True)
     ranked = materialize(
@@ -124,7 +126,8 @@ def _adjacent_members(probes: DataFrame, members: DataFrame, k: int) -> DataFram
             rank=running_sum(is_member.cast("int")), n_members=group_total(F.sum, is_member.cast("int"))
         )
     )
-    reach = F.sequence(F.greatest(F.col("rank") - k, F.lit(1)), F.least(F.col("rank") + k, "n_members"))
-    wanted = ranked.where(~is_member & (F.col("n_members") > 0)).select("view", "point", F.explode(reach).alias("rank"))
+    rank, reach = F.col("rank"), F.col("reach")
+    ranks = F.sequence(F.greatest(rank - reach, F.lit(1)), F.least(rank + reach, "n_members"))
+    wanted = ranked.where(~is_member & (F.col("n_members") > 0)).select("view", "point", F.explode(ranks).alias("rank"))
     offered = ranked.where(is_member).select("view", "rank", F.col("point").alias("other"), "ids")
     return attach(wanted, offered, ["view", "rank"])
