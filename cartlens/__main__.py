@@ -35,7 +35,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the input folder, or an earlier job's output")
     parser.add_argument("--output", metavar="DIR", help="where to store the job's tables, or else its result")
-    parser.add_argument("--models", metavar="DIR", help="the output of a training job, to forecast with")
+    parser.add_argument("--models", metavar="DIR", help="the folder of a stored model, to forecast or score with")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="an option, such as steps=2016")
     return parser
 
