@@ -1,13 +1,19 @@
-"""Each corpus operator with its production settings, as a function of a session and the folder of the tables."""
+"""Each corpus operator with its production settings, as a function of a session and the folder of the tables.
+
+Given a ``model_dir``, the jobs that learn from labels keep their model there, and later runs score with it.
+"""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.llm.boosting import Forest
 from cartlens.llm.curve_search import nearest_neighbours
-from cartlens.llm.line_quality import fit_line_model, score_quality
+from cartlens.llm.line_quality import LineModel, fit_line_model, score_quality
 from cartlens.llm.mixing import Mixture, fit_mixture, tempered_weights, with_rates
+from cartlens.llm.model_files import fitted_once
 from cartlens.llm.near_duplicates import find_near_duplicates
 from cartlens.llm.packing import pack_documents
 from cartlens.llm.personal_data import BASE_KINDS, find_personal_data
@@ -18,7 +24,7 @@ from cartlens.llm.tables import in_fold, read_corpus_table
 from cartlens.llm.token_counts import count_tokens, read_piece_scores
 from cartlens.llm.token_shards import list_segments, write_token_shards
 from cartlens.llm.tokenizing import Encoder
-from cartlens.llm.toxicity import fit_toxicity, score_toxicity
+from cartlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from cartlens.workspace import new_folder
 
 MIN_QUALITY = 0.5
@@ -40,16 +46,20 @@ def balanced_mixture(documents: DataFrame) -> Mixture:
     return fit_mixture(documents, documents, "lang", languages, sources)
 
 
+def _learn[Model](spark: SparkSession, data_dir: str, fit: Callable[..., Model], held_out: Column) -> Model:
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit(documents, labels.where(~held_out))
+
+
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every document's quality line by line. A third of the labels is held out, to measure the model."""
-    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    held_out = in_fold(1, 3)
-    model = fit_line_model(documents, labels.where(~held_out))
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = fitted_once(spark, LineModel, model_dir, lambda: _learn(spark, data_dir, fit_line_model, held_out))
     return _verdicts(score_quality(documents, model), held_out, MIN_QUALITY)
 
 
@@ -109,11 +119,10 @@ def token_shards(
     return list_segments(write_token_shards(documents, encoder, output_dir or new_folder(spark, "token-shards")))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every document's toxicity. A quarter of the labels is held out, to measure the model."""
-    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    held_out = in_fold(2, 4)
-    model = fit_toxicity(documents, labels.where(~held_out))
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = fitted_once(spark, ToxicityModel, model_dir, lambda: _learn(spark, data_dir, fit_toxicity, held_out))
     return _verdicts(score_toxicity(documents, model), held_out, MIN_TOXICITY)
 
 
@@ -122,9 +131,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(threshold=0.85))
 
 
-def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_verdicts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure every document, and keep those that pass two fixed rules and the trees learnt from the labels."""
-    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    held_out = in_fold(1, 3)
-    judged = apply_rules(documents, fit_rules(documents, labels.where(~held_out)))
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 3)
+    forest = fitted_once(spark, Forest, model_dir, lambda: _learn(spark, data_dir, fit_rules, held_out))
+    judged = apply_rules(documents, forest)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "score", held_out.alias("held_out"))
