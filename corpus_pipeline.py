@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 """
 
 import argparse
+import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from cartlens.llm.personal_data import redact_personal_data
 from cartlens.llm.span_examples import standard_tagger
 from cartlens.llm.tables import read_corpus_table
 from cartlens.session import build_session
+from cartlens.sources.tables import table_stamp
 from cartlens.workspace import new_folder
 
 
@@ -57,12 +60,24 @@ STAGES = [
 ]
 
 
+def _claim_folder(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Tie the folder to the input files as they are now, so that stages of another corpus never pass for finished."""
+    stamps = json.dumps({name: table_stamp(spark, sf_dir, name) for name in ("documents", "labels")}).encode()
+    if not files.exists(spark, path := f"{output_dir}/_inputs.json"):
+        files.create(spark, path, stamps)
+    elif files.read_bytes(spark, path) != stamps:
+        raise ValueError(f"{output_dir} was begun on other input files than {sf_dir} now holds. Name a new folder.")
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet and read again, and return the last one's result.
 
     A stage's folder appears only when it is complete, so a stopped run goes on if given the same ``output_dir``.
-    Nulls, repeated rows and extra columns fare as each operator states, and no documents give no rows.
+    If the input files have changed since, that is refused. Nulls, repeated rows and extra columns fare as each
+    operator states, and no documents give no rows.
     """
+    if output_dir:
+        _claim_folder(spark, sf_dir, output_dir)
     folder, docs = output_dir or new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not files.exists(spark, path := f"{folder}/{name}"):
@@ -72,9 +87,23 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def funnel(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Where a finished run lost text: each source's documents and characters, from the input up to the packing."""
+    tables = {"input": read_corpus_table(spark, sf_dir, "documents")}
+    tables |= {name: spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[:-1]}
+    steps = [
+        docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source", "n_chars")
+        for step, (name, docs) in enumerate(tables.items())
+    ]
+    sizes = F.count("*").alias("n_documents"), F.sum("n_chars").alias("n_chars")
+    return reduce(DataFrame.union, steps).groupBy("source", "step", "stage").agg(*sizes)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="where each stage gets a subfolder")
     chosen = parser.parse_args()
-    run(build_session(), chosen.data_dir, chosen.output_dir).show()
+    session = build_session()
+    run(session, chosen.data_dir, chosen.output_dir)
+    funnel(session, chosen.data_dir, chosen.output_dir).orderBy("source", "step").show(200)

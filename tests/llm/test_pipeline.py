@@ -1,5 +1,7 @@
 """The stages together and one by one. The address in these texts is made up."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,18 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, data_dir, tmp_
     expected = plain_pieces(zip(mixed.doc_id, mixed.text), WORD_LEVEL, 0, 2048)
     assert_rows(placed.drop_columns(["sequence_id", "offset"]), expected)
     count_gapless_sequences(frame_of(placed), 2048)
+    sizes = frame_of(corpus_pipeline.funnel(spark, data_dir, str(tmp_path))).groupby("step").n_documents.sum()
+    assert sizes.tolist() == [170, *map(len, tables)]
+
+
+def test_a_run_does_not_go_on_after_the_corpus_has_grown(spark, data_dir, tmp_path):
+    own_dir = str(shutil.copytree(data_dir, tmp_path / "in"))
+    with stop_at_call(corpus_pipeline, "drop_near_duplicates", 1), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, own_dir, f"{tmp_path}/out")
+    late = small_table(spark, [(170, prose(100, "late"), "en", "small", 1)], SCHEMAS["documents"])
+    late.write.parquet(f"{own_dir}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, own_dir, f"{tmp_path}/out")
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
