@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.draws import draw_fraction
+from cartlens.operators.joins import broadcast_if_small
 from cartlens.workspace import materialize
 
-# The model has at most one row per bucket, which bounds its broadcast.
+# The model has at most one row per bucket, and a column per domain.
 N_BUCKETS = 1 << 16
 _SMOOTHING = 0.1
 
@@ -41,7 +42,8 @@ class DomainModel:
         text thus belongs to several domains, and one without words has the prior.
         """
         names = [f"evidence_{number}" for number in range(len(self.log_priors))]
-        words = _words(documents, row_key().alias("key"), "source").join(F.broadcast(self.table), "bucket", "left")
+        table = broadcast_if_small(self.table)
+        words = _words(documents, row_key().alias("key"), "source").join(table, "bucket", "left")
         sums = words.groupBy("key", "source").agg(
             F.count("bucket").alias("n_tokens"),
             F.count_if(F.col("place") == 0).alias("n_rows"),

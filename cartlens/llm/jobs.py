@@ -80,7 +80,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the sampling rate, and the draw, that balance languages and sources."""
     documents = read_corpus_table(spark, data_dir, "documents")
     mixture = balanced_mixture(documents)
-    languages = F.array(*(F.lit(value).cast("string") for column, value in mixture.groups if column == "lang"))
+    languages = F.array(*(F.lit(value).cast("string") for value in mixture.domains))
     best = F.array_max("posteriors")
     domain = F.element_at(languages, F.array_position("posteriors", best).cast("int"))
     rated = with_rates(documents, mixture)

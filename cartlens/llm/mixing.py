@@ -3,58 +3,63 @@
 A document belongs wholly to its source, and to each domain as far as a classifier believes. With a rate ``r`` and
 ``t`` tokens, it is expected to give a group ``r x t x membership`` tokens. Projected gradient descent finds rates
 from 0 to ``max_rate`` that minimise the squared gaps between these totals and their targets. Every document has a
-rate of its own; a step is one aggregate over a narrow table, and only the totals leave the cluster.
+rate of its own. A step sums a narrow table by source and joins the gaps back, so sources may be any number; only
+the totals of the classifier's domains leave the cluster.
 """
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.draws import draw_fraction
 from cartlens.llm.domains import fit_domains, row_key
 from cartlens.llm.text import unused_name
-from cartlens.operators.joins import broadcast_if_small
-from cartlens.workspace import materialize, release
+from cartlens.operators.joins import attach, broadcast_if_small
+from cartlens.workspace import materialize, pin_partitions, release, small_table
 
-_STEPS_PER_CHECKPOINT = 8
+# The narrow tables are read at every step, so small partitions are merged up to about this many numbers.
+_CELLS_PER_TASK = 1 << 19
 # When no total is given, the scarcest groups may fall short as long as they have no more than this weight together.
 # And however scarce the others are, the total does not fall below this share of what the largest rate would give.
 SHORT_WEIGHT, MIN_SHARE = 0.02, 0.25
 
+# A weight for each value: a mapping, or a table with the columns ``value`` and ``weight``.
+Weights = Mapping | DataFrame
 
-def tempered_weights(documents: DataFrame, column: str, exponent: float = 0.7, max_groups: int = 32) -> dict:
+
+def tempered_weights(documents: DataFrame, column: str, exponent: float = 0.7) -> DataFrame:
     """Target weights that lift small groups: each value's number of documents to the power ``exponent``.
 
-    The ``max_groups`` most frequent values are named. Any others, and nulls, are pooled under ``None``.
+    Every ``value``, null too, has a ``weight`` of its own.
     """
-    counts = materialize(documents.groupBy(F.col(column).alias("value")).count())
-    named = dict(counts.dropna().orderBy(F.desc("count"), "value").limit(max_groups).collect())
-    n_others = (counts.agg(F.sum("count")).first()[0] or 0) - sum(named.values())
-    release(counts)
-    return {value: count**exponent for value, count in (named | {None: n_others}).items() if count}
+    return documents.groupBy(F.col(column).alias("value")).agg(F.pow(F.count("*"), exponent).alias("weight"))
 
 
 @dataclass(frozen=True)
 class Mixture:
     """The ``rate`` of each document ``key``, the tokens of each group, and whether the descent settled.
 
-    ``groups`` are pairs such as ``("source", "news")``, in the order of ``targets`` and ``expected``. Targets that
-    no rates can meet are approached as closely as possible.
+    ``domains`` are in the order of the posteriors, ``targets`` and ``expected``. The table ``sources`` holds each
+    ``source`` with its ``target`` and ``expected``. Targets that no rates can meet are approached as closely as
+    possible.
     """
 
     rates: DataFrame
-    groups: Sequence[tuple]
+    domains: Sequence
     targets: Sequence[float]
     expected: Sequence[float]
+    sources: DataFrame
     settled: bool
 
 
-def _totals(rows: DataFrame, n_groups: int, factor: str) -> list[float]:
-    sums = rows.selectExpr(*(f"sum({factor} * n_tokens * member_{group})" for group in range(n_groups)))
-    return [total or 0.0 for total in sums.first()]
+def _sums(array: str, length: int, factor: str = "1") -> Column:
+    return F.expr(f"array({', '.join(f'ifnull(sum({factor} * {array}[{place}]), 0)' for place in range(length))})")
+
+
+def _n_tasks(table: DataFrame, n_domains: int) -> int:
+    return table.count() * (len(table.columns) + n_domains) // _CELLS_PER_TASK + 1
 
 
 @dataclass(frozen=True)
@@ -65,53 +70,78 @@ class Descent:
     max_steps: int = 40
     tolerance: float = 0.002
 
-    def _close(self, totals: Sequence[float], others: Sequence[float], strictness: int = 1) -> bool:
-        allowed = self.tolerance / strictness
-        return all(math.isclose(one, other, rel_tol=allowed, abs_tol=0.5) for one, other in zip(totals, others))
-
-    def run(self, rows: DataFrame, targets: Sequence[float], scales: Sequence[float]) -> tuple[DataFrame, list, bool]:
-        """Step each ``rate`` against the gradient and clip it, until the totals meet their targets or stop moving."""
-        stored, previous = rows, targets
+    def _all_close(self, of_source: str, of_domains: Column, n_domains: int, strictness: int = 1) -> Column:
+        """An aggregate over sources: whether the tokens of every source and every domain are close to these."""
+
+        def close(one: Column, other: Column) -> Column:
+            return F.abs(one - other) <= F.greatest(F.greatest(one, other) * (self.tolerance / strictness), F.lit(0.5))
+
+        domains = F.array_min(F.zip_with(_sums("by_domain", n_domains), of_domains, close))
+        return domains & (F.count_if(~close(F.col("expected"), F.col(of_source))) == 0)
+
+    def run(
+        self, rows: DataFrame, sources: DataFrame, domains: Sequence, targets: Sequence[float], scales: Sequence[float]
+    ) -> Mixture:
+        """Step each ``rate`` against the gradient and clip it, until the totals meet their targets or stop moving.
+
+        ``targets`` and ``scales`` are those of the domains. Each of the ``sources`` has a ``target`` and a ``scale``.
+        """
+        n_domains, is_small = len(domains), broadcast_if_small(sources) is not sources
+        row_tasks, source_tasks = _n_tasks(rows, n_domains), _n_tasks(sources, 2 * n_domains)
+
+        def joined(rows: DataFrame, details: DataFrame) -> DataFrame:
+            return attach(rows, F.broadcast(details) if is_small else details, ["source"]).coalesce(row_tasks)
+
+        sums = (
+            F.expr("sum(rate * n_tokens)").alias("expected"),
+            F.expr("sum(last_rate * n_tokens)").alias("last_expected"),
+            _sums("posteriors", n_domains, "rate * n_tokens").alias("by_domain"),
+            _sums("posteriors", n_domains, "last_rate * n_tokens").alias("last_by_domain"),
+        )
+        outcome = (
+            _sums("by_domain", n_domains).alias("expected"),
+            self._all_close("target", F.lit(list(targets)), n_domains).alias("met"),
+            self._all_close("last_expected", _sums("last_by_domain", n_domains), n_domains, 10).alias("at_rest"),
+        )
+        rows = materialize(joined(rows, sources).withColumn("last_rate", F.col("rate")))
         for step in range(self.max_steps + 1):
-            expected = _totals(rows, len(targets), "rate")
-            settled = self._close(expected, targets) or self._close(expected, previous, strictness=10)
+            totals = materialize(rows.groupBy("source", "target", "scale").agg(*sums).coalesce(source_tasks))
+            expected, met, at_rest = totals.agg(*outcome).first()
+            settled = met or (at_rest and step > 0)
             if settled or step == self.max_steps:
                 break
             pulls = (scale * (target - now) for scale, target, now in zip(scales, targets, expected))
-            moved = F.expr(" + ".join(["rate", *(f"{pull:.17e} * member_{group}" for group, pull in enumerate(pulls))]))
-            rows = rows.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.max_rate))))
-            previous = expected
-            if (step + 1) % _STEPS_PER_CHECKPOINT == 0:
-                rows = materialize(rows)
-                release(stored)
-                stored = rows
+            terms = (f"{pull:.17e} * posteriors[{place}]" for place, pull in enumerate(pulls))
+            rate = F.expr(f"least(greatest(rate + pull + {' + '.join(terms)}, 0), {self.max_rate:.17e})")
+            pulled = joined(rows, totals.selectExpr("source", "ifnull(scale * (target - expected), 0) AS pull"))
+            stepped = pulled.withColumns({"rate": rate, "last_rate": F.col("rate")}).drop("pull")
+            # Pinning drops Spark's size estimate, which each join would square until planning stalls.
+            moved = materialize(pin_partitions(stepped))
+            release(rows, totals)
+            rows = moved
         rates = materialize(rows.select("key", "posteriors", "rate"))
-        release(stored)
-        return rates, expected, settled
+        release(rows)
+        return Mixture(rates, domains, targets, expected, totals.select("source", "target", "expected"), settled)
 
 
-def _in_source(source: str | None, sources: Sequence[str | None]) -> Column:
-    if source is None:
-        return ~F.col("source").isin([name for name in sources if name is not None]).eqNullSafe(True)
-    return F.col("source").eqNullSafe(source)
-
-
-def _shares(weights: Iterable[float], available: Sequence[float]) -> tuple[list[float], float]:
-    """The weights of the groups that have tokens, as shares, and how much of the corpus can be kept in that mix."""
-    present = [weight * (tokens >= 1) for weight, tokens in zip(weights, available)]
-    shares, short = [weight / (sum(present) or 1) for weight in present], 0.0
-    for total, share in sorted((tokens / share, share) for tokens, share in zip(available, shares) if share):
-        if (short := short + share) > SHORT_WEIGHT:
-            return shares, min(total / sum(available), 1.0)
-    return shares, 1.0
+def _reach(groups: DataFrame) -> tuple[float, float]:
+    """The whole ``weight`` of the groups that have ``tokens``, and how much of the corpus can be kept in that mix."""
+    weighted = groups.withColumn("weight", F.when(F.col("tokens") >= 1, F.col("weight")).otherwise(0.0))
+    whole, n_tokens = weighted.agg(F.sum("weight"), F.sum("tokens")).first()
+    if not whole:
+        return 1.0, 1.0
+    total = (F.col("tokens") * whole / F.col("weight")).alias("total")
+    shares = weighted.where("weight > 0").groupBy(total).agg((F.sum("weight") / whole).alias("share"))
+    short = shares.withColumn("short", F.sum("share").over(Window.orderBy("total")))
+    return whole, min(short.where(F.col("short") > SHORT_WEIGHT).agg(F.min("total")).first()[0] / n_tokens, 1.0)
 
 
 def fit_mixture(
     documents: DataFrame,
     examples: DataFrame,
     label: str,
-    domain_weights: Mapping,
-    source_weights: Mapping[str | None, float] | None = None,
+    domain_weights: Weights,
+    source_weights: Weights | None = None,
     total_tokens: float | None = None,
     descent: Descent = Descent(),
 ) -> Mixture:
@@ -121,30 +151,43 @@ def fit_mixture(
     that are not named; without it, these have weight 0. Groups without a token yield their weight to the others.
     The default total is about the largest that the rates can reach, a few stray documents aside.
     """
+    spark = documents.sparkSession
+    if isinstance(domain_weights, DataFrame):
+        domain_weights = dict(domain_weights.select("value", "weight").orderBy(F.desc("weight"), "value").collect())
+    if not isinstance(source_weights, DataFrame):
+        listed = [(source, float(weight)) for source, weight in (source_weights or {}).items()]
+        source_weights = small_table(spark, listed, f"value {dict(documents.dtypes)['source']}, weight double")
     domains = {domain: weight for domain, weight in domain_weights.items() if domain is not None} or {None: 1.0}
-    sources = {None: 0.0} | dict(source_weights) if source_weights else {}
-    if min([*domains.values(), *sources.values()]) < 0 or descent.max_rate <= 0:
+    weights = materialize(source_weights.select(F.col("value").alias("source"), F.col("weight").cast("double")))
+    n_weights, least_weight = weights.agg(F.count("*"), F.min("weight")).first()
+    if min(*domains.values(), least_weight or 0) < 0 or descent.max_rate <= 0:
         raise ValueError("Weights must not be negative, and the largest rate must be positive.")
-    memberships = [F.col("posteriors")[number] for number in range(len(domains))]
-    memberships += [_in_source(source, list(sources)).cast("double") for source in sources]
-    scored = materialize(fit_domains(examples, label, list(domains)).posteriors(documents))
-    rows = scored.withColumns({f"member_{group}": share for group, share in enumerate(memberships)})
-    available = _totals(rows, len(memberships), "1")
-    n_tokens = sum(available[: len(domains)])
 
-    domain_shares, for_domains = _shares(domains.values(), available[: len(domains)])
-    source_shares, for_sources = _shares(sources.values(), available[len(domains) :])
+    scored = materialize(fit_domains(examples, label, list(domains)).posteriors(documents))
+    named = attach(scored, broadcast_if_small(weights), ["source"], "left")
+    rows = named.withColumn("source", F.when(F.isnotnull("weight"), F.col("source"))).drop("weight")
+    held = rows.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
+    sources = attach(held, weights, ["source"], "left").fillna({"weight": 0.0})
+    sources = materialize(sources.coalesce(n_weights * len(sources.columns) // _CELLS_PER_TASK + 1))
+    (available,) = scored.agg(_sums("posteriors", len(domains), "n_tokens")).first()
+    n_tokens = sum(available)
+
+    sized = [(float(weight), tokens) for weight, tokens in zip(domains.values(), available)]
+    domain_weight, for_domains = _reach(small_table(spark, sized, "weight double, tokens double"))
+    source_weight, for_sources = _reach(sources)
     reachable = descent.max_rate * n_tokens * max(for_domains * for_sources, MIN_SHARE)
     total = reachable if total_tokens is None else total_tokens
-    targets = [share * total for share in domain_shares + source_shares]
+    targets = [weight * (tokens >= 1) * total / domain_weight for weight, tokens in sized]
+    target = F.expr("if(tokens >= 1, weight, 0)" if n_weights else "double(NULL)") * (total / source_weight)
 
     # Gaps count relative to what a group holds. The curvature is then at most 1 for domains and 2 with sources.
-    scales = [(0.8 if sources else 1.0) / max(tokens, 1) for tokens in available]
+    stride = 0.8 if n_weights else 1.0
+    scales = [stride / max(tokens, 1) for tokens in available]
+    aims = sources.select("source", target.alias("target"), (stride / F.greatest("tokens", F.lit(1))).alias("scale"))
     rows = rows.withColumn("rate", F.lit(float(min(total / n_tokens if n_tokens else 1, descent.max_rate))))
-    rates, expected, settled = descent.run(rows, targets, scales)
-    release(scored)
-    groups = [(label, domain) for domain in domains] + [("source", source) for source in sources]
-    return Mixture(rates, groups, targets, expected, settled)
+    mixture = descent.run(rows, aims, list(domains), targets, scales)
+    release(scored, weights, sources)
+    return mixture
 
 
 def _n_copies(seed: int) -> Column:

@@ -4,6 +4,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from cartlens.llm.domains import fit_domains
+from cartlens.llm.jobs import balanced_mixture
 from cartlens.llm.mixing import Descent, fit_mixture, resample, tempered_weights, with_rates
 from cartlens.workspace import small_table
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, prose, split_words
@@ -46,7 +47,8 @@ def test_expected_and_drawn_tokens_meet_the_targets_of_domains_and_sources(corpu
     sources = [rated.source.str.match(pattern) for pattern in ("cold[1-4]", "hot", "cold0")]
     totals = (rated.rate * rated.tokens) @ np.column_stack([np.stack(rated.posteriors), *sources])
     assert mixture.settled and rated.rate.between(0, 4).all() and rated.n_copies.max() > 1
-    assert_allclose(totals, mixture.expected)
+    by_source = dict(mixture.sources.select("source", "expected").collect())
+    assert_allclose(totals, [*mixture.expected, *(by_source[source] for source in (None, "hot", "cold0"))])
     assert_allclose(totals, [40_000, 40_000, 32_000, 32_000, 16_000], rtol=0.003)
 
     drawn = _with_tokens(resample(corpus.repartition(5), mixture))
@@ -68,8 +70,27 @@ def test_a_stray_document_of_its_own_kind_does_not_shrink_the_corpus(spark, corp
     assert_allclose(kept_tokens(corpus.union(stray)), kept_tokens(corpus), rtol=0.02)
 
 
-def test_groups_beyond_the_named_ones_are_pooled(corpus):
-    assert tempered_weights(corpus, "source", 0.5, 2) == {"hot": 2000**0.5, "cold0": 200**0.5, None: 800**0.5}
+def test_every_group_has_a_weight_of_its_own(corpus):
+    expected = {"hot": 2000**0.5} | {f"cold{number}": 200**0.5 for number in range(5)}
+    assert dict(tempered_weights(corpus, "source", 0.5).collect()) == expected
+
+
+@pytest.mark.parametrize(("n_hot", "broadcast"), [(495, True), (495, False), (10, True)])
+def test_each_of_a_hundred_sources_gets_its_share(spark, monkeypatch, n_hot, broadcast):
+    if not broadcast:
+        monkeypatch.setattr("cartlens.operators.joins.MAX_BROADCAST_BYTES", 0)
+    sources = ["hot"] * n_hot + [f"small{number:02}" for number in range(99)] * 10
+    rows = small_table(spark, [(no, prose(20, no), "big", source) for no, source in enumerate(sources)], CORPUS)
+    kept = frame_of(with_rates(rows, balanced_mixture(rows))).groupby("source").rate.sum()
+    assert_allclose(kept, [10 * (n_hot / 10) ** 0.7, *[10] * 99], rtol=0.005)
+
+
+def test_each_of_forty_languages_is_a_domain(spark):
+    tagged = [(no, f"word{no % 40} " * 30, f"lang{no % 40:02}", "only") for no in range(200)]
+    rows = small_table(spark, tagged, CORPUS)
+    rated = frame_of(with_rates(rows, balanced_mixture(rows)))
+    assert (np.stack(rated.posteriors).argmax(1) == rated.doc_id % 40).all()
+    assert_allclose(rated.rate, 1, rtol=0.005)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, [(1, None)], []], ids=["odd rows", "no tokens", "no rows"])
