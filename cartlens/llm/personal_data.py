@@ -6,25 +6,22 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.span_tagger import CUE, Span, SpanTagger, luhn_sums
+from cartlens.llm.span_tagger import Span, SpanTagger, luhn_sums
 from cartlens.llm.text import unused_name, with_text_columns
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-# The tagger reads this many characters on each side of a cue, and on to the end of the word.
-CONTEXT_CHARS = 64
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_CUE, _NOT_DIGIT, _REST_OF_WORD = re.compile(CUE, re.ASCII), re.compile("[^0-9]"), re.compile(r"\S*")
+_NOT_DIGIT = re.compile("[^0-9]")
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -52,18 +49,6 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
-def _passages(text: str) -> list[list[int]]:
-    """The bounds of the stretches of whole words around all cues."""
-    bounds = []
-    for cue in _CUE.finditer(text):
-        start, end, floor = cue.start() - CONTEXT_CHARS, cue.end() + CONTEXT_CHARS, bounds[-1][1] if bounds else -1
-        if not bounds or start > floor:
-            bounds.append([max(text.rfind(" ", max(floor, 0), max(start, 0)), floor, 0), 0])
-        if end > floor:
-            bounds[-1][1] = _REST_OF_WORD.match(text, min(end, len(text))).end()
-    return bounds
-
-
 def _with_additions(base: list[Span], tagged: Sequence[Span]) -> list[Span]:
     """The base spans, then the tagged ones that lie within none of them, by kind and start."""
     covered = sorted(span[1:] for span in base)
@@ -72,15 +57,11 @@ def _with_additions(base: list[Span], tagged: Sequence[Span]) -> list[Span]:
 
 
 def spans_of(texts: pa.Array, tagger: SpanTagger) -> list[list[Span]]:
-    """All spans of each text. Every base match holds a cue, so a text without one has no spans."""
-    rows = np.flatnonzero(pc.match_substring_regex(texts, CUE))
-    cued = dict(zip(rows.tolist(), texts.take(rows).to_pylist()))
-    places = [(row, start, end) for row, text in cued.items() for start, end in _passages(text)]
-    spans = [[] for _ in range(len(texts))]
-    for (row, origin, _), found in zip(places, tagger.tag([cued[row][start:end] for row, start, end in places])):
-        spans[row] += [(kind, origin + start, origin + end) for kind, start, end in found]
-    for row, text in cued.items():
-        spans[row] = _with_additions(base_spans(text), spans[row])
+    """All spans of each text. The tagger reads every text whole; a base match always holds a digit or an @."""
+    whole = [text or "" for text in texts.to_pylist()]
+    spans = tagger.tag(whole)
+    for row, may_match in enumerate(pc.match_substring_regex(texts, "[0-9@]").to_pylist()):
+        spans[row] = _with_additions(base_spans(whole[row]) if may_match else [], spans[row])
     return spans
 
 

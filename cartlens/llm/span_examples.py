@@ -8,7 +8,7 @@ import re
 import string
 from functools import cache
 
-from cartlens.llm.span_tagger import SECRET_WORDS, TITLES, Span, SpanTagger, fit_tagger, luhn_sums
+from cartlens.llm.span_tagger import GIVEN_NAMES, SECRET_WORDS, TITLES, Span, SpanTagger, fit_tagger, luhn_sums
 
 # In a format, # is a digit and {name} a draw from _FIELDS. Angle quotes enclose the entity.
 FORMATS = {
@@ -31,9 +31,12 @@ FORMATS = {
     "secret": (
         '{key} = "«{code}»"', "{key}=«{code}»", "{key}: «{code}»", "{key} = «{code}»", "api_{key}='«{code}»'",
         "{key} is «{code}»", "Bearer «{code}»", "«AKIA{capitals}»",
+        "{key}=«{letters}»", "{key}=«{letters}»", "{key} = «{letters}»", '{key}: "«{letters}»"',
+        "{key}: «{letters}»", '{key} = "«{letters}»"', "api_{key}='«{letters}»'", "{key}: «{letters}»",
+        "{key} is «{mixed}»", "Bearer «{mixed}»",
     ),
     "person": ("{title} «{Word}»", "{title}. «{Word} {Word}»", "{title} «{Word} {Word}»", "{title}. «{Word}»",
-               "my name is «{Word} {Word}»"),
+               "my name is «{Word} {Word}»", *["«{given} {Word}»"] * 4, *["{lead_in} «{Word} {Word}»"] * 4),
     "street": ("«{number} {Word} {road}»", "«{number} {Word} {Word} {road}»"),
 }
 LOOK_ALIKES = (
@@ -45,6 +48,11 @@ LOOK_ALIKES = (
     '{word} = "{word}#"', "{word}#", "{WORD}##", "@{word}", "# @ $#.##", "{title} {word}", "{title}. {word}",
     "{word} dot {word}", "name is {word}", "{key} {number}", "+##", "# + ## = ##", "https://{domain}/{word}/####",
     "{number} {Word}. {Word}", "{number} {Word}. {Word} {word}", "{number} {word}. {Word}", "{number}. {Word} {Word}",
+    "{word}={letters}", '{word} = "{letters}"', '{word}: "{letters}"', "{word} = {letters}", "{word}='{letters}'",
+    "{mixed}", "{word}: {letters}", "{key} {word}", "{key} is {word}", "{key}. {Word}", "{key}, {word}",
+    "{word} {Word} {Word}", "{word}, {Word} {Word}", "{word}: {Word} {Word}", "{Word} {Word} {Word}",
+    "{lead_in} {word}", "{given} {word}", "{word}. {Word} {Word}", "{Word}. {Word} {Word}",
+    *["{plain} " * 15 + "{top}"] * 3, *["{plain} " * 15 + "{plain}"] * 2,
 )
 _CARD_LAYOUTS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####", "#" * 15)
 
@@ -75,6 +83,8 @@ _FIELDS = {
     "code": lambda draw: _code(
         draw, draw.choice(("0123456789abcdef", string.ascii_letters)), draw.choice((8, 12, 16, 18, 24, 32, 40, 64))
     ),
+    "mixed": lambda draw: "".join(draw.choices(string.ascii_letters, k=draw.choice((8, 12, 16, 24, 32)))),
+    "letters": ("{word}{word}", "{word}{word}", "{mixed}", "{mixed}", "{Word}{word}", "{WORD}{WORD}"),
     "card": lambda draw: _card(draw, True),
     "no_card": lambda draw: _card(draw, False),
     "user": ("{word}", "{word}", "{word}.{word}", "{word}.##", "{word}##", "{word}_{word}", "{Word}.{Word}"),
@@ -85,7 +95,10 @@ _FIELDS = {
     "road": ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "St", "Ave"),
     "key": SECRET_WORDS,
     "title": TITLES,
+    "given": GIVEN_NAMES,
+    "lead_in": ("Regards,", "Sincerely,", "signed by", "written by", "Name:", "Author:", "contact"),
     "filler": ("{word}", "{word}", "{word},", "{word}. {Word}", "{Word}", "{Word}.", "{small}", "{small}", "{noise}"),
+    "plain": (*["{word}"] * 8, "{small}", "{small}", "{word},", "{word}. {Word}"),
     "small": ("at", "the", "of", "in", "is", "to"),
     "noise": ("{WORD}", "{WORD}!!", "{word}?", "|", "-", "*{word}*", '"{word}"', "({word})", "{word};", "{word}'s"),
     "stop": ("", "", "", "", ".", ","),

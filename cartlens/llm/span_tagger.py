@@ -3,34 +3,55 @@
 See Sarawagi and Cohen, "Semi-Markov conditional random fields for information extraction" (2004). A text is a
 row of segments: single ordinary tokens, which score 0, and entities of up to ``MAX_TOKENS`` tokens. An entity is
 scored by features of its whole span, such as its shape, its checksum and the words around it, and by the kind of
-an entity right before it. Candidates are the spans that hold or closely follow a cue, such as a digit or a title.
+an entity right before it. Every span within a line is a candidate; only an upper bound on its score rules one out.
 """
 
 import re
+import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from cartlens.llm.text import GOLDEN, bounds_of, places_in, scramble
+from cartlens.llm.text import GOLDEN, bounds_of, places_in, scramble, utf8_bytes
 
 MAX_TOKENS = 16
+# Weights mean something only under the features that they were fitted with.
+FEATURE_SET = 2
 
 # Words that announce a name, and words that announce a secret.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Monsieur", "Madame", "Sr", "Sra", "Dear")
 SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "key")
-CUE = rf"[0-9@]|[\[(](?:at|AT)[\])]| (?:dot|DOT) |\b(?:{'|'.join(TITLES)}|name is)\b"
-
-_TOKEN, _CUE = re.compile(r"[^\W_]+|\S"), re.compile(CUE, re.ASCII)
-_CUE_REACH = 3
+GIVEN_NAMES = tuple(
+    """Ahmed Alice Ana Andreas Andrew Anna Anne Antonio Barbara Carlos Carmen Catherine Charles Claire Daniel
+    David Elena Elizabeth Emily Emma Fatima Francisco François George Hans Isabel Ivan Jacques James Jane Javier Jean
+    Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Lucía Luis Manuel Margaret Maria
+    María Marie Mary Matthew Michael Michel Miguel Mohammed Monika Nathalie Nicolas Olga Patricia Paul Pedro Peter
+    Philippe Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William Wolfgang""".split()
+)
+
+# Holding a cue is one feature among the others.
+_CUE = re.compile(r"[0-9@]")
+_KEY_ID = re.compile("AKIA[A-Z0-9]{16}")
+_CUE_WORDS = frozenset(("at", "At", "dot", "Dot", *TITLES))
+# The words of a class share their weights.
+_WORD_CLASSES = dict.fromkeys(SECRET_WORDS, "<secret>") | dict.fromkeys(map(str.lower, GIVEN_NAMES), "<given>")
 _N_BUCKETS = 1 << 18
-_STARTS_PER_BLOCK = 4096
+_STARTS_PER_BLOCK, _BOUNDS_PER_BLOCK = 4096, 1 << 16
+# A bound adds its weights in another order than a score does.
+_ROUNDING = 0.01
 # Most spans are no entities, so a feature that no example had speaks against one.
 _UNSEEN_WEIGHT = -0.5
 # How a token is attached to the one before it.
 _GLUED, _SPACED, _NEW_LINE = range(3)
+_BLANK, _MARK, _ALPHANUMERIC = range(3)
+# Where the numbers of each group of feature templates begin.
+_INSIDE, _OPENING, _CLOSING = 0, 100, 200
 
 Span = tuple[str, int, int]
 
@@ -42,11 +63,13 @@ def luhn_sums(digits: str) -> tuple[int, int]:
 
 
 def _describe(token: str) -> tuple[int, ...]:
-    """A token's word, fine shape and coarse shape as hashes; its digits, their Luhn sums, and if it exceeds 255."""
+    """A token's fine and coarse shape as hashes; its digits, their Luhn sums, if it exceeds 255 and if it is a cue."""
     size = len(token) if len(token) < 5 else 2 * len(token).bit_length()
     number = token.isascii() and token.isdigit()
     if number:
         fine, coarse = f"9{len(token) if len(token) < 20 else ''}{'z' * (token[0] == '0')}", "9"
+    elif _KEY_ID.fullmatch(token):
+        fine, coarse = "<key id>", "a"
     elif token.isalpha():
         case = "a" if token.islower() else "Aa" if token.istitle() else "AA" if token.isupper() else "aA"
         fine, coarse = (token.lower(),) * 2 if token.lower() in ("at", "dot") else (case, "a")
@@ -55,105 +78,202 @@ def _describe(token: str) -> tuple[int, ...]:
         fine, coarse = f"{case}{size}{token[2:].isdigit()}", "a"
     else:
         fine = coarse = token
-    hashes = (zlib.crc32(form.encode()) for form in (fine if number else token.lower(), fine, coarse))
+    hashes = zlib.crc32(fine.encode()), zlib.crc32(coarse.encode())
     large = number and (len(token) > 3 or int(token) > 255)
-    return *hashes, len(token) * number, *(luhn_sums(token) if number and len(token) < 20 else (0, 0)), large
+    is_cue = fine in ("at", "dot") or token in TITLES or bool(_CUE.search(token))
+    return *hashes, len(token) * number, *(luhn_sums(token) if number and len(token) < 20 else (0, 0)), large, is_cue
+
+
+def _stand_in(token: str) -> str:
+    """A token of the same description. All ordinary words have one of two, so few tokens need describing."""
+    if not token.isalpha() or token in _CUE_WORDS:
+        return token
+    return "x" if token.islower() else "Xx" if token.istitle() else token
+
+
+def _word_hashes(tokens: Sequence[str]) -> np.ndarray:
+    words = list(map(str.lower, tokens))
+    return np.fromiter(map(zlib.crc32, map(str.encode, map(_WORD_CLASSES.get, words, words))), np.uint32, len(words))
+
+
+@cache
+def _character_classes() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    tests = [np.strings.isspace(characters), np.strings.isalnum(characters)]
+    return np.select(tests, [_BLANK, _ALPHANUMERIC], _MARK).astype(np.uint8)
+
+
+def _split(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Runs of letters and digits, and single marks: their starts, ends and places among the distinct ones; those."""
+    classes = _character_classes().take(points)
+    visible, in_word = classes != _BLANK, classes == _ALPHANUMERIC
+    apart = np.pad(~(in_word[1:] & in_word[:-1]), 1, constant_values=True)
+    starts, ends = np.flatnonzero(visible & apart[:-1]), np.flatnonzero(visible & apart[1:]) + 1
+    buffers = [None, pa.py_buffer(bounds_of(ends - starts) * points.itemsize), pa.py_buffer(points[visible])]
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    data, bounds = utf8_bytes(encoded.dictionary)
+    joined = data.tobytes().decode("utf-32-le")
+    distinct = [joined[start:end] for start, end in pairwise((bounds // points.itemsize).tolist())]
+    return starts, ends, encoded.indices.to_numpy().astype(np.intp), distinct
+
+
+def _buckets(templates: Sequence[tuple], first_number: int) -> list[np.ndarray]:
+    columns = []
+    for number, template in enumerate(templates, first_number):
+        combined = np.full(len(template[0]), number, np.uint64)
+        for part in template:
+            combined *= GOLDEN
+            combined += part
+        columns.append((scramble(combined) & (_N_BUCKETS - 1)).view(np.int64))
+    return columns
+
+
+def _scores(weights: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
+    total = weights.take(columns[0], 0)
+    for buckets in columns[1:]:
+        total += weights.take(buckets, 0)
+    return total
 
 
 class Tokens:
     """The tokens of some passages, end to end, with what the features need to know of each."""
 
     def __init__(self, passages: Sequence[str]):
-        text = "\n".join(passages)
+        points = np.frombuffer("\n".join([*passages, ""]).encode("utf-32-le"), "<u4")
         self.origins = bounds_of([len(passage) + 1 for passage in passages])
-        self.starts, self.ends = np.fromiter(map(re.Match.span, _TOKEN.finditer(text)), (np.int64, 2)).T
-        self.owners = np.searchsorted(self.origins, self.starts, "right") - 1
+        self.starts, self.ends, ids, distinct = _split(points)
+        self.owners = np.repeat(np.arange(len(passages)), np.diff(np.searchsorted(self.starts, self.origins)))
         codes = {}
-        ids = [codes.setdefault(token, len(codes)) for token in _TOKEN.findall(text)]
-        described = np.array([_describe(token) for token in codes], np.uint32).reshape(-1, 7)[ids]
-        self.word, self.fine, self.coarse, self.n_digits, self.even_sum, self.odd_sum, self.large = described.T
+        stand_ins = np.array([codes.setdefault(token, len(codes)) for token in map(_stand_in, distinct)], np.intp)
+        described = np.array([_describe(token) for token in codes], np.uint32).reshape(-1, 7)
+        described, forms = np.unique(described, axis=0, return_inverse=True)
+        forms = forms.ravel()[stand_ins][ids]
+        self.fine, self.coarse, self.n_digits, self.even_sum, self.odd_sum, self.large, cue = described.T.take(forms, 1)
+        self.word = np.where(self.n_digits, self.fine, _word_hashes(distinct)[ids])
+        self.cues_before = bounds_of(cue)
 
-        line_starts = np.searchsorted(self.starts, [0, *(found.start() for found in re.finditer("\n", text))])
         self.gap = np.full(len(ids) + 1, _SPACED, np.uint8)
         self.gap[1:-1][self.starts[1:] == self.ends[:-1]] = _GLUED
-        self.gap[[*line_starts, -1]] = _NEW_LINE
-        cues = np.searchsorted(self.starts, np.fromiter(map(re.Match.end, _CUE.finditer(text)), int)) - 1
-        self.cues_before = bounds_of(np.bincount(cues, minlength=len(ids)))
-
-    def _around(self, values: np.ndarray, places: np.ndarray, step: int) -> np.ndarray:
-        """The value ``step`` tokens away, or 0 beyond the passage."""
-        others = np.clip(places + step, 0, len(values) - 1)
-        return np.where((others == places + step) & (self.owners[others] == self.owners[places]), values[others], 0)
+        self.gap[0] = self.gap[np.searchsorted(self.starts, np.flatnonzero(points == ord("\n")))] = _NEW_LINE
+
+        # Tokens of one form differ only in their word, which the inside of a span does not look at.
+        self.form, self.n_forms = forms * 3 + self.gap[:-1], len(described) * 3
+
+    def _around(self, places: np.ndarray, step: int, *columns: np.ndarray) -> list[np.ndarray]:
+        """Each column's value ``step`` tokens away, plus 1, or 0 beyond the passage."""
+        others = places + step
+        within = (others >= 0) & (others < len(self.owners))
+        within &= self.owners.take(others, mode="clip") == self.owners[places]
+        return [(values.take(others, mode="clip") + 1) * within for values in columns]
+
+    def _grown(self, state: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+        """The running state of spans, once the token ``last`` has brought them to this length."""
+        fine, coarse, classes, n_spaces, n_digits, even_sum, odd_sum, large = state
+        gap, odd = self.gap[last] * (length > 1), self.n_digits[last] % 2 == 1
+        return np.array(
+            [
+                fine * GOLDEN + self.fine[last] + gap,
+                coarse * GOLDEN + self.coarse[last] + gap,
+                classes | np.uint64(1) << self.coarse[last] % 61,
+                n_spaces + gap,
+                n_digits + self.n_digits[last],
+                np.where(odd, odd_sum, even_sum) + self.even_sum[last],
+                np.where(odd, even_sum, odd_sum) + self.odd_sum[last],
+                large | self.large[last],
+            ]
+        )
 
     def candidates(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The candidates that start at the given tokens: first token, number of tokens, and feature buckets.
 
         A candidate lies within one line. Its running state grows by a token at a time.
         """
-        earliest = np.maximum(first - _CUE_REACH, np.searchsorted(self.owners, self.owners[first]))
-        state, found = np.zeros((8, len(first)), np.uint64), []
+        state, opening, found = np.zeros((8, len(first)), np.uint64), np.column_stack(self._opening(first)), []
         for length in range(1, MAX_TOKENS + 1):
             last = first + length - 1
-            fine, coarse, classes, n_spaces, n_digits, even_sum, odd_sum, large = state
-            gap, odd = self.gap[last] * (length > 1), self.n_digits[last] % 2 == 1
-            state = np.array(
-                [
-                    fine * GOLDEN + self.fine[last] + gap,
-                    coarse * GOLDEN + self.coarse[last] + gap,
-                    classes | np.uint64(1) << self.coarse[last] % 61,
-                    n_spaces + gap,
-                    n_digits + self.n_digits[last],
-                    np.where(odd, odd_sum, even_sum) + self.even_sum[last],
-                    np.where(odd, even_sum, odd_sum) + self.odd_sum[last],
-                    large | self.large[last],
-                ]
-            )
-            cued = self.cues_before[last + 1] > self.cues_before[earliest]
-            features = self._features(first[cued], last[cued], state[:, cued])
-            found.append((first[cued], np.full(len(features), length), features))
+            state = self._grown(state, last, length)
+            features = np.column_stack([opening, *self._inside(first, last, state), *self._closing(last)])
+            found.append((first, np.full(len(first), length), features.astype(np.int32)))
             goes_on = self.gap[last + 1] != _NEW_LINE
-            first, earliest, state = first[goes_on], earliest[goes_on], state[:, goes_on]
+            first, opening, state = first[goes_on], opening[goes_on], state[:, goes_on]
         return tuple(np.concatenate(column) for column in zip(*found))
 
-    def _features(self, first: np.ndarray, last: np.ndarray, state: np.ndarray) -> np.ndarray:
+    def score_bounds(self, weights: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Per token from ``start`` to ``stop`` and per kind, a score that no candidate starting there exceeds.
+
+        A score is the sum of an opening, an inside and a closing. The first is the same at every length, and the
+        other two are each taken at their best length.
+        """
+        closing = _scores(weights, self._closing(np.arange(start, min(stop + MAX_TOKENS, len(self.starts)))))
+        for power in range((MAX_TOKENS - 1).bit_length()):
+            closing[: -(2**power)] = np.maximum(closing[: -(2**power)], closing[2**power :])
+        opening = _scores(weights, self._opening(np.arange(start, stop)))
+        return opening + self._best_insides(weights, start, stop) + closing[: stop - start]
+
+    def _best_insides(self, weights: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Spans with the same row of forms share a node of a trie, whose inside is scored once."""
+        last, (nodes, leaves) = np.arange(start, stop), np.zeros((2, stop - start), np.int64)
+        state, best = np.zeros((8, 1), np.uint64), [np.full((1, weights.shape[1]), -np.inf, weights.dtype)]
+        for length in range(1, MAX_TOKENS + 1):
+            edges = pa.array(nodes * self.n_forms + self.form[last]).dictionary_encode()
+            nodes, parents = edges.indices.to_numpy().astype(np.int64), edges.dictionary.to_numpy() // self.n_forms
+            sample = np.empty(len(parents), np.int64)
+            sample[nodes] = last
+            leaves[last - (start + length - 1)] = nodes + sum(map(len, best))
+            state = self._grown(state.take(parents, 1), sample, length)
+            inside = _scores(weights, self._inside(sample - (length - 1), sample, state))
+            best.append(np.maximum(best[-1].take(parents, 0), inside))
+            last += 1
+            goes_on = self.gap[last] != _NEW_LINE
+            last, nodes = last[goes_on], nodes[goes_on]
+        return np.concatenate(best).take(leaves, 0)
+
+    def _inside(self, first: np.ndarray, last: np.ndarray, state: np.ndarray) -> list[np.ndarray]:
+        """The features that depend on the forms of a span's tokens, and on nothing else."""
         fine, coarse, classes, n_spaces, n_digits, checksum, _, large = state
-        left, right = self.gap[first] == _GLUED, self.gap[last + 1] == _GLUED
-        before, after = self._around(self.coarse, first, -1), self._around(self.coarse, last, 1)
-        runs_in = left & (self._around(self.gap[:-1] + 1, first, -1) == _GLUED + 1)
-        runs_on = right & (self._around(self.gap[:-1] + 1, last, 2) == _GLUED + 1)
-        words_before = [self._around(self.word, first, -step) for step in (1, 2, 3)]
-        holds_cue = self.cues_before[last + 1] > self.cues_before[first]
+        holds_cue, checks = self.cues_before[last + 1] > self.cues_before[first], checksum % 10 == 0
         templates = [
             (np.zeros_like(fine),),
             (holds_cue, n_spaces),
-            (holds_cue, self._around(self.fine, first, -2), self._around(self.fine, first, -1)),
             (fine,),
             (coarse,),
             (coarse, large),
             (classes, n_spaces),
             (classes, n_digits),
-            (n_digits >= 13, n_digits <= 19, checksum % 10 == 0),
-            (fine, checksum % 10 == 0),
+            (n_digits >= 13, n_digits <= 19, checks),
+            (fine, checks),
             (self.fine[first], self.fine[last]),
-            (self.word[first],),
-            (self.word[last],),
-            (self.fine[first], left, before, runs_in),
-            (self.fine[last], right, after, runs_on),
-            (self.fine[last], self._around(self.fine, last, 1)),
-            (before * left, runs_in),
-            (after * right, runs_on),
-            (words_before[0],),
-            (words_before[0], self.fine[first]),
-            (words_before[1], before),
-            (words_before[2], self._around(self.coarse, first, -2), before),
         ]
-        buckets = np.empty((len(first), len(templates)), np.int32)
-        for number, template in enumerate(templates):
-            combined = np.full(len(first), number, np.uint64)
-            for part in template:
-                combined = combined * GOLDEN + part
-            buckets[:, number] = scramble(combined) % _N_BUCKETS
-        return buckets
+        return _buckets(templates, _INSIDE)
+
+    def _opening(self, first: np.ndarray) -> list[np.ndarray]:
+        """The features that depend only on where a span starts."""
+        word, fine, left = self.word[first], self.fine[first], self.gap[first] == _GLUED
+        word_1, fine_1, coarse_1, gap_1 = self._around(first, -1, self.word, self.fine, self.coarse, self.gap)
+        word_2, fine_2, coarse_2 = self._around(first, -2, self.word, self.fine, self.coarse)
+        (word_3,), (following,) = self._around(first, -3, self.word), self._around(first, 1, self.fine)
+        runs_in = left & (gap_1 == _GLUED + 1)
+        templates = [
+            (self.cues_before[first + 1] > self.cues_before[first], fine_2, fine_1),
+            (word,),
+            (word, fine, following),
+            (fine, left, coarse_1, runs_in),
+            (coarse_1 * left, runs_in),
+            (word_1,),
+            (word_1, fine),
+            (word_2, coarse_1),
+            (word_2, word_1, fine),
+            (word_3, coarse_2, coarse_1),
+        ]
+        return _buckets(templates, _OPENING)
+
+    def _closing(self, last: np.ndarray) -> list[np.ndarray]:
+        """The features that depend only on where a span ends."""
+        fine, right = self.fine[last], self.gap[last + 1] == _GLUED
+        (following, after), (gap,) = self._around(last, 1, self.fine, self.coarse), self._around(last, 2, self.gap)
+        runs_on = right & (gap == _GLUED + 1)
+        templates = [(self.word[last],), (fine, right, after, runs_on), (fine, following), (after * right, runs_on)]
+        return _buckets(templates, _CLOSING)
 
 
 def expectations(potentials: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -208,16 +328,25 @@ class SpanTagger:
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    feature_set: int = 1
+
+    def __post_init__(self):
+        if self.feature_set != FEATURE_SET:
+            raise ValueError("This tagger was fitted with other features. Fit it again.")
 
     def tag(self, passages: Sequence[str]) -> list[list[Span]]:
         """The entities of each passage as kind, start and end, in code points."""
         tokens, segments = Tokens(passages), []
         # An entity that scores less could be replaced by ordinary tokens with a gain, whatever its neighbours.
         floor = -2 * self.transitions.max()
-        for start in range(0, len(tokens.starts), _STARTS_PER_BLOCK):
-            some = np.arange(start, min(start + _STARTS_PER_BLOCK, len(tokens.starts)))
-            first, lengths, features = tokens.candidates(some)
-            scores = sum(self.weights[buckets] for buckets in features.T)
+        in_reach = np.zeros(len(tokens.starts), bool)
+        for start in range(0, len(in_reach), _BOUNDS_PER_BLOCK):
+            best = tokens.score_bounds(self.weights, start, min(start + _BOUNDS_PER_BLOCK, len(in_reach)))
+            in_reach[start + np.flatnonzero(best > floor - _ROUNDING) // len(self.kinds)] = True
+        starts = np.flatnonzero(in_reach)
+        for start in range(0, len(starts), _STARTS_PER_BLOCK):
+            first, lengths, features = tokens.candidates(starts[start : start + _STARTS_PER_BLOCK])
+            scores = _scores(self.weights, features.T)
             rows, kinds = np.nonzero(scores > floor)
             columns = first[rows], (first + lengths)[rows], kinds + 1, scores[rows, kinds]
             segments += zip(*(column.tolist() for column in columns))
@@ -247,7 +376,7 @@ class _Batch:
             label_ending_at = {}
             for kind, start, end in sorted(spans, key=lambda span: span[1]):
                 if (row := rows.get((origin + start, origin + end))) is None:
-                    raise ValueError(f"{passage[start:end]!r} is too long, cuts a token, or is not near a cue.")
+                    raise ValueError(f"{passage[start:end]!r} is too long, cuts a token, or crosses a line end.")
                 label = label_ending_at[first[row] + lengths[row]] = kinds.index(kind) + 1
                 self.truth[row, label - 1] = 1
                 self.n_transitions[label_ending_at.get(first[row], 0), label] += 1
@@ -281,4 +410,4 @@ def fit_tagger(
         weights[batch.buckets] -= rate * slopes / np.sqrt(0.1 + weight_squares[batch.buckets])
         transition_squares += transition_slopes**2
         transitions[1:, 1:] -= rate * transition_slopes / np.sqrt(0.1 + transition_squares)
-    return SpanTagger(kinds, weights, transitions)
+    return SpanTagger(kinds, weights, transitions, FEATURE_SET)
