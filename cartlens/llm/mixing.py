@@ -7,8 +7,10 @@ rate of its own. A step sums a narrow table by source and joins the gaps back, s
 the totals of the classifier's domains leave the cluster.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ class Mixture:
 
     ``domains`` are in the order of the posteriors, ``targets`` and ``expected``. The table ``sources`` holds each
     ``source`` with its ``target`` and ``expected``. Targets that no rates can meet are approached as closely as
-    possible.
+    possible. ``gap`` is the largest difference that is left between the two in any group, as a share of the larger.
     """
 
     rates: DataFrame
@@ -52,22 +54,30 @@ class Mixture:
     expected: Sequence[float]
     sources: DataFrame
     settled: bool
+    gap: float
 
 
 def _sums(array: str, length: int, factor: str = "1") -> Column:
     return F.expr(f"array({', '.join(f'ifnull(sum({factor} * {array}[{place}]), 0)' for place in range(length))})")
 
 
+def _gap(one: Column, other: Column) -> Column:
+    return F.abs(one - other) / F.greatest(one, other, F.lit(1.0))
+
+
 def _n_tasks(table: DataFrame, n_domains: int) -> int:
     return table.count() * (len(table.columns) + n_domains) // _CELLS_PER_TASK + 1
 
 
 @dataclass(frozen=True)
 class Descent:
-    """Rates stay within ``max_rate``. Totals count as met within a share ``tolerance`` of their targets."""
+    """Rates stay within ``max_rate``. Totals count as met within a share ``tolerance`` of their targets.
+
+    The descent goes on until it settles, unless ``max_steps`` is given. If it ends off its targets, it warns.
+    """
 
     max_rate: float = 1.0
-    max_steps: int = 40
+    max_steps: int | None = None
     tolerance: float = 0.002
 
     def _all_close(self, of_source: str, of_domains: Column, n_domains: int, strictness: int = 1) -> Column:
@@ -98,15 +108,17 @@ class Descent:
             _sums("posteriors", n_domains, "rate * n_tokens").alias("by_domain"),
             _sums("posteriors", n_domains, "last_rate * n_tokens").alias("last_by_domain"),
         )
+        domain_gaps = F.zip_with(_sums("by_domain", n_domains), F.lit(list(targets)), _gap)
         outcome = (
             _sums("by_domain", n_domains).alias("expected"),
             self._all_close("target", F.lit(list(targets)), n_domains).alias("met"),
             self._all_close("last_expected", _sums("last_by_domain", n_domains), n_domains, 10).alias("at_rest"),
+            F.greatest(F.array_max(domain_gaps), F.max(_gap(F.col("expected"), F.col("target")))).alias("gap"),
         )
         rows = materialize(joined(rows, sources).withColumn("last_rate", F.col("rate")))
-        for step in range(self.max_steps + 1):
+        for step in count():
             totals = materialize(rows.groupBy("source", "target", "scale").agg(*sums).coalesce(source_tasks))
-            expected, met, at_rest = totals.agg(*outcome).first()
+            expected, met, at_rest, gap = totals.agg(*outcome).first()
             settled = met or (at_rest and step > 0)
             if settled or step == self.max_steps:
                 break
@@ -121,7 +133,10 @@ class Descent:
             rows = moved
         rates = materialize(rows.select("key", "posteriors", "rate"))
         release(rows)
-        return Mixture(rates, domains, targets, expected, totals.select("source", "target", "expected"), settled)
+        if not met:
+            ending = "came to rest" if settled else "was stopped"
+            warnings.warn(f"The mix {ending} after {step} steps with a group {gap:.2%} off its target.", stacklevel=3)
+        return Mixture(rates, domains, targets, expected, totals.select("source", "target", "expected"), settled, gap)
 
 
 def _reach(groups: DataFrame) -> tuple[float, float]:

@@ -62,6 +62,19 @@ def test_rates_stop_at_their_bounds_when_targets_are_out_of_reach(corpus):
     assert mixture.settled and rates.min()["small"] == 1 and 0 <= rates.min()["big"] <= rates.max()["big"] < 0.01
 
 
+def test_a_slow_descent_goes_on_until_it_settles_and_reports_its_gap(spark):
+    # Sources and languages coincide in all rows but four.
+    tagged = [(no, ("aa ", "zz ")[no % 2] * 200, "ab"[no % 2], "xy"[(no + (no < 4)) % 2]) for no in range(200)]
+    rows = small_table(spark, tagged, CORPUS)
+    problem = rows, rows, "lang", {"a": 52, "b": 48}, {"x": 1, "y": 1}, 20_000
+    with pytest.warns(UserWarning, match="came to rest"):
+        mixture = fit_mixture(*problem, Descent(tolerance=0.001))
+    assert mixture.settled and mixture.gap < 0.004
+    assert_allclose(mixture.gap, 1 - 9600 / mixture.expected[1])
+    with pytest.warns(UserWarning, match="was stopped after 1 steps"):
+        assert not fit_mixture(*problem, Descent(max_steps=1)).settled
+
+
 def test_a_stray_document_of_its_own_kind_does_not_shrink_the_corpus(spark, corpus):
     def kept_tokens(rows):
         return sum(fit_mixture(rows, rows, "lang", *(tempered_weights(rows, by) for by in ("lang", "source"))).expected)
