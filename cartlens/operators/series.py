@@ -3,6 +3,7 @@
 Empty ``keys`` mean a single series. No operator here puts a whole series into one task.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,6 +18,7 @@ from cartlens.operators.scaling import minmax_range, to_unit_range
 from cartlens.workspace import materialize
 
 _MARKS_PER_STRETCH = 2048
+_MARKS_PER_TASK = 250_000
 
 
 def number_points(series: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -27,19 +29,25 @@ def number_points(series: DataFrame, keys: Sequence[str], time: str) -> DataFram
 def fill_gaps(
     series: DataFrame, keys: Sequence[str], time: str, counts: Sequence[str], seconds: int = FIVE_MINUTES
 ) -> DataFrame:
-    """Add the missing marks between a series' first and last, with zero counts and ``is_filled`` set."""
+    """Add the missing marks between a series' first and last, with zero counts and ``is_filled`` set.
+
+    The marks are counted first, and set the number of tasks. Adaptive execution sees only the few rows that they
+    are made from, and would give them all to one task.
+    """
     elapsed, stretch = F.unix_seconds(time), seconds * _MARKS_PER_STRETCH
+    extents = series.groupBy(*keys).agg(F.min(elapsed).alias("_first"), F.max(elapsed).alias("_last"))
+    n_marks = extents.agg(F.sum((F.col("_last") - F.col("_first")) / seconds + 1)).first()[0] or 0
+    n_tasks = max(series.sparkSession.sparkContext.defaultParallelism, math.ceil(n_marks / _MARKS_PER_TASK))
     stretch_end = F.least(F.col("_start") + (stretch - seconds), "_last")
     marks = (
-        series.groupBy(*keys)
-        .agg(F.min(elapsed).alias("_first"), F.max(elapsed).alias("_last"))
-        .withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(stretch))))
-        .repartition(*keys, "_start")
+        extents.withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(stretch))))
+        .repartition(n_tasks, *keys, "_start")
         .withColumn("_mark", F.explode(F.sequence("_start", stretch_end, F.lit(seconds))))
         .select(*keys, F.timestamp_seconds("_mark").alias(time))
     )
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
-    together = series.unionByName(marks, allowMissingColumns=True)
+    # Few rows share a mark, so summing before the shuffle would save little and hold a whole file split in memory.
+    together = series.unionByName(marks, allowMissingColumns=True).repartition(n_tasks, *keys, time)
     return together.groupBy(*keys, time).agg(*sums, (F.count("*") == 1).alias("is_filled"))
 
 

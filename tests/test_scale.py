@@ -1,5 +1,7 @@
 """Properties of the physical plans that matter on a large cluster."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from cartlens.operators import joins
 from cartlens.operators.cleaning import mark_repeats
 from cartlens.operators.ordering import by_sorting, number_rows
 from cartlens.operators.scaling import fit_minmax
+from cartlens.operators.series import fill_gaps
 from cartlens.plans import ingestion, reduction, series, serving
 from cartlens.schema import LOG_COLUMNS
 from cartlens.sources.tables import read_table
-from tests.support import session_settings, tables_at
+from cartlens.workspace import small_table
+from tests.support import at, session_settings, tables_at
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -52,6 +56,15 @@ def test_a_tail_is_one_scan_and_is_limited_before_its_shuffle(spark, plan_of):
     assert (_nodes(plan, "Scan parquet"), _nodes(plan, "WindowGroupLimit"), _nodes(plan, "Join")) == (1, 2, 0)
 
 
+def test_long_gaps_are_filled_by_as_many_tasks_as_their_marks_need(spark, plan_of):
+    rows = [(key, at(minutes=5 * no), 1) for key in range(20) for no in (0, 99_999)]
+    filled = fill_gaps(small_table(spark, rows, "key int, time timestamp, n bigint"), ["key"], "time", ["n"])
+    per_task = filled.groupBy(F.spark_partition_id()).count()
+    assert set(re.findall(r"hashpartitioning\(key#\d+, _start#\d+L, (\d+)\)", plan_of(per_task))) == {"8"}
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 2_000_000 and max(sizes) < 260_000
+
+
 def test_a_forecast_gathers_only_the_last_points(spark, plan_of):
     purchases = read_purchases(spark, tables_at("0.001"))
     scalers = fit_minmax(purchases, ["shop_id"], "n_purchase")
