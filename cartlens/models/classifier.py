@@ -1,13 +1,16 @@
 """The purchase classifier: an encoder and a kernel machine that are fitted, saved and loaded together."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.draws import draw_below
 from cartlens.functions.values import predicted_label
 from cartlens.models.svm.machine import VECTOR_COLUMNS, KernelMachine
+from cartlens.models.tasks import tasks_for
 from cartlens.operators.encoding import FLAGS, Encoder, lower_levels, with_sparse_flags
 from cartlens.operators.joins import once_per_value
 from cartlens.operators.oversampling import smote
@@ -20,6 +23,20 @@ from cartlens.workspace import materialize, small_table
 
 INPUT_COLUMNS = ("price", *LEVEL_COLUMNS)
 
+_SCORED_ROWS_PER_TASK = 500_000
+_TASKS_PER_SHARE = 16
+
+
+def equal_vectors_together(examples: DataFrame, seed: int) -> DataFrame:
+    """The same examples, evenly dealt, in an order in which ``with_predictions`` scores repeats only once.
+
+    Examples are first divided into random shares of bounded size, so a very frequent vector does not meet in one task.
+    """
+    n_tasks, vector = tasks_for(examples, _SCORED_ROWS_PER_TASK), F.xxhash64(*VECTOR_COLUMNS)
+    share = draw_below(math.ceil(n_tasks / _TASKS_PER_SHARE), seed, "share", "example_id")
+    dealt = examples.withColumn("_share", share).repartition(n_tasks, vector, "_share")
+    return dealt.drop("_share").sortWithinPartitions(vector)
+
 
 def with_predictions(vectors: DataFrame, machine: KernelMachine | None) -> DataFrame:
     """Add ``margin`` and ``prediction`` to feature vectors. Both are null without a machine or a price."""

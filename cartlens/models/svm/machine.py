@@ -43,7 +43,19 @@ class Points(NamedTuple):
         """Consecutive runs of at most ``size`` points, each with its place among all."""
         for start in range(0, len(self.prices), size):
             span = slice(start, start + size)
-            yield span, Points(*[part[span] for part in self])
+            yield span, self.take(span)
+
+    def take(self, chosen: slice | np.ndarray) -> "Points":
+        """The points at these places."""
+        return Points(*[part[chosen] for part in self])
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each stretch of consecutive equal points starts, and how long it is."""
+        is_new = np.arange(len(self.prices)) == 0
+        for part in self.prices[:, None], self.feature_nos, self.amounts:
+            is_new[1:] |= (part[1:] != part[:-1]).any(axis=1)
+        starts = np.flatnonzero(is_new)
+        return starts, np.diff(starts, append=len(is_new))
 
 
 class Kernel:
@@ -96,14 +108,15 @@ class KernelMachine:
         return self.gamma, self.intercept, vectors
 
     def margins(self, points: Points) -> np.ndarray:
-        """The margins of one batch of points, inside a task."""
-        margins = np.full(len(points.prices), self.intercept)
+        """The margins of one batch of points, inside a task. Equal points in a row are scored once."""
+        starts, sizes = points.repeats()
+        distinct, margins = points.take(starts), np.full(len(starts), self.intercept)
         for chosen, vectors in self.vectors.tiles(_TILE_VECTORS):
             kernel = Kernel(vectors, self.gamma)
-            for span, tile in points.tiles(TILE_ROWS):
+            for span, tile in distinct.tiles(TILE_ROWS):
                 # Unlike a matrix product, this sum is the same to the last bit for equal rows, wherever they stand.
                 margins[span] += (kernel(tile) * self.coefficients[chosen]).sum(axis=1)
-        return margins
+        return np.repeat(margins, sizes)
 
     def margin(self) -> Column:
         """The margin of a row, or null if it has no price."""

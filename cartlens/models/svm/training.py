@@ -4,6 +4,7 @@ The solution is sought among weighted sums of kernels around a fixed number of l
 Seeger, 2001), while every row counts in the loss. Newton's method needs the corner of the hinge rounded
 (Chapelle, 2007). The rounding shrinks with every pass, so that about eleven passes end within a thousandth of the
 hinge's own minimum, the same under any partitioning. Kernel values are recomputed in each pass and never stored.
+Points that differ only a little in price share them; see ``runs``.
 """
 
 from collections.abc import Iterator
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from cartlens.functions.arrays import values_in_order
 from cartlens.functions.draws import draw_fraction
 from cartlens.models.svm.machine import TILE_ROWS, VECTOR_COLUMNS, Kernel, KernelMachine, Points
+from cartlens.models.svm.runs import NODES, Runs, arrange_in_runs
 from cartlens.models.tasks import distributed_sum
-from cartlens.workspace import materialize_columns, release
+from cartlens.workspace import materialize, materialize_columns, release
 
 LANDMARKS = 256
 
@@ -27,6 +29,11 @@ _CAUTION_DECAY = 0.5
 _MAX_PASSES = 50
 _SETTLED = 1e-4
 
+# Fewer points do not repay the shuffle that arranges them in runs.
+_MIN_ARRANGED_POINTS = 100_000
+# A task looks for runs among this many points at a time.
+_BLOCK_ROWS = 4096
+
 
 def fit_machine(
     examples: DataFrame,
@@ -51,6 +58,9 @@ def fit_machine(
     gamma = gamma or _scale_gamma(points, n_features)
     chosen = points.orderBy("wait").limit(landmarks).agg(values_in_order(F.struct(*VECTOR_COLUMNS), "wait"))
     vectors = Points.from_rows(chosen.first()[0])
+    if points.count() >= _MIN_ARRANGED_POINTS:
+        unordered, points = points, materialize(arrange_in_runs(points.drop("wait"), gamma))
+        release(unordered)
     solution, settled = _minimise(points, vectors, gamma, penalty)
     release(points)
     return KernelMachine(gamma, float(solution[-1]), solution[:-1], vectors, settled)
@@ -104,20 +114,60 @@ def _measure(
     size = len(solution)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        kernel, signs = Kernel(vectors, gamma), np.array([[1.0], [-1.0]])
-        loss, slope, curvature = 0.0, np.zeros(size), np.zeros((size, size))
+        sums = _Sums(Kernel(vectors, gamma), solution, caution, rounding)
         for batch in batches:
             class_weights = np.stack([batch["positive"].to_numpy(), batch["negative"].to_numpy()])
-            for span, tile in Points.from_arrow(*[batch[name] for name in VECTOR_COLUMNS]).tiles(TILE_ROWS):
-                features = np.column_stack([kernel(tile), np.ones(len(tile.prices))])
-                weights, shortfall = class_weights[:, span] / 2, 1 - signs * (features @ solution)
-                radius = np.hypot(shortfall, rounding)
-                loss += (weights * (shortfall + radius)).sum()
-                slope -= (weights * signs * (1 + shortfall / radius)).sum(axis=0) @ features
-                bend = (weights * (rounding**2 + caution * shortfall**2) / radius**3).sum(axis=0)
-                features *= np.sqrt(bend)[:, None]
-                curvature += features.T @ features
-        return np.concatenate([loss, slope, curvature], axis=None)
+            for span, block in Points.from_arrow(*[batch[name] for name in VECTOR_COLUMNS]).tiles(_BLOCK_ROWS):
+                sums.add(block, class_weights[:, span])
+        return np.concatenate([sums.loss, sums.slope, sums.curvature], axis=None)
 
     (loss,), slope, curvature = np.split(distributed_sum(points, partial), [1, 1 + size])
     return loss, slope, curvature.reshape(size, size)
+
+
+class _Sums:
+    """One task's part of a pass."""
+
+    def __init__(self, kernel: Kernel, solution: np.ndarray, caution: float, rounding: float):
+        self.kernel, self.solution, self.caution, self.rounding = kernel, solution, caution, rounding
+        self.loss, self.slope, self.curvature = 0.0, np.zeros(len(solution)), np.zeros((len(solution),) * 2)
+
+    def add(self, points: Points, class_weights: np.ndarray) -> None:
+        """Count points with their positive and negative weights: those in runs together, the others one by one."""
+        runs = Runs.find(points, self.kernel.gamma)
+        if runs.is_member.any():
+            self._add_runs(runs, class_weights[:, runs.is_member])
+        self._add_singles(points.take(~runs.is_member), class_weights.compress(~runs.is_member, axis=1))
+
+    def _add_singles(self, points: Points, class_weights: np.ndarray) -> None:
+        for span, tile in points.tiles(TILE_ROWS):
+            features = self._features(tile)
+            pull, bend = self._add_loss(features @ self.solution, class_weights[:, span])
+            self.slope -= pull @ features
+            features *= np.sqrt(bend)[:, None]
+            self.curvature += features.T @ features
+
+    def _add_runs(self, runs: Runs, class_weights: np.ndarray) -> None:
+        features, starts = self._features(runs.nodes), np.cumsum(runs.sizes) - runs.sizes
+        at_nodes = np.repeat((features @ self.solution).reshape(-1, NODES), runs.sizes, axis=0)
+        pull, bend = self._add_loss(np.einsum("rn,rn->r", runs.shares, at_nodes), class_weights)
+        self.slope -= np.add.reduceat(runs.shares * pull[:, None], starts).ravel() @ features
+        bends = np.array([run.T @ run for run in np.split(runs.shares * np.sqrt(bend)[:, None], starts[1:])])
+        self.curvature += features.T @ (bends @ features.reshape(len(bends), NODES, -1)).reshape(features.shape)
+
+    def _features(self, points: Points) -> np.ndarray:
+        """Each point's kernel values, and a 1 for the intercept."""
+        features = np.empty((len(points.prices), len(self.solution)))
+        features[:, -1] = 1
+        for span, tile in points.tiles(TILE_ROWS):
+            features[span, :-1] = self.kernel(tile)
+        return features
+
+    def _add_loss(self, margins: np.ndarray, class_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count the loss at these margins. Returns how steeply it falls at each, and how it bends."""
+        signs = np.array([[1.0], [-1.0]])
+        weights, shortfall = class_weights / 2, 1 - signs * margins
+        radius = np.hypot(shortfall, self.rounding)
+        self.loss += (weights * (shortfall + radius)).sum()
+        pull = (weights * signs * (1 + shortfall / radius)).sum(axis=0)
+        return pull, (weights * (self.rounding**2 + self.caution * shortfall**2) / radius**3).sum(axis=0)

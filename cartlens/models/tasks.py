@@ -24,6 +24,12 @@ def spread(rows: DataFrame, *columns: ColumnLike) -> DataFrame:
     return rows.repartition(max(n_cores, min(n_partitions, _MAX_TASKS_PER_CORE * n_cores)), *columns)
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks the rows need, in whole turns of all cores. They should be cheap to count."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return n_cores * max(math.ceil(rows.count() / (n_cores * rows_per_task)), 1)
+
+
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix."""
     return lists.flatten().to_numpy().reshape(-1, width)

@@ -1,6 +1,7 @@
 """Balancing two classes with SMOTE (Chawla et al., 2002)."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +41,19 @@ def smote(
     numbered = number_rows(minority.select(row_id, "label", value, *flags), [], row_id)
     bases = nearest_neighbours(numbered, row_id, value, flags, NEIGHBOURS, scale)
 
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_added // _ADDED_ROWS_PER_TASK)
-    draws = spark.range(0, n_added, 1, n_tasks).select(
-        F.col("id").alias("new_no"),
-        draw_below(max(smaller, 1), seed, "base", "id").alias("pos"),
-        (draw_below(NEIGHBOURS, seed, "neighbour", "id") + 1).cast("int").alias("place"),
-        draw_fraction(seed, "weight", "id").alias("weight"),
+    # Where a row and its neighbour agree in all flags, every row between them has these, whatever its weight.
+    ends = [(F.col(flag), F.col(f"neighbour.point.{flag}")) for flag in flags]
+    is_alike = reduce(Column.__and__, [base.eqNullSafe(neighbour) for base, neighbour in ends])
+    pairs = bases.withColumns(
+        {"pair_no": F.col("pos") * NEIGHBOURS + F.col("place"), "kept": F.when(is_alike, sorted_without_nulls(*flags))}
     )
-    parts = [part for flag in flags for part in _blend_flag(F.col(flag), F.col(f"neighbour.point.{flag}"))]
-    blended = draws.join(bases, ["pos", "place"]).withColumn("mixed", sorted_without_nulls(*parts))
+
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_added // _ADDED_ROWS_PER_TASK)
+    pos, place = draw_below(max(smaller, 1), seed, "base", "id"), draw_below(NEIGHBOURS, seed, "neighbour", "id") + 1
+    draws = spark.range(0, n_added, 1, n_tasks).select("id", pos * NEIGHBOURS + place).toDF("new_no", "pair_no")
+    drawn = draws.join(pairs, "pair_no").withColumn("weight", draw_fraction(seed, "weight", "new_no"))
+    parts = [part for base, neighbour in ends for part in _blend_flag(base, neighbour)]
+    blended = drawn.withColumn("mixed", F.when(F.isnull("kept"), sorted_without_nulls(*parts)))
     return blended.select(
         "new_no",
         "label",
@@ -56,8 +61,8 @@ def smote(
         F.col("neighbour.id").alias("neighbour_no"),
         "weight",
         (F.col(value) + F.col("weight") * (F.col("neighbour.point.value") - F.col(value))).alias(value),
-        F.col("mixed.flag").alias("flags"),
-        F.col("mixed.amount").alias("amounts"),
+        F.coalesce("mixed.flag", "kept").alias("flags"),
+        F.coalesce("mixed.amount", F.array_repeat(F.lit(1.0), F.size("kept"))).alias("amounts"),
     )
 
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.models.classifier import INPUT_COLUMNS, PurchaseClassifier, balanced_examples, with_predictions
+from cartlens.models.classifier import (
+    INPUT_COLUMNS,
+    PurchaseClassifier,
+    balanced_examples,
+    equal_vectors_together,
+    with_predictions,
+)
 from cartlens.models.encoded_components import EncodedComponents
 from cartlens.models.svm.training import fit_machine
 from cartlens.operators import classifier_metrics as metrics
@@ -57,7 +63,7 @@ def train_purchase_classifier(spark: SparkSession, data_dir: str, output_dir: st
     classifier, examples = fit_classifier(read_table(spark, data_dir, "shop_events"))
     with store.transaction():
         classifier.save(store)
-        wanted = examples.where(F.isnotnull("event_no") | (F.col("split") == "test"))
+        wanted = equal_vectors_together(examples.where(F.isnotnull("event_no") | (F.col("split") == "test")), SEED)
         scores = store.replace("scores", with_predictions(wanted, classifier.machine).select(*_RESULT))
         tested = scores.where(F.col("split") == "test").withColumnRenamed("margin", "score")
         ranked = metrics.rank_scores(tested)

@@ -7,8 +7,10 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from cartlens.models.classifier import PurchaseClassifier, with_predictions
-from cartlens.models.svm.machine import KernelMachine, Points
+from cartlens.models.classifier import PurchaseClassifier, equal_vectors_together, with_predictions
+from cartlens.models.svm import training
+from cartlens.models.svm.machine import VECTOR_COLUMNS, Kernel, KernelMachine, Points
+from cartlens.models.svm.runs import arrange_in_runs
 from cartlens.models.svm.training import fit_machine
 from cartlens.operators.encoding import FLAGS, Encoder, lower_levels
 from cartlens.operators.neighbours import nearest_neighbours
@@ -106,3 +108,45 @@ def test_training_ignores_partitioning_and_survives_saving(spark, tmp_path):
         for classifier in (fit_classifier(events)[0], PurchaseClassifier.load(Store(spark, tmp_path)))
     ]
     assert_allclose(*margins, atol=1e-7)
+
+
+@pytest.fixture
+def kernel_rows(monkeypatch):
+    """The number of points in each call of a kernel in this process."""
+    sizes, call = [], Kernel.__call__
+    monkeypatch.setattr(Kernel, "__call__", lambda self, points: sizes.append(len(points.prices)) or call(self, points))
+    return sizes
+
+
+def test_a_pass_shares_kernel_values_among_close_prices_and_keeps_its_sums(spark, monkeypatch, kernel_rows):
+    dice = np.random.default_rng(0)
+    rows = [(dice.normal(), [1 + no % 3, 9], [1.0, 1.0 if no % 50 else dice.random()]) for no in range(20_000)]
+    weights, solution = dice.integers(4, size=(2, len(rows))).astype(float), dice.normal(size=31)
+    weighted = [(*row, *pair) for row, pair in zip(rows, weights.T)]
+    points = arrange_in_runs(small_table(spark, weighted, f"{VECTORS}, positive double, negative double"), 0.5)
+    monkeypatch.setattr(training, "distributed_sum", lambda table, partial: partial(table.toArrow().to_batches()))
+    loss, slope, curvature = training._measure(points, Points.from_rows(rows[:30]), 0.5, solution, 0.0, 0.1)
+    assert sum(kernel_rows) < len(rows) / 10
+
+    features = np.column_stack([Kernel(Points.from_rows(rows[:30]), 0.5)(Points.from_rows(rows)), np.ones(len(rows))])
+    signs = np.array([[1], [-1]])
+    shortfall = 1 - signs * (features @ solution)
+    radius = np.hypot(shortfall, 0.1)
+    assert_allclose(loss, (weights * (shortfall + radius)).sum() / 2, rtol=1e-12)
+    assert_allclose(slope, -(weights * signs * (1 + shortfall / radius)).sum(axis=0) @ features / 2, rtol=1e-11)
+    assert_allclose(curvature, features.T * (weights * 0.1**2 / radius**3).sum(axis=0) @ features / 2, rtol=1e-11)
+
+
+def test_one_crowded_price_cell_is_dealt_over_all_tasks(spark):
+    points = spark.range(200_000).selectExpr("id / 1e7", "array(1L)", "array(1D)").toDF(*VECTOR_COLUMNS)
+    sizes = frame_of(arrange_in_runs(points, 1.0).groupBy(F.spark_partition_id()).count())["count"]
+    assert sizes.sum() == 200_000 and sizes.max() < 100_000
+
+
+def test_repeated_vectors_are_scored_once(spark, kernel_rows):
+    rows = [(no, 0, 1.0, float(no % 5), [no % 2], [1 / (1 + no % 3)]) for no in range(900)]
+    ordered = equal_vectors_together(small_table(spark, rows, EXAMPLES), seed=1).select(*VECTOR_COLUMNS).collect()
+    machine = KernelMachine.from_records(0.5, -0.1, [(0.5, 1.0, [1], [1.0]), (-1.0, 0.0, [0], [0.5])])
+    margins = machine.margins(Points.from_rows(ordered))
+    assert (len(margins), sum(kernel_rows)) == (900, 30)
+    assert margins.tolist() == [machine.margins(Points.from_rows([row]))[0] for row in ordered]
