@@ -16,6 +16,7 @@ from cartlens.operators.encoding import FLAGS, Encoder, lower_levels
 from cartlens.operators.neighbours import nearest_neighbours
 from cartlens.operators.oversampling import class_sizes, smote
 from cartlens.plans.features import prepare_purchase_features
+from cartlens.plans.serving import train_then_serve
 from cartlens.plans.training import fit_classifier
 from cartlens.sources.feature_list import import_names
 from cartlens.sources.store import Store
@@ -23,7 +24,7 @@ from cartlens.sources.tables import read_table
 from cartlens.workspace import small_table
 from tests import brute_force
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_rows, frame_of, tables_at
+from tests.support import assert_rows, at, frame_of, tables_at, write_tables
 
 OFFERS = "price double, brand string, category_code string"
 VECTORS = "price_scaled double, feature_nos array<bigint>, amounts array<double>"
@@ -150,3 +151,15 @@ def test_repeated_vectors_are_scored_once(spark, kernel_rows):
     margins = machine.margins(Points.from_rows(ordered))
     assert (len(margins), sum(kernel_rows)) == (900, 30)
     assert margins.tolist() == [machine.margins(Points.from_rows([row]))[0] for row in ordered]
+
+
+def test_a_model_for_serving_is_trained_on_shared_kernel_values(spark, tmp_path, monkeypatch, kernel_rows):
+    # The events and the request are made up for this test.
+    kinds = ["purchase"] * 1000 + ["view"] * 4000
+    events = [{"event_no": no, "price": no / 10, "event_type": kind} for no, kind in enumerate(kinds)]
+    requests = [{"request_id": 1, "received_at": at(), "body": '[{"price": 50}, {"price": 400}]'}]
+    data_dir = write_tables(tmp_path, shop_events=events, predict_requests=requests)
+    monkeypatch.setattr(training, "_MIN_ARRANGED_POINTS", 1000)
+    monkeypatch.setattr(training, "distributed_sum", lambda table, partial: partial(table.toArrow().to_batches()))
+    assert_rows(train_then_serve(spark, data_dir).select("item_no", "prediction"), [(0, 1), (1, 0)])
+    assert sum(kernel_rows) < len(events)
