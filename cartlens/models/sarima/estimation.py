@@ -124,15 +124,15 @@ def _factors(order: Order, free: np.ndarray) -> tuple[list[Factor], np.ndarray]:
 def _descend(order: Order, attempt: Callable[..., _Trial], free: np.ndarray) -> tuple[_Trial, list[Factor], bool]:
     """Levenberg-Marquardt steps down to a local minimum, and whether they got there."""
     factors, jacobian = _factors(order, free)
-    best, damping = attempt(*factors), 1e-2
+    best, damping, identity = attempt(*factors), 1e-2, np.eye(len(free))
     for _ in range(_MAX_STEPS if len(free) and np.isfinite(best.loss) else 0):
         gradient, curvature = best.slopes()
         gradient = gradient @ jacobian
         # The second term is the bend of the tanh, which keeps steps short near the edge.
         curvature = jacobian.T @ curvature @ jacobian + np.diag(np.abs(gradient * np.tanh(free)))
         while damping < 1e6:
-            step = np.linalg.solve(curvature + damping * np.eye(len(free)), gradient)
-            moved = np.clip(free - step, -_LIMIT, _LIMIT)
+            step = np.linalg.solve(curvature + damping * identity, gradient)
+            moved = (free - step).clip(-_LIMIT, _LIMIT)
             moved_factors, moved_jacobian = _factors(order, moved)
             trial = attempt(*moved_factors)
             if trial.loss <= best.loss:

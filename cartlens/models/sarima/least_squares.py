@@ -19,29 +19,40 @@ def _factors(order: Order, terms: np.ndarray) -> list[Factor]:
     return [Factor(part.tolist(), stride) for part, stride in zip(parts, (1, 1, order.season, order.season))]
 
 
-def _rows(order: Order, factors: Sequence[Factor], values: np.ndarray, burn_in: int, past: np.ndarray) -> np.ndarray:
-    """The errors after the first ``burn_in`` values, given those before, and then their slope by each term."""
+def _steps(order: Order, values: np.ndarray) -> np.ndarray:
+    return multiply(values, differences(order.d, order.seasonal_d, order.season))
+
+
+def _rows(factors: Sequence[Factor], steps: np.ndarray, burn_in: int, past: np.ndarray) -> np.ndarray:
+    """The errors after the first ``burn_in`` differenced values, given those before, then their slope by each term."""
     ar, ma, seasonal_ar, seasonal_ma = factors
-    steps = multiply(values, differences(order.d, order.seasonal_d, order.season))
     errors = resume(past, [ma, seasonal_ma], multiply(steps, [ar, seasonal_ar])[burn_in:])
-    all_errors, inputs = np.append(past, errors), []
-    for own, other, series in zip(factors, (seasonal_ar, seasonal_ma, ar, ma), (steps, -all_errors) * 2):
-        padded = np.append(np.zeros(degree([own])), multiply(series, [other]))
-        inputs += [padded[-len(errors) - lag : -lag] for lag in range(own.stride, degree([own]) + 1, own.stride)]
-    return np.vstack([errors, divide(np.reshape(inputs, (-1, len(errors))), [ma, seasonal_ma])])
+    negated, length = -np.concatenate([past, errors]), len(errors)
+    width = sum(len(factor.terms) for factor in factors)
+    inputs, rows = np.zeros((length, width)), np.empty((1 + width, length))
+    columns = iter(inputs.T)
+    for own, other, series in zip(factors, (seasonal_ar, seasonal_ma, ar, ma), (steps, negated) * 2):
+        for power in range(1, len(own.terms) + 1):
+            lagged = multiply(series, [other])[: -power * own.stride][-length:]
+            next(columns)[length - len(lagged) :] = lagged
+    # Interleaved, the slopes are one series with longer strides, and are divided in one go.
+    slopes = divide(inputs.ravel(), [(terms, stride * width) for terms, stride in (ma, seasonal_ma)])
+    rows[0], rows[1:] = errors, slopes.reshape(length, width).T
+    return rows
 
 
 def _responses(order: Order, factors: Sequence[Factor], length: int) -> np.ndarray:
     """The rows of a segment without values, for a unit error at each place that the model remembers."""
-    rows = [_rows(order, factors, np.zeros(length), 0, past) for past in np.eye(degree(factors[1::2]))]
+    rows = [_rows(factors, np.zeros(length), 0, past) for past in np.eye(degree(factors[1::2]))]
     return np.reshape(rows, (-1, length))
 
 
 def fit_segment(order: Order, values: np.ndarray, burn_in: int) -> Fit:
     """The whole search for a series that is one segment. Errors are 0 for the first ``burn_in`` values."""
+    steps, past = _steps(order, values), np.zeros(0)
 
     def measure(factors: Sequence[Factor]) -> np.ndarray:
-        rows = _rows(order, factors, values, burn_in, np.zeros(0))
+        rows = _rows(factors, steps, burn_in, past)
         return rows @ rows.T
 
     return fit_least_squares(order, len(values) - burn_in, measure)
@@ -50,7 +61,7 @@ def fit_segment(order: Order, values: np.ndarray, burn_in: int) -> Fit:
 def summarise(order: Order, terms: np.ndarray, values: np.ndarray, burn_in: int) -> np.ndarray:
     """A segment's length; and per row its products with all rows and all responses, and its last values."""
     factors, length = _factors(order, terms), len(values) - burn_in
-    rows = _rows(order, factors, values, burn_in, np.zeros(0))
+    rows = _rows(factors, _steps(order, values), burn_in, np.zeros(0))
     ends = rows[:, length - degree(factors[1::2]) :]
     return np.append(length, np.hstack([rows @ rows.T, rows @ _responses(order, factors, length).T, ends]))
 

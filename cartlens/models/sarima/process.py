@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 SEASON = 12
+_NEGLIGIBLE = 1e-17
 
 
 class Order(NamedTuple):
@@ -59,7 +60,7 @@ def degree(factors: Sequence[Factor]) -> int:
 def multiply(series: np.ndarray, factors: Sequence[Factor]) -> np.ndarray:
     """Apply the factors along the last axis, with zeros before its start."""
     for terms, stride in factors:
-        source, series = series, series.copy()
+        source, series = series, series.copy() if len(terms) else series
         for power, term in enumerate(terms, 1):
             series[..., power * stride :] += term * source[..., : -power * stride]
     return series
@@ -68,10 +69,18 @@ def multiply(series: np.ndarray, factors: Sequence[Factor]) -> np.ndarray:
 def divide(series: np.ndarray, factors: Sequence[Factor]) -> np.ndarray:
     """Undo ``multiply`` in about log2(n) array operations, where the plain recursion takes n.
 
-    p(B) p(-B) has even powers only, so multiplying by p(-B) leaves a divisor of twice the stride.
+    p(B) p(-B) has even powers only, so multiplying by p(-B) leaves a divisor of twice the stride. A single term is
+    just squared by that, and its steps need no copies.
     """
+    length = series.shape[-1]
     for terms, stride in factors:
-        while stride < series.shape[-1] and max(map(abs, terms), default=0) > 1e-17:
+        if len(terms) == 1:
+            term, series = -terms[0], series.copy()
+            while stride < length and abs(term) > _NEGLIGIBLE:
+                later = series[..., stride:]
+                later += term * series[..., :-stride]
+                term, stride = term * term, 2 * stride
+        while len(terms) > 1 and stride < length and max(map(abs, terms)) > _NEGLIGIBLE:
             mirrored = [-term if power % 2 else term for power, term in enumerate(terms, 1)]
             series = multiply(series, [(mirrored, stride)])
             terms, stride = np.convolve([1, *terms], [1, *mirrored])[2::2].tolist(), 2 * stride
@@ -86,7 +95,7 @@ def echo(past: np.ndarray, factors: Sequence[Factor], length: int) -> np.ndarray
 
 def resume(past: np.ndarray, factors: Sequence[Factor], inputs: np.ndarray) -> np.ndarray:
     """Continue past values so that ``multiply`` turns the new ones into the inputs."""
-    return divide(inputs - echo(past, factors, inputs.shape[-1]), factors)
+    return divide(inputs - echo(past, factors, inputs.shape[-1]) if past.size else inputs, factors)
 
 
 def latest(length: int, *parts: np.ndarray) -> np.ndarray:

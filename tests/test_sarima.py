@@ -9,7 +9,7 @@ from cartlens.models.sarima.fitting import best_fits, fit_orders, order_label
 from cartlens.models.sarima.forecasting import forecast_ahead, one_step_forecasts
 from cartlens.models.sarima.holdout import forecast_held_out, training_segments
 from cartlens.models.sarima.least_squares import fit_segment
-from cartlens.models.sarima.process import Factor, Order, divide, multiply, order_grid
+from cartlens.models.sarima.process import Factor, Order, divide, multiply, order_grid, resume
 from cartlens.models.sarima.segments import cut_segments
 from cartlens.plans.prices import store_price_forecast
 from cartlens.sources.store import Store
@@ -36,6 +36,14 @@ def test_dividing_undoes_multiplying():
     assert_allclose(multiply(divide(series, factors), factors), series, atol=1e-10)
 
 
+def test_single_terms_are_divided_out_without_multiplying_polynomials(monkeypatch):
+    series, factors = np.random.default_rng(0).normal(size=5000), [Factor([-0.99], 1), Factor([0.9], 12)]
+    inputs, calls = multiply(series, factors), []
+    monkeypatch.setattr("cartlens.models.sarima.process.multiply", lambda *given: calls.append(1) or multiply(*given))
+    assert_allclose(resume(np.zeros(0), factors, inputs), series, atol=1e-10)
+    assert not calls and np.array_equal(inputs, multiply(series, factors))
+
+
 @pytest.mark.parametrize("spectral", [False, True], ids=["least squares", "pooled spectrum"])
 def test_planted_coefficients_are_recovered_and_bad_series_fail_alone(spark, monkeypatch, spectral):
     monkeypatch.setattr("cartlens.models.sarima.segments.SEGMENT_POINTS", 600)
