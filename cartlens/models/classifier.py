@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.draws import draw_below
@@ -13,7 +13,7 @@ from cartlens.models.svm.machine import VECTOR_COLUMNS, KernelMachine
 from cartlens.models.tasks import tasks_for
 from cartlens.operators.encoding import FLAGS, Encoder, lower_levels, with_sparse_flags
 from cartlens.operators.joins import once_per_value
-from cartlens.operators.oversampling import smote
+from cartlens.operators.oversampling import added_count, smote
 from cartlens.operators.scaling import Scaler
 from cartlens.schema import LEVEL_COLUMNS, TABLE_SCHEMAS
 from cartlens.sources.feature_list import export_names
@@ -49,6 +49,17 @@ def requested_offers(requests: DataFrame) -> DataFrame:
     return lower_levels(parse_bodies(requests).withColumnRenamed("category", "category_code"))
 
 
+def _example_id() -> Column:
+    return F.struct(F.isnull("event_no").alias("is_added"), F.coalesce("event_no", "new_no").alias("no"))
+
+
+def example_ids(events: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The ``example_id`` of each of the ``balanced_examples``, which is known before their features are."""
+    added = events.sparkSession.range(added_count(sizes)).toDF("new_no")
+    together = events.select("event_no").unionByName(added, allowMissingColumns=True)
+    return together.select(_example_id().alias("example_id"))
+
+
 def balanced_examples(events: DataFrame, sizes: Sequence[int], encoder: Encoder, seed: int) -> DataFrame:
     """Feature vectors of the labelled events and of the rows that SMOTE adds, whose ``event_no`` is null."""
     encoded = encoder.encode(events)
@@ -60,9 +71,8 @@ def balanced_examples(events: DataFrame, sizes: Sequence[int], encoder: Encoder,
         F.col("flags").alias("feature_nos"),
         "amounts",
     )
-    example_id = F.struct(F.isnull("event_no").alias("is_added"), F.coalesce("event_no", "new_no").alias("no"))
     together = real.unionByName(added, allowMissingColumns=True)
-    return together.withColumns({"example_id": example_id, "weight": F.lit(1.0)}).drop("new_no")
+    return together.withColumns({"example_id": _example_id(), "weight": F.lit(1.0)}).drop("new_no")
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from cartlens.functions.arrays import values_in_order
 from cartlens.functions.draws import draw_fraction
 from cartlens.models.svm.machine import TILE_ROWS, VECTOR_COLUMNS, Kernel, KernelMachine, Points
 from cartlens.models.svm.runs import NODES, Runs, arrange_in_runs
-from cartlens.models.tasks import distributed_sum
+from cartlens.models.tasks import distributed_sum, packed, unpacked
 from cartlens.workspace import materialize, materialize_columns, release
 
 LANDMARKS = 256
@@ -59,7 +59,7 @@ def fit_machine(
     chosen = points.orderBy("wait").limit(landmarks).agg(values_in_order(F.struct(*VECTOR_COLUMNS), "wait"))
     vectors = Points.from_rows(chosen.first()[0])
     if points.count() >= _MIN_ARRANGED_POINTS:
-        unordered, points = points, materialize(arrange_in_runs(points.drop("wait"), gamma))
+        unordered, points = points, materialize(packed(arrange_in_runs(points.drop("wait"), gamma)))
         release(unordered)
     solution, settled = _minimise(points, vectors, gamma, penalty)
     release(points)
@@ -115,7 +115,7 @@ def _measure(
 
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums = _Sums(Kernel(vectors, gamma), solution, caution, rounding)
-        for batch in batches:
+        for batch in unpacked(batches):
             class_weights = np.stack([batch["positive"].to_numpy(), batch["negative"].to_numpy()])
             for span, block in Points.from_arrow(*[batch[name] for name in VECTOR_COLUMNS]).tiles(_BLOCK_ROWS):
                 sums.add(block, class_weights[:, span])

@@ -15,6 +15,7 @@ from cartlens.functions.values import ColumnLike
 
 FAN_IN = 64
 _MAX_TASKS_PER_CORE = 4
+_PACKED = "_packed_batch"
 
 
 def spread(rows: DataFrame, *columns: ColumnLike) -> DataFrame:
@@ -62,6 +63,29 @@ def per_row(rows: DataFrame, function: Callable[..., tuple], inputs: Sequence[Co
     return rows.withColumn("_result", apply.asNondeterministic()(*inputs)).select(*rows.columns, "_result.*")
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """One row per Arrow batch, for a table that tasks read many times. Spark then converts its rows only once."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stream:
+                stream.write(batch)
+            yield pa.record_batch({_PACKED: [sink.getvalue().to_pybytes()]})
+
+    return rows.mapInArrow(pack, f"{_PACKED} binary")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a task, the original batches of a table, whether it is ``packed`` or not."""
+    for batch in batches:
+        if batch.schema.names == [_PACKED]:
+            for cell in batch[_PACKED]:
+                yield from pa.ipc.open_stream(cell.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+        else:
+            yield batch
+
+
 def distributed_sum(rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
     """Add up one vector per partition. No task, nor the caller, receives more than ``FAN_IN`` of them.
 

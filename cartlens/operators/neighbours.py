@@ -41,11 +41,12 @@ def nearest_neighbours(
     gap = F.abs(point["value"] - other["value"])
     squared = (gap / scale) * (gap / scale) + sum(_flag_distance(point[flag], other[flag]) for flag in flags)
     # The gap settles near-ties the same way whatever the last digits of the scale.
-    candidate = F.struct(F.sqrt(squared).alias("distance"), gap.alias("gap"), "id", other.alias("point"))
+    candidate = F.struct("distance", "gap", "id", other.alias("point"))
     # A point's own rows come first, so it lacks only the rest. In a large log, most points lack none.
     n_lacking = k + 1 - F.size("ids")
     nearest = (
         _adjacent_members(probes.select("view", "point", n_lacking.alias("reach")), members)
+        .withColumns({"distance": F.sqrt(squared), "gap": gap})
         .withColumn("id", F.explode("ids"))
         .groupBy("point")
         .agg(F.slice(F.sort_array(F.collect_set(candidate)), 1, k + 1).alias("nearest"))

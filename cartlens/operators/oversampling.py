@@ -26,6 +26,11 @@ def can_balance(sizes: Sequence[int]) -> bool:
     return min(sizes) > NEIGHBOURS
 
 
+def added_count(sizes: Sequence[int]) -> int:
+    """How many rows ``smote`` adds. They are numbered from 0."""
+    return max(sizes) - min(sizes) if can_balance(sizes) else 0
+
+
 def smote(
     rows: DataFrame, sizes: Sequence[int], row_id: str, value: str, flags: Sequence[str], scale: float, seed: int
 ) -> DataFrame:
@@ -35,8 +40,7 @@ def smote(
     to one of that row's nearest neighbours, ``neighbour_no``. Its flags stay fractional: ``flags`` lists
     those that are not 0, sorted, and ``amounts`` their values.
     """
-    spark, smaller = rows.sparkSession, min(sizes)
-    n_added = max(sizes) - smaller if can_balance(sizes) else 0
+    spark, smaller, n_added = rows.sparkSession, min(sizes), added_count(sizes)
     minority = rows.where((F.col("label") == sizes.index(smaller)) & F.lit(n_added > 0))
     numbered = number_rows(minority.select(row_id, "label", value, *flags), [], row_id)
     bases = nearest_neighbours(numbered, row_id, value, flags, NEIGHBOURS, scale)

@@ -68,9 +68,13 @@ def block_sample(
         n_blocks *= 2
 
 
-def random_split(rows: DataFrame, row_id: str, test_share: float, seed: int) -> DataFrame:
-    """Add ``split``: ``test`` for a random ``ceil(test_share * n)`` rows and ``train`` for the others."""
-    is_test = within_quota(rows, draw(seed, "split", row_id), lambda size: F.ceil(exact_share(size, test_share)))
+def random_split(rows: DataFrame, row_id: str, test_share: float, seed: int, ids: DataFrame | None = None) -> DataFrame:
+    """Add ``split``: ``test`` for a random ``ceil(test_share * n)`` rows and ``train`` for the others.
+
+    If the rows are costly to compute, give their ``row_id`` column as the table ``ids``, which is then read instead.
+    """
+    ids = rows if ids is None else ids
+    is_test = within_quota(ids, draw(seed, "split", row_id), lambda size: F.ceil(exact_share(size, test_share)))
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 

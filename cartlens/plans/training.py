@@ -8,6 +8,7 @@ from cartlens.models.classifier import (
     PurchaseClassifier,
     balanced_examples,
     equal_vectors_together,
+    example_ids,
     with_predictions,
 )
 from cartlens.models.encoded_components import EncodedComponents
@@ -25,6 +26,9 @@ from cartlens.workspace import materialize_columns
 
 _RESULT = ("event_no", "label", "split", "margin", "prediction")
 
+# The examples of a smaller log cost little to store.
+_LARGE_LOG_EVENTS = 100_000
+
 
 def _training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
@@ -44,12 +48,18 @@ def fit_on_all(labelled: DataFrame) -> PurchaseClassifier:
     return PurchaseClassifier(encoder, fit_machine(examples, encoder.vocabulary.count(), SEED))
 
 
-def fit_classifier(events: DataFrame) -> tuple[PurchaseClassifier, DataFrame]:
-    """Encode, balance, split and fit, in that order. Returns the classifier and the split examples."""
+def fit_classifier(events: DataFrame, keep_examples: bool = False) -> tuple[PurchaseClassifier, DataFrame]:
+    """Encode, balance, split and fit, in that order. Returns the classifier and the split examples.
+
+    The fit reads the examples once, so those of a large log are stored only with ``keep_examples``. Without it,
+    reading them afterwards computes the same rows again.
+    """
     labelled = labelled_events(events)
     encoder, sizes = _encoder_and_sizes(labelled)
-    balanced = materialize_columns(balanced_examples(labelled, sizes, encoder, SEED))
-    examples = random_split(balanced, "example_id", TEST_SHARE, SEED)
+    balanced, ids = balanced_examples(labelled, sizes, encoder, SEED), example_ids(labelled, sizes)
+    if keep_examples or sum(sizes) < _LARGE_LOG_EVENTS:
+        balanced = ids = materialize_columns(balanced)
+    examples = random_split(balanced, "example_id", TEST_SHARE, SEED, ids)
     machine = fit_machine(_training_rows(examples), encoder.vocabulary.count(), SEED) if can_balance(sizes) else None
     return PurchaseClassifier(encoder, machine), examples
 
@@ -60,7 +70,7 @@ def train_purchase_classifier(spark: SparkSession, data_dir: str, output_dir: st
     Balancing precedes the split here, so added rows leak into the test set; see ``svm_holdout_scores``.
     """
     store = Store(spark, output_dir)
-    classifier, examples = fit_classifier(read_table(spark, data_dir, "shop_events"))
+    classifier, examples = fit_classifier(read_table(spark, data_dir, "shop_events"), keep_examples=True)
     with store.transaction():
         classifier.save(store)
         wanted = equal_vectors_together(examples.where(F.isnotnull("event_no") | (F.col("split") == "test")), SEED)

@@ -21,7 +21,7 @@ from cartlens.plans.training import fit_classifier
 from cartlens.sources.feature_list import import_names
 from cartlens.sources.store import Store
 from cartlens.sources.tables import read_table
-from cartlens.workspace import small_table
+from cartlens.workspace import shared_folder, small_table
 from tests import brute_force
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_rows, at, frame_of, tables_at, write_tables
@@ -163,3 +163,39 @@ def test_a_model_for_serving_is_trained_on_shared_kernel_values(spark, tmp_path,
     monkeypatch.setattr(training, "distributed_sum", lambda table, partial: partial(table.toArrow().to_batches()))
     assert_rows(train_then_serve(spark, data_dir).select("item_no", "prediction"), [(0, 1), (1, 0)])
     assert sum(kernel_rows) < len(events)
+
+
+def test_passes_read_packed_batches_and_fit_the_same_machine(spark, monkeypatch):
+    rows = [(no, int(no % 7 < 3), 1.0, no / 1000, [no % 7], [1.0 if no % 50 else 0.5]) for no in range(3000)]
+    examples, n_read, add_up = small_table(spark, rows, EXAMPLES), set(), training.distributed_sum
+    monkeypatch.setattr(training, "_MIN_ARRANGED_POINTS", 1000)
+    monkeypatch.setattr(training, "distributed_sum", lambda table, add: n_read.add(table.count()) or add_up(table, add))
+    fitted = fit_machine(examples, n_features=8, seed=1, gamma=0.5, landmarks=20)
+    assert max(n_read) <= spark.sparkContext.defaultParallelism
+
+    monkeypatch.setattr(training, "packed", lambda table: table)
+    plain = fit_machine(examples, n_features=8, seed=1, gamma=0.5, landmarks=20)
+    assert max(n_read) == len(rows)
+    assert (fitted.intercept, fitted.coefficients.tolist()) == (plain.intercept, plain.coefficients.tolist())
+
+
+def test_a_large_log_is_split_alike_without_storing_its_examples(spark, monkeypatch):
+    # The events are made up for this test.
+    events = spark.range(600).selectExpr(
+        "3 * id AS event_no",
+        "if(id % 9 = 0, 'purchase', 'view') AS event_type",
+        "if(id % 50 = 1, NULL, sqrt(id)) AS price",
+        "string(nullif(id % 4, 0)) AS brand",
+        "string(id % 6) AS category_code",
+    )
+    monkeypatch.setattr("cartlens.plans.training._LARGE_LOG_EVENTS", 100, raising=False)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    tables = set(shared.glob("table-*"))
+    direct, examples = fit_classifier(events)
+    assert set(shared.glob("table-*")) == tables
+
+    from_stored, stored = fit_classifier(events, keep_examples=True)
+    assert set(shared.glob("table-*")) > tables
+    assert examples.orderBy("example_id").collect() == stored.orderBy("example_id").collect()
+    margins = [frame_of(classifier.score(events), "event_no").margin for classifier in (direct, from_stored)]
+    assert_allclose(*margins, atol=1e-7)
