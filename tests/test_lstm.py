@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -30,6 +31,15 @@ def trained(spark, waves):
     return train_network(waves, ["key"], store, SHORT), frame_of(store.read("losses"), "epoch")
 
 
+def peak_bytes(action) -> int:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_gradient_agrees_with_finite_differences():
     dice = np.random.default_rng(0)
     weights, batch = network.initial_weights(1) + dice.normal(0, 0.05, network.N_WEIGHTS), dice.random((5, 13))
@@ -45,6 +55,33 @@ def test_the_gradient_agrees_with_finite_differences():
         assert_allclose((run(weights + nudge)[0] - run(weights - nudge)[0]) / 2, run(weights)[1] @ nudge, rtol=1e-5)
 
 
+def test_a_batch_is_learnt_in_arrays_that_are_already_there():
+    dice = np.random.default_rng(0)
+    learner = network.Learner(network.initial_weights(1).astype(np.float32), 32)
+    batch = dice.random((32, 13), np.float32)
+    assert peak_bytes(lambda: learner.loss_and_gradient(batch[:, :-1], batch[:, -1], dice)) < 200_000
+
+
+@pytest.mark.parametrize("n_examples", [0, 1, 64, 75])
+def test_a_shard_gets_plain_adam_steps_whatever_its_task_trained_before(n_examples):
+    examples = np.random.default_rng(0).random((n_examples, 13), np.float32)
+    start = np.append(network.initial_weights(1), np.zeros(2 * network.N_WEIGHTS + 1)).astype(np.float32)
+    descent = training._Descent(Schedule())
+    descent.run(start, np.full((40, 13), np.nan, np.float32), np.random.default_rng(1))
+    state, squares = descent.run(start, examples, np.random.default_rng(2))
+
+    (weights, mean, variance), dice, losses = start[:-1].reshape(3, -1), np.random.default_rng(2), []
+    for step, first in enumerate(range(0, n_examples, 32), 1):
+        batch = examples[first : first + 32]
+        loss, gradient = network.loss_and_gradient(weights, batch[:, :-1], batch[:, -1], dice)
+        mean, variance = mean + 0.1 * (gradient - mean), variance + 0.001 * (gradient**2 - variance)
+        rate = 0.0001 * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        weights = weights - rate * mean / (np.sqrt(variance) + 1e-7)
+        losses.append(loss * len(batch))
+    assert_array_equal(state, [*weights, *mean, *variance, len(losses)])
+    assert_allclose(squares, sum(losses), rtol=1e-12)
+
+
 def test_roles_split_each_series_in_time(waves):
     roles = frame_of(waves.where("key = 1").select("sequence_no", sequence_role().alias("role")), "sequence_no").role
     assert roles.tolist() == ["fit"] * 448 + ["validate"] * 112 + ["test"] * 140
@@ -79,6 +116,13 @@ def test_the_shards_grow_in_number_with_the_data(spark, waves, monkeypatch, n_se
     assert n_shards == [7 * n_series]
 
 
+def test_an_epoch_fills_all_cores_in_every_turn(spark, waves, monkeypatch):
+    n_tasks = []
+    monkeypatch.setattr(training, "_run_epochs", lambda rows, *_: n_tasks.append(rows.rdd.getNumPartitions()))
+    train_network(waves, ["key"], Store(spark), Schedule(shard_sequences=12))
+    assert n_tasks == [2 * spark.sparkContext.defaultParallelism]
+
+
 def test_weights_survive_their_table_form_and_a_missing_tensor_is_refused(spark):
     weights = network.initial_weights(3)
     assert_array_equal(weights_from_table(weights_to_table(spark, weights)), weights)
