@@ -13,6 +13,7 @@ from cartlens.models.lstm.training import Schedule, sequence_role, train_network
 from cartlens.operators.series import sliding_sequences
 from cartlens.sources.store import Store
 from cartlens.workspace import materialize, small_table
+from tests import brute_force
 from tests.support import Stopped, at, frame_of, stop_at_call
 
 SHORT = Schedule(epochs=4, learning_rate=0.01, shard_sequences=420)
@@ -82,6 +83,15 @@ def test_a_shard_gets_plain_adam_steps_whatever_its_task_trained_before(n_exampl
     assert_allclose(squares, sum(losses), rtol=1e-12)
 
 
+@pytest.mark.parametrize("n_histories", [1, 128, 256, 300])
+def test_predictions_are_right_without_keeping_the_gates_of_every_step(n_histories):
+    dice = np.random.default_rng(0)
+    weights, histories = dice.normal(0, 0.2, network.N_WEIGHTS), dice.random((n_histories, 12))
+    expected = brute_force.lstm_outputs(dict(zip(network.SHAPES, network.tensors(weights))), histories)
+    assert_allclose(network.predict(weights, histories), expected, rtol=0, atol=1e-12)
+    assert peak_bytes(lambda: network.predict(weights, histories)) < 6_000_000
+
+
 def test_roles_split_each_series_in_time(waves):
     roles = frame_of(waves.where("key = 1").select("sequence_no", sequence_role().alias("role")), "sequence_no").role
     assert roles.tolist() == ["fit"] * 448 + ["validate"] * 112 + ["test"] * 140
